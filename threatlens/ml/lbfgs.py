@@ -49,7 +49,7 @@ class Search:
         if not self._history:
             direction = self._precondition(self._gradient)
             slope = _dot(self._gradient, direction)
-            return direction * (min(self.value / slope, 1) if slope else 0)
+            return direction * (self.value / slope if slope else 0)
         rest, factors = self._gradient.copy(), []
         for step, change in reversed(self._history):
             factors.append(_dot(step, rest) / _dot(step, change))

@@ -16,6 +16,10 @@ from threatlens.ml.lbfgs import Search
 
 logger = logging.getLogger(__name__)
 
+# Features such as overlapping n-grams move together, so the loss bends about this much more sharply
+# along the weights than their single variances suggest. The value affects speed, not the result.
+_REDUNDANCY = 50
+
 
 def modified_huber(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Loss and slope at ``y * margin``: squared hinge, linear below -1 (Zhang, 2004)."""
@@ -37,7 +41,7 @@ class Objective:
 
     loss: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] = modified_huber
     l2: float = 1e-4
-    tolerance: float = 0.01
+    tolerance: float = 0.015
     max_passes: int = 1_000
 
     def __post_init__(self) -> None:
@@ -52,7 +56,8 @@ class _Profile:
         self.n_examples = sums[0]
         first, second, self.n_positive = np.split(sums[1:], [width, 2 * width])
         self.mean = first / max(self.n_examples, 1)
-        self.curvature = 2 * (second / max(self.n_examples, 1) - self.mean**2) + l2
+        variance = second / max(self.n_examples, 1) - self.mean**2
+        self.curvature = _REDUNDANCY * (2 * variance + l2)
 
     @staticmethod
     def measure(_: int, features: Features, targets: np.ndarray) -> np.ndarray:
