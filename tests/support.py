@@ -1,12 +1,58 @@
 """Helpers for comparing results."""
 
 import math
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tests.builders import text_frame
 from threatlens.schemas import TABLES
 
+# Makes Spark plan small tables like large ones: no broadcasts, many partitions, and skew handling.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def rows(frame: DataFrame, *columns: Column | str) -> set[tuple]:
+    """The rows as a set of tuples. A repeated row is an error."""
+    collected = [_frozen(row) for row in frame.select(*columns or ["*"]).collect()]
+    assert len(set(collected)) == len(collected), "Some rows are repeated."
+    return set(collected)
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over the column ``text``, for each of ``texts``."""
+    results = text_frame(spark, texts).repartition(4).select("id", expression).collect()
+    return [value for _, value in sorted(results)]
+
+
+def executed_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def micro_f1(predicted: pd.Series, actual: pd.Series) -> float:
+    return 2 * (predicted & actual).sum() / (predicted.sum() + actual.sum())
+
 
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
@@ -21,12 +67,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     exact_first = sorted(actual.schema, key=lambda column: pa.types.is_floating(column.type))
-    order = [(column.name, "ascending") for column in exact_first]
+    order = [(column.name, "ascending") for column in exact_first if not column.type.num_fields]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
         assert got == wanted or all(map(_same, got.values(), wanted.values())), (got, wanted)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
 
+def _frozen(value: object) -> object:
+    if isinstance(value, dict):
+        return _frozen(sorted(value.items()))
+    return tuple(map(_frozen, value)) if isinstance(value, (list, tuple)) else value
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -47,6 +48,7 @@ _QUICK_TESTS = {
     "sha256": r"(?=\p{XDigit}\p{XDigit}\p{XDigit})(?<!\w)",
     "sha1": r"(?=\p{XDigit}\p{XDigit}\p{XDigit})(?<!\w)",
     "md5": r"(?=\p{XDigit}\p{XDigit}\p{XDigit})(?<!\w)",
+    "email": r"(?!(?<=\w)\w)(?=[^ @]{1,64}+[^ ])",
     "mitre_technique": "(?=T)",
 }
 
@@ -71,7 +73,9 @@ def ioc_search(ioc_type: str) -> Search:
     if ioc_type == "email":
         form, needs = form + _FAILED_MAILBOX, "@"
     regex = form.replace(r"\b", _BOUNDARY).replace(r"\s", WHITESPACE)
-    return Search(_QUICK_TESTS.get(ioc_type, "") + regex, needs)
+    if ioc_type in _QUICK_TESTS:
+        regex = f"{_QUICK_TESTS[ioc_type]}(?:{regex})"
+    return Search(regex, needs)
 
 
 def name_search(names: Iterable[str]) -> Search:
@@ -81,7 +85,9 @@ def name_search(names: Iterable[str]) -> Search:
     with their number.
     """
     folded = sorted({"".join(map(_fold_case, name)) for name in names if name})
-    return Search(_NAME_START + (_factored(folded) if folded else _NOTHING) + _NAME_END)
+    if not folded:
+        return Search(_NOTHING)
+    return Search(_quick_name_test(folded) + _NAME_START + _factored(folded) + _NAME_END)
 
 
 def row_name_search(names: Column) -> Search:
@@ -101,6 +107,13 @@ def _fold_case(character: str) -> str:
     return (upper if len(upper) == 1 else character).lower()[0]
 
 
+def _quick_name_test(names: list[str]) -> str:
+    """Rule out, for each of the first few places, the common characters that no name has there."""
+    common = string.ascii_letters + string.digits + " "
+    absent = ("".join(c for c in common if c.lower() not in place) for place in map(set, zip(*names)))
+    return "(?=" + "".join(rf"[^\x1f{characters}]" for characters in absent) + ")"
+
+
 def _factored(names: list[str]) -> str:
     """A regex for sorted, distinct ``names`` that tries the longer one first."""
     stem = os.path.commonprefix(names)

@@ -47,7 +47,10 @@ def clean_text(text: Column | str, steps: Cleaning = Cleaning()) -> Column:
 
 def normalize_whitespace(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, rf"(?! ?\p{{Graph}})[{WHITESPACE}]+", " "))
+    is_printable = F.regexp_like(text, F.lit(r"\A(?>\p{Print}*)\z"))
+    is_irregular = F.contains(text, F.lit("  ")) | ~is_printable
+    collapsed = F.regexp_replace(text, rf"(?! ?\p{{Graph}})[{WHITESPACE}]+", " ")
+    return F.trim(F.coalesce(F.when(is_irregular, collapsed), text))
 
 
 def trim_whitespace(text: Column | str) -> Column:
@@ -85,9 +88,13 @@ def strip_special_chars(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"(?![\w ])[^{WORD_CHARACTERS}{WHITESPACE}.\-:/]", "")
 
 
-def token_count(text: Column | str) -> Column:
-    """The number of tokens between white space; 0 for null or blank text."""
-    return F.regexp_count(F.nvl(text, F.lit("")), F.lit(f"[^{WHITESPACE}]+"))
+def token_count(text: Column | str, only_spaces: bool = False) -> Column:
+    """The number of tokens between white space; 0 for null or blank text.
+
+    ``only_spaces`` says that the text has no other white space, which allows a faster count.
+    """
+    pieces = F.split(F.nvl(text, F.lit("")), " " if only_spaces else f"[{WHITESPACE}]")
+    return F.size(F.array_remove(pieces, ""))
 
 
 def is_blank(text: Column) -> Column:

@@ -82,7 +82,7 @@ class BatchRun:
     @cached_property
     def totals(self) -> dict:
         """The counts of a run that has stored its predictions."""
-        n_classified = self.store.prediction_table.read_write(self.run_id).count()
+        n_classified = self.store.prediction_table.written_by(self.run_id).count()
         return {**batch_totals(self._batch.read()).first().asDict(), "n_classified": n_classified}
 
     @cached_property

@@ -27,4 +27,4 @@ def backfill_names(store: Store, dictionary: EntityDictionary) -> DataFrame:
     missing = missing_mentions(mention_rows(searched, ["report_id"]), store.mentions())
     run_id = new_run_id()
     store.append_mentions(missing, run_id)
-    return store.mention_table.read_write(run_id)
+    return store.mention_table.written_by(run_id)

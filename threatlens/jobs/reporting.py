@@ -23,13 +23,13 @@ def table_totals(store: Store) -> DataFrame:
     )
 
 
-def store_status(spark: SparkSession, store_location: str) -> DataFrame:
+def store_status(spark: SparkSession, store_location: str, show_failures: bool = False) -> DataFrame:
     """The state of a store in three sections: totals, the ten newest runs, predicted categories."""
     store = Store(spark, store_location)
     return summaries.stack(
         "section",
         total=table_totals(store),
-        run=newest_runs(store.runs()).selectExpr(
+        run=newest_runs(store.runs(show_failures)).selectExpr(
             "run_id AS name", "n_reports AS n", "status", "n_classified", "n_entities"
         ),
         category=summaries.classification_summary(store.predictions()).selectExpr(

@@ -24,7 +24,7 @@ class Search:
         self._l2 = l2
         self._precondition = precondition
         self._gradient = np.zeros(size)
-        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
         self._floor, self._floor_at = 0.0, np.zeros(size)
 
     @property
@@ -40,8 +40,8 @@ class Search:
             self.trial = self.best + _BACKTRACK * step
             return
         change = gradient - self._gradient
-        if _dot(step, change) > 0:
-            self._history.append((step, change))
+        if (curvature := _dot(step, change)) > 0:
+            self._history.append((step, change, curvature))
         self.best, self.value, self._gradient = self.trial, value, gradient
         self.trial = self.best - self._newton_step()
 
@@ -51,14 +51,14 @@ class Search:
             slope = _dot(self._gradient, direction)
             return direction * (self.value / slope if slope else 0)
         rest, factors = self._gradient.copy(), []
-        for step, change in reversed(self._history):
-            factors.append(_dot(step, rest) / _dot(step, change))
+        for step, change, curvature in reversed(self._history):
+            factors.append(_dot(step, rest) / curvature)
             rest -= factors[-1] * change
-        step, change = self._history[-1]
-        scale = _dot(step, change) / _dot(change, self._precondition(change))
+        _, change, curvature = self._history[-1]
+        scale = curvature / _dot(change, self._precondition(change))
         direction = scale * self._precondition(rest)
-        for (step, change), factor in zip(self._history, reversed(factors)):
-            direction += step * (factor - _dot(change, direction) / _dot(step, change))
+        for (step, change, curvature), factor in zip(self._history, reversed(factors)):
+            direction += step * (factor - _dot(change, direction) / curvature)
         return direction
 
     def _raise_floor(self, value: float, gradient: np.ndarray) -> None:

@@ -11,11 +11,14 @@ from threatlens.operators.actors import actors_per_report
 from threatlens.operators.graph import connected_components, distances
 from threatlens.operators.history import with_report
 from threatlens.operators.indicators import INDICATOR, indicators_per_report, listed_key
-from threatlens.operators.scaling import join_many_to_many, join_skewed, top_per_group
+from threatlens.operators.scaling import (
+    MAX_BROADCAST_ROWS,
+    join_many_to_many,
+    join_skewed,
+    top_per_group,
+)
 from threatlens.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 3
-
 
 def related_reports(mentions: DataFrame, min_shared: int = 3) -> DataFrame:
     """All pairs of reports that share at least ``min_shared`` indicators, with their Jaccard index.
@@ -88,50 +91,65 @@ def campaign_clusters(mentions: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def pivot_distances(mentions: DataFrame, reports: DataFrame, actor: str | None = None) -> DataFrame:
-    """The fewest links from a report on ``actor``, by default the most reported one, to each other."""
+    """The fewest links to each report from one on ``actor``, by default the most reported actor."""
     actors = with_report(actors_per_report(mentions), reports)
     if actor is None:
         leader = actors.groupBy("actor").count().orderBy(F.desc("count"), "actor").first()
         actor = leader["actor"] if leader else ""
     chosen = F.lower(F.lit(actor))
-
-    # Reports and indicators are both nodes, told apart by their first character. A link is two steps.
-    report_node = F.concat(F.lit("r"), "report_id").alias("report")
-    indicator_node = F.concat(F.lit("i"), "indicator").alias("indicator")
-    edges = with_report(_links(mentions), reports).select(report_node, indicator_node)
-    reached = distances(edges, actors.where(F.col("actor") == chosen).select(report_node))
-    return reached.where(F.col("node").startswith("r")).select(
-        F.substr("node", F.lit(2)).alias("report_id"),
-        chosen.alias("actor"),
-        (F.col("distance") / 2).cast("int").alias("hops"),
-    )
+    start = actors.where(F.col("actor") == chosen).select("report_id")
+    reached = distances(with_report(_links(mentions), reports), start)
+    return reached.select(F.col("node").alias("report_id"), chosen.alias("actor"), "hops")
 
 
 def risk_scores(
-    mentions: DataFrame, listed: DataFrame, steps: int = 10, damping: float = 0.85
+    mentions: DataFrame,
+    listed: DataFrame,
+    steps: int = 10,
+    damping: float = 0.85,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Spread suspicion from the ``listed`` STIX indicators to those that share reports with them.
 
     Listed indicators stay at 1. In each step, every report takes the mean of its indicators, and
     every other indicator takes ``damping`` times the mean of its reports.
+
+    An indicator of a single report only echoes that report's score, and a listed one is constant.
+    Both kinds are reduced to counts per report, so the steps move scores over the few others alone.
     """
+    if steps < 1:
+        raise ValueError("Suspicion needs at least one step to spread.")
+    held = _infrastructure(mentions)
     flagged = listed.select(*listed_key(), F.lit(True).alias("is_listed")).distinct()
-    links = checkpoint(
-        join_skewed(_infrastructure(mentions), flagged, INDICATOR, "left").fillna(False, ["is_listed"])
-    )
-    node = [*INDICATOR, "is_listed"]
-    scores = links.select(*node, F.col("is_listed").cast("double").alias("score")).distinct()
-    for step in range(1, steps + 1):
-        of_reports = (
-            join_skewed(links, scores.drop("is_listed"), INDICATOR)
-            .groupBy("report_id")
-            .agg(F.avg("score").alias("score"))
+    described = held.groupBy(*INDICATOR).count().join(flagged, INDICATOR, "left").fillna(False)
+    numbered = checkpoint(described.withColumn("number", F.monotonically_increasing_id()))
+    links = checkpoint(join_skewed(held, numbered, INDICATOR))
+    bridges = checkpoint(links.where("count > 1 AND NOT is_listed").select("report_id", "number"))
+    state = checkpoint(
+        links.groupBy("report_id").agg(
+            F.count("*").alias("size"),
+            F.count_if("is_listed").alias("n_listed"),
+            F.expr("count_if(count = 1 AND NOT is_listed) AS n_own"),
+            F.avg(F.col("is_listed").cast("int")).alias("score"),
         )
-        damped = F.when(F.col("is_listed"), 1.0).otherwise(damping * F.avg("score"))
-        scores = join_skewed(links, of_reports, "report_id").groupBy(*node).agg(damped.alias("score"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores
+    )
+    n_rows = max(state.count(), bridges.count())
+
+    def look_up(edges: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+        narrow = scores.select(key, "score")
+        return join_skewed(edges, F.broadcast(narrow) if n_rows <= max_broadcast_rows else narrow, key)
+
+    damped = damping * F.avg("score")
+    fixed = ["size", "n_listed", "n_own"]
+    from_within = F.col("n_listed") + damping * F.col("n_own") * F.col("score")
+    updated = [*(F.max(name).alias(name) for name in fixed), F.expr("sum(score) / max(size) AS score")]
+    for _ in range(steps - 1):
+        of_bridges = look_up(bridges, state, "report_id").groupBy("number").agg(damped.alias("score"))
+        inflow = look_up(bridges, of_bridges, "number").drop("number")
+        parts = state.withColumn("score", from_within).unionByName(inflow, allowMissingColumns=True)
+        state = checkpoint(parts.groupBy("report_id").agg(*updated))
+    score = F.when(F.col("is_listed"), 1.0).otherwise(damped).alias("score")
+    return look_up(links, state, "report_id").groupBy(*INDICATOR, "is_listed").agg(score)
 
 
 def _infrastructure(mentions: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.operators.scaling import join_skewed
+from threatlens.operators.scaling import MAX_BROADCAST_ROWS, join_skewed
 from threatlens.session import checkpoint
 
 EDGES_PER_CHUNK = 1_000_000
-MAX_BROADCAST_NODES = 500_000
 _MAX_UNION_WIDTH = 32
 
 
@@ -43,33 +42,40 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def distances(
-    edges: DataFrame, start: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    memberships: DataFrame, start: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """The ``distance`` from the nearest ``start`` node to each node that ``edges`` lead to.
+    """The ``hops`` from the nearest ``start`` node to each ``node`` that can be reached.
 
-    This is a breadth-first search. In an undirected graph a step can lead back only to the last two
-    levels, so its cost does not grow with all that was visited. A level that is counted to be small
-    is broadcast, which spares the edges a shuffle.
+    ``memberships`` are distinct rows of (node, group), and the nodes of a group are one hop apart;
+    they are never paired. The search is breadth-first. A hop can lead back only to the last two
+    levels, so it need not look at all that was visited. The sizes of a level's groups bound the
+    next level, and while that bound is small the memberships are scanned without a shuffle.
     """
-    near, far = edges.columns
-    links = checkpoint(edges.select(F.stack(F.lit(2), near, far, far, near).alias("node", "next")))
-    level = checkpoint(start.toDF("node").distinct())
-    found, recent = [level.withColumn("distance", F.lit(0))], []
-    for distance in itertools.count(1):
-        size = level.count()
-        if size == 0:
+    held = memberships.toDF("node", "group")
+    links = checkpoint(join_skewed(held, held.groupBy("group").count().where("count > 1"), "group"))
+    origin = checkpoint(start.toDF("node").distinct())
+    found = [origin.withColumn("hops", F.lit(0))]
+    previous, level = origin, checkpoint(join_skewed(links, origin, "node", "left_semi"))
+    for hops in itertools.count(1):
+        bound = level.agg(F.sum(F.col("count").cast("double"))).first()[0]
+        if bound is None:
             break
-        frontier = F.broadcast(level) if size <= max_broadcast_nodes else level
-        recent = [*recent[-1:], frontier]
-        reached = join_skewed(links, frontier, "node", "left_semi").selectExpr("next AS node")
-        reached = reached.distinct()
-        for visited in recent:
-            reached = reached.join(visited, "node", "left_anti")
-        level = checkpoint(reached)
-        found.append(level.withColumn("distance", F.lit(distance)))
+        keys = F.broadcast if bound <= max_broadcast_rows else DataFrame.distinct
+        neighbors = join_skewed(links, keys(level.select("group")), "group", "left_semi")
+        visited = level.select("node").union(previous.select("node"))
+        fresh = _without(neighbors.select("node"), visited)
+        reached = join_skewed(links, keys(fresh), "node", "left_semi")
+        previous, level = level, checkpoint(reached.hint("rebalance"))
+        found.append(level.select("node", F.lit(hops)))
         if len(found) > _MAX_UNION_WIDTH:
-            found = [checkpoint(reduce(DataFrame.unionByName, found).hint("rebalance"))]
-    return reduce(DataFrame.unionByName, found)
+            found = [checkpoint(reduce(DataFrame.union, found).distinct())]
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _without(nodes: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The distinct nodes that are not excluded, with both sides thinned out before the shuffle."""
+    marked = nodes.withColumn("keep", F.lit(True)).union(excluded.withColumn("keep", F.lit(False)))
+    return marked.groupBy("node").agg(F.bool_and("keep").alias("keep")).where("keep").drop("keep")
 
 
 def _local_stars(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:

@@ -10,6 +10,8 @@ from threatlens.operators.history import with_report
 from threatlens.operators.scaling import join_skewed
 from threatlens.taxonomy import TECHNIQUE
 
+_PAGE_LENGTH = 1_024
+
 
 def duplicate_keys(frame: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Null and repeated keys, with their rows and the number of different contents among them.
@@ -34,12 +36,22 @@ def orphan_rows(children: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def stale_mentions(mentions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The mentions at whose offsets the report's present text reads something else."""
+    """The mentions at whose offsets the report's present text reads something else.
+
+    Finding an offset in UTF-8 means reading up to it. Long texts are therefore cut into pages once,
+    and each of their thousands of mentions reads only its own pages.
+    """
+    text = F.coalesce("text", F.lit(""))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}+"), 0)
+    pages = F.when(F.octet_length(text) > _PAGE_LENGTH, cut).otherwise(F.array(text))
+
     value, start = F.col("entity_value"), F.col("start_pos")
+    length = F.col("end_pos") - start
+    own_pages = F.slice("pages", F.floor(start / _PAGE_LENGTH) + 1, F.floor(length / _PAGE_LENGTH) + 2)
+    found = F.substr(F.array_join(own_pages, ""), start % _PAGE_LENGTH + 1, length)
     written = F.when(F.col("entity_subtype") == TECHNIQUE, F.substring_index(value, " ", 1))
-    found = F.substr(F.coalesce("text", F.lit("")), start + 1, F.col("end_pos") - start)
     return (
-        with_report(mentions, reports, "text")
+        with_report(mentions, reports.withColumn("pages", pages), "pages")
         .select("id", "report_id", written.otherwise(value).alias("expected"), found.alias("found"))
         .where("expected != found")
     )

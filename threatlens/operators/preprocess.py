@@ -16,9 +16,8 @@ def preprocess(
 ) -> DataFrame:
     """Add ``cleaned_text`` with its ``token_count``, and the raw text's ``iocs`` and their count."""
     cleaned = frame.withColumns({"cleaned_text": clean_text(text, steps), "iocs": extract_iocs(text)})
-    return cleaned.withColumns(
-        {"token_count": token_count("cleaned_text"), "ioc_count": ioc_count("iocs")}
-    )
+    tokens = token_count("cleaned_text", only_spaces=steps.collapse_whitespace)
+    return cleaned.withColumns({"token_count": tokens, "ioc_count": ioc_count("iocs")})
 
 
 def ioc_rows(

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
 TEXT_DIGEST = "_text_digest"
 
 _SPREAD_BELOW_BYTES_PER_CORE = 16 << 20

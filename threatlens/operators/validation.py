@@ -21,6 +21,12 @@ def accepted_reports(deliveries: DataFrame) -> DataFrame:
     return winners.withColumn("timestamp", parse_report_time("timestamp"))
 
 
+def sound_deliveries(deliveries: DataFrame) -> DataFrame:
+    """All deliveries that are not rejected, superseded ones too, with ``timestamp`` as a time."""
+    sound = deliveries.where(_rejection().isNull())
+    return sound.withColumn("timestamp", parse_report_time("timestamp"))
+
+
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that cannot be stored, whole and with their ``reason``."""
     return deliveries.withColumn("reason", _rejection()).where("reason IS NOT NULL")
@@ -69,5 +75,5 @@ def _rejection() -> Column:
 
 
 def _winning_ids(deliveries: DataFrame) -> DataFrame:
-    sound = deliveries.where(_rejection().isNull())
-    return sound.groupBy("report_id").agg(F.max("delivery_id").alias("delivery_id")).drop("report_id")
+    per_report = sound_deliveries(deliveries).groupBy("report_id")
+    return per_report.agg(F.max("delivery_id").alias("delivery_id")).drop("report_id")

@@ -29,7 +29,7 @@ def clean_text_masked(spark: SparkSession, data_dir: str) -> DataFrame:
         delivered_texts(spark, data_dir)
         .select("delivery_id", clean_text("text", Cleaning(mask_urls=True)).alias("masked_text"))
         .withColumn("stripped_text", F.trim(strip_special_chars("masked_text")))
-        .withColumn("token_count", token_count("stripped_text"))
+        .withColumn("token_count", token_count("stripped_text", only_spaces=True))
     )
 
 

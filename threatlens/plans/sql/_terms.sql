@@ -7,8 +7,12 @@ WITH folded AS (
     )), '[\pL\pN_]{2,}') AS tokens
     FROM texts
 ), grams AS (
-    SELECT id, n_words::INT AS n_words,
-           unnest([array_to_string(tokens[i:i + n_words - 1], ' ') FOR i IN range(1, len(tokens) - n_words + 2)]) AS term
-    FROM folded, range(1, 4) AS lengths(n_words)
+    SELECT id, [token, token || ' ' || lead(token) OVER in_text,
+                token || ' ' || lead(token) OVER in_text || ' ' || lead(token, 2) OVER in_text] AS terms
+    FROM (SELECT id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS i FROM folded)
+    WINDOW in_text AS (PARTITION BY id ORDER BY i)
 )
-SELECT id, term, n_words, count(*)::INT AS tf FROM grams GROUP BY ALL
+SELECT id, term, n_words, count(*)::INT AS tf
+FROM (SELECT id, unnest(terms) AS term, unnest([1, 2, 3]) AS n_words FROM grams)
+WHERE term IS NOT NULL
+GROUP BY ALL

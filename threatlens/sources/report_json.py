@@ -81,7 +81,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def _visible(name: str) -> str:
-    encoded = quote(name, safe="")
+    encoded = quote(name, safe="").replace("._", ".%5F")
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
 
 

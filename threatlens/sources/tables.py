@@ -82,10 +82,12 @@ class Table:
         settled, pending = _live(parts[:end])
         if not pending:
             return self._scan(settled)
-        changes = self._newest([self._scan([part]) for part in pending])
+        changes = self._scan(pending)
+        if len(pending) > 1:
+            changes = self._newest(_with_part_number(changes))
         return self._with_changes(settled, changes)
 
-    def read_write(self, tag: str) -> DataFrame:
+    def written_by(self, tag: str) -> DataFrame:
         """The rows that the append or replacement with this tag wrote."""
         return self._scan([part for part in self._parts() if part.tag == tag])
 
@@ -109,7 +111,8 @@ class Table:
         if len(pending) < MAX_PENDING_UPSERTS:
             self._write(rows, _CHANGED, tag)
             return
-        changes = self._newest([*(self._scan([part]) for part in pending), self._conform(rows)])
+        latest = self._conform(rows).withColumn("_part", F.lit(pending[-1].number + 1))
+        changes = self._newest(_with_part_number(self._scan(pending)).union(latest))
         if self._size(pending) < _REWRITE_SHARE * self._size(settled):
             self._write(changes, _ALL_CHANGED, tag)
         else:
@@ -167,15 +170,13 @@ class Table:
         reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
         return reader.load([part.path for part in parts])
 
-    def _newest(self, versions: list[DataFrame]) -> DataFrame:
-        if len(versions) == 1:
-            return versions[0]
-        numbered = [rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(versions)]
-        combined = reduce(DataFrame.unionByName, numbered)
-        return top_per_group(combined, self.key, [F.desc("_version")]).drop("_version")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.key, [F.desc("_part")]).drop("_part")
 
     def _with_changes(self, settled: list[_Part], changes: DataFrame) -> DataFrame:
-        return self._join_on_key(self._scan(settled), changes, "left_anti").unionByName(changes)
+        if not settled:
+            return changes
+        return self._join_on_key(self._scan(settled), changes, "left_anti").union(changes)
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in self.key])
@@ -198,6 +199,11 @@ def publish(rows: DataFrame, root: str, name: str) -> DataFrame:
     return table.read()
 
 
+def _with_part_number(scanned: DataFrame) -> DataFrame:
+    part_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    return scanned.withColumn("_part", F.substring_index(part_and_file, ".", 1).cast("int"))
+
+
 def _live(parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
     """The parts that hold the table's settled rows, and the upserts that still apply to them."""
     settled, pending = [], []

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.operators.scaling import spread
 from threatlens.sources.files import FileSystem
 from threatlens.streaming.job import StreamJob, read_stream
 
@@ -19,9 +20,8 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3) ->
     streams = []
     for name, rows in tables.items():
         inbox = f"{job.location}/inbox/{name}"
-        rows.withColumn("lot", F.pmod(F.hash(rows[0]), F.lit(batches))).write.parquet(
-            inbox, partitionBy="lot"
-        )
+        lot = F.pmod(F.hash(rows.columns[0]), F.lit(batches))
+        spread(rows).withColumn("lot", lot).write.parquet(inbox, partitionBy="lot")
         n_files = FileSystem(job.spark, inbox).count(f"{inbox}/*/*.parquet")
         streams.append(read_stream(job.spark, inbox, name, math.ceil(n_files / batches)))
     job.start(*streams).awaitTermination()

@@ -9,7 +9,7 @@ from threatlens.operators.annotate import annotate
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.preprocess import preprocess
 from threatlens.operators.scaling import spread
-from threatlens.operators.validation import accepted_reports, rejected_deliveries
+from threatlens.operators.validation import accepted_reports, rejected_deliveries, sound_deliveries
 from threatlens.schemas import ANNOTATIONS, DELIVERY, PREDICTION
 from threatlens.session import cached, concurrently
 from threatlens.sources.store import Store
@@ -73,20 +73,27 @@ class DailyTimeline(StreamJob):
         self.counts = Table(spark, location, "daily_counts", f"{cell}, n bigint", key=["day", "category"])
 
     def merge(self, batch: DataFrame, tag: str) -> None:
-        arrived = accepted_reports(batch).select(
-            "report_id", "delivery_id", F.to_date("timestamp").alias("day"), "category"
+        arrived = sound_deliveries(batch).withColumn("day", F.to_date("timestamp"))
+        place = F.struct("delivery_id", "day", "category")
+        stored = self.placements.matching(arrived, before=tag).select("report_id", place, place)
+        revised = (
+            stored.toDF("report_id", "new", "old")
+            .union(arrived.select("report_id", place, F.lit(None)))
+            .groupBy("report_id")
+            .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+            .where("new IS DISTINCT FROM old")
         )
-        earlier = self.placements.matching(arrived, before=tag).select(
-            "report_id", F.struct("delivery_id", "day", "category").alias("earlier")
-        )
-        newer = "earlier IS NULL OR delivery_id > earlier.delivery_id"
-        with cached(arrived.join(earlier, "report_id", "left").where(newer)) as moved:
-            changes = moved.selectExpr(
-                "stack(2, day, category, 1L, earlier.day, earlier.category, -1L) AS (day, category, n)"
+        with cached(revised):
+            changes = revised.selectExpr(
+                "stack(2, new.day, new.category, 1L, old.day, old.category, -1L) AS (day, category, n)"
             ).where("day IS NOT NULL")
-            cells = changes.unionByName(self.counts.matching(changes, before=tag))
-            self.counts.upsert(cells.groupBy("day", "category").agg(F.sum("n").alias("n")), tag)
-            self.placements.upsert(moved, tag)
+            cells = changes.union(self.counts.matching(changes, before=tag))
+            counts = cells.groupBy("day", "category").agg(F.sum("n").alias("n"))
+            concurrently(
+                self.spark,
+                lambda: self.counts.upsert(counts, tag),
+                lambda: self.placements.upsert(revised.select("report_id", "new.*"), tag),
+            )
 
     def result(self) -> DataFrame:
         return self.counts.read().where("n > 0")
