@@ -38,9 +38,10 @@ def test_a_full_run_stores_what_it_counts(spark, data_dir):
     )
 
 
-def test_a_failed_run_is_finished_from_its_own_batch_with_nothing_doubled(spark, folder, monkeypatch):
+def test_a_failed_run_resumes_from_its_own_batch_and_doubles_nothing(spark, folder, monkeypatch):
+    feed = [delivery(1, "a", text="Moth sent a flood"), delivery(2, "b"), delivery(3, None)]
     inputs = {
-        "report_feed": [delivery(1, "a", text="Moth sent a flood"), delivery(2, "b"), delivery(3, None)],
+        "report_feed": feed,
         "entity_names": [("Moth", "threat_actor")],
         "techniques": [],
     }

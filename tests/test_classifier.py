@@ -19,7 +19,11 @@ from threatlens.plans import classification
 from threatlens.plans.features import holdout_split
 from threatlens.plans.sql import load_sql
 
-THEMES = {"flood": "traffic packets outage", "lure": "inbox link password", "lock": "ransom key note"}
+THEMES = {
+    "flood": "traffic packets outage",
+    "lure": "inbox link password",
+    "lock": "ransom key note",
+}
 L2 = 1e-4
 
 
@@ -125,7 +129,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(notes, model):
 
 
 def test_ties_and_missing_labels_follow_category_order(spark):
-    terms = [("<intercept>", 0.0, [-2.0, -1.5]), ("both", 1.0, [3.5, 9.0]), ("half", 2.0, [2.0, 0.0])]
+    terms = [("<intercept>", 0, [-2, -1.5]), ("both", 1, [3.5, 9]), ("half", 2, [2, 0])]
     fixed = TfidfModel(frame(spark, "model_terms", terms), ["first", "second"])
     predicted = fixed.transform(text_frame(spark, [None, "BÓTH", "half"]))
     assert rows(predicted, "id", "predicted_labels", "top_category", "prediction_confidence") == {
@@ -161,7 +165,8 @@ def test_cross_validation_equals_fitting_each_fold_on_its_own(notes):
 
     is_held_out = fold_of(folds=2) == 1
     alone = classifier_for(list(THEMES), rules=grid[1]).fit(notes.where(~is_held_out))
-    scores = f1_scores(alone.transform(notes.where(is_held_out)).withColumnRenamed("tags", "labels"), list(THEMES))
+    predicted = alone.transform(notes.where(is_held_out)).withColumnRenamed("tags", "labels")
+    scores = f1_scores(predicted, list(THEMES))
     [(n_valid, f1)] = rows(scores, "n_predictions", "f1_micro")
     assert tuple(results[3]) == (2, 30, 1, 152 - n_valid, n_valid, pytest.approx(f1), True)
 

@@ -1,8 +1,13 @@
+import json
+from datetime import datetime
+
 import pytest
 
 from tests.builders import frame
+from tests.support import rows
 from threatlens.cli import execute, parse_arguments
 from threatlens.ml.model import NotTrainedError
+from threatlens.sources.store import Store
 
 
 def test_a_plan_prints_its_result(spark, tiny_data_dir, capsys):
@@ -32,3 +37,32 @@ def test_any_table_with_a_text_column_can_be_analyzed(spark, tiny_data_dir, fold
     }
     assert row.iocs == {"ipv4": ["10.0.0.1"], "mitre_technique": ["T1566"]}
     assert row.ranking[0] == row.top_category
+
+
+def test_a_folder_of_json_files_goes_all_the_way_into_a_new_store(spark, tmp_path, capsys):
+    # The reports are made up. The last one revises the first.
+    texts = {"ddos": "Turla sent a flood of traffic", "phishing": "A lure asked for a password"}
+    reports = [
+        {"report_id": f"r{number % 20}", "text": texts[category], "labels": [category]}
+        for number, category in enumerate([*texts] * 10 + ["phishing"])
+    ]
+    reports[-1]["timestamp"] = "2025-03-09T02:30:00.25"
+    files, inbox, store, output = (tmp_path / name for name in ("files", "in", "store", "out"))
+    files.mkdir()
+    (files / "reports.json").write_text(json.dumps(reports))
+
+    for command in (
+        ["init", inbox],
+        ["import-files", files, inbox, "--deliver"],
+        ["run", inbox, store, output, "--run-id", "first", "--no-dashboard"],
+        ["status", store],
+    ):
+        execute(spark, parse_arguments([str(word) for word in command]))
+    assert "completed" in capsys.readouterr().out
+    stored = Store(spark, str(store))
+    assert rows(stored.mentions().groupBy("entity_value").count()) == {("Turla", 9)}
+    revised = rows(stored.reports().where("report_id = 'r0'"), "timestamp", "labels")
+    assert revised == {(datetime(2025, 3, 9, 2, 30, 0, 250_000), ("phishing",))}
+
+    execute(spark, parse_arguments(["analyze-text", texts["ddos"], f"{output}/runs/first/model"]))
+    assert "[ddos]" in capsys.readouterr().out

@@ -28,7 +28,7 @@ def test_themes_explain_nearly_as_much_as_the_given_categories(spark, data_dir):
 
     overall = distances_to_means(vectors, np.zeros(len(vectors))).sum()
     by_category = distances_to_means(vectors, themes.category.fillna("none")).sum()
-    assert overall - themes.distance.sum() >= 0.7 * (overall - by_category)
+    assert overall - themes.distance.sum() >= 0.95 * (overall - by_category)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 10])

@@ -77,7 +77,9 @@ def test_offsets_stay_right_over_very_many_mentions(spark, well_known):
 def test_groups_are_always_present_and_summaries_omit_empty_ones(spark, well_known):
     searched = well_known.with_mentions(text_frame(spark, ["Turla, FIN7, Turla and Ryuk"]))
     mentions = F.col("mentions")
-    groups, summary = searched.select(group_mentions(mentions), summarize_mentions(mentions)).first()
+    [(groups, summary)] = searched.select(
+        group_mentions(mentions), summarize_mentions(mentions)
+    ).collect()
     sizes = {group: len(members) for group, members in groups.items()}
     assert sizes == {"threat_actors": 3, "malware": 1, "mitre_techniques": 0, "iocs": 0}
     assert summary == {"threat_actors": ["FIN7", "Turla"], "malware": ["Ryuk"]}

@@ -43,7 +43,8 @@ def onnx_folder(tmp_path):
     """A network that looks up three numbers per token: it counts "flood", "lure" and the rest."""
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"flood": 0, "lure": 1, "?": 2}, "?"))
+    words = tokenizers.models.WordLevel({"flood": 0, "lure": 1, "?": 2}, "?")
+    tokenizer = tokenizers.Tokenizer(words)
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
 
@@ -98,8 +99,9 @@ def test_unknown_modes_and_untrained_encoders_are_refused(spark, folder):
         language_model_classifier("few-shot", HashingEncoder, DESCRIPTIONS)
     with pytest.raises(NotTrainedError):
         LinearHead.load(spark, folder)
+    headless = language_model_classifier("fine-tuned", HashingEncoder, DESCRIPTIONS)
     with pytest.raises(PythonException, match="no output layer"):
-        predictions(spark, language_model_classifier("fine-tuned", HashingEncoder, DESCRIPTIONS), "x")
+        predictions(spark, headless, "x")
 
 
 def test_exported_networks_run_on_spark_and_ignore_padding(spark, onnx_folder):

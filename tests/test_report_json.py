@@ -62,7 +62,8 @@ def test_bad_files_are_set_aside_whole_and_odd_fields_become_null(spark, tmp_pat
 
     reports, bad_files = import_report_files(spark, str(inbox), str(tmp_path / "out"))
     assert rows(bad_files) == set(BAD_FILES.items())
-    assert rows(reports, "file_name", "item_no", "report_id", "confidence", "labels", "timestamp") == {
+    shown = "file_name", "item_no", "report_id", "confidence", "labels", "timestamp"
+    assert rows(reports, *shown) == {
         ("good.json", 1, "a", 1.0, ("x", None), None),
         ("good.json", 2, "a", None, None, None),
         ("good.json", 3, None, None, None, datetime(2025, 4, 17, 9, 30)),

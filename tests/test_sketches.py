@@ -16,7 +16,8 @@ def mentions(spark):
     return spark.range(0, N, numPartitions=40).selectExpr(
         "'iocs' AS entity_type",
         "'ioc_ipv4' AS entity_subtype",
-        "concat(if(id % 2 = 0, 'V:', 'v:'), floor(pow(1e7, pmod(hash(id), 99991) / 99991))) AS entity_value",
+        "floor(pow(1e7, pmod(hash(id), 99991) / 99991)) AS number",
+        "concat(if(id % 2 = 0, 'V:', 'v:'), number) AS entity_value",
         f"timestamp_ntz '2025-03-03' + make_dt_interval(int(id * 28 div {N})) AS extracted_at",
     )
 

@@ -26,7 +26,8 @@ def test_the_current_copy_goes_by_time_then_fetch_then_place(spark):
     objects = current(
         spark,
         bundle(1, copy("time", 2, "wins"), copy("fetch", 1, "loses"), copy("undated", 1, "wins")),
-        bundle(2, copy("time", 1, "loses"), copy("fetch", 1, "wins"), copy("undated", None, "loses")),
+        bundle(2, copy("time", 1, "loses"), copy("fetch", 1, "wins")),
+        bundle(4, copy("undated", None, "loses")),
         bundle(3, copy("place", 1, "loses"), copy("place", 1, "wins")),
     )
     assert rows(objects.groupBy("name").count()) == {("wins", 4)}
@@ -59,10 +60,12 @@ def test_only_single_plain_comparisons_are_read(spark):
 
 
 def test_loading_counts_each_fetch_once_and_quarantines_bad_bodies(spark, folder):
-    good = bundle(1, stix_object("a", "tool"), {"type": "tool"}, 7, None, edge("e", "a", "uses", "b"))
+    skipped = [{"type": "tool"}, 7, None]
+    good = bundle(1, stix_object("a", "tool"), *skipped, edge("e", "a", "uses", "b"))
     bad_bodies = [None, good[2][:-1], good[2] + "}", '{"type": "error"}', f"[{good[2]}]"]
     bad = [(10 + i, START, body) for i, body in enumerate(bad_bodies)]
-    bundles = frame(spark, "stix_bundles", [good, good, (2, START, '{"type": "bundle"}'), *bad, *bad])
+    without_objects = (2, START, '{"type": "bundle"}')
+    bundles = frame(spark, "stix_bundles", [good, good, without_objects, *bad, *bad])
     graph = ThreatGraph(spark, folder)
     for _ in range(2):
         graph.merge(bundles)
@@ -98,9 +101,10 @@ def test_sightings_count_from_the_very_moment_of_validity(spark):
     starts = {"at": "2025-03-08T01:00:00Z", "past": "2025-03-08T01:00:00.000001Z", "none": "soon"}
     listed = [domain_indicator(key, "A.com", valid_from=start) for key, start in starts.items()]
     times = {"r0": after(0), "r1": after(1), "r2": after(1), "r3": None}
+    mentions = [(report, "ioc_domain", "a.COM") for report in [*times, "r0", "gone"]]
     found = indicator_sightings(
         stix.indicators(current(spark, bundle(1, *listed, domain_indicator("unseen", "b.com")))),
-        mention_frame(spark, [(report, "ioc_domain", "a.COM") for report in [*times, "r0", "gone"]]),
+        mention_frame(spark, mentions),
         frame(spark, "report_id string, timestamp timestamp_ntz", times.items()),
     )
     last = datetime(2025, 3, 8, 1)

@@ -30,7 +30,8 @@ def test_a_new_store_reads_as_empty_and_gets_no_dashboard(spark, store, tmp_path
 
 
 def test_a_copy_of_a_store_keeps_created_at_and_leaves_the_original_alone(spark, folder):
-    old = [{"report_id": key, "text": "Old", "severity": "low", "created_at": START} for key in "ab"]
+    content = {"text": "Old", "severity": "low", "created_at": START}
+    old = [{"report_id": key, **content} for key in "ab"]
     original = frame(spark, f"{REPORT}, created_at timestamp_ntz", old)
     original.write.parquet(f"{folder}/original/threat_reports.parquet")
     Store.create(spark, f"{folder}/copy", seed=f"{folder}/original")
@@ -62,7 +63,8 @@ def test_appended_rows_get_unique_ids_above_all_earlier_ones(spark, store):
 
 def test_predictions_are_stored_with_all_their_probabilities(spark, store):
     predicted = [("a", ["apt"], {"apt": 0.75, "ddos": 0.0}, "apt", 0.75)]
-    store.append_predictions(frame(spark, f"report_id string, {PREDICTION}", predicted), "r", "kind")
+    predictions = frame(spark, f"report_id string, {PREDICTION}", predicted)
+    store.append_predictions(predictions, "r", "kind")
     [stored] = store.predictions().collect()
     assert json.loads(stored.probabilities) == {"apt": 0.75, "ddos": 0.0}
     assert (stored.run_id, stored.classifier_type) == ("r", "kind")

@@ -89,7 +89,8 @@ def test_the_graph_ignores_outdated_copies_and_repeated_fetches(spark, folder, f
     job = GraphUpdates(spark, folder)
     first = bundle(1, stix_object("kept", "tool", 5, name="new"), stix_object("turns", "tool"))
     feed(job, stix_bundles=[first])
-    second = bundle(2, stix_object("kept", "tool", name="old"), stix_object("turns", "relationship"))
+    outdated = stix_object("kept", "tool", name="old")
+    second = bundle(2, outdated, stix_object("turns", "relationship"))
     feed(job, "stix_nodes", stix_bundles=[first, second, (3, after(), "{")])
     shown = "object_id", "name", "fetch_id", "n_bundles"
     assert rows(job.graph.nodes(), *shown) == {("kept", "new", 1, 2)}

@@ -12,7 +12,7 @@ SCHEMA = "k string, v int"
 
 @pytest.fixture
 def table(spark, folder):
-    return Table(spark, folder, "things", SCHEMA, key=["k"])
+    return Table(spark, folder, "things", SCHEMA)
 
 
 @pytest.fixture
@@ -37,6 +37,15 @@ def test_a_tagged_write_happens_once(table, of):
         table.append(of(), "../elsewhere")
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_tags(table, of):
+    for tag in ("first", "second"):
+        table.append(of((tag, 1)), tag)
+    table.compact()
+    table.append(of(("again", 1)), "second")
+    assert rows(table.read()) == {("first", 1), ("second", 1)}
+    assert len(table.current_paths()) == 1
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(table, of):
     table.replace(of(("a", 1)))
     broken = table.read().withColumn("v", F.raise_error("k").cast("int"))

@@ -33,7 +33,7 @@ def test_a_rejected_revision_does_not_displace_a_good_delivery(spark, folder):
         delivery(5, "A "),
     ]
     feed = frame(spark, "report_feed", deliveries)
-    statuses = [status for _, status in sorted(rows(delivery_statuses(feed), "delivery_id", "status"))]
+    statuses = [row.status for row in delivery_statuses(feed).orderBy("delivery_id").collect()]
     assert statuses == ["superseded", "accepted", "bad_timestamp", "missing_id", "accepted"]
     assert rows(sort_deliveries(feed, folder), "report_id", "timestamp", "text") == {
         ("a", None, "second"),

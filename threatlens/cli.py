@@ -1,4 +1,4 @@
-"""Run the jobs and plans of threatlens. All locations may be on any file system that Spark reads."""
+"""Run the jobs and plans of threatlens. Locations may be on any file system that Spark reads."""
 
 import argparse
 import inspect
@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatlens.jobs import ingestion, reporting
 from threatlens.jobs.batch_run import BatchRun
@@ -18,7 +19,7 @@ from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.summaries import row_counts
 from threatlens.plans.catalog import PLANS
 from threatlens.session import build_session
-from threatlens.sources.lookups import read_categories, read_dictionary
+from threatlens.sources.lookups import create_starter_lookups, read_categories, read_dictionary
 from threatlens.sources.store import Store
 from threatlens.sources.tables import read_table
 from threatlens.sources.threat_graph import ThreatGraph
@@ -27,6 +28,13 @@ from threatlens.taxonomy import CATEGORIES
 Arguments = argparse.Namespace
 
 
+def init(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give an input folder starter tables of names, techniques and categories."""
+    create_starter_lookups(spark, args.input)
+    names = ("entity_names", "techniques", "categories")
+    return row_counts(**{name: read_table(spark, args.input, name) for name in names})
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate, annotate, classify and store a batch of deliveries."""
     model = TfidfModel.load(spark, args.model) if args.model else None
@@ -45,14 +53,14 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_evaluation(spark, args.model)
 
 
+def analyze_text(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the entities, indicators and categories of one text."""
+    return _analyze(spark.range(1).select(F.lit(args.text).alias(args.text_column)), args)
+
+
 def analyze_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find the entities, indicators and categories of the texts in a Parquet table."""
-    model = TfidfModel.load(spark, args.model)
-    if args.lookups:
-        dictionary = read_dictionary(spark, args.lookups)
-    else:
-        dictionary = EntityDictionary.well_known(spark)
-    return analyze(spark.read.parquet(args.table), dictionary, model, args.text_column)
+    return _analyze(spark.read.parquet(args.table), args)
 
 
 def status(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -73,6 +81,8 @@ def export(spark: SparkSession, args: Arguments) -> DataFrame:
 def import_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of JSON report files, setting unreadable ones aside."""
     reports, bad_files = ingestion.import_report_files(spark, args.folder, args.output)
+    if args.deliver:
+        ingestion.deliver_reports(reports.orderBy("file_name", "item_no"), args.output)
     return row_counts(imported_reports=reports, bad_files=bad_files)
 
 
@@ -88,6 +98,15 @@ def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     return PLANS[args.name](spark, args.data)
 
 
+def _analyze(texts: DataFrame, args: Arguments) -> DataFrame:
+    spark = texts.sparkSession
+    if args.lookups:
+        dictionary = read_dictionary(spark, args.lookups)
+    else:
+        dictionary = EntityDictionary.well_known(spark)
+    return analyze(texts, dictionary, TfidfModel.load(spark, args.model), args.text_column)
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     parser = argparse.ArgumentParser(prog="threatlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -115,14 +134,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     options.add_argument("--lookups", help="folder with the table of categories")
     options.add_argument("--test-share", type=float, default=DEFAULT_TEST_SHARE)
 
-    options = command(analyze_table, "table", "model")
-    options.add_argument("--lookups", help="folder with the tables of names and techniques")
-    options.add_argument("--text-column", default="text")
+    for action, source in ((analyze_text, "text"), (analyze_table, "table")):
+        options = command(action, source, "model")
+        options.add_argument("--lookups", help="folder with the tables of names and techniques")
+        options.add_argument("--text-column", default="text")
+
+    options = command(import_files, "folder", "output")
+    options.add_argument("--deliver", action="store_true", help="add the reports to the feed too")
 
+    command(init, "input")
     command(status, "store")
     command(dashboard, "store", "output")
     command(export, "store", "output")
-    command(import_files, "folder", "output")
     command(ingest_stix, "input", "graph")
 
     options = command(plan)
@@ -137,6 +160,8 @@ def execute(spark: SparkSession, args: Arguments) -> None:
     result = args.action(spark, args)
     if args.save:
         result.write.parquet(args.save)
+    elif args.action is analyze_text:
+        result.show(truncate=False, vertical=True)
     else:
         result.show(args.show, truncate=80)
 

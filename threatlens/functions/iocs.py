@@ -15,8 +15,8 @@ PLAIN_WORD = r"\p{Alpha}{1,31}+[.,]?+"
 def ioc_matches(text: Column | str, types: Sequence[str] = IOC_TYPES) -> Column:
     """Map each indicator type to all its matches in text order. Null text has none.
 
-    Types are searched independently, so an address with a port counts for two of them. No indicator
-    spans a space; plain words are therefore dropped first, in one pass that shortens all the others.
+    Types are searched independently, so an address with a port counts for two of them. As no
+    indicator spans a space, one pass drops the plain words and so shortens all the others.
     """
     technical = F.regexp_replace(F.nvl(text, F.lit("")), f" (?:{PLAIN_WORD} ){{1,64}}+", " ")
 

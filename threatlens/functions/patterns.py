@@ -110,7 +110,8 @@ def _fold_case(character: str) -> str:
 def _quick_name_test(names: list[str]) -> str:
     """Rule out, for each of the first few places, the common characters that no name has there."""
     common = string.ascii_letters + string.digits + " "
-    absent = ("".join(c for c in common if c.lower() not in place) for place in map(set, zip(*names)))
+    places = map(set, zip(*names))
+    absent = ("".join(c for c in common if c.lower() not in present) for present in places)
     return "(?=" + "".join(rf"[^\x1f{characters}]" for characters in absent) + ")"
 
 

@@ -1,7 +1,9 @@
 """Jobs that take reports in: from the delivery feed, or from a folder of JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threatlens.functions.times import utc_now
 from threatlens.operators.validation import accepted_reports, rejected_deliveries
 from threatlens.schemas import REJECTED_DELIVERY
 from threatlens.session import concurrently
@@ -33,3 +35,14 @@ def import_report_files(spark: SparkSession, folder: str, output: str) -> list[D
         lambda: publish(reports, output, "imported_reports"),
         lambda: publish(bad_files, output, "bad_files"),
     )
+
+
+def deliver_reports(reports: DataFrame, feed_location: str) -> None:
+    """Append rows of the report schema to the ``report_feed``, for the next run to take in.
+
+    Of several rows with one id, the last in the frame's order counts as the newest.
+    """
+    iso_time = F.translate(F.col("timestamp").cast("string"), " ", "T")
+    deliveries = reports.withColumns({"timestamp": iso_time, "received_at": utc_now()})
+    feed = Table(reports.sparkSession, feed_location, "report_feed")
+    feed.append_numbered(deliveries, "delivery_id")

@@ -22,7 +22,7 @@ def compact_history(store: Store, output: str) -> Store:
 
 
 def backfill_names(store: Store, dictionary: EntityDictionary) -> DataFrame:
-    """Search all stored reports for names again; append and return the mentions that were missing."""
+    """Search all stored reports for names again; append and return the missing mentions."""
     searched = dictionary.with_mentions(spread(store.reports()), subtypes=NAME_SUBTYPES)
     missing = missing_mentions(mention_rows(searched, ["report_id"]), store.mentions())
     run_id = new_run_id()

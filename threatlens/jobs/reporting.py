@@ -23,7 +23,9 @@ def table_totals(store: Store) -> DataFrame:
     )
 
 
-def store_status(spark: SparkSession, store_location: str, show_failures: bool = False) -> DataFrame:
+def store_status(
+    spark: SparkSession, store_location: str, show_failures: bool = False
+) -> DataFrame:
     """The state of a store in three sections: totals, the ten newest runs, predicted categories."""
     store = Store(spark, store_location)
     return summaries.stack(
@@ -67,4 +69,5 @@ def export_reports(spark: SparkSession, store_location: str, output: str) -> Dat
     export = export_table(spark, output)
     reports = Store(spark, store_location).reports()
     export.replace(reports)
-    return publish(reports.groupBy("category").agg(F.count("*").alias("n")), output, "export_counts")
+    counts = reports.groupBy("category").agg(F.count("*").alias("n"))
+    return publish(counts, output, "export_counts")

@@ -32,7 +32,8 @@ def train_and_save(
     model = classifier.fit(reports.where(~split.is_test))
     held_out = reports.where(split.is_test).withColumn("labels", F.col(classifier.getLabelCol()))
     sizes = {"n_train": F.lit(split.n_train), "n_test": F.lit(split.n_test)}
-    evaluation = label_report(model.transform(spread(held_out)), model.categories).withColumns(sizes)
+    predicted = model.transform(spread(held_out))
+    evaluation = label_report(predicted, model.categories).withColumns(sizes)
     _evaluation_table(reports.sparkSession, location).replace(evaluation)
     model.save(location)
     return split

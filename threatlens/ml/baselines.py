@@ -39,7 +39,8 @@ class HashingEncoder:
         return [ids[start : start + max_tokens] for start in range(0, max(len(ids), 1), max_tokens)]
 
     def encode(self, windows: Sequence[list[int]]) -> np.ndarray:
-        counts = np.array([np.bincount(np.array(ids, int), minlength=self.dimensions) for ids in windows])
+        bags = [np.bincount(np.array(ids, int), minlength=self.dimensions) for ids in windows]
+        counts = np.array(bags)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 

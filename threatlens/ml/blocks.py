@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from threatlens.ml.sparse import SparseRows
 
 BLOCK_SCHEMA = (
-    "set_no int, n_rows int, width int, offsets binary, columns binary, values binary, targets binary"
+    "set_no int, n_rows int, width int, "
+    "offsets binary, columns binary, values binary, targets binary"
 )
 MAX_FAN_IN = 32
 
@@ -68,8 +69,9 @@ def sum_over_blocks(
         for batch in batches:
             for block in batch.to_pylist():
                 set_no = block["set_no"]
-                if ends[set_no] < ends[set_no + 1]:
-                    total[ends[set_no] : ends[set_no + 1]] += compute(set_no, *_unpack(block)).ravel()
+                own_share = total[ends[set_no] : ends[set_no + 1]]
+                if own_share.size:
+                    own_share += compute(set_no, *_unpack(block)).ravel()
         yield pa.record_batch({"total": [total.tobytes()]})
 
     def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

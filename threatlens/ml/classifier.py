@@ -47,16 +47,16 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
         self.objective = objective
 
     def transform(self, dataset: DataFrame) -> DataFrame:
-        raise NotTrainedError("Train the classifier first, and predict with the model that fit returns.")
+        raise NotTrainedError("Call fit first, and predict with the model that it returns.")
 
     def pack_examples(
         self, dataset: DataFrame, sets: Sequence[ExampleSet], fold: Column | int = 0
     ) -> DataFrame:
-        """Blocks of TF-IDF vectors and targets for each of ``sets``, from one reading of the texts."""
+        """Blocks of vectors and targets for each of ``sets``, from one reading of the texts."""
         all_terms = pc.unique(pa.concat_arrays([examples.vocabulary.terms for examples in sets]))
         views = [
-            (pc.index_in(all_terms, vocabulary.terms).fill_null(-1).to_numpy(), vocabulary.idf, folds)
-            for vocabulary, folds in sets
+            (pc.index_in(all_terms, known.terms).fill_null(-1).to_numpy(), known.idf, folds)
+            for known, folds in sets
         ]
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,9 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
         statistics = term_statistics(dataset, self.getInputCol(), self.rules.ngram_range)
         vocabulary = Vocabulary(choose_terms(statistics, dataset.count(), self.rules).toArrow())
         with cached(self.pack_examples(dataset, [ExampleSet(vocabulary)])) as blocks:
-            [weights] = fit_linear_models(blocks, [len(vocabulary)], len(self.categories), self.objective)
+            [weights] = fit_linear_models(
+                blocks, [len(vocabulary)], len(self.categories), self.objective
+            )
         terms = {
             "term": pa.concat_arrays([vocabulary.terms, pa.array([INTERCEPT])]),
             "idf": np.append(vocabulary.idf, 0),
@@ -90,7 +92,7 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
 
 
 def class_weights(frame: DataFrame, categories: Sequence[str], labels: str = "labels") -> DataFrame:
-    """Per category, the weights with which its positive and negative rows count equally in total."""
+    """Per category, the weights that make its positive and negative rows count equally."""
     n = F.count("*")
 
     def balance(category: str) -> Column:
@@ -101,8 +103,8 @@ def class_weights(frame: DataFrame, categories: Sequence[str], labels: str = "la
             (n - positives).alias("n_negative"),
         )
 
-    counts = frame.agg(F.array(*map(balance, categories)).alias("counts")).select(F.inline("counts"))
-    return counts.selectExpr(
+    counts = frame.agg(F.array(*map(balance, categories)).alias("counts"))
+    return counts.select(F.inline("counts")).selectExpr(
         "*",
         "try_divide(n_positive + n_negative, 2 * n_positive) AS positive_weight",
         "try_divide(n_positive + n_negative, 2 * n_negative) AS negative_weight",

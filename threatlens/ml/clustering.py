@@ -1,6 +1,6 @@
 """Themes: k-means clusters of TF-IDF vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from threatlens.ml.split import DEFAULT_SEED
 from threatlens.operators.scaling import spread
 from threatlens.session import checkpoint
 
-_MAX_ITERATIONS = 20
-_CENTER_TOLERANCE = 0.02
+_SURPLUS = 4
+_ITERATIONS = 4
 _SAME_POINT = 1e-9
 
 
@@ -30,15 +30,16 @@ def cluster_texts(
     """Replace the column ``text`` by a ``cluster_id`` and the squared ``distance`` to its mean.
 
     Rows without known terms are left out. All ``k`` clusters are used if there are that many
-    distinct vectors.
+    distinct vectors. On sparse text, k-means with just ``k`` centers tends to spend some on
+    outliers and to lump themes together, so it runs with a surplus of centers that are then merged.
     """
     points = checkpoint(_as_vectors(frame, vocabulary))
     if points.isEmpty():
         return points.drop("features").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    kmeans = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_CENTER_TOLERANCE)
-    centers = np.array(kmeans.fit(points).clusterCenters())
+    fine = KMeans(k=_SURPLUS * k, initMode="random", maxIter=_ITERATIONS, seed=seed).fit(points)
+    centers = _merge_closest(fine.clusterCenters(), fine.summary.clusterSizes, k)
 
-    # K-means may end with unused centers. Each is replaced by the point farthest from its own.
+    # Among many copies, too few centers may be in use. The farthest point then becomes a new one.
     while True:
         clusters = sorted(
             points.select("features", _nearest(centers, centers).alias("nearest"))
@@ -61,22 +62,40 @@ def cluster_texts(
     return placed.select("*", "nearest.*").drop("features", "nearest")
 
 
+def _merge_closest(centers: Sequence[np.ndarray], sizes: Sequence[int], k: int) -> np.ndarray:
+    """Merge down to ``k`` clusters, each time the two that add the least squared error (Ward)."""
+    means, weights = map(np.array, zip(*[pair for pair in zip(centers, sizes) if pair[1] > 0]))
+    while len(means) > k:
+        products = means @ means.T
+        gaps = np.diag(products)[:, None] + np.diag(products) - 2 * products
+        costs = gaps / np.add.outer(1 / weights, 1 / weights)
+        np.fill_diagonal(costs, np.inf)
+        pair = list(np.unravel_index(costs.argmin(), costs.shape))
+        merged = np.average(means[pair], axis=0, weights=weights[pair])
+        means = np.vstack([np.delete(means, pair, axis=0), merged])
+        weights = np.append(np.delete(weights, pair), weights[pair].sum())
+    return means
+
+
 def _as_vectors(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by Spark ML's sparse ``features``, and drop the rows that have none."""
-    vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
+    layout = to_arrow_type(VectorUDT.sqlType())
+
+    def as_structs(rows: SparseRows) -> pa.Array:
+        offsets, indices = rows.offsets.astype(np.int32), rows.columns.astype(np.int32)
+        parts = [
+            np.zeros(rows.shape[0], np.int8),
+            np.full(*rows.shape, np.int32),
+            pa.ListArray.from_arrays(offsets, indices, layout["indices"].type),
+            pa.ListArray.from_arrays(offsets, rows.values, layout["values"].type),
+        ]
+        return pa.StructArray.from_arrays(parts, fields=list(layout))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ngrams.in_slices(batches):
             rows = vocabulary.vectorize(batch["text"])
-            offsets = pa.array(rows.offsets, pa.int32())
-            parts = [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), len(vocabulary), np.int32),
-                pa.ListArray.from_arrays(offsets, rows.columns.astype(np.int32), vector_fields[2].type),
-                pa.ListArray.from_arrays(offsets, rows.values, vector_fields[3].type),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, fields=vector_fields)
-            yield batch.drop_columns("text").append_column("features", vectors).filter(rows.sizes > 0)
+            replaced = batch.drop_columns("text").append_column("features", as_structs(rows))
+            yield replaced.filter(rows.sizes > 0)
 
     schema = StructType([*frame.drop("text").schema, StructField("features", VectorUDT())])
     return spread(frame).mapInArrow(vectorize, schema)
@@ -95,7 +114,8 @@ def _nearest(centers: np.ndarray, anchors: np.ndarray) -> Column:
         rows = SparseRows(offsets, columns, weights, centers.shape[1])
         ids = squared_distances(rows, centers).argmin(axis=1)
         distances = squared_distances(rows, anchors)[np.arange(len(ids)), ids]
-        return pa.StructArray.from_arrays([ids.astype(np.int32), distances], ["cluster_id", "distance"])
+        columns = [ids.astype(np.int32), distances]
+        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
 
     vector = F.unwrap_udt("features")
     return nearest_center(vector["indices"], vector["values"])

@@ -15,11 +15,13 @@ from threatlens.operators.scaling import spread
 
 # A vocabulary is sent to every task, so its size is limited.
 MAX_FEATURES = 1_000_000
+# One task merges the best terms of all others, so the number of those is limited too.
+_MAX_SHORTLISTS = 1_024
 
 
 @dataclass(frozen=True)
 class VocabularyRules:
-    """Which terms a vocabulary keeps: the most frequent of those neither too rare nor too common."""
+    """A vocabulary keeps the most frequent terms of those neither too rare nor too common."""
 
     ngram_range: tuple[int, int] = (1, 3)
     max_features: int = 10_000
@@ -93,7 +95,8 @@ def term_statistics(
         for batch in ngrams.in_slices(batches):
             folds = batch["fold"].to_numpy()
             for number in np.unique(folds):
-                counts, terms = ngrams.count_terms(batch["text"].filter(folds == number), ngram_range)
+                in_fold = batch["text"].filter(folds == number)
+                counts, terms = ngrams.count_terms(in_fold, ngram_range)
                 sums = {
                     "term": terms,
                     "fold": np.full(len(terms), number),
@@ -103,7 +106,8 @@ def term_statistics(
                 yield pa.record_batch(sums)
 
     texts = frame.select(F.col(text).alias("text"), F.lit(fold).alias("fold"))
-    return spread(texts).mapInArrow(summarize, "term string, fold int, doc_freq long, term_count long")
+    schema = "term string, fold int, doc_freq long, term_count long"
+    return spread(texts).mapInArrow(summarize, schema)
 
 
 def choose_terms(statistics: DataFrame, n_texts: int, rules: VocabularyRules) -> DataFrame:
@@ -113,6 +117,7 @@ def choose_terms(statistics: DataFrame, n_texts: int, rules: VocabularyRules) ->
         statistics.groupBy("term")
         .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_count").alias("term_count"))
         .where(F.col("doc_freq").between(rules.min_doc_freq, most_texts))
+        .coalesce(_MAX_SHORTLISTS)
         .orderBy(F.desc("term_count"), "term")
         .limit(rules.max_features)
         .withColumn("idf", F.log((1 + n_texts) / (1 + F.col("doc_freq"))) + 1)

@@ -85,7 +85,11 @@ class LinearHead:
         Table(spark, location, "encoder_head", self.SCHEMA).replace(frame)
 
     def logits(self, embeddings: np.ndarray) -> np.ndarray:
-        return embeddings @ self.coefficients[:, :-1].T + self.coefficients[:, -1]
+        """One logit per category. A head that saw no examples has only its intercepts."""
+        weights, intercepts = self.coefficients[:, :-1], self.coefficients[:, -1]
+        if weights.size == 0:
+            return np.tile(intercepts, (len(embeddings), 1))
+        return embeddings @ weights.T + intercepts
 
 
 class _LanguageModelClassifier(Transformer, HasInputCol, HasThreshold):
@@ -110,10 +114,14 @@ class _LanguageModelClassifier(Transformer, HasInputCol, HasThreshold):
         raise NotImplementedError
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("_scores", self._scores(F.coalesce(self.getInputCol(), F.lit(""))))
-        scores = F.col("_scores")
-        labels = threshold_labels(scores, self.categories, self.getThreshold(), self.mode == ZERO_SHOT)
-        return scored.withColumns(prediction_columns(labels, scores, self.categories)).drop("_scores")
+        text, scores = F.coalesce(self.getInputCol(), F.lit("")), F.col("_scores")
+        best_first = self.mode == ZERO_SHOT
+        labels = threshold_labels(scores, self.categories, self.getThreshold(), best_first)
+        return (
+            dataset.withColumn("_scores", self._scores(text))
+            .withColumns(prediction_columns(labels, scores, self.categories))
+            .drop("_scores")
+        )
 
 
 class ZeroShotClassifier(_LanguageModelClassifier):
@@ -218,24 +226,24 @@ def train_encoder_head(
                 yield pack(0, _embed(encoder, part["text"].to_pylist()), as_matrix(part["targets"]))
 
     examples = dataset.select(
-        F.coalesce(text, F.lit("")).alias("text"), binarize_labels(labels, categories).alias("targets")
+        F.coalesce(text, F.lit("")).alias("text"),
+        binarize_labels(labels, categories).alias("targets"),
     )
     with cached(checkpoint(spread(examples).mapInArrow(to_blocks, BLOCK_SCHEMA))) as blocks:
-        width = blocks.agg(F.max("width")).first()[0]
-        if width is None:
-            raise ValueError("An output layer cannot be trained without examples.")
+        width = blocks.agg(F.max("width")).first()[0] or 0
         [coefficients] = fit_linear_models(blocks, [width], len(categories), objective)
     return LinearHead(categories, coefficients)
 
 
-def _model_udf(load_model: Callable, apply: Callable[..., np.ndarray]) -> Callable[[Column], Column]:
+def _model_udf(load_model: Callable, apply: Callable[..., np.ndarray]) -> Callable[..., Column]:
     """A UDF that gives each text its row of ``apply(model, texts)``."""
 
     def prepare() -> Callable[[np.ndarray], np.ndarray]:
         model = load_model()
         return lambda texts: apply(model, texts.tolist()).astype(np.float64)
 
-    return predict_batch_udf(prepare, return_type=ArrayType(DoubleType()), batch_size=_TEXTS_PER_CALL)
+    numbers = ArrayType(DoubleType())
+    return predict_batch_udf(prepare, return_type=numbers, batch_size=_TEXTS_PER_CALL)
 
 
 def _embed(encoder: Encoder, texts: Sequence[str]) -> np.ndarray:

@@ -14,8 +14,8 @@ class Search:
     """L-BFGS for a non-negative convex loss plus an L2 penalty of strength ``l2``.
 
     The caller evaluates the objective at ``trial`` and reports it to ``update``. Each evaluation
-    also yields a parabola that lies below the objective. Their best mixture (Drusvyatskiy, Fazel and
-    Roy, 2018) bounds the minimum from below, so ``gap`` tells how much can still be gained.
+    also yields a parabola that lies below the objective. Their best mixture (Drusvyatskiy, Fazel
+    and Roy, 2018) bounds the minimum from below, so ``gap`` tells how much can still be gained.
     """
 
     def __init__(self, size: int, l2: float, precondition: Callable[[np.ndarray], np.ndarray]):

@@ -80,8 +80,8 @@ def fit_linear_models(
 ) -> list[np.ndarray]:
     """Fit all labels of each set in the cached ``blocks``; ``widths`` are the sets' feature counts.
 
-    Returns per set a matrix with one row per label: its weights, then its intercept. A label that no
-    example has gets the constant margin -1, and one that all have gets 1.
+    Returns per set a matrix with one row per label: its weights, then its intercept. A label that
+    no example has gets the constant margin -1, and one that all have gets 1.
     """
     sums = sum_over_blocks(blocks, _Profile.measure, [(1 + 2 * w + n_labels,) for w in widths])
     profiles = [_Profile(total, width, objective.l2) for total, width in zip(sums, widths)]
@@ -107,19 +107,22 @@ def fit_linear_models(
                 if search.gap <= objective.tolerance:
                     del unfinished[label]
     if any(searches):
-        logger.warning("%d labels had not converged after %d passes", sum(map(len, searches)), passes)
+        logger.warning("%d labels did not converge in %d passes", sum(map(len, searches)), passes)
     else:
         logger.info("All labels converged within %d passes", passes)
     return models
 
 
 def _evaluate(
-    blocks: DataFrame, searches: list[dict[int, Search]], profiles: list[_Profile], objective: Objective
+    blocks: DataFrame,
+    searches: list[dict[int, Search]],
+    profiles: list[_Profile],
+    objective: Objective,
 ) -> list[np.ndarray]:
     """One pass: per set and unfinished label, the gradient of the loss followed by its value."""
     trials = blocks.sparkSession.sparkContext.broadcast(
         [
-            [(label, search.trial, profile.class_weights(label)) for label, search in labels.items()]
+            [(label, labels[label].trial, profile.class_weights(label)) for label in labels]
             for labels, profile in zip(searches, profiles)
         ]
     )

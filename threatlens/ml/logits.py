@@ -65,6 +65,8 @@ def competing_scores(model_logits: DataFrame, categories: Sequence[str]) -> Data
         .dropDuplicates(_KEY)
         .select("delivery_id", softmax("logits").alias("scores"))
         .withColumn("chosen", threshold_labels(scores, categories, THRESHOLDS[ZERO_SHOT]))
-        .select("*", F.explode(F.map_from_arrays(strings(categories), scores)).alias("category", "score"))
-        .selectExpr("delivery_id", "category", "score", "array_contains(chosen, category) AS predicted")
+        .withColumn("scores", F.map_from_arrays(strings(categories), scores))
+        .selectExpr("delivery_id", "chosen", "explode_outer(scores) AS (category, score)")
+        .withColumn("predicted", F.array_contains("chosen", F.col("category")))
+        .drop("chosen")
     )

@@ -22,7 +22,7 @@ from threatlens.operators.scaling import (
     join_skewed,
     text_digest,
 )
-from threatlens.sources.lookups import read_categories
+from threatlens.sources.lookups import read_categories, write_categories
 from threatlens.sources.tables import Table
 from threatlens.taxonomy import LINEAR_CLASSIFIER
 
@@ -71,9 +71,9 @@ class TfidfModel(Model, HasInputCol):
     """One linear model per category over TF-IDF vectors.
 
     ``terms`` has the columns ``term``, ``idf`` and ``weights`` in the order of ``categories``; the
-    term ``<intercept>`` holds the intercepts. A model with at most ``max_broadcast_weights`` numbers
-    is broadcast, and scoring needs no shuffle. A larger one stays a table, from which a join brings
-    each text the terms it holds.
+    term ``<intercept>`` holds the intercepts. A model with at most ``max_broadcast_weights``
+    numbers is broadcast, and scoring needs no shuffle. A larger one stays a table, from which a
+    join brings each text the terms it holds.
     """
 
     classifier_type = LINEAR_CLASSIFIER
@@ -98,7 +98,7 @@ class TfidfModel(Model, HasInputCol):
         intercept_row = table.filter(pc.field("term") == INTERCEPT)
         self._intercepts = pc.list_flatten(intercept_row["weights"]).to_numpy()
         if len(self._intercepts) != len(self.categories):
-            raise NotTrainedError(f"The model lacks a row {INTERCEPT} with one weight per category.")
+            raise NotTrainedError(f"The model lacks a row {INTERCEPT} with a weight per category.")
 
     @classmethod
     def is_saved(cls, spark: SparkSession, location: str) -> bool:
@@ -114,12 +114,7 @@ class TfidfModel(Model, HasInputCol):
     def save(self, location: str) -> None:
         """Write the model as two Parquet tables. It counts as saved once the second is there."""
         spark = self.terms.sparkSession
-        order = {
-            "category": self.categories,
-            "label_index": list(range(len(self.categories))),
-            "description": self.categories,
-        }
-        Table(spark, location, "categories").replace(spark.createDataFrame(pa.table(order)).coalesce(1))
+        write_categories(spark, location, {name: name for name in self.categories})
         Table(spark, location, "model_terms").replace(self.terms)
 
     def with_margins(self, frame: DataFrame) -> DataFrame:
@@ -130,9 +125,11 @@ class TfidfModel(Model, HasInputCol):
         """Add ``reasons``: the terms that speak most for each text's top category."""
         categories = pa.array(self.categories)
         data_type = "array<struct<place:int,top_category:string,term:string,contribution:double>>"
-        return self._apply(
-            frame, "reasons", data_type, lambda scorer, texts: scorer.reasons(texts, n_terms, categories)
-        )
+
+        def explain(scorer: _Scorer, texts: pa.Array) -> pa.Array:
+            return scorer.reasons(texts, n_terms, categories)
+
+        return self._apply(frame, "reasons", data_type, explain)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.with_margins(dataset).withColumn("_scores", margin_probabilities("margins"))
@@ -163,7 +160,8 @@ class TfidfModel(Model, HasInputCol):
 
         if broadcast is not None:
             return frame.withColumn(name, F.arrow_udf(with_all_terms, data_type)(text))
-        held = frame.select(text_digest(text), F.explode(term_counts(text, self._ngram_range())["term"]))
+        terms_of_text = term_counts(text, self._ngram_range())["term"]
+        held = frame.select(text_digest(text), F.explode(terms_of_text))
         known = join_skewed(held.toDF(TEXT_DIGEST, "term"), self.terms, "term")
         own = F.collect_set(F.struct(*self.terms.columns)).alias("_terms")
         joined = join_by_text(frame, text, known.groupBy(TEXT_DIGEST).agg(own))

@@ -66,6 +66,7 @@ def _digest(key: str, seed: int) -> Column:
 
 
 def _histogram(frame: DataFrame, order: Column, start: str) -> list[tuple[str, int]]:
-    """Count the rows whose ``order`` begins with ``start`` by their next digits: 4,096 bins at most."""
+    """Count the rows whose ``order`` begins with ``start`` by their next digits, in 4,096 bins."""
     digits = F.substring(order, 1, len(start) + _DIGITS_PER_PASS)
-    return sorted(map(tuple, frame.where(order.startswith(start)).groupBy(digits).count().collect()))
+    counts = frame.where(order.startswith(start)).groupBy(digits).count()
+    return sorted(map(tuple, counts.collect()))

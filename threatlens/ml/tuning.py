@@ -53,8 +53,8 @@ def cross_validate(
         models = fit_linear_models(
             blocks.where(is_training), widths, len(classifier.categories), classifier.objective
         )
-        held_out_blocks = blocks.where(~is_training).withColumn("set_no", F.col("set_no") - len(trials))
-        scores = _micro_f1(held_out_blocks, models)
+        model_no = F.col("set_no") - len(trials)
+        scores = _micro_f1(blocks.where(~is_training).withColumn("set_no", model_no), models)
 
     best = grid[np.reshape(scores, (len(grid), n_folds)).mean(axis=1).argmax()]
     rows = [
@@ -84,7 +84,7 @@ def _vocabularies(
     rarest = min(rules.min_doc_freq for rules, _ in trials)
 
     def per_fold(name: str) -> Column:
-        sums = [F.sum(F.when(F.col("fold") != number, F.col(name)).otherwise(0)) for number in sizes]
+        sums = [F.expr(f"sum(if(fold = {number:d}, 0, {name}))") for number in sizes]
         return F.array(*sums).alias(f"{name}_without")
 
     counts = checkpoint(
@@ -96,7 +96,9 @@ def _vocabularies(
 
     def learn(rules: VocabularyRules, held_out: int) -> Vocabulary:
         statistics = counts.where(F.size(F.split("term", " ")).between(*rules.ngram_range)).select(
-            "term", *[F.get(f"{name}_without", held_out).alias(name) for name in ("doc_freq", "term_count")]
+            "term",
+            F.get("doc_freq_without", held_out).alias("doc_freq"),
+            F.get("term_count_without", held_out).alias("term_count"),
         )
         n_texts = sum(sizes.values()) - sizes[held_out]
         return Vocabulary(choose_terms(statistics, n_texts, rules).toArrow())

@@ -39,7 +39,11 @@ def actor_profiles(mentions: DataFrame, reports: DataFrame) -> DataFrame:
     actors = with_report(actors_per_report(mentions), reports, "timestamp", "category")
     activity = (
         actors.groupBy("actor", "category")
-        .agg(F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
         .groupBy("actor")
         .agg(
             F.sum("n").alias("n_reports"),
@@ -60,10 +64,9 @@ def actor_profiles(mentions: DataFrame, reports: DataFrame) -> DataFrame:
         most_frequent(F.when(is_malware, F.col("value")), "n_reports").alias("top_malware"),
     )
     counts = ["n_malware", "n_techniques", "n_iocs"]
-    return (
-        activity.join(arsenal, "actor", "left")
-        .fillna(0, counts)
-        .select("actor", "n_reports", "first_seen", "last_seen", *counts, "top_malware", "top_category")
+    profiles = activity.join(arsenal, "actor", "left").fillna(0, counts)
+    return profiles.select(
+        "actor", "n_reports", "first_seen", "last_seen", *counts, "top_malware", "top_category"
     )
 
 

@@ -20,7 +20,7 @@ def annotate(frame: DataFrame, dictionary: EntityDictionary, text: str = "text")
 def analyze(
     frame: DataFrame, dictionary: EntityDictionary, model: Transformer, text: str = "text"
 ) -> DataFrame:
-    """Add a text's distinct ``entities`` and ``iocs``, its prediction and a ``ranking`` of categories."""
+    """Add a text's distinct ``entities`` and ``iocs``, its prediction and a full ``ranking``."""
     mentioned = dictionary.with_mentions(spread(frame), text)
     findings = {
         "entities": summarize_mentions(F.col("mentions")),

@@ -46,9 +46,9 @@ def indicator_attribution(relationships: DataFrame) -> DataFrame:
             ).alias("profile"),
         )
     )
-    members = join_skewed(families, profiles, "indicator_id").select("profile", "malware").distinct()
+    members = join_skewed(families, profiles, "indicator_id").select("profile", "malware")
     suspects = (
-        join_many_to_many(malware_use(edges), members, "malware")
+        join_many_to_many(malware_use(edges), members.distinct(), "malware")
         .groupBy("profile", "actor")
         .agg(F.sum("n_edges").alias("weight"))
         .groupBy("profile")

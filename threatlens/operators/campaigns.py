@@ -28,12 +28,11 @@ def related_reports(mentions: DataFrame, min_shared: int = 3) -> DataFrame:
     so pairs are formed only there, and an indicator that is everywhere forms none by itself.
     """
     if min_shared < 2:
-        raise ValueError("Pairs need at least two shared indicators; use campaign_clusters for one.")
+        raise ValueError("Pairs need two or more shared indicators; see campaign_clusters for one.")
     held = checkpoint(_links(mentions))
     reach = held.groupBy("indicator").agg(F.count("*").alias("reach")).where("reach > 1")
-    shared = checkpoint(
-        join_skewed(held, reach, "indicator").selectExpr("report_id", "struct(reach, indicator) AS item")
-    )
+    item = F.struct("reach", "indicator").alias("item")
+    shared = checkpoint(join_skewed(held, reach, "indicator").select("report_id", item))
     commonest = top_per_group(shared, ["report_id"], [F.desc("item")], min_shared - 1)
     set_aside = checkpoint(
         commonest.groupBy("report_id").agg(F.sort_array(F.collect_list("item")).alias("aside"))
@@ -46,8 +45,9 @@ def related_reports(mentions: DataFrame, min_shared: int = 3) -> DataFrame:
 
     # The report whose set-aside part begins earlier comes first. Whatever else the two share then
     # lies in that part, so a few lookups per pair complete the count.
+    one, other = (rest.toDF("indicator", side) for side in ("one", "other"))
     candidates = (
-        join_many_to_many(rest.toDF("indicator", "one"), rest.toDF("indicator", "other"), "indicator")
+        join_many_to_many(one, other, "indicator")
         .where("one < other")
         .groupBy("one", F.col("other.report_id").alias("report_id"))
         .agg(F.count("*").alias("in_rest"))
@@ -137,14 +137,18 @@ def risk_scores(
 
     def look_up(edges: DataFrame, scores: DataFrame, key: str) -> DataFrame:
         narrow = scores.select(key, "score")
-        return join_skewed(edges, F.broadcast(narrow) if n_rows <= max_broadcast_rows else narrow, key)
+        if n_rows <= max_broadcast_rows:
+            narrow = F.broadcast(narrow)
+        return join_skewed(edges, narrow, key)
 
     damped = damping * F.avg("score")
     fixed = ["size", "n_listed", "n_own"]
     from_within = F.col("n_listed") + damping * F.col("n_own") * F.col("score")
-    updated = [*(F.max(name).alias(name) for name in fixed), F.expr("sum(score) / max(size) AS score")]
+    updated = [F.max(name).alias(name) for name in fixed]
+    updated.append((F.sum("score") / F.max("size")).alias("score"))
     for _ in range(steps - 1):
-        of_bridges = look_up(bridges, state, "report_id").groupBy("number").agg(damped.alias("score"))
+        outflow = look_up(bridges, state, "report_id")
+        of_bridges = outflow.groupBy("number").agg(damped.alias("score"))
         inflow = look_up(bridges, of_bridges, "number").drop("number")
         parts = state.withColumn("score", from_within).unionByName(inflow, allowMissingColumns=True)
         state = checkpoint(parts.groupBy("report_id").agg(*updated))
@@ -157,6 +161,6 @@ def _infrastructure(mentions: DataFrame) -> DataFrame:
 
 
 def _links(mentions: DataFrame) -> DataFrame:
-    """Distinct rows of ``report_id`` and ``indicator``, which is subtype and value in one string."""
+    """Distinct rows of ``report_id`` and ``indicator``, which joins subtype and value."""
     indicator = F.concat_ws(":", *INDICATOR).alias("indicator")
     return _infrastructure(mentions).select("report_id", indicator)

@@ -1,6 +1,6 @@
 """Entity extraction with dictionaries of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -47,21 +47,22 @@ class EntityDictionary:
         max_inline_names: int = MAX_INLINE_NAMES,
         max_inline_techniques: int = MAX_INLINE_TECHNIQUES,
     ):
-        self._names = names.select("name", "kind")
-        self._techniques = techniques.select("technique_id", "name")
+        self.names = names.select("name", "kind")
+        self.techniques = techniques.select("technique_id", "name")
         self._max_inline_names = max_inline_names
         self._max_inline_techniques = max_inline_techniques
 
     @classmethod
     def well_known(cls, spark: SparkSession) -> "EntityDictionary":
         """A starter dictionary of publicly reported actors, malware and techniques."""
-        names = [(name, taxonomy.ACTOR) for name in taxonomy.WELL_KNOWN_ACTORS]
-        names += [(name, taxonomy.MALWARE) for name in taxonomy.WELL_KNOWN_MALWARE]
-        techniques = list(taxonomy.WELL_KNOWN_TECHNIQUES.items())
-        return cls(
-            spark.createDataFrame(names, ["name", "kind"]),
-            spark.createDataFrame(techniques, ["technique_id", "name"]),
-        )
+
+        def table(entries: Mapping[str, str], *columns: str) -> DataFrame:
+            return spark.createDataFrame(pa.table([list(entries), list(entries.values())], columns))
+
+        kinds = dict.fromkeys(taxonomy.WELL_KNOWN_ACTORS, taxonomy.ACTOR)
+        kinds |= dict.fromkeys(taxonomy.WELL_KNOWN_MALWARE, taxonomy.MALWARE)
+        techniques = table(taxonomy.WELL_KNOWN_TECHNIQUES, "technique_id", "name")
+        return cls(table(kinds, "name", "kind"), techniques)
 
     def with_mentions(
         self, frame: DataFrame, text: str = "text", subtypes: Sequence[str] = ALL_SUBTYPES
@@ -86,7 +87,7 @@ class EntityDictionary:
 
     @cached_property
     def _inline_searches(self) -> dict[str, Search] | None:
-        table = collect_bounded(self._names, self._max_inline_names)
+        table = collect_bounded(self.names, self._max_inline_names)
         if table is None:
             return None
         rows = table.to_pylist()
@@ -97,7 +98,7 @@ class EntityDictionary:
 
     @cached_property
     def _inline_techniques(self) -> dict[str, str] | None:
-        table = collect_bounded(self._techniques, self._max_inline_techniques)
+        table = collect_bounded(self.techniques, self._max_inline_techniques)
         return None if table is None else dict(zip(*table.to_pydict().values()))
 
     def _attach_names(self, frame: DataFrame, text: str) -> tuple[DataFrame, dict[str, Search]]:
@@ -117,14 +118,14 @@ class EntityDictionary:
         if self._inline_techniques is not None:
             return frame, constant(self._inline_techniques, "map<string,string>")
         ids = F.explode(ioc_matches(text, [TECHNIQUE])[TECHNIQUE]).alias("technique_id")
-        listed = join_skewed(frame.select(text_digest(text), ids), self._techniques, "technique_id")
+        listed = join_skewed(frame.select(text_digest(text), ids), self.techniques, "technique_id")
         names = F.map_from_entries(F.collect_set(F.struct("technique_id", "name")))
         per_text = listed.groupBy(TEXT_DIGEST).agg(names.alias("_techniques"))
         return join_by_text(frame, text, per_text), F.col("_techniques")
 
     def _names_by_rarest_word(self) -> DataFrame:
         """A text that holds a name holds all its words; the rarest admits the fewest texts."""
-        words = self._names.distinct().withColumn("word", F.explode(_words("name")))
+        words = self.names.distinct().withColumn("word", F.explode(_words("name")))
         counted = join_skewed(words, words.groupBy("word").count(), "word")
         return top_per_group(counted, ["name", "kind"], ["count", "word"]).drop("count")
 

@@ -82,7 +82,9 @@ def tune_thresholds(results: DataFrame, categories: Sequence[str]) -> DataFrame:
     positives = curve.groupBy(*_CURVE).agg(F.sum("positives").alias("n_positive"))
     flagged = F.expr("positives_above + negatives_above + positives + negatives")
     f1 = 2 * (F.col("positives_above") + F.col("positives")) / (flagged + F.col("n_positive"))
-    candidate = F.struct(f1.alias("f1"), F.col("score").alias("threshold"), flagged.alias("n_flagged"))
+    candidate = F.struct(
+        f1.alias("f1"), F.col("score").alias("threshold"), flagged.alias("n_flagged")
+    )
     return (
         join_skewed(curve, positives, _CURVE)
         .groupBy(*_CURVE, "n_positive")
@@ -145,7 +147,9 @@ def _measures(hits: Column, predicted: Column, actual: Column) -> list[Column]:
     return [_ratio(hits, predicted), _ratio(hits, actual), _ratio(2 * hits, predicted + actual)]
 
 
-def _label_scores(results: DataFrame, categories: Sequence[str], groups: Sequence[str]) -> DataFrame:
+def _label_scores(
+    results: DataFrame, categories: Sequence[str], groups: Sequence[str]
+) -> DataFrame:
     """Counts and measures per group and label, next to the group's means over its reports."""
     listed = strings(categories)
     sets = results.select(
@@ -191,7 +195,10 @@ def _score_curve(results: DataFrame, categories: Sequence[str]) -> DataFrame:
         results.select("classifier_type", "labels", scores.alias("category", "score"))
         .where(F.col("category").isin(*categories))
         .groupBy(*_CURVE, "score")
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(
+            F.count_if(is_positive).alias("positives"),
+            F.count_if(~is_positive).alias("negatives"),
+        )
     )
     return with_preceding_sums(
         points,

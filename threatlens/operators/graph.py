@@ -19,7 +19,7 @@ _MAX_UNION_WIDTH = 32
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give both ends of ``edges`` (node, hub) a ``component``, which is one of its members.
 
-    Each step contracts the graph. Tasks first merge what they can see, in chunks of bounded size,
+    Each step shrinks the graph. Tasks first merge what they can see, in chunks of bounded size,
     into stars. A node that lies in several stars then ties their hubs together, and only these ties
     go on. Hubs are chosen by hash, so even a long chain loses a fixed share of its nodes per step.
     """
@@ -81,7 +81,7 @@ def _without(nodes: DataFrame, excluded: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
     """Replace each chunk of edges by one (node, hub) row per node, a hub's own row included."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             for offset in range(0, batch.num_rows, edges_per_chunk):
@@ -97,7 +97,7 @@ def _local_stars(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame
     ranks = [F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in ends.columns]
     # Rebalancing keeps a hub's edges together, but splits them if they are too many for one task.
     ranked = ends.hint("rebalance", "hub").select("*", *ranks)
-    return ranked.mapInArrow(contract, ends.schema.toNullable())
+    return ranked.mapInArrow(to_stars, ends.schema.toNullable())
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

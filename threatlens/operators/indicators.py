@@ -89,7 +89,8 @@ def indicator_sightings(listed: DataFrame, mentions: DataFrame, reports: DataFra
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    return join_skewed(time_line.where("listing IS NOT NULL"), totals, INDICATOR, "left").selectExpr(
+    counted = time_line.where("listing IS NOT NULL")
+    return join_skewed(counted, totals, INDICATOR, "left").selectExpr(
         "listing.*",
         "coalesce(n_reports, 0) AS n_reports",
         "if(timestamp IS NULL, 0, newer) AS n_since_valid",
@@ -145,7 +146,8 @@ def cve_priorities(mentions: DataFrame, reports: DataFrame) -> DataFrame:
 
     criteria = ["n_severe", "n_actors", "n_reports"]
     tiers = measured.groupBy(*criteria).count()
-    ranks = with_preceding_sums(tiers, [], [F.desc(name) for name in criteria], ahead=F.col("count"))
+    worst_first = [F.desc(name) for name in criteria]
+    ranks = with_preceding_sums(tiers, [], worst_first, ahead=F.col("count"))
     return join_skewed(measured, ranks, criteria).selectExpr(
         "cve", "n_reports", "n_severe", "n_actors", "last_seen", "ahead + 1 AS priority"
     )

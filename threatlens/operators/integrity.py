@@ -47,7 +47,8 @@ def stale_mentions(mentions: DataFrame, reports: DataFrame) -> DataFrame:
 
     value, start = F.col("entity_value"), F.col("start_pos")
     length = F.col("end_pos") - start
-    own_pages = F.slice("pages", F.floor(start / _PAGE_LENGTH) + 1, F.floor(length / _PAGE_LENGTH) + 2)
+    first_page, most_pages = F.floor(start / _PAGE_LENGTH) + 1, F.floor(length / _PAGE_LENGTH) + 2
+    own_pages = F.slice("pages", first_page, most_pages)
     found = F.substr(F.array_join(own_pages, ""), start % _PAGE_LENGTH + 1, length)
     written = F.when(F.col("entity_subtype") == TECHNIQUE, F.substring_index(value, " ", 1))
     return (

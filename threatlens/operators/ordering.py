@@ -47,7 +47,8 @@ def _over_preceding(
 ) -> DataFrame:
     # Range bounds come from a sample, so the ranges are fixed before they are used twice.
     range_of_row = F.struct(*groups, F.spark_partition_id().alias("_number"))
-    ranged = checkpoint(frame.repartitionByRange(*groups, *order).withColumn("_range", range_of_row))
+    in_ranges = frame.repartitionByRange(*groups, *order)
+    ranged = checkpoint(in_ranges.withColumn("_range", range_of_row))
 
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = earlier.partitionBy(*[f"_range.{name}" for name in groups]).orderBy("_range")

@@ -14,8 +14,9 @@ from threatlens.functions.text import Cleaning, clean_text, token_count
 def preprocess(
     frame: DataFrame, text: Column | str = "text", steps: Cleaning = Cleaning()
 ) -> DataFrame:
-    """Add ``cleaned_text`` with its ``token_count``, and the raw text's ``iocs`` and their count."""
-    cleaned = frame.withColumns({"cleaned_text": clean_text(text, steps), "iocs": extract_iocs(text)})
+    """Add ``cleaned_text`` and its ``token_count``, and the raw text's ``iocs`` and their count."""
+    found = {"cleaned_text": clean_text(text, steps), "iocs": extract_iocs(text)}
+    cleaned = frame.withColumns(found)
     tokens = token_count("cleaned_text", only_spaces=steps.collapse_whitespace)
     return cleaned.withColumns({"token_count": tokens, "ioc_count": ioc_count("iocs")})
 

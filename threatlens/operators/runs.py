@@ -63,7 +63,8 @@ def metrics_trend(runs: DataFrame) -> DataFrame:
     )
     order = ["started_at", "run_id"]
     dated_score = F.when(F.isnotnull("f1_micro"), F.struct(*order, "f1_micro"))
-    return with_preceding_max(measured, ["classifier_type"], order, previous=dated_score).selectExpr(
+    compared = with_preceding_max(measured, ["classifier_type"], order, previous=dated_score)
+    return compared.selectExpr(
         "run_id",
         "classifier_type",
         "duration_seconds",

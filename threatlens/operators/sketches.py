@@ -25,7 +25,8 @@ def distinct_iocs_by_week(mentions: DataFrame) -> DataFrame:
         .groupBy("entity_subtype", week_start("extracted_at").alias("week_start"))
         .agg(F.count("*").alias("n_mentions"), F.hll_sketch_agg(value, _HLL_BITS).alias("sketch"))
     )
-    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("entity_subtype").orderBy("week_start"))
+    by_week = Window.partitionBy("entity_subtype").orderBy("week_start")
+    so_far = F.hll_union_agg("sketch").over(by_week)
     estimates = {
         "distinct_in_week": F.hll_sketch_estimate("sketch"),
         "distinct_to_date": F.hll_sketch_estimate(so_far),
@@ -38,8 +39,8 @@ def frequent_iocs(mentions: DataFrame, one_in: int = 10_000) -> DataFrame:
 
     Of ``N`` indicator mentions, every indicator with twice that tolerance is reported and none with
     less than it. Each handful of input partitions gets a sketch of its own, and only the items that
-    stand out in a sketch are added up, so no task has to merge them all. A sketch overstates an item
-    by at most 0.3 tolerances of its rows and omits one with at most 0.6; the cut lies in between.
+    stand out in a sketch are added up, so no task has to merge them all. A sketch overstates an
+    item by at most 0.3 tolerances of its rows and omits one with at most 0.6; the cut lies between.
     """
     iocs = mentions.where(F.col("entity_type") == IOC_GROUP)
     tracked = _ITEMS_PER_TOLERANCE * one_in
@@ -68,12 +69,10 @@ def confidence_quantiles(
 ) -> DataFrame:
     """Per classifier and week, percentiles of confidence whose ranks are off by at most 0.05%."""
     fractions = [percentile / 100 for percentile in percentiles]
+    quantiles = F.percentile_approx("prediction_confidence", fractions, _QUANTILE_ACCURACY)
     return (
         predictions.groupBy("classifier_type", week_start("classified_at").alias("week_start"))
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("prediction_confidence", fractions, _QUANTILE_ACCURACY).alias("values"),
-        )
+        .agg(F.count("*").alias("n"), quantiles.alias("values"))
         .select("*", F.posexplode("values").alias("i", "confidence"))
         .withColumn("percentile", F.get(constant(list(percentiles), "array<int>"), "i"))
         .select("classifier_type", "week_start", "percentile", "n", "confidence")

@@ -20,7 +20,8 @@ OBJECT_SCHEMA = (
 )
 _TEXT_FIELDS = (
     "name", "description", "created_by_ref", "identity_class", "sophistication", "resource_level",
-    "primary_motivation", "pattern", "pattern_type", "relationship_type", "source_ref", "target_ref",
+    "primary_motivation", "pattern", "pattern_type", "relationship_type", "source_ref",
+    "target_ref",
 )
 _TIME_FIELDS = ("created", "modified", "first_seen", "valid_from")
 _SUBTYPE_FIELDS = ("threat_actor_types", "malware_types", "indicator_types")
@@ -55,7 +56,8 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
     return (
         spread(bundles)
         .withColumn("entries", let(parse_document("body"), entries_of))
-        .selectExpr("*", "entries IS NOT NULL AS is_bundle", "if(is_bundle, NULL, body) AS bad_body")
+        .withColumn("is_bundle", F.isnotnull("entries"))
+        .withColumn("bad_body", F.when(F.isnull("entries"), F.col("body")))
         .select(*origin, F.posexplode_outer("entries").alias("position", "entry"))
         .select(*origin, "position", *_object_fields(F.col("entry")))
     )
@@ -113,7 +115,8 @@ def relationships(objects: DataFrame) -> DataFrame:
 
 
 def _object_fields(entry: Column) -> list[Column]:
-    sources = field(entry, "external_references", "array<struct<source_name:string,external_id:string>>")
+    source_type = "struct<source_name:string,external_id:string>"
+    sources = field(entry, "external_references", f"array<{source_type}>")
     from_attack = F.filter(sources, lambda source: source["source_name"] == "mitre-attack")
     fields = {
         "object_id": field(entry, "id"),

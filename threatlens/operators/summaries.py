@@ -21,7 +21,7 @@ def row_counts(**tables: DataFrame) -> DataFrame:
 
 
 def stack(label: str, **frames: DataFrame) -> DataFrame:
-    """All rows of ``frames``, with each frame's name in ``label`` and null where it has no column."""
+    """All rows of ``frames``, with the frame's name in ``label`` and null for missing columns."""
     named = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
 

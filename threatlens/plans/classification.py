@@ -42,7 +42,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every delivered text: its entities, its indicators, its labels and all categories ranked."""
+    """The entities, indicators and labels of every delivered text, with all categories ranked."""
 
     def listed(values: Column, name: str) -> Column:
         return F.nullif(F.array_join(values, ", "), F.lit("")).alias(name)
@@ -69,7 +69,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier and give its held-out precision, recall and F1, per label and averaged."""
+    """Train the classifier; give its held-out precision, recall and F1, per label and averaged."""
     location = new_workspace(spark, "model")
     train_and_save(Store(spark, data_dir).reports(), _classifier(spark, data_dir), location)
     return read_evaluation(spark, location)
@@ -78,8 +78,9 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every term, and the intercept, in the model of each category."""
     model = _classifier(spark, data_dir).fit(_training_reports(spark, data_dir))
-    weights = F.inline(F.arrays_zip(strings(model.categories), "weights")).alias("category", "weight")
-    return model.terms.select("term", weights).select("category", "term", "weight")
+    weights = F.inline(F.arrays_zip(strings(model.categories), "weights"))
+    per_term = model.terms.select("term", weights.alias("category", "weight"))
+    return per_term.select("category", "term", "weight")
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

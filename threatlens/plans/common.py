@@ -36,7 +36,7 @@ def working_store(spark: SparkSession, data_dir: str) -> Store:
 
 
 def comma_joined(frame: DataFrame, *lists: str) -> DataFrame:
-    """Show the named list columns as text. Null elements are skipped, and a null list stays null."""
+    """Show the named list columns as text. Null elements are skipped; a null list stays null."""
     return frame.withColumns({name: F.array_join(name, ",") for name in lists})
 
 

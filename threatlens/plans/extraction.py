@@ -18,7 +18,7 @@ _MENTION_COLUMNS = ["delivery_id", "entity_subtype", "start_pos", "end_pos", "en
 
 
 def preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean each delivered text, keeping the case of indicators, and count tokens and indicators."""
+    """Clean each delivered text, keeping the case of indicators; count tokens and indicators."""
     cleaned = preprocess(delivered_texts(spark, data_dir))
     return cleaned.select("delivery_id", "cleaned_text", "token_count", "ioc_count")
 

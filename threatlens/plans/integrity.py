@@ -20,9 +20,10 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated report and run ids, telling plain resends from conflicting versions."""
     starts = Store(spark, data_dir).run_events().where(F.col("event_type") == START_EVENT)
+    feed = deliveries(spark, data_dir)
     return stack(
         "table_name",
-        report_feed=integrity.duplicate_keys(deliveries(spark, data_dir), "report_id", REPORT_FIELDS),
+        report_feed=integrity.duplicate_keys(feed, "report_id", REPORT_FIELDS),
         run_events=integrity.duplicate_keys(starts, "run_id", starts.columns),
     )
 

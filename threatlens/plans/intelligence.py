@@ -77,7 +77,7 @@ def campaign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_distances(spark: SparkSession, data_dir: str, actor: str | None = None) -> DataFrame:
-    """How many shared indicators each report is away from an actor, by default the most reported."""
+    """How many links each report is away from an actor, by default from the most reported one."""
     store = Store(spark, data_dir)
     return campaigns.pivot_distances(store.mentions(), store.reports(), actor)
 

@@ -39,7 +39,8 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     run = BatchRun(spark, data_dir, store.location, new_workspace(spark, "output"))
     run.run()
-    stored = {name.replace("total", "stored"): n for name, n in reporting.table_totals(store).collect()}
+    counts = reporting.table_totals(store).collect()
+    stored = {name.replace("total", "stored"): n for name, n in counts}
     figures = {"status": store.run_status(run.run_id), **run.totals, **run.metrics, **stored}
     names = [column.split()[0] for column in _RUN_SUMMARY.split(", ")]
     return spark.createDataFrame(pa.table({name: [figures[name]] for name in names}), _RUN_SUMMARY)
@@ -78,7 +79,9 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered reports into the store, and tell what became of each report."""
     store = working_store(spark, data_dir)
-    known = store.reports().selectExpr("report_id", "delivery_id AS old_delivery_id", "true AS is_known")
+    known = store.reports().selectExpr(
+        "report_id", "delivery_id AS old_delivery_id", "true AS is_known"
+    )
     store.upsert_reports(preprocess(accepted_batch(spark, data_dir)))
     change = (
         F.when(F.isnull("is_known"), "inserted")
@@ -131,7 +134,8 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write tables with only each report's latest results, and list the rows that were kept."""
-    compacted = maintenance.compact_history(Store(spark, data_dir), new_workspace(spark, "compacted"))
+    output = new_workspace(spark, "compacted")
+    compacted = maintenance.compact_history(Store(spark, data_dir), output)
     shown = ["id", "run_id", "report_id"]
     return stack(
         "table_name",
@@ -142,7 +146,8 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append and list the actor and malware mentions that the present dictionary adds."""
-    added = maintenance.backfill_names(working_store(spark, data_dir), read_dictionary(spark, data_dir))
+    store = working_store(spark, data_dir)
+    added = maintenance.backfill_names(store, read_dictionary(spark, data_dir))
     return added.select("report_id", "entity_subtype", "start_pos", "end_pos", "entity_value")
 
 

@@ -50,7 +50,8 @@ def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stix_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the node and edge tables of the threat graph current as bundles arrive."""
     objects = _replay(GraphUpdates(spark, new_workspace(spark, "graph")), data_dir, "stix_bundles")
-    return objects.select("object_id", "object_type", "name", "description", "fetch_id", "n_bundles")
+    shown = ["object_id", "object_type", "name", "description", "fetch_id", "n_bundles"]
+    return objects.select(*shown)
 
 
 def stream_indicator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four dashboard tables, and show their rows under common column names."""
     panels = reporting.write_dashboard(spark, data_dir, new_workspace(spark, "dashboard"))
     names = dict.fromkeys(("top_category", "severity", "category", "entity_value"), "name")
-    renamed = {
-        panel: rows.withColumnsRenamed({**names, "occurrences": "n"}) for panel, rows in panels.items()
-    }
+    names["occurrences"] = "n"
+    renamed = {panel: rows.withColumnsRenamed(names) for panel, rows in panels.items()}
     stacked = summaries.stack("panel", **renamed)
     return stacked.select("panel", "day", "entity_type", "name", "n", "avg_confidence")
 

@@ -1,10 +1,14 @@
 """The lookup tables that configure extraction and classification."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.scaling import collect_bounded
-from threatlens.sources.tables import read_table
+from threatlens.sources.tables import Table, read_table
+from threatlens.taxonomy import CATEGORY_KEYWORDS
 
 MAX_CATEGORIES = 1_000
 
@@ -27,3 +31,24 @@ def read_category_descriptions(spark: SparkSession, root: str) -> dict[str, str]
 def read_categories(spark: SparkSession, root: str) -> list[str]:
     """The categories in category order."""
     return list(read_category_descriptions(spark, root))
+
+
+def write_categories(spark: SparkSession, root: str, descriptions: Mapping[str, str]) -> None:
+    """Replace the table ``categories``, which takes its order from ``descriptions``."""
+    rows = [
+        {"category": category, "label_index": index, "description": description}
+        for index, (category, description) in enumerate(descriptions.items())
+    ]
+    table = Table(spark, root, "categories")
+    table.replace(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+
+
+def create_starter_lookups(spark: SparkSession, root: str) -> None:
+    """Fill the lookup tables that are missing in ``root`` with the well-known entries."""
+    starter = EntityDictionary.well_known(spark)
+    for name, rows in (("entity_names", starter.names), ("techniques", starter.techniques)):
+        table = Table(spark, root, name)
+        if not table.is_written():
+            table.replace(rows.coalesce(1))
+    if not Table(spark, root, "categories").is_written():
+        write_categories(spark, root, CATEGORY_KEYWORDS)

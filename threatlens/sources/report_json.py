@@ -1,5 +1,6 @@
 """Reports as JSON files: a lossless export, and a loader for files that each hold one array."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -61,7 +62,8 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each row of ``file_name`` and ``content`` as a file of its own into a new folder.
 
     Names are percent-encoded where Spark would misread or skip them; ``url_decode`` restores them.
-    A retried task writes the same bytes again.
+    A file gets its name only once it is whole, so lost or repeated tasks do no harm. The folder
+    must be on a file system that Arrow supports: local or mounted, HDFS, S3, GCS or Azure.
     """
     files = FileSystem(archive.sparkSession, folder)
     if files.exists(folder):
@@ -73,8 +75,10 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with system.open_output_stream(f"{root}/{_visible(name)}", compression=None) as out:
-                    out.write(content.as_buffer())
+                draft = f"{root}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, f"{root}/{_visible(name)}")
             yield batch.select(["file_name"])
 
     spread(archive.select("file_name", "content")).mapInArrow(write, "file_name string").count()

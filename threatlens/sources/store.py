@@ -88,7 +88,7 @@ class Store:
 
     def run_status(self, run_id: str) -> str | None:
         """``running``, ``completed`` or ``failed``; None for a run that never started."""
-        run = self.runs(show_failures=True).where(F.col("run_id") == run_id).select("status").first()
+        run = self.runs(show_failures=True).where(F.col("run_id") == run_id).first()
         return run and run["status"]
 
     def is_completed(self, run_id: str) -> bool:
@@ -110,14 +110,14 @@ class Store:
         self.report_table.upsert(merged.withColumn("created_at", created_at), tag)
 
     def append_mentions(self, mentions: DataFrame, run_id: str) -> None:
-        """Append rows of ``report_id`` and the mention fields; a row may name its own ``run_id``."""
+        """Append rows of ``report_id`` and the mention fields; they may bring a ``run_id``."""
         own_run = F.col("run_id") if "run_id" in mentions.columns else F.lit(None)
         added = {
             "run_id": F.coalesce(own_run, F.lit(run_id)),
             "confidence": F.lit(1.0),
             "extracted_at": utc_now(),
         }
-        _append_with_ids(self.mention_table, mentions.withColumns(added), run_id)
+        self.mention_table.append_numbered(mentions.withColumns(added), "id", run_id)
 
     def append_predictions(self, predictions: DataFrame, run_id: str, classifier_type: str) -> None:
         """Append rows of ``report_id`` and the prediction fields."""
@@ -127,7 +127,7 @@ class Store:
             "probabilities": F.to_json("probabilities"),
             "classified_at": utc_now(),
         }
-        _append_with_ids(self.prediction_table, predictions.withColumns(added), run_id)
+        self.prediction_table.append_numbered(predictions.withColumns(added), "id", run_id)
 
     def start_run(self, run_id: str, classifier_type: str) -> None:
         """Record a run as running. Starting it again changes nothing."""
@@ -148,11 +148,3 @@ class Store:
         event = {"run_id": run_id, "event_type": event_type, "event_at": utc_now(), **details}
         fields = [F.lit(event.get(name)).alias(name) for name in self.event_table.schema.names]
         self.event_table.append(self.spark.range(0, 1, 1, 1).select(*fields), tag)
-
-
-def _append_with_ids(table: Table, rows: DataFrame, tag: str) -> None:
-    """Number rows above all stored ids, with gaps, so that tasks need not coordinate."""
-    if table.is_written(tag):
-        return
-    highest = table.read().agg(F.max("id")).first()[0] or 0
-    table.append(rows.withColumn("id", F.monotonically_increasing_id() + (highest + 1)), tag)

@@ -9,7 +9,7 @@ is meant to have one writer at a time.
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +96,21 @@ class Table:
         return self._join_on_key(self.read(before), rows, "left_semi")
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows."""
+        """Add rows to a table without a key."""
+        if self.key:
+            raise ValueError(f"{self.folder} has a key, so rows have to be upserted.")
         self._write(rows, _APPENDED, tag)
 
+    def append_numbered(self, rows: DataFrame, column: str, tag: str = "") -> None:
+        """Add rows with new numbers in ``column``, all higher than the stored ones.
+
+        The numbers have gaps, so that tasks need not coordinate.
+        """
+        if tag and self.is_written(tag):
+            return
+        highest = self.read().agg(F.max(column)).first()[0] or 0
+        self.append(rows.withColumn(column, F.monotonically_increasing_id() + (highest + 1)), tag)
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._write(rows, _WHOLE, tag)
@@ -118,6 +130,10 @@ class Table:
         else:
             self._write(self._with_changes(settled, changes), _WHOLE, tag)
 
+    def compact(self) -> None:
+        """Rewrite the table as one part of well-sized files."""
+        self.replace(self.read().hint("rebalance"))
+
     def current_paths(self) -> list[str]:
         """The folders that make up the table now."""
         settled, pending = _live(self._parts())

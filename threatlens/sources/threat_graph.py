@@ -55,7 +55,7 @@ class ThreatGraph:
         merged = checkpoint(self._newest_versions(entries.where(IS_USABLE), tag))
         nodes = merged.where("seen_as_node").withColumn("moved", F.expr(IS_EDGE))
         edges = merged.where("seen_as_edge").withColumn("moved", ~F.expr(IS_EDGE))
-        bad = entries.where("NOT is_bundle").selectExpr("fetch_id", "fetched_at", "bad_body AS body")
+        bad = entries.where("NOT is_bundle").selectExpr("fetch_id", "fetched_at", "bad_body body")
         concurrently(
             self.spark,
             lambda: self.node_table.upsert(nodes, tag),

@@ -1,4 +1,4 @@
-"""Streaming jobs over indicators: their register, the threat graph, and alerts that join both feeds."""
+"""Streaming jobs over indicators: their register, the threat graph, and alerts from both feeds."""
 
 from collections.abc import Sequence
 
@@ -32,8 +32,9 @@ class IndicatorRegister(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = (
-            "ioc_type string, ioc_value string, n_deliveries bigint, first_received_at timestamp_ntz, "
-            "last_received_at timestamp_ntz, first_delivery_id bigint"
+            "ioc_type string, ioc_value string, n_deliveries bigint, "
+            "first_received_at timestamp_ntz, last_received_at timestamp_ntz, "
+            "first_delivery_id bigint"
         )
         self.table = Table(spark, location, "indicator_register", schema, key=_VALUE)
 
@@ -79,9 +80,10 @@ class IndicatorAlerts(StreamJob):
     """Alerts once per delivery and indicator that the STIX feed listed in the hours before.
 
     The inputs are the deliveries and the bundles. Sightings without a listing are kept, since a
-    late bundle may still list them. Listings are reduced to their first and last time per slot as
-    long as the window. A window covers the start of its own slot and the end of the one before, so a
-    sighting meets two rows at most, however often its value was listed.
+    The inputs are the deliveries and the bundles. All sightings are kept, since a late bundle may
+    still list them. Listings are reduced to their first and last time per slot, each as long as
+    the window. A listing covers the rest of its own slot and the start of the next, so a sighting
+    meets a single row, however often its value was listed.
     """
 
     def __init__(self, spark: SparkSession, location: str, window_hours: int = 720):
@@ -106,9 +108,10 @@ class IndicatorAlerts(StreamJob):
         with cached(batch):
             sightings = batch.where("delivery_id IS NOT NULL").select(*self.sightings.schema.names)
             listings = batch.where("delivery_id IS NULL").select(*self.listings.schema.names)
+            alerts = self._new_alerts(sightings, listings, *self._history(batch, tag))
             concurrently(
                 self.spark,
-                lambda: self.alerts.append(self._new_alerts(sightings, listings, tag), tag),
+                lambda: self.alerts.append(alerts, tag),
                 lambda: self.sightings.append(sightings, tag),
                 lambda: self.listings.append(listings, tag),
             )
@@ -116,14 +119,30 @@ class IndicatorAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _new_alerts(self, sightings: DataFrame, listings: DataFrame, tag: str) -> DataFrame:
-        """The sightings that have a listing now, but were not yet seen with one before this batch."""
+    def _history(self, batch: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
+        """The earlier sightings and listings that are recent enough to bear on this batch."""
+        [earliest] = batch.selectExpr("string(min(coalesce(received_at, fetched_at)))").first()
+        since = F.lit(earliest).cast("timestamp_ntz")
+        still_valid = F.col("fetched_at") >= since - hours(self.window_hours)
+        return (
+            self.sightings.read(before=tag).where(F.col("received_at") >= since),
+            self.listings.read(before=tag).where(still_valid),
+        )
+
+    def _new_alerts(
+        self,
+        sightings: DataFrame,
+        listings: DataFrame,
+        old_sightings: DataFrame,
+        old_listings: DataFrame,
+    ) -> DataFrame:
+        """The sightings that have a listing now, but had none or were unknown before this batch."""
         newly_listed = listings.select(*_VALUE).distinct()
-        revisited = join_skewed(self.sightings.read(before=tag), newly_listed, _VALUE, "left_semi")
+        revisited = join_skewed(old_sightings, newly_listed, _VALUE, "left_semi")
         candidates = _old_and_new(revisited, sightings).withColumn(
             "slot", time_slot(F.col("received_at"), self.window_hours)
         )
-        reach = self._reach(_old_and_new(self.listings.read(before=tag), listings))
+        reach = self._reach(_old_and_new(old_listings, listings))
         is_covered = "received_at >= covered_from OR received_at <= covered_until"
         was_covered = "received_at >= old_from OR received_at <= old_until"
         return join_skewed(candidates, reach, [*_VALUE, "slot"]).where(
@@ -131,7 +150,7 @@ class IndicatorAlerts(StreamJob):
         )
 
     def _reach(self, listings: DataFrame) -> DataFrame:
-        """Per value and slot, the times from which and until which all, and the old, listings cover it."""
+        """Per value and slot, the times that all listings cover, and those that the old ones do."""
         fetched_at = F.col("fetched_at")
         slot, never = time_slot(fetched_at, self.window_hours), F.lit(None)
         expires_at = fetched_at + hours(self.window_hours)

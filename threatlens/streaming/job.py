@@ -11,7 +11,7 @@ from threatlens.schemas import TABLES
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of table ``name``."""
+    """The Parquet files that arrive in ``folder``, as a stream in the schema of table ``name``."""
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -21,8 +21,8 @@ def read_stream(
 class StreamJob(ABC):
     """A job whose tables and saved progress lie at ``location``.
 
-    After a crash, Spark hands the last batch over again. Its writes carry the same tag as before, so
-    those that had succeeded are skipped and the others are made up for.
+    After a crash, Spark hands the last batch over again. Its writes carry the same tag as before,
+    so those that had succeeded are skipped and the others are made up for.
     """
 
     def __init__(self, spark: SparkSession, location: str):

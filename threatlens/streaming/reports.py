@@ -38,7 +38,7 @@ class EnrichReports(StreamJob):
 
 
 class UpsertReports(StreamJob):
-    """Merges deliveries into the reports of the store at ``location``; the highest delivery wins."""
+    """Merges deliveries into the reports of the store at ``location``. The highest one wins."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -70,7 +70,8 @@ class DailyTimeline(StreamJob):
         cell = "day date, category string"
         placement = f"report_id string, delivery_id bigint, {cell}"
         self.placements = Table(spark, location, "report_days", placement, key=["report_id"])
-        self.counts = Table(spark, location, "daily_counts", f"{cell}, n bigint", key=["day", "category"])
+        count = f"{cell}, n bigint"
+        self.counts = Table(spark, location, "daily_counts", count, key=["day", "category"])
 
     def merge(self, batch: DataFrame, tag: str) -> None:
         arrived = sound_deliveries(batch).withColumn("day", F.to_date("timestamp"))
@@ -84,9 +85,8 @@ class DailyTimeline(StreamJob):
             .where("new IS DISTINCT FROM old")
         )
         with cached(revised):
-            changes = revised.selectExpr(
-                "stack(2, new.day, new.category, 1L, old.day, old.category, -1L) AS (day, category, n)"
-            ).where("day IS NOT NULL")
+            moves = F.expr("stack(2, new.day, new.category, 1L, old.day, old.category, -1L)")
+            changes = revised.select(moves.alias("day", "category", "n")).where("day IS NOT NULL")
             cells = changes.union(self.counts.matching(changes, before=tag))
             counts = cells.groupBy("day", "category").agg(F.sum("n").alias("n"))
             concurrently(
