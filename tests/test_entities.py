@@ -8,6 +8,7 @@ from tests.builders import frame, text_frame
 from tests.support import rows
 from threatlens.functions.mentions import group_mentions, summarize_mentions
 from threatlens.functions.patterns import IOC_TYPES
+from threatlens.operators.annotate import annotate
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.preprocess import preprocess
 
@@ -62,6 +63,11 @@ def test_mentions_match_plain_python(spark, inline_limit):
     assert found_in(dictionary, text_frame(spark, texts), subtypes=subtypes) == expected
 
 
+def test_annotation_takes_the_same_indicators_from_its_mentions(spark, well_known):
+    texts = text_frame(spark, plain_python.awkward_texts())
+    assert rows(annotate(texts, well_known).drop("mentions")) == rows(preprocess(texts))
+
+
 def test_an_empty_dictionary_finds_no_names(spark):
     empty = EntityDictionary(frame(spark, "entity_names", []), frame(spark, "techniques", []))
     assert found_in(empty, text_frame(spark, ["Turla T1003"])) == {

@@ -10,6 +10,7 @@ from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import latest_mentions
 from threatlens.schemas import PREDICTION, REPORT
 from threatlens.sources.store import Store, new_run_id
+from threatlens.sources.tables import read_table
 
 
 @pytest.fixture
@@ -100,4 +101,4 @@ def test_the_dashboard_replaces_its_earlier_tables(spark, store, folder):
         store.upsert_reports(batch)
         panels = reporting.write_dashboard(spark, store.location, f"{folder}/panels")
     assert rows(panels["severity"]) == {(None, 2)}
-    assert rows(panels["timeline"]) == {(None, None, 2)}
+    assert rows(read_table(spark, f"{folder}/panels", "dashboard_timeline")) == {(None, None, 2)}

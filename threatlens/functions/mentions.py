@@ -12,6 +12,8 @@ from threatlens.taxonomy import (
     ENTITY_GROUPS,
     GROUP_OF_SUBTYPE,
     IOC_GROUP,
+    IOC_PREFIX,
+    IOC_SUBTYPES,
     TECHNIQUE,
     UNKNOWN_TECHNIQUE,
 )
@@ -42,6 +44,16 @@ def find_mentions(
     return F.transform(find_spans(text, searches), describe)
 
 
+def matches_by_type(mentions: Column) -> dict[str, Column]:
+    """The matches of each indicator type that mentions of all subtypes already include."""
+
+    def values(subtype: str) -> Column:
+        return F.filter(mentions, lambda m: m.entity_subtype == subtype)["entity_value"]
+
+    ids = F.transform(values(TECHNIQUE), lambda value: F.substring_index(value, " ", 1))
+    return {TECHNIQUE: ids} | {name.removeprefix(IOC_PREFIX): values(name) for name in IOC_SUBTYPES}
+
+
 def group_mentions(mentions: Column) -> Column:
     """Map each of the four entity groups to its mentions, which may be none."""
     groups = strings(ENTITY_GROUPS)

@@ -37,7 +37,7 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     texts = pc.replace_substring_regex(texts, r"(\pL\pM*)Σ([^\pL\pM]|$)", r"\1ς\2")
     decomposed = pc.utf8_normalize(pc.utf8_lower(texts), "NFKD")
     folded = pc.replace_substring_regex(decomposed, r"\pM+", "")
-    words = pc.split_pattern_regex(folded, r"[^\pL\pN_]+")
+    words = pc.split_pattern(pc.replace_substring_regex(folded, r"[^\pL\pN_ ]+", " "), " ")
     tokens = words.flatten()
     long_enough = pc.greater(pc.utf8_length(tokens), 1)
     return pc.list_parent_indices(words).filter(long_enough).to_numpy(), tokens.filter(long_enough)

@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.scaling import MAX_BROADCAST_ROWS, join_skewed
@@ -25,20 +25,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     parents_by_step = []
     for step in itertools.count():
-        stars = checkpoint(_local_stars(edges, step, edges_per_chunk))
-        parent = F.min_by("hub", F.xxhash64("hub", F.lit(step)))
-        parents = stars.groupBy("node").agg(parent.alias("parent"))
-        parents_by_step.append(parents)
-        ties = join_skewed(stars, parents, "node").where("hub != parent")
-        edges = checkpoint(ties.selectExpr("hub AS node", "parent AS hub").distinct())
-        if edges.isEmpty():
+        # However many edges a node has, this window sees only one row of it per chunk.
+        parent = F.min_by("hub", F.xxhash64("hub", F.lit(step))).over(Window.partitionBy("node"))
+        stars = checkpoint(_local_stars(edges, step, edges_per_chunk).withColumn("parent", parent))
+        parents_by_step.append(stars.select("node", "parent").distinct())
+        ties = stars.where("hub != parent")
+        if ties.isEmpty():
             break
+        edges = ties.selectExpr("hub AS node", "parent AS hub").distinct()
 
     def inherit(components: DataFrame, parents: DataFrame) -> DataFrame:
         known = join_skewed(parents, components.toDF("parent", "component"), "parent", "left")
-        return known.select("node", F.coalesce("component", "parent"))
+        return known.select("node", F.coalesce("component", "parent").alias("component"))
 
-    return reduce(inherit, reversed(parents_by_step)).toDF("node", "component")
+    return checkpoint(reduce(inherit, reversed(parents_by_step)).toDF("node", "component"))
 
 
 def distances(

@@ -1,6 +1,6 @@
 """Cleaning and indicator extraction for any table with a text column."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,14 @@ from threatlens.functions.text import Cleaning, clean_text, token_count
 
 
 def preprocess(
-    frame: DataFrame, text: Column | str = "text", steps: Cleaning = Cleaning()
+    frame: DataFrame,
+    text: Column | str = "text",
+    steps: Cleaning = Cleaning(),
+    known_matches: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``cleaned_text`` and its ``token_count``, and the raw text's ``iocs`` and their count."""
-    found = {"cleaned_text": clean_text(text, steps), "iocs": extract_iocs(text)}
-    cleaned = frame.withColumns(found)
+    iocs = extract_iocs(text, known=known_matches)
+    cleaned = frame.withColumns({"cleaned_text": clean_text(text, steps), "iocs": iocs})
     tokens = token_count("cleaned_text", only_spaces=steps.collapse_whitespace)
     return cleaned.withColumns({"token_count": tokens, "ioc_count": ioc_count("iocs")})
 

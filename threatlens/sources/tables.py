@@ -57,15 +57,20 @@ class Table:
         self.spark = spark
         self.folder = f"{root}/{name}"
         self.key = list(key)
-        self._declared_schema = schema or TABLES[name]
+        self._declared_schema = schema or TABLES.get(name)
         self._seed = f"{seed or root}/{name}.parquet"
         self._format = file_format
         self._options = dict(options or {})
 
     @cached_property
     def schema(self) -> StructType:
+        """The given schema, else that of the standard table ``name``, else the stored one."""
         declared = self._declared_schema
-        return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        if declared is not None:
+            return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        if not self.is_written():
+            raise FileNotFoundError(f"There is no table at {self.folder}.")
+        return self.spark.read.load(self.current_paths()[-1], self._format).schema
 
     def create(self) -> None:
         """Make the table's folder if it is missing. A table without parts reads as empty."""
@@ -201,7 +206,7 @@ class Table:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read an input or lookup table with its fixed schema. It is an error if it is missing."""
+    """Read a table that has no key, such as an input or an output. It must exist."""
     table = Table(spark, root, name)
     if not table.is_written():
         raise FileNotFoundError(f"There is no table {name!r} in {root}.")

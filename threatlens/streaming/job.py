@@ -1,12 +1,17 @@
 """What all streaming jobs share: exactly-once merging of micro-batches into tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.schemas import TABLES
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_DEFAULT_PARTITIONS = 200
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -37,14 +42,15 @@ class StreamJob(ABC):
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.merge(batch, f"{query_id}-{batch_id}")
 
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.location}/_progress/{type(self).__name__}")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(merge_batch)
-            .start()
         )
+        with _partitions_to_fit_the_cluster(self.spark):
+            return writer.start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the streams themselves."""
@@ -58,3 +64,19 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The table that the job maintains."""
+
+
+@contextmanager
+def _partitions_to_fit_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """Spare a small cluster the default number of partitions, unless the user has chosen one.
+
+    A query copies the settings when it starts, and commits every state partition in every batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, min(spark.sparkContext.defaultParallelism, _DEFAULT_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
