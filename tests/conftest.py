@@ -11,6 +11,10 @@ from threatlens.session import build_session
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
+        "spark.default.parallelism": "3",
+        # The tables are so small that optimizing code costs more than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time, on which no result may depend.

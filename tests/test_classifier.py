@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import frame, text_frame
@@ -45,7 +45,7 @@ def classifier_for(categories, **options):
 
 @pytest.fixture(scope="module")
 def model(notes):
-    return Pipeline(stages=[classifier_for([*THEMES, "all", "none"])]).fit(notes).stages[0]
+    return classifier_for([*THEMES, "all", "none"]).fit(notes)
 
 
 def objective(margins, squared_length, signs, weights):
@@ -117,11 +117,18 @@ def test_labels_that_all_or_none_have_get_constant_scores(spark, model):
 
 def test_a_saved_model_scores_like_the_trained_one(spark, notes, model, folder):
     model.save(folder)
-    loaded = TfidfModel.load(spark, folder)
+    loaded = TfidfModel.load(folder, spark)
     assert loaded.categories == model.categories
     assert rows(loaded.transform(notes, {loaded.inputCol: "body"})) == rows(model.transform(notes))
 
 
+def test_the_classifier_is_a_stage_that_spark_ml_can_fit_save_and_load(notes, folder):
+    fitted = Pipeline(stages=[classifier_for(list(THEMES))]).fit(notes)
+    fitted.save(f"{folder}/stages")
+    loaded = PipelineModel.load(f"{folder}/stages")
+    assert rows(loaded.transform(notes)) == rows(fitted.transform(notes))
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_answers(notes, model):
     joined = TfidfModel(model.terms, model.categories, "body", max_broadcast_weights=0)
     assert rows(joined.transform(notes)) == rows(model.transform(notes))
@@ -143,14 +150,14 @@ def test_an_untrained_model_refuses_to_predict(spark, notes, folder):
     with pytest.raises(NotTrainedError):
         TfidfClassifier().transform(notes)
     with pytest.raises(NotTrainedError, match="no saved model"):
-        TfidfModel.load(spark, folder)
+        TfidfModel.load(folder, spark)
 
 
 def test_held_out_reports_leave_no_trace_in_the_model(spark, notes, folder):
     split = train_and_save(notes, classifier_for(list(THEMES)), f"{folder}/a", test_share=0.5)
     altered = notes.withColumn("body", F.when(split.is_test, "leak leak").otherwise(F.col("body")))
     train_and_save(altered, classifier_for(list(THEMES)), f"{folder}/b", test_share=0.5)
-    first, second = (sorted(rows(TfidfModel.load(spark, f"{folder}/{run}").terms)) for run in "ab")
+    first, second = (sorted(rows(TfidfModel.load(f"{folder}/{run}", spark).terms)) for run in "ab")
     assert [row[:2] for row in first] == [row[:2] for row in second]
     assert np.allclose([row[2] for row in first], [row[2] for row in second], atol=1e-4)
     metrics = read_metrics(spark, f"{folder}/a")

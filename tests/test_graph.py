@@ -39,7 +39,8 @@ def test_no_edges_give_no_components(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [10**6, 0], ids=["broadcast", "shuffled"])
-def test_distances_equal_those_of_flooding(spark, max_broadcast_rows):
+def test_distances_equal_those_of_flooding(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("threatlens.operators.graph._MAX_UNION_WIDTH", 3)
     chance = random.Random(5)
     groups = [set(chance.sample(range(90), chance.randint(1, 3))) for _ in range(60)]
     groups.append(set(range(30, 60)))

@@ -53,6 +53,13 @@ def test_a_copy_of_a_store_keeps_created_at_and_leaves_the_original_alone(spark,
     assert rows(Store(spark, f"{folder}/original").reports(), *original.columns) == rows(original)
 
 
+@pytest.mark.parametrize("ids", [["a", "b", "a"], [None]])
+def test_repeated_and_null_report_ids_are_refused(spark, store, ids):
+    with pytest.raises(ValueError, match="null or repeated"):
+        store.upsert_reports(frame(spark, REPORT, [(report_id,) for report_id in ids]))
+    assert not store.report_table.is_written()
+
+
 def test_appended_rows_get_unique_ids_above_all_earlier_ones(spark, store):
     found = mention_frame(spark, [("a", "malware", "Moth")] * 40).drop("run_id").repartition(4)
     for run_id in ("first", "second", "second"):

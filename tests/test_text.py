@@ -47,6 +47,11 @@ def test_cleaning_matches_plain_python(spark, collapse):
     assert cleaned == [plain_python.lower_outside_iocs(text) for text in spaced]
 
 
+def test_a_long_list_without_spaces_is_cleaned_whole(spark):
+    listing = "Host=Evil.com,É" * 40_000
+    assert evaluate(spark, clean_text("text"), [listing]) == ["host=Evil.com,é" * 40_000]
+
+
 def test_token_count_matches_plain_python(spark):
     texts = plain_python.awkward_texts()
     expected = [len((text or "").split()) for text in texts]

@@ -37,7 +37,7 @@ def init(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate, annotate, classify and store a batch of deliveries."""
-    model = TfidfModel.load(spark, args.model) if args.model else None
+    model = TfidfModel.load(args.model, spark) if args.model else None
     batch = BatchRun(spark, args.input, args.store, args.output, args.run_id, model, args.dashboard)
     print(f"Run {batch.run_id}", flush=True)
     batch.run()
@@ -104,7 +104,7 @@ def _analyze(texts: DataFrame, args: Arguments) -> DataFrame:
         dictionary = read_dictionary(spark, args.lookups)
     else:
         dictionary = EntityDictionary.well_known(spark)
-    return analyze(texts, dictionary, TfidfModel.load(spark, args.model), args.text_column)
+    return analyze(texts, dictionary, TfidfModel.load(args.model, spark), args.text_column)
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threatlens.functions.arrays import let
 from threatlens.functions.iocs import PLAIN_WORD
 from threatlens.functions.patterns import (
     IOC_FORMS,
@@ -103,23 +104,29 @@ def is_blank(text: Column) -> Column:
 
 
 def _lower_between_matches(word: Column) -> Column:
-    """Walk the matches of all types from left to right, lower-casing what none of them covers."""
-    matches = find_spans(word, {name: ioc_search(name) for name in _TYPES_WITH_LETTERS})
-    spans = F.sort_array(F.transform(matches, lambda match: F.array(match["start"], match["end"])))
+    """Lower-case the stretches that no match covers, in linear time even for a long list."""
+
+    def rebuild(parts: Column) -> Column:
+        letters, cuts = parts["letters"], parts["cuts"]
+
+        def stretch(end: Column, number: Column) -> Column:
+            starts = F.array_repeat(cuts[number], end - cuts[number])
+            text = F.array_join(F.transform(starts, lambda start, i: letters[start + i]), "")
+            return F.when(number % 2 == 0, F.lower(text)).otherwise(text)
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substr(word, start + 1, end - start)
+        return F.array_join(F.transform(F.slice(cuts, 2, F.size(cuts)), stretch), "")
 
-    def progress(text: Column, position: Column) -> Column:
-        return F.struct(text.alias("text"), position.alias("position"))
+    return let(F.struct(F.split(word, "").alias("letters"), _cuts(word).alias("cuts")), rebuild)
 
-    def advance(done: Column, span: Column) -> Column:
-        position = done["position"]
-        start, end = F.greatest(position, span[0]), F.greatest(position, span[1])
-        gap = F.lower(between(position, start))
-        return progress(F.concat(done["text"], gap, between(start, end)), end)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.lower(F.substr(word, done["position"] + 1)))
+def _cuts(word: Column) -> Column:
+    """Both ends of the word, and each offset where the union of all matches begins or ends."""
+    matches = find_spans(word, {name: ioc_search(name) for name in _TYPES_WITH_LETTERS})
+    offsets = F.transform(matches, lambda match: F.sequence(match["start"], match["end"] - 1))
+
+    def edges(covered: Column) -> Column:
+        following = F.transform(covered, lambda offset: offset + 1)
+        starts, ends = F.array_except(covered, following), F.array_except(following, covered)
+        return F.sort_array(F.concat(F.array(F.lit(0), F.length(word)), starts, ends))
 
-    return F.aggregate(spans, progress(F.lit(""), F.lit(0)), advance, finish)
+    return let(F.flatten(offsets), edges)

@@ -104,7 +104,7 @@ class BatchRun:
         self._batch.replace(annotate(accepted_reports(deliveries), dictionary))
 
     def _store_reports(self) -> None:
-        self.store.upsert_reports(self._batch.read(), self.run_id)
+        self.store.upsert_accepted(self._batch.read(), self.run_id)
 
     def _store_mentions(self) -> None:
         self.store.append_mentions(mention_rows(self._batch.read(), ["report_id"]), self.run_id)
@@ -116,7 +116,7 @@ class BatchRun:
         train_and_save(self._batch.read(), TfidfClassifier(categories), self.model_location)
 
     def _store_predictions(self) -> None:
-        model = self._model or TfidfModel.load(self.spark, self.model_location)
+        model = self._model or TfidfModel.load(self.model_location, self.spark)
         predictions = model.transform(self._batch.read())
         self.store.append_predictions(predictions, self.run_id, self._classifier_type)
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from threatlens.operators.scaling import (
     join_skewed,
     text_digest,
 )
+from threatlens.sources.files import FileSystem
 from threatlens.sources.lookups import read_categories, write_categories
 from threatlens.sources.tables import Table
 from threatlens.taxonomy import LINEAR_CLASSIFIER
@@ -67,7 +69,19 @@ class _Scorer:
         )
 
 
-class TfidfModel(Model, HasInputCol):
+class _StageWriter(MLWriter):
+    """Saves a model together with the metadata by which a ``PipelineModel`` finds it again."""
+
+    def __init__(self, model: "TfidfModel"):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.save(path)
+
+
+class TfidfModel(Model, HasInputCol, MLWritable):
     """One linear model per category over TF-IDF vectors.
 
     ``terms`` has the columns ``term``, ``idf`` and ``weights`` in the order of ``categories``; the
@@ -105,11 +119,16 @@ class TfidfModel(Model, HasInputCol):
         return Table(spark, location, "model_terms").is_written()
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "TfidfModel":
+    def load(cls, location: str, spark: SparkSession | None = None) -> "TfidfModel":
         """Read the tables ``model_terms`` and ``categories`` at ``location``."""
+        spark = spark or SparkSession.active()
         if not cls.is_saved(spark, location):
             raise NotTrainedError(f"There is no saved model in {location}; train one first.")
-        return cls(Table(spark, location, "model_terms").read(), read_categories(spark, location))
+        model = cls(Table(spark, location, "model_terms").read(), read_categories(spark, location))
+        if FileSystem(spark, location).exists(f"{location}/metadata"):
+            metadata = DefaultParamsReader.loadMetadata(location, spark)
+            DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
     def save(self, location: str) -> None:
         """Write the model as two Parquet tables. It counts as saved once the second is there."""
@@ -117,6 +136,9 @@ class TfidfModel(Model, HasInputCol):
         write_categories(spark, location, {name: name for name in self.categories})
         Table(spark, location, "model_terms").replace(self.terms)
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
     def with_margins(self, frame: DataFrame) -> DataFrame:
         """Add ``margins`` in category order. A text without known terms gets the intercepts."""
         return self._apply(frame, "margins", "array<double>", _Scorer.margins)

@@ -23,7 +23,7 @@ from threatlens.taxonomy import GROUP_OF_SUBTYPE, IOC_GROUP
 
 def score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin and probability of every delivered text for every category."""
-    model = TfidfModel.load(spark, data_dir)
+    model = TfidfModel.load(data_dir, spark)
     scores = F.arrays_zip(strings(model.categories), "margins", margin_probabilities("margins"))
     scored = model.with_margins(delivered_texts(spark, data_dir))
     return scored.select("delivery_id", F.inline(scores).alias("category", "margin", "probability"))
@@ -31,13 +31,13 @@ def score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, top category and confidence of every delivered text."""
-    predicted = TfidfModel.load(spark, data_dir).transform(delivered_texts(spark, data_dir))
+    predicted = TfidfModel.load(data_dir, spark).transform(delivered_texts(spark, data_dir))
     return predicted.select("delivery_id", *flat_prediction())
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that speak most for the top category of every delivered text."""
-    explained = TfidfModel.load(spark, data_dir).with_reasons(delivered_texts(spark, data_dir))
+    explained = TfidfModel.load(data_dir, spark).with_reasons(delivered_texts(spark, data_dir))
     return explained.select("delivery_id", F.inline_outer("reasons")).where("place IS NOT NULL")
 
 
@@ -47,7 +47,7 @@ def analyze_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(values: Column, name: str) -> Column:
         return F.nullif(F.array_join(values, ", "), F.lit("")).alias(name)
 
-    model = TfidfModel.load(spark, data_dir)
+    model = TfidfModel.load(data_dir, spark)
     entities = F.col("entities")
     return analyze(deliveries(spark, data_dir), read_dictionary(spark, data_dir), model).select(
         "delivery_id",
@@ -64,7 +64,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, load it again, and score each held-out report per category."""
     reports, location = Store(spark, data_dir).reports(), new_workspace(spark, "model")
     split = train_and_save(reports, _classifier(spark, data_dir), location)
-    scored = TfidfModel.load(spark, location).transform(spread(reports.where(split.is_test)))
+    scored = TfidfModel.load(location, spark).transform(spread(reports.where(split.is_test)))
     return per_category(scored)
 
 

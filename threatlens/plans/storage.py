@@ -49,7 +49,7 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run between its writes, start it twice more, and show that each report is whole."""
     workspace, run_id = new_workspace(spark, "resume"), new_run_id()
-    model = TfidfModel.load(spark, data_dir)
+    model = TfidfModel.load(data_dir, spark)
     for stop_after in ("mentions", None, None):
         locations = data_dir, f"{workspace}/store", f"{workspace}/output"
         BatchRun(spark, *locations, run_id, model, dashboard=False).run(stop_after)
@@ -82,7 +82,7 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     known = store.reports().selectExpr(
         "report_id", "delivery_id AS old_delivery_id", "true AS is_known"
     )
-    store.upsert_reports(preprocess(accepted_batch(spark, data_dir)))
+    store.upsert_accepted(preprocess(accepted_batch(spark, data_dir)))
     change = (
         F.when(F.isnull("is_known"), "inserted")
         .when(F.equal_null("delivery_id", "old_delivery_id"), "kept")
@@ -115,7 +115,7 @@ def append_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the saved model's predictions for the delivered reports, and show the new rows."""
     store, run_id = working_store(spark, data_dir), new_run_id()
-    model = TfidfModel.load(spark, data_dir)
+    model = TfidfModel.load(data_dir, spark)
     predicted = model.transform(accepted_batch(spark, data_dir))
     store.append_predictions(predicted, run_id, model.classifier_type)
     stored = store.predictions()

@@ -16,7 +16,7 @@ from threatlens.streaming.reports import DailyTimeline, EnrichReports, UpsertRep
 
 def stream_enrich_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, extract and classify reports as they arrive, and append the results to a table."""
-    dictionary, model = read_dictionary(spark, data_dir), TfidfModel.load(spark, data_dir)
+    dictionary, model = read_dictionary(spark, data_dir), TfidfModel.load(data_dir, spark)
     job = EnrichReports(spark, new_workspace(spark, "enriched"), dictionary, model)
     return _replay(job, data_dir, "report_feed").select(
         "delivery_id",

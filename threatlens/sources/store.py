@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.functions.times import utc_now
+from threatlens.operators.integrity import duplicate_keys
 from threatlens.operators.runs import COMPLETE_EVENT, FAIL_EVENT, START_EVENT, fold_runs
 from threatlens.schemas import REPORT_FIELDS
 from threatlens.sources.files import FileSystem
@@ -95,8 +96,15 @@ class Store:
         """Whether ``complete_run`` has been called for this run. No table is scanned to tell."""
         return self.event_table.is_written(f"{run_id}-end")
 
-    def upsert_reports(self, reports: DataFrame, tag: str = "", only_newer: bool = False) -> None:
-        """Insert or replace reports by their id, which must be unique. ``created_at`` is kept.
+    def upsert_reports(self, reports: DataFrame, tag: str = "") -> None:
+        """Insert or replace reports by id, keeping ``created_at``. Ids must be set and unique."""
+        clash = duplicate_keys(reports, "report_id", ["report_id"]).first()
+        if clash:
+            raise ValueError(f"The report id {clash['key_value']!r} is null or repeated.")
+        self.upsert_accepted(reports, tag)
+
+    def upsert_accepted(self, reports: DataFrame, tag: str = "", only_newer: bool = False) -> None:
+        """Like ``upsert_reports``, for reports whose ids validation has already made unique.
 
         With ``only_newer``, a stored report gives way only to a higher ``delivery_id``.
         """

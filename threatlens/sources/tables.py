@@ -21,7 +21,7 @@ from threatlens.schemas import TABLES
 from threatlens.sources.files import FileSystem
 
 _WHOLE, _APPENDED, _CHANGED, _ALL_CHANGED = "whole", "appended", "changed", "all_changed"
-_PART_PATH = re.compile(r"(.*/(\d+)\.(\w+)\.([\w-]*)\.\w+)/_SUCCESS")
+_PART_PATH = re.compile(r"(.*/(\d+)\.(\w+)\.\w{8}\.?([\w-]*))/_SUCCESS")
 
 # Readers merge at most this many upserts, and upserts are folded into the table once they have
 # grown to this share of it. The cost of an upsert thus follows the batch, not the table.
@@ -174,12 +174,13 @@ class Table:
             return
         number = parts[-1].number + 1 if parts else 1
         attempt = uuid.uuid4().hex[:8]
+        name = f"{number:08d}.{kind}.{attempt}.{tag}".rstrip(".")
         (
             self._conform(rows)
             .write.format(self._format)
             .options(**self._options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.folder}/{number:08d}.{kind}.{tag}.{attempt}")
+            .save(f"{self.folder}/{name}")
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:

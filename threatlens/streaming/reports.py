@@ -50,7 +50,7 @@ class UpsertReports(StreamJob):
             cleaned = preprocess(spread(accepted_reports(batch)))
             concurrently(
                 self.spark,
-                lambda: self.store.upsert_reports(cleaned, tag, only_newer=True),
+                lambda: self.store.upsert_accepted(cleaned, tag, only_newer=True),
                 lambda: self.quarantine.append(rejected_deliveries(batch), tag),
             )
 
