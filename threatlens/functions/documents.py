@@ -9,7 +9,7 @@ _END_MARK = "end of the document"
 
 
 def parse_document(text: Column | str) -> Column:
-    """The text as a variant if all of it is one JSON value, else null.
+    """The text as a variant if all of it is one JSON value without repeated keys, else null.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed inside a list whose last entry is only reached if nothing trails the value.

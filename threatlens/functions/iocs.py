@@ -1,6 +1,6 @@
 """Indicators of compromise (IOCs) in free text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,29 +12,28 @@ from threatlens.functions.patterns import IOC_TYPES, ioc_search
 PLAIN_WORD = r"\p{Alpha}{1,31}+[.,]?+"
 
 
-def ioc_matches(
-    text: Column | str, types: Sequence[str] = IOC_TYPES, known: Mapping[str, Column] | None = None
-) -> Column:
+def ioc_matches(text: Column | str, types: Sequence[str] = IOC_TYPES) -> Column:
     """Map each indicator type to all its matches in text order. Null text has none.
 
     Types are searched independently, so an address with a port counts for two of them. As no
     indicator spans a space, one pass drops the plain words and so shortens all the others.
-    ``known`` holds the matches of types that need not be searched for again.
     """
-    known = known or {}
     technical = F.regexp_replace(F.nvl(text, F.lit("")), f" (?:{PLAIN_WORD} ){{1,64}}+", " ")
 
     def search_all(rest: Column) -> Column:
-        return F.array(*[known[name] if name in known else _matches(rest, name) for name in types])
+        return F.array(*[_matches(rest, ioc_type) for ioc_type in types])
 
     return F.map_from_arrays(strings(types), let(technical, search_all))
 
 
-def extract_iocs(
-    text: Column | str, types: Sequence[str] = IOC_TYPES, known: Mapping[str, Column] | None = None
-) -> Column:
+def extract_iocs(text: Column | str, types: Sequence[str] = IOC_TYPES) -> Column:
     """Map each indicator type that occurs to its distinct values, sorted by code point."""
-    found = F.map_filter(ioc_matches(text, types, known), lambda _, values: F.size(values) > 0)
+    return distinct_iocs(ioc_matches(text, types))
+
+
+def distinct_iocs(matches: Column) -> Column:
+    """Reduce a map from ``ioc_matches`` to the form of ``extract_iocs``."""
+    found = F.map_filter(matches, lambda _, values: F.size(values) > 0)
     return F.transform_values(found, lambda _, values: F.sort_array(F.array_distinct(values)))
 
 

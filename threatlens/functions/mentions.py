@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threatlens.functions.arrays import constant, let, strings
-from threatlens.functions.patterns import Search
+from threatlens.functions.iocs import distinct_iocs, ioc_matches
+from threatlens.functions.patterns import IOC_TYPES, Search
 from threatlens.functions.spans import find_spans
 from threatlens.taxonomy import (
     ENTITY_GROUPS,
@@ -44,14 +45,18 @@ def find_mentions(
     return F.transform(find_spans(text, searches), describe)
 
 
-def matches_by_type(mentions: Column) -> dict[str, Column]:
-    """The matches of each indicator type that mentions of all subtypes already include."""
+def iocs_given_mentions(text: Column | str, mentions: Column | str) -> Column:
+    """``extract_iocs`` for a text with ``mentions`` of all subtypes, which spare most searches."""
+    subtypes = [TECHNIQUE, *IOC_SUBTYPES]
+    covered = [subtype.removeprefix(IOC_PREFIX) for subtype in subtypes]
 
-    def values(subtype: str) -> Column:
-        return F.filter(mentions, lambda m: m.entity_subtype == subtype)["entity_value"]
+    def as_written(subtype: Column) -> Column:
+        values = F.filter(mentions, lambda m: m.entity_subtype == subtype)["entity_value"]
+        return F.transform(values, lambda value: F.substring_index(value, " ", 1))
 
-    ids = F.transform(values(TECHNIQUE), lambda value: F.substring_index(value, " ", 1))
-    return {TECHNIQUE: ids} | {name.removeprefix(IOC_PREFIX): values(name) for name in IOC_SUBTYPES}
+    known = F.map_from_arrays(strings(covered), F.transform(strings(subtypes), as_written))
+    others = ioc_matches(text, [name for name in IOC_TYPES if name not in covered])
+    return distinct_iocs(F.map_concat(known, others))
 
 
 def group_mentions(mentions: Column) -> Column:

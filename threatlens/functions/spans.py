@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threatlens.functions.arrays import let, running_sums
+from threatlens.functions.arrays import constant, let, running_sums
 from threatlens.functions.patterns import Search
 
 # Two control characters that count as white space, so swapping them changes no match.
@@ -19,23 +19,28 @@ def find_spans(text: Column | str, searches: Mapping[str, Search]) -> Column:
     ``kind`` is the search's key. Offsets count code points from 0 and exclude the end. Matches are
     fenced in and the text is split at the fences, so the lengths of the pieces add up to offsets.
     """
+    labels = constant(
+        [{"kind": kind, "needs": search.needs} for kind, search in searches.items()],
+        "array<struct<kind:string,needs:string>>",
+    )
 
     def search_all(unfenced: Column) -> Column:
-        cuts = F.array(*[_cut(unfenced, kind, search) for kind, search in searches.items()])
+        fenced = F.array(*[_fence_matches(unfenced, search) for search in searches.values()])
+        cuts = F.zip_with(labels, fenced, _cut)
         with_matches = F.filter(cuts, lambda cut: F.size(cut["pieces"]) > 1)
         return F.flatten(F.transform(with_matches, _spans_of))
 
     return let(F.replace(F.nvl(text, F.lit("")), F.lit(_FENCE), F.lit(_FENCE_STAND_IN)), search_all)
 
 
-def _cut(text: Column, kind: str, search: Search) -> Column:
-    """The text as alternating pieces: gap, match, gap, ..., gap."""
-    pieces = F.split(F.regexp_replace(text, search.regex, f"{_FENCE}$0{_FENCE}"), _FENCE)
-    if search.needs:
-        pieces = F.when(text.contains(search.needs), pieces)
-    return F.struct(
-        F.lit(kind).alias("kind"), F.lit(search.needs).alias("needs"), pieces.alias("pieces")
-    )
+def _fence_matches(text: Column, search: Search) -> Column:
+    fenced = F.regexp_replace(text, search.regex, f"{_FENCE}$0{_FENCE}")
+    return F.when(F.contains(text, F.lit(search.needs)), fenced) if search.needs else fenced
+
+
+def _cut(label: Column, fenced: Column) -> Column:
+    """Add the text as alternating ``pieces``: gap, match, gap, ..., gap."""
+    return label.withField("pieces", F.split(fenced, _FENCE))
 
 
 def _spans_of(cut: Column) -> Column:

@@ -19,6 +19,7 @@ BLOCK_SCHEMA = (
     "offsets binary, columns binary, values binary, targets binary"
 )
 MAX_FAN_IN = 32
+_MAX_NUMBERS_RECEIVED = 32_000_000
 
 Features = SparseRows | np.ndarray
 BlockFunction = Callable[[int, Features, np.ndarray], np.ndarray]
@@ -60,9 +61,11 @@ def sum_over_blocks(
     """For each set, add up ``compute(set_no, features, targets)`` over its blocks.
 
     ``shapes`` gives the shape of each set's sum. Tasks add up their own blocks, and their sums are
-    merged in a tree, so that no process receives more than about ``fan_in`` of them.
+    merged in a tree, so that no process receives more than about ``fan_in`` of them, and fewer if
+    they are large.
     """
     ends = np.cumsum([0, *map(math.prod, shapes)])
+    fan_in = int(np.clip(_MAX_NUMBERS_RECEIVED // max(ends[-1], 1), 2, fan_in))
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ends[-1])

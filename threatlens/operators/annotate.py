@@ -4,9 +4,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.iocs import extract_iocs
 from threatlens.functions.labels import rank_categories
-from threatlens.functions.mentions import matches_by_type, summarize_mentions
+from threatlens.functions.mentions import iocs_given_mentions, summarize_mentions
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.preprocess import preprocess
 from threatlens.operators.scaling import spread
@@ -15,7 +14,7 @@ from threatlens.operators.scaling import spread
 def annotate(frame: DataFrame, dictionary: EntityDictionary, text: str = "text") -> DataFrame:
     """Add the cleaned text, the indicators, their counts and all ``mentions``."""
     mentioned = dictionary.with_mentions(spread(frame), text)
-    return preprocess(mentioned, text, known_matches=matches_by_type(F.col("mentions")))
+    return preprocess(mentioned, text, iocs=iocs_given_mentions(text, "mentions"))
 
 
 def analyze(
@@ -25,7 +24,7 @@ def analyze(
     mentioned = dictionary.with_mentions(spread(frame), text)
     findings = {
         "entities": summarize_mentions(F.col("mentions")),
-        "iocs": extract_iocs(text, known=matches_by_type(F.col("mentions"))),
+        "iocs": iocs_given_mentions(text, "mentions"),
         "ranking": rank_categories(F.map_values("probabilities"), model.categories),
     }
     return model.transform(mentioned, {model.inputCol: text}).withColumns(findings).drop("mentions")

@@ -1,6 +1,6 @@
 """Cleaning and indicator extraction for any table with a text column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ def preprocess(
     frame: DataFrame,
     text: Column | str = "text",
     steps: Cleaning = Cleaning(),
-    known_matches: Mapping[str, Column] | None = None,
+    iocs: Column | None = None,
 ) -> DataFrame:
-    """Add ``cleaned_text`` and its ``token_count``, and the raw text's ``iocs`` and their count."""
-    iocs = extract_iocs(text, known=known_matches)
+    """Add ``cleaned_text`` and its ``token_count``, and the raw text's ``iocs`` and their count.
+
+    A caller that has a cheaper way to the indicators can pass it as ``iocs``.
+    """
+    iocs = extract_iocs(text) if iocs is None else iocs
     cleaned = frame.withColumns({"cleaned_text": clean_text(text, steps), "iocs": iocs})
     tokens = token_count("cleaned_text", only_spaces=steps.collapse_whitespace)
     return cleaned.withColumns({"token_count": tokens, "ioc_count": ioc_count("iocs")})

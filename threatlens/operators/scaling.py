@@ -43,8 +43,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered in the column ``place`` if one is named.
 
-    Spark applies such a limit in every map task before the shuffle, so even the largest group sends
-    no more than ``n`` rows per task.
+    Spark applies a limit of up to 1,000 in every map task before the shuffle, so even the largest
+    group sends no more than ``n`` rows per task.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     first = frame.withColumn("_place", number).where(f"_place <= {n:d}")

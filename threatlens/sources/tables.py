@@ -201,9 +201,9 @@ class Table:
         return self._join_on_key(self._scan(settled), changes, "left_anti").union(changes)
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in self.key])
-        same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key]
-        return rows.join(keys, same, how)
+        keys = others.selectExpr(*[f"`{name}` AS `_other_{name}`" for name in self.key])
+        same = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in self.key)
+        return rows.join(keys, F.expr(same), how)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.schemas import TABLES
+from threatlens.session import is_single_machine
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_DEFAULT_PARTITIONS = 200
 
 
 def read_stream(
@@ -49,7 +49,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(merge_batch)
         )
-        with _partitions_to_fit_the_cluster(self.spark):
+        with _few_partitions_on_one_machine(self.spark):
             return writer.start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -67,15 +67,15 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _partitions_to_fit_the_cluster(spark: SparkSession) -> Iterator[None]:
-    """Spare a small cluster the default number of partitions, unless the user has chosen one.
+def _few_partitions_on_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Spare a single machine the default number of partitions, unless the user has chosen one.
 
     A query copies the settings when it starts, and commits every state partition in every batch.
     """
-    if spark.conf.get(_PARTITIONS, None) is not None:
+    if not is_single_machine(spark) or spark.conf.get(_PARTITIONS, None) is not None:
         yield
         return
-    spark.conf.set(_PARTITIONS, min(spark.sparkContext.defaultParallelism, _DEFAULT_PARTITIONS))
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
