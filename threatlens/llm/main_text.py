@@ -16,8 +16,8 @@ from threatlens.llm.html_tree import HEADINGS, Node, parse
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object search select svg template "
-    "video".split()
+    "aside audio button canvas dialog footer form label menu nav object search select svg "
+    "template video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
@@ -29,10 +29,13 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLES = ("article", "main")
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table"}
 
+_MIN_STORY_CHARS = 100
+_MAX_MENU_CAPTION_CHARS = 40
+
 _LABEL = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*+(?![a-z])|[A-Z]++(?![a-z])|[a-z0-9]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_INVISIBLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""", re.I)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=.?true", re.I)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -52,6 +55,7 @@ def main_text(html: str) -> str:
     """
     nodes = parse(html)
     furniture = _furniture(nodes)
+    furniture |= _beyond_the_story(nodes, furniture)
     content = _select(nodes, furniture)
     lines, pending = [[]], [(nodes[0], False)]
     while pending:
@@ -86,10 +90,9 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     Wrappers such as ``<div class="has-sidebar">`` or a form around the whole page are spared: they
     hold most of the text and also the headline or the main element.
     """
-    landmark = next((node for node in nodes if node.tag == "main"), None) or max(
-        (node for node in nodes if node.tag == "h1"), key=lambda node: node.parent.chars, default=None
-    )
-    wrappers = {node for node in _path(landmark) if 2 * node.chars > nodes[0].chars}
+    landmarks = [next((node for node in nodes if node.tag == "main"), None), _headline(nodes)]
+    around = (node for landmark in landmarks for node in _path(landmark))
+    wrappers = {node for node in around if 2 * node.chars > nodes[0].chars}
     furniture, in_article = set(), set()
     for node in nodes[1:]:
         if node.tag in _ARTICLES or node.parent in in_article:
@@ -101,12 +104,51 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     return furniture
 
 
+def _beyond_the_story(nodes: list[Node], furniture: set[Node]) -> set[Node]:
+    """Unmarked comments and teasers, which may well outweigh the story under the headline.
+
+    If the story is an article element, these are all other articles and all that lies outside it.
+    Otherwise they are the threads outside the first element that holds the headline and some prose.
+    """
+    path = _path(_headline([node for node in nodes if node not in furniture]))
+    story = next((n for n in path if n.chars - path[0].chars >= _MIN_STORY_CHARS), nodes[0])
+    story = next((node for node in _path(story) if node.tag == "article"), story)
+    ancestors, inside, beyond = set(_path(story)), {story}, set()
+    for node in nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+            is_foreign = node.tag == story.tag == "article"
+        else:
+            is_foreign = node not in ancestors and (story.tag == "article" or _is_thread(node))
+        if is_foreign or node.parent in beyond:
+            beyond.add(node)
+    return beyond
+
+
+def _headline(nodes: list[Node]) -> Node | None:
+    headlines = (node for node in nodes if node.tag == "h1")
+    return max(headlines, key=lambda node: node.parent.chars - node.parent.link_chars, default=None)
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a node is mostly a series of containers that each begin with a name or a time."""
+
+    def is_post(child: Node) -> bool:
+        parts = [part for part in child.children if part.chars]
+        if child.tag not in ("div", "li", "article") or len(parts) < 2:
+            return False
+        return parts[0].tag not in HEADINGS | {"", "p"} and parts[0].chars < _MIN_STORY_CHARS
+
+    posts = list(filter(is_post, node.children))
+    return len(posts) >= 2 and sum(post.chars for post in posts) > 0.75 * node.chars
+
+
 def _is_furniture(node: Node, in_article: bool) -> bool:
-    if node.tag in _FURNITURE_TAGS or node.tag == "form" or node.tag == "header" and not in_article:
+    if node.tag in _FURNITURE_TAGS or node.tag == "header" and not in_article:
         return True
     if node.link_tags >= 3 and node.link_chars > 0.75 * node.chars and node.tag != "p":
         plain = (child.chars - child.link_chars for child in node.children)
-        if max(plain) < 40:
+        if max(plain) < _MAX_MENU_CAPTION_CHARS:
             return True
     if not node.attributes:
         return False
@@ -129,7 +171,7 @@ def _select(nodes: list[Node], furniture: set[Node]) -> set[Node]:
     reaches the threshold and is not far shorter, and by headings and prose right beside it.
     """
     body = nodes[0]
-    blocks = [body] + [node for node in nodes if node.is_block and node.chars and node not in furniture]
+    blocks = [body] + [n for n in nodes if n.is_block and n.chars and n not in furniture]
     density = {node: composite_density(node, body) for node in blocks}
     children = {node: [] for node in blocks}
     parents = _block_parents(nodes)
