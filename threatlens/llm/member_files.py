@@ -1,10 +1,11 @@
-"""Files of gzip members, which tasks write and read by byte range on any store that Arrow reaches."""
+"""Files of gzip members, which tasks write, and read by byte range, on any store Arrow reaches."""
 
 import gzip
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,11 +32,11 @@ class MemberWriter:
 
 @contextmanager
 def new_member_file(folder: str, suffix: str, level: int) -> Iterator[MemberWriter]:
-    """A file under a name of its own, so that a repeated task never touches an earlier attempt's."""
-    system, path = fs.FileSystem.from_uri(folder)
+    """A file under a new name, so that a repeated task never touches an earlier attempt's."""
+    system, path = _open_store(folder)
     system.create_dir(path)
     name = uuid.uuid4().hex + suffix
-    with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as stream:
+    with system.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as stream:
         yield MemberWriter(name, stream, level)
 
 
@@ -43,7 +44,7 @@ class MemberReader:
     """Range reads in the files of one folder. The last file stays open until another is needed."""
 
     def __init__(self, folder: str):
-        self._system, self._folder = fs.FileSystem.from_uri(folder)
+        self._system, self._folder = _open_store(folder)
         self._name, self._file = None, None
 
     def __enter__(self) -> "MemberReader":
@@ -58,3 +59,8 @@ class MemberReader:
             self.__exit__()
             self._name, self._file = name, self._system.open_input_file(f"{self._folder}/{name}")
         return zlib.decompress(self._file.read_at(length, offset), _GZIP_FRAMING)
+
+
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a fully qualified Hadoop path."""
+    return fs.FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://"))
