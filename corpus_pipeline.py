@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the data folder. All but the last return the columns that they were given, extra ones
-included. No stage needs ids to be unique or any column to be filled, and an empty table stays empty.
+included. No stage needs unique ids or filled columns, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 200 bytes or more, recount ``n_chars``, and drop what is left blank."""
+    """Cut out all repeats of 200 bytes or more, recount ``n_chars``, drop what is left blank."""
     cut = drop_repeated_passages(docs, min_bytes=200)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), window_words=10)
 
 

@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from threatlens.llm.frames import Arrays, Batches, carried, in_chunks, map_batches, map_texts, pack, unpack
+from threatlens.llm.frames import (
+    Arrays,
+    Batches,
+    carried,
+    in_chunks,
+    map_batches,
+    map_texts,
+    pack,
+    unpack,
+)
 from threatlens.llm.pretokenize import piece_offsets
 from threatlens.llm.texts import binary_array, list_array, list_values, text_bytes
 
@@ -30,7 +39,7 @@ _NO_TOKEN = -1
 
 
 class BpeTokenizer:
-    """A vocabulary of byte strings by id, its ``merges`` in order, and its special tokens by text."""
+    """The ids of byte strings, the ``merges`` in order, and the ids of special tokens."""
 
     def __init__(
         self,
@@ -41,7 +50,7 @@ class BpeTokenizer:
         if any(bytes([byte]) not in tokens for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self.specials = {text.encode(): number for text, number in (specials or {}).items()}
-        spellings = {number: token for known in (tokens, self.specials) for token, number in known.items()}
+        spellings = {number: token for token, number in [*tokens.items(), *self.specials.items()]}
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
 
         self._ranks = {(tokens[left], tokens[right]): n for n, (left, right) in enumerate(merges)}
@@ -63,7 +72,7 @@ class BpeTokenizer:
             or (split["add_prefix_space"], split.get("use_regex", True)) != (False, True)
             or config["normalizer"]
             or any(map(model.get, extras))
-            or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+            or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
 
@@ -90,7 +99,7 @@ class BpeTokenizer:
         return self._encode(docs, text, also_decode=False)
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """As ``encode``, with ``decoded`` too: what ``decode`` makes of the ids, in the same pass."""
+        """As ``encode``, and in the same pass ``decoded``: what ``decode`` makes of the ids."""
         return self._encode(docs, text, also_decode=True)
 
     def decode(self, encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
@@ -201,7 +210,8 @@ def _decode(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     ids, offsets = list_values(lists)
     ids = ids.fill_null(-1).to_numpy()
     blank = len(spellings) - 1
-    data, token_offsets = text_bytes(spellings.take(np.where((ids < 0) | (ids > blank), blank, ids)))
+    tokens = spellings.take(np.where((ids < 0) | (ids > blank), blank, ids))
+    data, token_offsets = text_bytes(tokens)
     joined = binary_array(data, token_offsets[offsets])
     try:
         return joined.cast(pa.string())

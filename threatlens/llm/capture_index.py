@@ -22,7 +22,10 @@ from threatlens.sources.files import FileSystem
 MAX_SHARDS = 200_000
 
 _SHARD = "first_key string, last_key string, file string, offset long, length long"
-_URL = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?(?:[^/?#@]*@)?"
+    r"(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
+)
 _LEVEL = 6
 
 
@@ -82,7 +85,7 @@ class CaptureIndex:
     def find_domains(self, domains: DataFrame, domain: str = "domain") -> DataFrame:
         """The captures of each domain and its subdomains, on default ports."""
         hosts = domains.select(F.substring_index(url_key(domains[domain]), ")", 1).alias("host"))
-        bounds = [F.concat("host", F.lit(")")).alias("low"), F.concat("host", F.lit("-")).alias("high")]
+        bounds = F.expr("host || ')' AS low"), F.expr("host || '-' AS high")
         return self._between(hosts.distinct().select(*bounds))
 
     def _between(self, bounds: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ class CaptureIndex:
         listed = self.spark.read.schema(_SHARD).parquet(f"{self.location}/shards")
         listed = collect_bounded(listed, MAX_SHARDS)
         if listed is None:
-            raise ValueError(f"An index may have {MAX_SHARDS} shards; write it in fewer partitions.")
+            raise ValueError(f"An index may have at most {MAX_SHARDS} shards.")
         listed = listed.sort_by([("first_key", "ascending"), ("last_key", "ascending")])
         shards = self.spark.sparkContext.broadcast(listed.to_pydict())
         folder = f"{self.location}/blocks"

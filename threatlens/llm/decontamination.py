@@ -36,6 +36,7 @@ from threatlens.session import checkpoint
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _FILTER_CELLS = 1 << 20
+_FILTER_SHIFTS = (40, 46, 52)
 
 
 def find_contamination(
@@ -54,9 +55,10 @@ def find_contamination(
 
     - ``n_words``, and ``n_hit``: those inside an occurrence; ``contaminated``: there are any;
     - ``hit_spans``: the maximal runs of hit words (``start`` from 0, ``end`` excluded);
-    - ``item_ids``: the distinct ids of the items that occur, sorted. A null id hits but is not listed.
+    - ``item_ids``: the sorted ids of the items that occur. A null id hits but is not listed.
     """
-    scanned, hits = _occurrences(pack(docs, text), benchmark, window_words, containment, shingle_words)
+    packed = pack(docs, text)
+    scanned, hits = _occurrences(packed, benchmark, window_words, containment, shingle_words)
     items = hits.groupBy("number").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = scanned.join(_hit_spans(hits), "number", "left").join(items, "number", "left")
     return unpack(
@@ -80,20 +82,27 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which no window occurs. Ids may be null or repeated."""
     rows = pack(docs, text, keep_text=True).withColumn("key", row_key(id_column))
-    found = find_contamination(rows.drop("row"), benchmark, window_words, containment, shingle_words)
+    keyed = rows.drop("row")
+    found = find_contamination(keyed, benchmark, window_words, containment, shingle_words)
     contaminated = found.where("contaminated").select("key").distinct()
     return unpack(rows.join(contaminated, "key", "left_anti"))
 
 
 def _occurrences(
-    packed: DataFrame, benchmark: DataFrame, window_words: int, containment: float, shingle_words: int
+    packed: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    containment: float,
+    shingle_words: int,
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered rows, and the ``item_id``, ``start`` and ``end`` of each occurrence in them."""
     if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
         raise ValueError("Windows and shingles need a word, and containment is a share above 0.")
-    windows = checkpoint(_windows(benchmark, window_words, shingle_words, Fraction(str(containment))))
+    share = Fraction(str(containment))
+    windows = checkpoint(_windows(benchmark, window_words, shingle_words, share))
     sizes = {row.size for row in windows.select("size").distinct().collect()}
-    tokens = windows.select("*", F.posexplode("shingles").alias("place", "shingle")).drop("shingles")
+    placed = F.posexplode("shingles").alias("place", "shingle")
+    tokens = windows.select("*", placed).drop("shingles")
     frequencies = _frequencies(packed.select("text"), sizes, _bloom_filter(tokens))
     by_rarity = Window.partitionBy("window").orderBy(F.zeroifnull("frequency"), "shingle", "place")
     prefixes = checkpoint(
@@ -128,7 +137,7 @@ def _windows(
         hashes = by_size[np.repeat(sizes - 1, n_shingles), ranges(starts, n_shingles)]
         fields = {
             "size": pa.array(sizes),
-            "words": list_array(words.binaries().take(ranges(starts, lengths)), offsets_of(lengths)),
+            "words": _stretches(words, starts, lengths),
             "shingles": list_array(hashes, offsets_of(n_shingles)),
         }
         windows = pa.StructArray.from_arrays(fields.values(), list(fields))
@@ -146,6 +155,10 @@ def _windows(
     )
 
 
+def _stretches(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return list_array(words.binaries().take(ranges(starts, lengths)), offsets_of(lengths))
+
+
 def _shingles(words: Words, sizes: set[int] | range) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the hash of the shingle that starts at each word, even across a text's end."""
     longest = max(sizes, default=0)
@@ -159,7 +172,7 @@ def _shingles(words: Words, sizes: set[int] | range) -> Iterator[tuple[int, np.n
 
 def _bloom_filter(tokens: DataFrame) -> Broadcast:
     """A filter in which each ``shingle`` sets three bits of one cell."""
-    bits = [f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (40, 46, 52)]
+    bits = [f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _FILTER_SHIFTS]
     filled = (
         tokens.groupBy(F.expr(f"shingle & {_FILTER_CELLS - 1} AS cell"))
         .agg(F.expr(f"bit_or({' | '.join(bits)}) AS bits"))
@@ -176,9 +189,10 @@ def _passing(words: Words, sizes: set[int], cells: np.ndarray) -> tuple[np.ndarr
     for size, hashes in _shingles(words, sizes):
         bits = cells[hashes & _FILTER_CELLS - 1]
         starts = np.flatnonzero(bits)
-        for shift in (40, 46, 52):
+        for shift in _FILTER_SHIFTS:
             starts = starts[bits[starts] >> (hashes[starts] >> shift & 63) & 1 == 1]
-        starts = starts[starts + size <= words.offsets[np.searchsorted(words.offsets, starts, "right")]]
+        text_ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+        starts = starts[starts + size <= text_ends]
         found.append(np.stack([starts, hashes[starts]]))
     starts, hashes = np.concatenate(found, axis=1)
     order = np.argsort(starts, kind="stable")
@@ -209,7 +223,7 @@ def _scan(packed: DataFrame, sizes: set[int], wanted: Broadcast, reach: int) ->
             "shingle": hashes,
             "position": starts - words.offsets[text],
             "before": starts - begin,
-            "context": list_array(words.binaries().take(ranges(begin, lengths)), offsets_of(lengths)),
+            "context": _stretches(words, begin, lengths),
         }
         candidates = pa.StructArray.from_arrays(fields.values(), list(fields))
         return np.diff(words.offsets), list_array(candidates, offsets)

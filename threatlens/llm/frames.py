@@ -76,7 +76,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
     column: str = "text",
 ) -> DataFrame:
-    """Replace ``column`` by the ``results`` that ``function`` computes for a chunk of its values."""
+    """Replace ``column`` by the ``results`` that ``function`` gives for a chunk of its values."""
     others = packed.drop(column).schema
 
     def run(batches: Batches) -> Iterator[Arrays]:
@@ -107,7 +107,8 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows as Python values, converted a few at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, _CHUNK_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, _CHUNK_ROWS).columns))
+            columns = batch.slice(start, _CHUNK_ROWS).columns
+            yield from zip(*(column.to_pylist() for column in columns))
 
 
 def to_columns(rows: Iterable[tuple], size_of: Callable[[tuple], int] = len) -> Iterator[Arrays]:

@@ -126,7 +126,8 @@ class HiddenMarkovModel:
 
         def encode(chunk: pa.Array) -> Arrays:
             words = Words(chunk)
-            symbols, offsets = _symbols(_ranks(words.binaries(), listed), words.offsets, own_symbols)
+            ranks = _ranks(words.binaries(), listed)
+            symbols, offsets = _symbols(ranks, words.offsets, own_symbols)
             return [binary_array(symbols.view(np.uint8), 2 * offsets)]
 
         sequences = checkpoint(map_texts(texts, encode, "symbols binary", _TRAINING_CHUNK_BYTES))
@@ -160,7 +161,8 @@ class HiddenMarkovModel:
             .agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
         )
         total = vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)
-        base_score = F.col("log_mass") + F.zeroifnull("gain") - F.col("n_tokens") * math.log10(total)
+        log_mass = F.col("log_mass") + F.zeroifnull("gain")
+        base_score = log_mass - F.col("n_tokens") * math.log10(total)
         score = F.col("score") + F.zeroifnull("gain")
         return unpack(
             partial.join(found, "number", "left"),

@@ -11,6 +11,7 @@ _BLOCKS = HEADINGS | frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b em font i span strong u".split())
 _IMPLIED = frozenset("html head body".split())
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noframes|noembed"
 
@@ -111,7 +112,7 @@ class _OpenElements:
     def close(self, tag: str) -> None:
         """End an element and all within it, unless mere formatting would thereby end a block."""
         depth = self._depth(tag)
-        if depth > self._block_depths[-1] or tag not in ("b", "i", "u", "em", "strong", "font", "span"):
+        if depth > self._block_depths[-1] or tag not in _FORMATTING:
             self._close_at(depth)
 
     def _depth(self, tag: str) -> int:

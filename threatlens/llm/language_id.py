@@ -105,7 +105,8 @@ class LanguageProfiles:
             min_score = 3 / self.prototypes.shape[1] ** 0.5
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
         identified = self._identify(pack(docs, text, keep_text=True))
-        return unpack(identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)))
+        is_recognized = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+        return unpack(identified.where(is_recognized))
 
     def _identify(self, packed: DataFrame) -> DataFrame:
         names = pa.array([*self.languages, UNDETERMINED])
@@ -175,7 +176,11 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _bundle(
-    rows: np.ndarray, trigrams: np.ndarray, n_rows: int, dimensions: int, counts: np.ndarray | None = None
+    rows: np.ndarray,
+    trigrams: np.ndarray,
+    n_rows: int,
+    dimensions: int,
+    counts: np.ndarray | None = None,
 ) -> np.ndarray:
     """Sum the vectors of the trigrams of each of the ascending ``rows``, as matrix products."""
     bundles = np.zeros((n_rows, dimensions), np.float32)

@@ -20,7 +20,7 @@ from threatlens.llm.texts import eight_bytes, offsets_of, ranges, span_hashes
 
 
 class Phrases(NamedTuple):
-    """Phrases at ``start``, in which ``size`` windows begin, with ``lead`` bytes before the trigger."""
+    """Phrases at ``start`` in which ``size`` windows begin. The trigger follows ``lead`` bytes."""
 
     start: np.ndarray
     size: np.ndarray
@@ -72,7 +72,8 @@ class PrefixFreeParser:
         start, size, lead = phrases
         trail = size - 1 + self.flank - lead
         starts = np.column_stack([start, start + lead + self.width]).ravel()
-        return data[ranges(starts, np.column_stack([lead, trail]).ravel())], offsets_of(lead + trail)
+        sizes = np.column_stack([lead, trail]).ravel()
+        return data[ranges(starts, sizes)], offsets_of(lead + trail)
 
     def sorted_windows(
         self, flanks: np.ndarray, phrases: Phrases, blocks: np.ndarray

@@ -8,7 +8,6 @@ counts is not judged, and the limit for the others allows for their sampling noi
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ _SYMBOLS = "#*$%&|<>"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{_SYMBOLS}!]]")
 _PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
+_PROFILE = "lang string, char_shares array<double>, words array<string>, word_shares array<double>"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -56,10 +57,10 @@ class LanguageReferences:
         """
         packed = _with_words(pack(docs, text))
         known = packed.withColumn("lang", F.col("row")[lang].cast("string")).dropna(subset="lang")
-        shares = let(_char_counts(), lambda counts: F.transform(_shares(counts), _in_steps))
+        shares = F.transform(let(_char_counts(), _shares), _in_steps).alias("shares")
         classes = range(len(_MARKED_CLASSES) + 3)
         per_language = (
-            known.select("lang", F.size("words").alias("n"), F.explode(F.array(shares)).alias("shares"))
+            known.select("lang", F.size("words").alias("n"), _once(F.struct(shares)))
             .groupBy("lang")
             .agg(
                 F.array(*[F.median(F.col("shares")[i]) for i in classes]).alias("char_shares"),
@@ -77,7 +78,8 @@ class LanguageReferences:
         if languages is None:
             raise ValueError(f"{lang!r} has more than {MAX_LANGUAGES} values.")
 
-        profiles = {row["lang"]: {**row, "words": [], "word_shares": []} for row in languages.to_pylist()}
+        found = languages.to_pylist()
+        profiles = {row["lang"]: {**row, "words": [], "word_shares": []} for row in found}
         for row in words.sort_by([("count", "descending"), ("word", "ascending")]).to_pylist():
             profile = profiles[row["lang"]]
             profile["words"].append(row["word"])
@@ -87,7 +89,11 @@ class LanguageReferences:
         return cls(tuple(profiles[name] for name in sorted(profiles)))
 
     def judge(
-        self, docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang"
+        self,
+        docs: DataFrame,
+        rules: QualityRules = QualityRules(),
+        text: str = "text",
+        lang: str = "lang",
     ) -> DataFrame:
         """Replace ``text`` by its measures and the verdict ``kept``. This needs no shuffle.
 
@@ -139,8 +145,7 @@ class LanguageReferences:
 
     def _reference(self, lang: Column) -> Column:
         """The profile for each row, together with ``common``: its words that some profile lists."""
-        fields = "lang string, char_shares array<double>, words array<string>, word_shares array<double>"
-        profiles = constant(self.profiles, f"array<struct<{fields}>>")
+        profiles = constant(self.profiles, f"array<struct<{_PROFILE}>>")
         listed = sorted({word for profile in self.profiles for word in profile["words"]})
 
         def choose(common: Column) -> Column:
@@ -154,12 +159,13 @@ class LanguageReferences:
 
     @staticmethod
     def _distances(reference: Column) -> Column:
+        word_distance = jensen_shannon(_word_counts(reference), reference["word_shares"])
         return F.struct(
             reference["lang"].alias("reference_lang"),
             F.length("text").alias("n_chars"),
             F.size(reference["word_shares"]).alias("word_bins"),
             jensen_shannon(_char_counts(), reference["char_shares"]).alias("char_distance"),
-            jensen_shannon(_word_counts(reference), reference["word_shares"]).alias("word_distance"),
+            word_distance.alias("word_distance"),
         )
 
 
@@ -215,8 +221,10 @@ def repeated_words(words: Column) -> Column:
 
 
 def _with_words(packed: DataFrame) -> DataFrame:
-    """Add ``spaced``, with all white space as spaces, its ``words``, and its ``marked`` characters."""
-    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", "text")
+    """Add ``spaced``, with all white space as spaces, its ``words`` and ``marked`` characters."""
+    spaced = F.col("text")
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     parts = F.struct(
         F.array_remove(F.split("spaced", " "), "").alias("words"),
         F.regexp_replace("spaced", _PLAIN, "").alias("marked"),
@@ -242,7 +250,7 @@ def _char_counts() -> Column:
 
 def _word_counts(reference: Column) -> Column:
     """Spell the text's common words as one character each, and count these characters."""
-    places = F.transform(reference["common"], lambda word: F.array_position(reference["words"], word))
+    places = F.transform(reference["common"], lambda w: F.array_position(reference["words"], w))
 
     def count(spelled: Column) -> Column:
         def occurrences(_: Column, i: Column) -> Column:

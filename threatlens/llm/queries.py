@@ -22,7 +22,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A Parquet table of the folder, shared among all cores if it is too small for Spark to split."""
+    """A Parquet table of the folder, shared among all cores if it is too small to be split."""
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     is_small = FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES
     return spark.read.parquet(path).repartition(cores) if is_small else spark.read.parquet(path)
@@ -104,10 +104,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of the ids and of their decoded text."""
+    ids = F.col("token_ids").cast("array<string>")
     return default_tokenizer().round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(ids, ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

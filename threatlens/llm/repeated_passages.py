@@ -65,7 +65,7 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
-    ``text`` is replaced by ``n_bytes``, its size in UTF-8, ``removed``, the maximal spans of removed
+    ``text`` is replaced by ``n_bytes``, its size in UTF-8, ``removed``, the maximal runs of removed
     bytes (``start``, ``end``), and ``kept_bytes``. All occurrences go, those within one text and
     overlapping ones too, so repeated rows lose their whole text unless it is too short. Matches
     never cross texts. With ``whole_characters``, spans grow until they split no character.
@@ -82,7 +82,8 @@ def remove_repeated_bytes(
     # All three joins take the same columns of the rows, so Spark shuffles the texts only once.
     def with_lists(facts: DataFrame) -> DataFrame:
         fact = F.struct(*facts.drop("number").columns)
-        lists = facts.repartition("number").groupBy("number").agg(F.collect_list(fact).alias("list"))
+        by_text = facts.repartition("number").groupBy("number")
+        lists = by_text.agg(F.collect_list(fact).alias("list"))
         return rows.join(lists.join(numbers, "number"), "key", "left")
 
     frequent = _frequent_triggers(rows.select("text"), parser, block_phrases)
@@ -115,7 +116,7 @@ def drop_repeated_passages(
 
 
 def _pieces(texts: pa.Array, parser: PrefixFreeParser) -> Iterator[tuple[np.ndarray, ...]]:
-    """Overlapping pieces of the texts' bytes: the piece, the texts' offsets from it, its phrases."""
+    """Overlapping pieces of the texts' bytes, each with the texts' offsets and its phrases."""
     data, offsets = text_bytes(texts)
     for begin in range(0, len(data), _PIECE_BYTES):
         piece = data[begin : begin + _PIECE_BYTES + parser.depth - 1]
@@ -168,7 +169,8 @@ def _parse(numbered: DataFrame, parser: PrefixFreeParser, frequent: Broadcast) -
                 triggers = parser.trigger_hashes(piece, distinct)
                 number, start = _locate(distinct.start, offsets, numbers)
                 listed = np.searchsorted(split_triggers, triggers)
-                salt = (split_triggers[listed] == triggers) * (1 + _scatter(number, start) % blocks[listed])
+                is_split = split_triggers[listed] == triggers
+                salt = np.where(is_split, 1 + _scatter(number, start) % blocks[listed], 0)
                 yield triggers + salt, salt, names, number, start, *distinct[1:], counts > 1
 
                 begin, size, _ = (np.delete(values, first) for values in phrases)
@@ -176,7 +178,8 @@ def _parse(numbered: DataFrame, parser: PrefixFreeParser, frequent: Broadcast) -
                 if len(begin):
                     number, start = _locate(begin, offsets, numbers)
                     zero = np.zeros_like(begin)
-                    yield _scatter(number, start), zero, zero, number, start, end - begin, zero, zero == 0
+                    run = number, start, end - begin, zero, np.ones(len(begin), bool)
+                    yield _scatter(number, start), zero, zero, *run
 
     return map_batches(numbered, parse, f"block long, salt int, name long, {_PHRASE}")
 
@@ -196,7 +199,7 @@ def _scatter(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _compare_parse_suffixes(parse: DataFrame) -> DataFrame:
     """The phrases that are ``repeated`` with all their windows, or ``contested``, or both.
 
-    The first of each name is contested if the windows of some phrase under its trigger are in doubt.
+    The first of each name is contested if the windows of any phrase under its trigger are in doubt.
     """
 
     def compare(batches: Batches) -> Iterator[Arrays]:
@@ -250,7 +253,7 @@ def _compare_windows(contested: DataFrame, parser: PrefixFreeParser) -> DataFram
 
 
 def _repeats_in_blocks(batch: pa.RecordBatch, parser: PrefixFreeParser) -> Iterator[Arrays]:
-    """Yield the runs of windows that repeat within a block, then the distinct ones of split blocks."""
+    """The runs of windows that repeat within a block, and the distinct windows of split blocks."""
     block, salt, number, start, size, lead, settled = numpy_columns(batch, *batch.schema.names[:-1])
     flanks, offsets = text_bytes(batch["flanks"])
     repeated = np.zeros((len(block), parser.flank + 2), bool)
@@ -299,7 +302,8 @@ def _cut(texts_with_repeats: DataFrame, min_bytes: int, whole_characters: bool)
             begin, end = merge_spans(begin + text, end + text)
             span_offsets = np.searchsorted(begin, apart)
             text = owners(span_offsets)
-            spans = pa.StructArray.from_arrays([begin - apart[text], end - apart[text]], ["start", "end"])
+            bounds = begin - apart[text], end - apart[text]
+            spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
             edges = np.column_stack([begin - text, end - text]).ravel()
             runs = np.diff(edges, prepend=0, append=len(data))
             kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]

@@ -36,7 +36,8 @@ BENCHMARK_OVERLAP = f"""
 WITH
 docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w FROM documents),
 items AS (
-    SELECT item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w, least(len(w), 10) AS n
+    SELECT item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w,
+        least(len(w), 10) AS n
     FROM benchmark
 ),
 windows AS (
@@ -80,7 +81,8 @@ covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY doc_id
 )
-SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[ \\x09-\\x0D]', '', 'g')) AS word_chars,
+SELECT doc_id, len(w) AS n_words,
+    length(regexp_replace(t, '[ \\x09-\\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed

@@ -116,7 +116,8 @@ class Words:
         return span_hashes(np.frombuffer(self._lowered, np.uint8), self._starts, self._sizes)
 
     def binaries(self) -> pa.Array:
-        return binary_array(self._lowered.translate(None, self._separators), offsets_of(self._sizes))
+        joined = self._lowered.translate(None, self._separators)
+        return binary_array(joined, offsets_of(self._sizes))
 
 
 def shingles(

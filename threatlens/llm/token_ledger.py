@@ -54,7 +54,8 @@ def signed_counts(changes: DataFrame, counters: Mapping[str, Counter]) -> DataFr
         count(texts).withColumn("tokenizer_version", F.lit(version))
         for version, count in counters.items()
     )
-    return reduce(DataFrame.union, (c.select(*KEYS, "sign", "n_tokens", "n_bytes") for c in counted))
+    columns = *KEYS, "sign", "n_tokens", "n_bytes"
+    return reduce(DataFrame.union, (rows.select(*columns) for rows in counted))
 
 
 class TokenLedger:
@@ -72,8 +73,8 @@ class TokenLedger:
 
         A ``batch_id`` that was committed before changes nothing and returns False, without reading
         the batch, so retries and ``foreachBatch`` are safe. Null keys are groups of their own, null
-        signs and counts are 0, repeated rows each count, and other columns are ignored. A batch that
-        would take more from a group than it has is an error.
+        signs and counts are 0, repeated rows each count, and other columns are ignored. A batch
+        that would take more from a group than it has is an error.
         """
         if not batch_id:
             raise ValueError("A batch needs an id.")
@@ -83,8 +84,10 @@ class TokenLedger:
         delta = counts.select(*KEYS, sign, sign * F.col("n_tokens"), sign * F.col("n_bytes"))
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES]
         totals = self.totals().union(delta).groupBy(*KEYS).agg(*sums)
-        overdrawn = (F.least(*MEASURES) < 0) | ((F.col("n_docs") == 0) & (F.greatest(*MEASURES) > 0))
-        problem = F.concat(F.lit("The batch removes what was never counted: "), F.to_json(F.struct(*totals.columns)))
+        left_over = (F.col("n_docs") == 0) & (F.greatest(*MEASURES) > 0)
+        overdrawn = (F.least(*MEASURES) < 0) | left_over
+        group = F.to_json(F.struct(*totals.columns))
+        problem = F.concat(F.lit("The batch removes what was never counted: "), group)
         has_documents = F.when(overdrawn, F.raise_error(problem)).otherwise(F.col("n_docs") > 0)
         self._table.replace(totals.where(has_documents), batch_id)
         return True

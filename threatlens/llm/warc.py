@@ -29,7 +29,9 @@ CAPTURE = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _READ_SPAN_BYTES = 4 << 20
@@ -103,9 +105,9 @@ class WebArchive:
     def read(self, captures: DataFrame) -> DataFrame:
         """Fetch the records of ``captures``, such as the index finds, by range reads.
 
-        The result has ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` (SHA-1
-        in base 32) and ``payload``. A revisit gets the payload of its response, and that page's id
-        as ``refers_to``. A payload that does not match its digest is an error.
+        The result has ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``
+        (SHA-1 in base 32) and ``payload``. A revisit gets the payload of its response, and that
+        page's id as ``refers_to``. A payload that does not match its digest is an error.
         """
         folder = f"{self.location}/records"
 
@@ -119,7 +121,8 @@ class WebArchive:
                     sha1 = _sha1(payload)
                     if header["WARC-Payload-Digest"] != f"sha1:{sha1}":
                         raise ValueError(f"The payload of the record at {place} is damaged.")
-                    yield _page_id(header), url, header["WARC-Type"], _page_id(response), sha1, payload
+                    kind = header["WARC-Type"]
+                    yield _page_id(header), url, kind, _page_id(response), sha1, payload
 
         def read_records(batches: Batches) -> Iterator[Arrays]:
             return to_columns(records(batches), size_of=lambda row: len(row[-1]))
@@ -166,10 +169,16 @@ def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _record(
-    page_id: int | None, url: str | None, date: str, size: int, payload: bytes, original: dict | None
+    page_id: int | None,
+    url: str | None,
+    date: str,
+    size: int,
+    payload: bytes,
+    original: dict | None,
 ) -> tuple[tuple[str, str, str], bytes]:
     """The type, id and payload digest of a record, and its bytes."""
-    kind, sha1 = ("revisit", original["payload_digest"]) if original else ("response", _sha1(payload))
+    kind = "revisit" if original else "response"
+    sha1 = original["payload_digest"] if original else _sha1(payload)
     record_id = f"<{uuid.uuid4().urn}>"
     block = _HTTP_HEAD.format(size).encode() + payload
     header = {
