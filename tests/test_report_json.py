@@ -25,6 +25,8 @@ BAD_FILES = {
     "mixed.json": b'[{"report_id": "a"}, 3]',
     "with_null.json": b"[null]",
     "quotes.json": b"[{'report_id': 'a'}]",
+    "nan.json": b'[{"confidence": NaN}]',
+    "cut with repeats.json": b'[{"x": 1, "x": 2}, {',
     "latin1.json": b'[{"title": "\xe9"}]',
 }
 
@@ -47,7 +49,8 @@ def test_the_export_reads_back_without_loss_and_replaces_the_last(spark, folder)
     assert "2025-03-09T02:30:00.000001" in {line["timestamp"] for line in lines}
 
 
-def test_bad_files_are_set_aside_whole_and_odd_fields_become_null(spark, tmp_path):
+@pytest.mark.parametrize("last", ["{}", '{"title": "x", "title": null}'], ids=["plain", "repeats"])
+def test_bad_files_are_set_aside_whole_and_odd_fields_become_null(spark, tmp_path, last):
     good = [
         {"report_id": "a", "confidence": 1, "labels": ["x", None], "extra": {"y": 1}},
         {"report_id": "a", "confidence": "0.5", "labels": "x", "timestamp": "17/04/2025"},
@@ -56,7 +59,8 @@ def test_bad_files_are_set_aside_whole_and_odd_fields_become_null(spark, tmp_pat
     ]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    files = {**BAD_FILES, "good.json": json.dumps(good, indent=2).encode(), "none.json": b"[]\n"}
+    content = json.dumps(good, indent=2).replace("{}", last).encode()
+    files = {**BAD_FILES, "good.json": content, "none.json": b"[]\n"}
     for name, content in files.items():
         (inbox / name).write_bytes(content)
 
@@ -71,6 +75,16 @@ def test_bad_files_are_set_aside_whole_and_odd_fields_become_null(spark, tmp_pat
     }
 
 
+@pytest.mark.parametrize(("n_reports", "n_chars"), [(1_400, 100_000), (1, 21_000_000)])
+def test_very_large_files_and_texts_are_loaded_whole(spark, tmp_path, n_reports, n_chars):
+    records = [{"report_id": str(n), "text": "x" * n_chars} for n in range(n_reports)]
+    (tmp_path / "large.json").write_text(json.dumps(records))
+    reports, bad_files = read_report_files(spark, str(tmp_path))
+    loaded = rows(reports, "item_no", "report_id", F.length("text"))
+    assert loaded == {(n + 1, str(n), n_chars) for n in range(n_reports)}
+    assert bad_files.count() == 0
+
+
 def test_unpacked_files_are_all_read_whatever_their_names(spark, folder):
     names = ["_first.json", ".hidden", "a b+c%20:é[1].json", "../up.json", "x.gz", "y._COPYING_"]
     archive = frame(spark, "report_files", [(name, '[{"title": "é"}]') for name in names])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.documents import number_field, parse_document
+from threatlens.functions.documents import field, parse_document
 from threatlens.functions.times import seconds_between
 from threatlens.operators.ordering import with_preceding_max, with_preceding_sums
 
@@ -59,7 +59,7 @@ def metrics_trend(runs: DataFrame) -> DataFrame:
         "classifier_type",
         "started_at",
         duration.cast("double").alias("duration_seconds"),
-        number_field(parse_document("metrics"), "f1_micro").alias("f1_micro"),
+        field(parse_document("metrics"), "f1_micro", "double").alias("f1_micro"),
     )
     order = ["started_at", "run_id"]
     dated_score = F.when(F.isnotnull("f1_micro"), F.struct(*order, "f1_micro"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.arrays import constant, let
-from threatlens.functions.documents import field, parse_document
+from threatlens.functions.arrays import constant
+from threatlens.functions.documents import FLAG, TEXT, list_of, record_of, with_records
 from threatlens.functions.times import parse_stix_time
 from threatlens.operators.scaling import join_skewed, spread, top_per_group
 from threatlens.session import checkpoint
@@ -25,6 +25,12 @@ _TEXT_FIELDS = (
 )
 _TIME_FIELDS = ("created", "modified", "first_seen", "valid_from")
 _SUBTYPE_FIELDS = ("threat_actor_types", "malware_types", "indicator_types")
+_FIELDS = {
+    **dict.fromkeys(("id", "type", *_TEXT_FIELDS, *_TIME_FIELDS), TEXT),
+    **dict.fromkeys((*_SUBTYPE_FIELDS, "goals"), list_of(TEXT)),
+    "is_family": FLAG,
+    "external_references": list_of(record_of({"source_name": TEXT, "external_id": TEXT})),
+}
 
 # Of all copies of an object, the current one is the greatest by these columns; null is the least.
 VERSION_ORDER = ("modified", "fetch_id", "position")
@@ -47,18 +53,12 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
     A bundle without entries gives one row without a ``position``. So does a body that is no bundle;
     it has ``is_bundle`` false and is kept in ``bad_body``.
     """
-
-    def entries_of(document: Column) -> Column:
-        listed = F.coalesce(field(document, "objects", "array<variant>"), F.array())
-        return F.when(field(document, "type") == "bundle", listed)
-
     origin = ["fetch_id", "fetched_at", "is_bundle", "bad_body"]
     return (
-        spread(bundles)
-        .withColumn("entries", let(parse_document("body"), entries_of))
-        .withColumn("is_bundle", F.isnotnull("entries"))
-        .withColumn("bad_body", F.when(F.isnull("entries"), F.col("body")))
-        .select(*origin, F.posexplode_outer("entries").alias("position", "entry"))
+        with_records(spread(bundles), F.col("body"), _FIELDS, document_type="bundle")
+        .withColumn("is_bundle", F.isnotnull("records"))
+        .withColumn("bad_body", F.when(F.isnull("records"), F.col("body")))
+        .select(*origin, F.posexplode_outer("records").alias("position", "entry"))
         .select(*origin, "position", *_object_fields(F.col("entry")))
     )
 
@@ -115,17 +115,14 @@ def relationships(objects: DataFrame) -> DataFrame:
 
 
 def _object_fields(entry: Column) -> list[Column]:
-    source_type = "struct<source_name:string,external_id:string>"
-    sources = field(entry, "external_references", f"array<{source_type}>")
+    sources = entry["external_references"]
     from_attack = F.filter(sources, lambda source: source["source_name"] == "mitre-attack")
     fields = {
-        "object_id": field(entry, "id"),
-        "object_type": field(entry, "type"),
-        **{name: field(entry, name) for name in _TEXT_FIELDS},
-        **{name: parse_stix_time(field(entry, name)) for name in _TIME_FIELDS},
-        "subtypes": F.coalesce(*[field(entry, name, "array<string>") for name in _SUBTYPE_FIELDS]),
-        "is_family": field(entry, "is_family", "boolean"),
-        "goals": field(entry, "goals", "array<string>"),
+        "object_id": entry["id"],
+        "object_type": entry["type"],
+        **{name: entry[name] for name in (*_TEXT_FIELDS, "is_family", "goals")},
+        **{name: parse_stix_time(entry[name]) for name in _TIME_FIELDS},
+        "subtypes": F.coalesce(*[entry[name] for name in _SUBTYPE_FIELDS]),
         "technique_id": F.get(from_attack, 0)["external_id"],
     }
     return [value.alias(name) for name, value in fields.items()]

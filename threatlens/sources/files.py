@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -40,9 +42,19 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+        """Write a new file, which gets its name only once it is whole. It must not exist yet."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(f"{path} was written by someone else.")
+
+
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each visible file, without opening it. A scan would skip the empty ones."""
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    paths = spark._jsc.binaryFiles(folder).keys().rdd()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")

@@ -9,13 +9,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.functions.arrays import let
-from threatlens.functions.documents import field, is_object, number_field, parse_document
+from threatlens.functions.documents import NUMBER, TEXT, list_of, with_records
 from threatlens.functions.times import ISO_MICROS_FORMAT, parse_report_time
 from threatlens.operators.scaling import spread
 from threatlens.schemas import REPORT, REPORT_FIELDS
 from threatlens.session import checkpoint
-from threatlens.sources.files import FileSystem
+from threatlens.sources.files import FileSystem, file_paths
 from threatlens.sources.tables import Table
 
 _JSON_LINES = {
@@ -25,6 +24,7 @@ _JSON_LINES = {
     "lineSep": "\n",
     "mode": "FAILFAST",
 }
+_FIELDS = {**dict.fromkeys(REPORT_FIELDS, TEXT), "labels": list_of(TEXT), "confidence": NUMBER}
 
 
 def export_table(spark: SparkSession, root: str) -> Table:
@@ -39,20 +39,26 @@ def read_report_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     of every other file. A field of the wrong type becomes null and does not spoil its file.
     """
     files = spark.read.format("binaryFile").load(folder)
-    array = F.try_variant_get(parse_document(F.try_validate_utf8("content")), "$", "array<variant>")
-    items = let(array, lambda entries: F.when(F.forall(entries, is_object), entries))
-    parsed = (
-        files.select(_file_name(F.col("_metadata.file_path")), "content", items.alias("items"))
-        .select("file_name", "items", F.when(F.isnull("items"), F.col("content")).alias("content"))
-        .select("file_name", "content", F.posexplode_outer("items").alias("position", "item"))
+    parsed = with_records(
+        files.select(_file_name(F.col("_metadata.file_path")), "content"),
+        F.try_validate_utf8("content"),
+        _FIELDS,
     )
-    item_no = (F.col("position") + 1).alias("item_no")
-    rows = checkpoint(parsed.select("file_name", "content", item_no, *_report_fields("item")))
-
-    # Spark lists files of length 0 but reads no row from them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_file_name(F.col("path")), F.lit(b"").alias("content")).join(
-        rows.where("item_no IS NULL OR item_no = 1"), "file_name", "left_anti"
+    is_good = F.forall("records", lambda record: record.isNotNull()).eqNullSafe(True)
+    items = parsed.select(
+        "file_name",
+        F.when(~is_good, F.col("content")).alias("content"),
+        F.when(is_good, F.col("records")).alias("records"),
+    ).select("file_name", "content", F.posexplode_outer("records").alias("position", "item"))
+    numbered = items.selectExpr("file_name", "content", "position + 1 AS item_no", "item.*")
+    rows = checkpoint(numbered.withColumn("timestamp", parse_report_time(F.col("timestamp"))))
+
+    # Spark reads no row from an empty file, nor from one that Hadoop is still copying.
+    empty = (
+        file_paths(spark, folder)
+        .where(~F.col("path").endswith("._COPYING_"))
+        .select(F.substring_index("path", "/", -1).alias("file_name"), F.lit(b"").alias("content"))
+        .join(rows.where("item_no IS NULL OR item_no = 1"), "file_name", "left_anti")
     )
     unreadable = rows.where("content IS NOT NULL").select("file_name", "content")
     return rows.where("item_no IS NOT NULL").drop("content"), unreadable.unionByName(empty)
@@ -92,11 +98,3 @@ def _visible(name: str) -> str:
 def _file_name(uri: Column) -> Column:
     name = F.substring_index(uri, "/", -1)
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _report_fields(item: str) -> list[Column]:
-    fields = {name: field(item, name) for name in REPORT_FIELDS}
-    fields["timestamp"] = parse_report_time(fields["timestamp"])
-    fields["labels"] = field(item, "labels", "array<string>")
-    fields["confidence"] = number_field(item, "confidence")
-    return [value.alias(name) for name, value in fields.items()]
