@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.scaling import collect_bounded
 from threatlens.sources.tables import Table, read_table
-from threatlens.taxonomy import CATEGORY_KEYWORDS
+from threatlens.taxonomy import CATEGORY_DESCRIPTIONS
 
 MAX_CATEGORIES = 1_000
 
@@ -51,4 +51,4 @@ def create_starter_lookups(spark: SparkSession, root: str) -> None:
         if not table.is_written():
             table.replace(rows.coalesce(1))
     if not Table(spark, root, "categories").is_written():
-        write_categories(spark, root, CATEGORY_KEYWORDS)
+        write_categories(spark, root, CATEGORY_DESCRIPTIONS)
