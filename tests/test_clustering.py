@@ -25,6 +25,9 @@ def test_themes_explain_nearly_as_much_as_the_given_categories(spark, data_dir):
     assert themes.index.equals(vectors.index)
     assert set(themes.cluster_id) == set(range(10))
     assert np.allclose(themes.distance, distances_to_means(vectors, themes.cluster_id))
+    means = vectors.groupby(themes.cluster_id).mean()
+    nearest = ((means**2).sum(axis=1) - 2 * vectors @ means.T).idxmin(axis=1)
+    assert (nearest == themes.cluster_id).all()
 
     overall = distances_to_means(vectors, np.zeros(len(vectors))).sum()
     by_category = distances_to_means(vectors, themes.category.fillna("none")).sum()

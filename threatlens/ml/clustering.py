@@ -17,29 +17,48 @@ from threatlens.ml.features import Vocabulary
 from threatlens.ml.sparse import SparseRows
 from threatlens.ml.split import DEFAULT_SEED
 from threatlens.operators.scaling import spread
-from threatlens.session import checkpoint
+from threatlens.session import cached, checkpoint
 
 _SURPLUS = 4
-_ITERATIONS = 4
+_NO_ITERATION_LIMIT = 2**31 - 1
 _SAME_POINT = 1e-9
 
 
 def cluster_texts(
-    frame: DataFrame, vocabulary: Vocabulary, k: int = 10, seed: int = DEFAULT_SEED
+    frame: DataFrame,
+    vocabulary: Vocabulary,
+    k: int = 10,
+    seed: int = DEFAULT_SEED,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Replace the column ``text`` by a ``cluster_id`` and the squared ``distance`` to its mean.
 
     Rows without known terms are left out. All ``k`` clusters are used if there are that many
     distinct vectors. On sparse text, k-means with just ``k`` centers tends to spend some on
     outliers and to lump themes together, so it runs with a surplus of centers that are then merged.
+    Before and after the merge, it runs until no center moves further than ``tolerance``.
     """
     points = checkpoint(_as_vectors(frame, vocabulary))
     if points.isEmpty():
         return points.drop("features").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    fine = KMeans(k=_SURPLUS * k, initMode="random", maxIter=_ITERATIONS, seed=seed).fit(points)
-    centers = _merge_closest(fine.clusterCenters(), fine.summary.clusterSizes, k)
+    surplus = KMeans(
+        k=_SURPLUS * k, initMode="random", maxIter=_NO_ITERATION_LIMIT, tol=tolerance, seed=seed
+    )
+    with cached(points):
+        fine = surplus.fit(points)
+        merged = _merge_closest(fine.clusterCenters(), fine.summary.clusterSizes, k)
+        centers, means = _refine(points, merged, k, tolerance)
+    placed = points.withColumn("nearest", _nearest(centers, means))
+    return placed.select("*", "nearest.*").drop("features", "nearest")
+
+
+def _refine(
+    points: DataFrame, centers: np.ndarray, k: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration, to the last centers and the means of the points nearest to them.
 
-    # Among many copies, too few centers may be in use. The farthest point then becomes a new one.
+    Among many copies, too few centers may be in use. The farthest point then becomes a new one.
+    """
     while True:
         clusters = sorted(
             points.select("features", _nearest(centers, centers).alias("nearest"))
@@ -52,14 +71,14 @@ def cluster_texts(
             .collect()
         )
         centers = centers[[cluster["cluster_id"] for cluster in clusters]]
+        means = np.array([cluster["mean"].toArray() for cluster in clusters])
         widest = max(clusters, key=lambda cluster: cluster["radius"])
-        if len(clusters) == k or widest["radius"] < _SAME_POINT:
-            break
-        centers = np.vstack([centers, widest["outlier"].toArray()])
-
-    means = np.array([cluster["mean"].toArray() for cluster in clusters])
-    placed = points.withColumn("nearest", _nearest(centers, means))
-    return placed.select("*", "nearest.*").drop("features", "nearest")
+        if len(clusters) < k and widest["radius"] >= _SAME_POINT:
+            centers = np.vstack([centers, widest["outlier"].toArray()])
+        elif np.linalg.norm(means - centers, axis=1).max() > tolerance:
+            centers = means
+        else:
+            return centers, means
 
 
 def _merge_closest(centers: Sequence[np.ndarray], sizes: Sequence[int], k: int) -> np.ndarray:
