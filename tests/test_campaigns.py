@@ -50,6 +50,26 @@ def test_indicators_in_every_report_form_no_pairs_by_themselves(spark):
     assert rows(pairs.groupBy("n_shared", "jaccard").count()) == {(3, 1.0, 50_000)}
 
 
+def test_common_indicators_in_ever_different_triples_form_few_pairs(spark):
+    """Each of 16 ** 3 reports has its own triple, but for a hundred that repeat one."""
+    triples = spark.range(16**3 + 100).selectExpr(
+        "struct(3 AS size, id AS report_id) AS report",
+        "explode(array(id % 16, 100 + id div 16 % 16, 200 + id div 256 % 16)) AS item",
+    )
+    pairs = rows(campaigns.candidate_pairs(triples, 3), "one.report_id", "other.report_id")
+    assert pairs >= {(n, 16**3 + n) for n in range(100)}
+    assert len(pairs) < 8 * 16**3
+
+
+def test_dividing_large_groups_loses_no_pair(spark):
+    chance = random.Random(3)
+    held = {f"r{i:03}": set(chance.sample(range(22), 3 + i % 3)) for i in range(500)}
+    found = [(report, "ioc_md5", str(value)) for report in held for value in held[report]]
+    expected = {(a, b, len(held[a] & held[b])) for a, b in itertools.combinations(held, 2)}
+    related = rows(campaigns.related_reports(mention_frame(spark, found)).drop("jaccard"))
+    assert related == {pair for pair in expected if pair[2] >= 3}
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [10**6, 0], ids=["broadcast", "shuffled"])
 def test_risk_scores_equal_plain_averaging(spark, hosts, mentions, max_broadcast_rows):
     listed = {"h2.com", "h7.com"}

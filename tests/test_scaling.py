@@ -12,6 +12,7 @@ from threatlens.operators.scaling import (
     join_skewed,
     spread,
     top_per_group,
+    top_rows,
 )
 
 
@@ -42,6 +43,22 @@ def test_many_to_many_join_is_complete_and_shared_out(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_few_rows_with_very_many_partners_are_shared_out_too(spark):
+    left = spark.range(250).withColumn("key", F.col("id") * 0)
+    right = spark.range(10_000).selectExpr("id AS other", "id * 0 AS key")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_many_to_many(left, right, "key")
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_500_000 > 3 * max(per_task)
+
+
+def test_top_rows_are_shortlisted_at_the_full_width_of_an_aggregation(spark):
+    counts = spark.range(10_000).groupBy(F.floor(F.sqrt("id")).alias("root")).count()
+    top = top_rows(counts, [F.desc("count")], 3)
+    assert top.collect() == [(99, 199), (98, 197), (97, 195)]
+    assert "Coalesce" not in executed_plan(top)
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(spark):
     top = top_per_group(with_hot_key(spark, 100), ["key"], [F.desc("id")], 2, "place")
     assert rows(top.where("key = 0")) == {(98, 0, 1), (96, 0, 2)}

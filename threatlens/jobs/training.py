@@ -29,7 +29,7 @@ def train_and_save(
     a saved model always has its evaluation.
     """
     split = holdout(reports, key, test_share, seed)
-    model = classifier.fit(reports.where(~split.is_test))
+    model = classifier.fit_counted(reports.where(~split.is_test), split.n_train)
     held_out = reports.where(split.is_test).withColumn("labels", F.col(classifier.getLabelCol()))
     sizes = {"n_train": F.lit(split.n_train), "n_test": F.lit(split.n_test)}
     predicted = model.transform(spread(held_out))

@@ -76,8 +76,12 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
         return spread(examples).mapInArrow(to_blocks, BLOCK_SCHEMA)
 
     def _fit(self, dataset: DataFrame) -> TfidfModel:
+        return self.fit_counted(dataset, dataset.count())
+
+    def fit_counted(self, dataset: DataFrame, n_texts: int) -> TfidfModel:
+        """``fit``, for a caller who knows the number of rows already."""
         statistics = term_statistics(dataset, self.getInputCol(), self.rules.ngram_range)
-        vocabulary = Vocabulary(choose_terms(statistics, dataset.count(), self.rules).toArrow())
+        vocabulary = Vocabulary(choose_terms(statistics, n_texts, self.rules).toArrow())
         with cached(self.pack_examples(dataset, [ExampleSet(vocabulary)])) as blocks:
             [weights] = fit_linear_models(
                 blocks, [len(vocabulary)], len(self.categories), self.objective

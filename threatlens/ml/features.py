@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from threatlens.ml import ngrams
 from threatlens.ml.sparse import SparseRows
-from threatlens.operators.scaling import spread
+from threatlens.operators.scaling import spread, top_rows
 
 # A vocabulary is sent to every task, so its size is limited.
 MAX_FEATURES = 1_000_000
-# One task merges the best terms of all others, so the number of those is limited too.
-_MAX_SHORTLISTS = 1_024
 
 
 @dataclass(frozen=True)
@@ -113,15 +111,13 @@ def term_statistics(
 def choose_terms(statistics: DataFrame, n_texts: int, rules: VocabularyRules) -> DataFrame:
     """The vocabulary for ``term_statistics`` of ``n_texts`` texts, with smoothed ``idf``."""
     most_texts = int(n_texts * Fraction(str(rules.max_doc_share)))
-    return (
+    eligible = (
         statistics.groupBy("term")
         .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_count").alias("term_count"))
         .where(F.col("doc_freq").between(rules.min_doc_freq, most_texts))
-        .coalesce(_MAX_SHORTLISTS)
-        .orderBy(F.desc("term_count"), "term")
-        .limit(rules.max_features)
-        .withColumn("idf", F.log((1 + n_texts) / (1 + F.col("doc_freq"))) + 1)
     )
+    chosen = top_rows(eligible, [F.desc("term_count"), "term"], rules.max_features)
+    return chosen.withColumn("idf", F.log((1 + n_texts) / (1 + F.col("doc_freq"))) + 1)
 
 
 def build_vocabulary(

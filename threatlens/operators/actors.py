@@ -36,7 +36,12 @@ def with_actors(items: DataFrame, actors: DataFrame) -> DataFrame:
 
 def actor_profiles(mentions: DataFrame, reports: DataFrame) -> DataFrame:
     """Per actor: its period of activity, what it is reported with, and its usual category."""
-    actors = with_report(actors_per_report(mentions), reports, "timestamp", "category")
+    group = F.col("entity_type")
+    values = per_report(mentions, "true", entity_type=group, value=F.lower("entity_value"))
+    held = checkpoint(values)
+    is_actor = group == GROUP_OF_SUBTYPE[ACTOR]
+    named = held.where(is_actor).selectExpr("report_id", "value AS actor")
+    actors = checkpoint(with_report(named, reports, "timestamp", "category"))
     activity = (
         actors.groupBy("actor", "category")
         .agg(
@@ -52,10 +57,7 @@ def actor_profiles(mentions: DataFrame, reports: DataFrame) -> DataFrame:
             most_frequent(F.col("category"), "n").alias("top_category"),
         )
     )
-    group = F.col("entity_type")
-    others = per_report(
-        mentions, F.col("entity_subtype") != ACTOR, entity_type=group, value=F.lower("entity_value")
-    )
+    others = held.where(~is_actor)
     is_malware = group == GROUP_OF_SUBTYPE[MALWARE]
     arsenal = with_actors(others, actors.select("report_id", "actor")).groupBy("actor").agg(
         F.count_if(is_malware).alias("n_malware"),

@@ -19,57 +19,91 @@ from threatlens.operators.scaling import (
 )
 from threatlens.session import checkpoint
 
+_SMALL_GROUP = 16
+
 
 def related_reports(mentions: DataFrame, min_shared: int = 3) -> DataFrame:
     """All pairs of reports that share at least ``min_shared`` indicators, with their Jaccard index.
 
-    This is an exact prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Each report sets aside its
-    ``min_shared - 1`` most common indicators. Two related reports must still share one of the rest,
-    so pairs are formed only there, and an indicator that is everywhere forms none by itself.
+    For each of the ``candidate_pairs``, the indicators of the shorter report are looked up in the
+    other.
     """
     if min_shared < 2:
         raise ValueError("Pairs need two or more shared indicators; see campaign_clusters for one.")
     held = checkpoint(_links(mentions))
     reach = held.groupBy("indicator").agg(F.count("*").alias("reach")).where("reach > 1")
-    item = F.struct("reach", "indicator").alias("item")
-    shared = checkpoint(join_skewed(held, reach, "indicator").select("report_id", item))
-    commonest = top_per_group(shared, ["report_id"], [F.desc("item")], min_shared - 1)
-    set_aside = checkpoint(
-        commonest.groupBy("report_id").agg(F.sort_array(F.collect_list("item")).alias("aside"))
+    sizes = held.groupBy("report_id").agg(F.count("*").alias("size"))
+    sized = join_skewed(held, sizes, "report_id")
+    shared = checkpoint(
+        join_skewed(sized.where(F.col("size") >= min_shared), reach, "indicator").selectExpr(
+            "struct(size, report_id) AS report", "struct(reach, indicator) AS item"
+        )
     )
-    rest = checkpoint(
-        join_skewed(shared, set_aside, "report_id")
-        .where("item < aside[0]")
-        .selectExpr("item.indicator", "struct(aside, report_id) AS report")
+    candidates = checkpoint(candidate_pairs(shared, min_shared).distinct())
+    asked = join_many_to_many(candidates, shared.toDF("one", "item"), "one")
+    return (
+        join_skewed(asked, shared.toDF("other", "item"), ["other", "item"], "left_semi")
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
+        .selectExpr(
+            "least(one.report_id, other.report_id) AS report_a",
+            "greatest(one.report_id, other.report_id) AS report_b",
+            "n_shared",
+            "n_shared / (one.size + other.size - n_shared) AS jaccard",
+        )
     )
 
-    # The report whose set-aside part begins earlier comes first. Whatever else the two share then
-    # lies in that part, so a few lookups per pair complete the count.
-    one, other = (rest.toDF("indicator", side) for side in ("one", "other"))
-    candidates = (
-        join_many_to_many(one, other, "indicator")
-        .where("one < other")
-        .groupBy("one", F.col("other.report_id").alias("report_id"))
-        .agg(F.count("*").alias("in_rest"))
-        .selectExpr("one.report_id AS one", "report_id", "in_rest", "inline(one.aside)")
+
+def candidate_pairs(shared: DataFrame, min_shared: int) -> DataFrame:
+    """Pairs (``one`` < ``other``) of each ``report`` that include all with ``min_shared`` items.
+
+    This is an exact prefix filter (Chaudhuri, Ganti and Kaushik, 2006), with rare items first. Two
+    related reports meet under the first item that they share, which cannot be among the last few of
+    either. A large group is divided by the second shared item and then the third, wherever that
+    leaves fewer pairs, so that common items form no pairs by themselves.
+    """
+    last = top_per_group(shared, ["report"], [F.desc("item")], min_shared - 1, "from_end")
+    placed = shared.join(last, ["report", "item"], "left")
+    items = checkpoint(placed.fillna({"from_end": min_shared}))
+    groups = items.where(F.col("from_end") >= min_shared).withColumn("group", F.xxhash64("item"))
+    members = groups.limit(0).select("group", "report")
+    for still_needed in range(min_shared - 1, 0, -1):
+        finer = checkpoint(_finer_groups(groups, items.where(F.col("from_end") >= still_needed)))
+        if finer.isEmpty():
+            break
+        divided = finer.select(F.col("parent").alias("group")).distinct()
+        whole = join_skewed(groups, divided, "group", "left_anti")
+        members, groups = members.union(whole.select("group", "report")), finer
+    members = checkpoint(members.union(groups.select("group", "report")))
+    one, other = (members.toDF("group", side) for side in ("one", "other"))
+    return join_many_to_many(one, other, "group").where("one < other").select("one", "other")
+
+
+def _finer_groups(groups: DataFrame, items: DataFrame) -> DataFrame:
+    """File the members of large groups under each of their later items, where this saves work."""
+    n = F.count("*").cast("double")
+    large = (
+        groups.groupBy("group")
+        .agg((n * (n - 1)).alias("pairs"), F.sum("report.size").alias("later_items"))
+        .where(F.col("pairs") >= F.greatest("later_items", F.lit(_SMALL_GROUP**2)))
     )
-    looked_up = join_skewed(
-        candidates, held.withColumn("hit", F.lit(1)), ["report_id", "indicator"], "left"
+    parents = join_skewed(groups, large, "group").selectExpr(
+        "group AS parent", "pairs", "report", "item AS earlier"
     )
-    pairs = (
-        looked_up.groupBy(
-            F.least("one", "report_id").alias("report_a"),
-            F.greatest("one", "report_id").alias("report_b"),
-        )
-        .agg((F.max("in_rest") + F.count("hit")).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
+    finer = checkpoint(
+        join_many_to_many(parents, items.select("report", "item"), "report")
+        .where("item > earlier")
+        .select("parent", "pairs", F.xxhash64("parent", "item").alias("group"), "report", "item")
     )
-    sizes = held.groupBy("report_id").count()
-    for side in "ab":
-        pairs = join_skewed(pairs, sizes.toDF(f"report_{side}", f"size_{side}"), f"report_{side}")
-    return pairs.selectExpr(
-        "report_a", "report_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard"
+    worthwhile = (
+        finer.groupBy("parent", "pairs", "group")
+        .agg((n * (n - 1)).alias("finer_pairs"))
+        .groupBy("parent", "pairs")
+        .agg(F.sum("finer_pairs").alias("finer_pairs"))
+        .where("finer_pairs <= pairs")
     )
+    return join_skewed(finer.drop("pairs"), worthwhile.select("parent"), "parent", "left_semi")
 
 
 def campaign_clusters(mentions: DataFrame, reports: DataFrame) -> DataFrame:

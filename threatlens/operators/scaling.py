@@ -11,7 +11,9 @@ TEXT_DIGEST = "_text_digest"
 
 _SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
 _ROWS_PER_SALT = 256
+_PAIRS_PER_SALT = 65_536
 _MAX_SALTED_KEYS = 50_000
+_MAX_SHORTLISTS = 256
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -28,6 +30,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if is_small else frame
 
 
+def require_batch(frame: DataFrame) -> None:
+    """Refuse a stream for work that becomes a join once a lookup table has grown large."""
+    if frame.isStreaming:
+        raise ValueError("Apply this to each micro-batch, with a StreamJob or foreachBatch.")
+
+
 def collect_bounded(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of a lookup table, or None if there are more than ``max_rows``."""
     rows = frame.limit(max_rows + 1).toArrow()
@@ -51,6 +59,18 @@ def top_per_group(
     return first.withColumnRenamed("_place", place) if place else first.drop("_place")
 
 
+def top_rows(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows, for an ``n`` so large that one task cannot merge those of all others.
+
+    Every task shortlists its own, and the lists are merged in two steps.
+    """
+    number = F.monotonically_increasing_id()
+    numbered = frame.sortWithinPartitions(*order).withColumn("_number", number)
+    task, place = F.shiftright("_number", 33), F.col("_number") % (1 << 33)
+    shortlists = numbered.where(place < n).repartition(task % _MAX_SHORTLISTS).drop("_number")
+    return shortlists.orderBy(*order).limit(n)
+
+
 def join_skewed(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,16 +88,22 @@ def join_skewed(
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose work is shared out even where a key has many rows on both sides.
 
-    Adaptive execution sees the size of a join's input but not that of its output. The largest
-    groups of ``left`` are therefore salted, and their partners repeated once per salt. All other
-    groups are joined as usual, so the result is always complete.
+    Adaptive execution sees the size of a join's input but not that of its output. Where a key gives
+    many pairs, its ``left`` rows are therefore salted and their partners repeated once per salt.
+    Keys beyond the heaviest 50,000 are joined as usual, since each has a tiny share of the work.
     """
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    pairs = lefts.cast("double") * rights
+    needed = F.ceil(F.greatest(lefts / _ROWS_PER_SALT, pairs / _PAIRS_PER_SALT))
     largest = F.broadcast(
-        left.groupBy(key)
-        .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts"))
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
+        .agg(F.least(needed, lefts).alias("_salts"), pairs.alias("_pairs"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
+        .orderBy(F.desc("_pairs"), key)
         .limit(_MAX_SALTED_KEYS)
+        .drop("_pairs")
     )
     salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*left.columns), salts)
