@@ -18,6 +18,7 @@ from threatlens.operators.evaluation import f1_scores
 from threatlens.plans import classification
 from threatlens.plans.features import holdout_split
 from threatlens.plans.sql import load_sql
+from threatlens.sources.lookups import read_category_descriptions, write_categories
 
 THEMES = {
     "flood": "traffic packets outage",
@@ -116,10 +117,14 @@ def test_labels_that_all_or_none_have_get_constant_scores(spark, model):
 
 
 def test_a_saved_model_scores_like_the_trained_one(spark, notes, model, folder):
+    descriptions = {"other": "a category of the folder"}
+    write_categories(spark, folder, descriptions)
     model.save(folder)
     loaded = TfidfModel.load(folder, spark)
+    with_decoy = notes.selectExpr("*", "'not the text to score' AS text")
     assert loaded.categories == model.categories
-    assert rows(loaded.transform(notes, {loaded.inputCol: "body"})) == rows(model.transform(notes))
+    assert rows(loaded.transform(with_decoy)) == rows(model.transform(with_decoy))
+    assert read_category_descriptions(spark, folder) == descriptions
 
 
 def test_the_classifier_is_a_stage_that_spark_ml_can_fit_save_and_load(notes, folder):

@@ -91,11 +91,17 @@ def test_groups_are_always_present_and_summaries_omit_empty_ones(spark, well_kno
     assert summary == {"threat_actors": ["FIN7", "Turla"], "malware": ["Ryuk"]}
 
 
-def test_extraction_runs_on_a_stream(spark, well_known, folder):
+@pytest.mark.parametrize("limit", [1_000, 0], ids=["small_dictionary", "large_dictionary"])
+def test_extraction_runs_on_a_stream(spark, well_known, folder, limit):
+    dictionary = EntityDictionary(well_known.names, well_known.techniques, limit, limit)
+
+    def extract(batch, _):
+        dictionary.with_mentions(batch).write.parquet(f"{folder}/out")
+
     texts = text_frame(spark, ["Turla at 10.0.0.1"])
     texts.write.parquet(f"{folder}/in")
     stream = spark.readStream.schema(texts.schema).parquet(f"{folder}/in")
-    writer = preprocess(well_known.with_mentions(stream)).writeStream.trigger(availableNow=True)
-    writer.start(f"{folder}/out", checkpointLocation=f"{folder}/progress").awaitTermination()
+    writer = preprocess(stream).writeStream.trigger(availableNow=True).foreachBatch(extract)
+    writer.start(checkpointLocation=f"{folder}/progress").awaitTermination()
     written = spark.read.parquet(f"{folder}/out")
     assert rows(written, F.size("mentions"), "ioc_count") == {(2, 1)}

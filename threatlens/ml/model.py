@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Model
 from pyspark.ml.param.shared import HasInputCol
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsWriter, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatlens.functions.arrays import strings
 from threatlens.functions.labels import margin_probabilities, positive_labels, prediction_columns
 from threatlens.ml import ngrams
 from threatlens.ml.blocks import as_lists
@@ -21,16 +22,18 @@ from threatlens.operators.scaling import (
     collect_bounded,
     join_by_text,
     join_skewed,
+    require_batch,
     text_digest,
 )
-from threatlens.sources.files import FileSystem
-from threatlens.sources.lookups import read_categories, write_categories
+from threatlens.sources.lookups import read_categories
 from threatlens.sources.tables import Table
 from threatlens.taxonomy import LINEAR_CLASSIFIER
 
 INTERCEPT = "<intercept>"
 MAX_BROADCAST_WEIGHTS = 10_000_000
 
+_SETTINGS = "categories array<string>, input_col string"
+
 
 class NotTrainedError(RuntimeError):
     """Predictions were asked of a model that has not been trained or was not saved."""
@@ -120,22 +123,28 @@ class TfidfModel(Model, HasInputCol, MLWritable):
 
     @classmethod
     def load(cls, location: str, spark: SparkSession | None = None) -> "TfidfModel":
-        """Read the tables ``model_terms`` and ``categories`` at ``location``."""
+        """Read a saved model. Bare ``model_terms`` follow the ``categories`` table beside them."""
         spark = spark or SparkSession.active()
         if not cls.is_saved(spark, location):
             raise NotTrainedError(f"There is no saved model in {location}; train one first.")
-        model = cls(Table(spark, location, "model_terms").read(), read_categories(spark, location))
-        if FileSystem(spark, location).exists(f"{location}/metadata"):
-            metadata = DefaultParamsReader.loadMetadata(location, spark)
-            DefaultParamsReader.getAndSetParams(model, metadata)
-        return model
+        terms = Table(spark, location, "model_terms").read()
+        settings = Table(spark, location, "model_settings", _SETTINGS)
+        if settings.is_written():
+            return cls(terms, *settings.read().first())
+        return cls(terms, read_categories(spark, location))
 
     def save(self, location: str) -> None:
-        """Write the model as two Parquet tables. It counts as saved once the second is there."""
+        """Write ``model_settings`` and ``model_terms``. It counts as saved once both are there."""
         spark = self.terms.sparkSession
-        write_categories(spark, location, {name: name for name in self.categories})
+        settings = {"categories": strings(self.categories), "input_col": F.lit(self.getInputCol())}
+        one_row = spark.range(0, 1, 1, 1).withColumns(settings)
+        Table(spark, location, "model_settings", _SETTINGS).replace(one_row)
         Table(spark, location, "model_terms").replace(self.terms)
 
+    def describe(self) -> dict[str, object]:
+        """The settings, for logs and run records."""
+        return {"model_name": self.classifier_type, "categories": self.categories}
+
     def write(self) -> MLWriter:
         return _StageWriter(self)
 
@@ -166,6 +175,7 @@ class TfidfModel(Model, HasInputCol, MLWritable):
         data_type: str,
         compute: Callable[[_Scorer, pa.Array], pa.Array],
     ) -> DataFrame:
+        require_batch(frame)
         text, intercepts, broadcast = self.getInputCol(), self._intercepts, self._broadcast
 
         def score(texts: pa.Array, terms: pa.Table) -> pa.Array:

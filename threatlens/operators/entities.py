@@ -23,6 +23,7 @@ from threatlens.operators.scaling import (
     collect_bounded,
     join_by_text,
     join_skewed,
+    require_batch,
     text_digest,
     top_per_group,
 )
@@ -35,9 +36,9 @@ MAX_INLINE_TECHNIQUES = 2_000
 class EntityDictionary:
     """What to look for: ``names`` (name, kind) and ``techniques`` (technique_id, name).
 
-    A table within its limit is compiled into the expression, so that extraction is one projection,
-    also on a stream. A larger one is joined to the texts, and each text is searched only for the
-    entries that it could hold. Both ways give the same mentions.
+    A table within its limit is compiled into the expression, so that extraction is one projection.
+    A larger one is joined to the texts, and each text is searched only for the entries it could
+    hold. Both ways give the same mentions. Streams are searched batch by batch, in a ``StreamJob``.
     """
 
     def __init__(
@@ -72,6 +73,7 @@ class EntityDictionary:
         Subtypes are searched independently and may overlap. ``ioc_<type>`` can be asked for with
         any of the ten indicator types.
         """
+        require_batch(frame)
         searches = {}
         technique_names = constant({}, "map<string,string>")
         if set(subtypes) & set(NAME_SUBTYPES):
