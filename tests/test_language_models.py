@@ -1,6 +1,7 @@
 """Inference jobs, with made-up models that are simple enough to predict by hand."""
 
 import math
+import shutil
 from functools import partial
 
 import numpy as np
@@ -119,21 +120,54 @@ def test_an_exported_entailment_model_sees_premise_and_hypothesis(onnx_folder):
     assert np.allclose(logits, [[0.5, 0.25], [0.5, 0]])
 
 
-def test_a_trained_output_layer_classifies_held_out_reports(spark, data_dir):
-    scored = language_models.train_encoder_head(spark, data_dir).toArrow().to_pandas()
+def feed_accuracy(spark, data_dir, labeled):
+    feed = spark.read.parquet(f"{data_dir}/report_feed.parquet")
+    given = rows(feed, "delivery_id", "category")
+    predicted = rows(labeled, "delivery_id", "top_category")
+    assert dict(predicted).keys() == dict(given).keys()
+    return len(predicted & given) / len(given)
+
+
+def test_a_trained_output_layer_classifies_held_out_and_new_reports(spark, data_dir, folder):
+    scored = language_models.train_encoder_head(spark, data_dir, head_location=folder).toPandas()
     assert micro_f1(scored.predicted, scored.actual) > 0.7
+    labeled = language_models.encoder_classify(spark, data_dir, head_location=folder)
+    assert feed_accuracy(spark, data_dir, labeled) > 0.75
 
 
 @pytest.mark.parametrize(
     ("plan", "floor"),
-    [(language_models.zero_shot_classify, 0.3), (language_models.encoder_classify, 0.75)],
+    [(language_models.zero_shot_classify, 0.3), (language_models.encoder_classify, 0.2)],
 )
-def test_the_baselines_label_every_delivery_far_better_than_chance(spark, data_dir, plan, floor):
-    feed = spark.read.parquet(f"{data_dir}/report_feed.parquet")
-    given = rows(feed, "delivery_id", "category")
-    predicted = rows(plan(spark, data_dir), "delivery_id", "top_category")
-    assert dict(predicted).keys() == dict(given).keys()
-    assert len(predicted & given) / len(given) > floor
+def test_the_untrained_baselines_label_deliveries_better_than_chance(spark, data_dir, plan, floor):
+    assert feed_accuracy(spark, data_dir, plan(spark, data_dir)) > floor
+
+
+def test_the_logits_of_an_encoder_decide_and_no_store_is_read(spark, tiny_data_dir, tmp_path):
+    class SureOfFloods(HashingEncoder):
+        def encode(self, windows):
+            return np.tile([-9.0] * 7 + [9.0, -9.0, -9.0], (len(windows), 1))
+
+    for name in ("report_feed", "categories"):
+        shutil.copy(f"{tiny_data_dir}/{name}.parquet", tmp_path)
+    (tmp_path / "threat_reports.parquet").write_text("made up, and unreadable on purpose")
+    labeled = language_models.encoder_classify(spark, str(tmp_path), SureOfFloods)
+    [answer] = labeled.drop("delivery_id").distinct().collect()
+    assert answer == ("ddos", "ddos", pytest.approx(sigmoid(9)))
+
+
+def test_windows_do_not_cut_words_in_two(spark):
+    classifier = language_model_classifier("zero-shot", WordOverlapModel, DESCRIPTIONS)
+    texts = ["x" * length + " password" for length in (1_014, 1_020, 1_023, 1_024, 3_000)]
+    scores = [row.probabilities["lure"] for row in predictions(spark, classifier, *texts)]
+    assert scores == pytest.approx([sigmoid(1)] * len(texts))
+
+
+def test_the_tag_and_the_settings_name_the_model():
+    network = EncoderClassifier(partial(OnnxEncoder, "models/v2"), ["apt"])
+    assert (network.classifier_type, network.model_name) == ("transformer", "OnnxEncoder models/v2")
+    floor = EncoderClassifier(HashingEncoder, ["apt"], model_name="floor")
+    assert (floor.classifier_type, floor.describe()["model_name"]) == ("hashed_words", "floor")
 
 
 def test_odd_logits_get_a_status_and_extreme_ones_a_finite_score(spark):

@@ -17,6 +17,8 @@ _ENDING = re.compile(r"(?:ing|ed|e?s|e)\b")
 class WordOverlapModel:
     """Takes a hypothesis as entailed to the degree that the premise repeats its words."""
 
+    classifier_type = "word_overlap"
+
     # The logit starts at the first number and rises by the second if all words are repeated.
     _PRIOR, _GAIN = -2.0, 6.0
 
@@ -31,6 +33,8 @@ class WordOverlapModel:
 class HashingEncoder:
     """Embeds a window as the unit-length bag of its hashed words."""
 
+    classifier_type = "hashed_words"
+
     def __init__(self, dimensions: int = 768):
         self.dimensions = dimensions
 

@@ -4,7 +4,9 @@ A model is given as a function that loads it, which each Python worker calls onc
 a model can take are cut into windows that are all scored, so nothing in a long report is missed.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -26,7 +28,7 @@ from threatlens.functions.labels import (
 )
 from threatlens.ml.blocks import BLOCK_SCHEMA, as_lists, as_matrix, pack
 from threatlens.ml.linear import Objective, fit_linear_models, logistic
-from threatlens.ml.logits import FINE_TUNED, THRESHOLDS, ZERO_SHOT
+from threatlens.ml.logits import FINE_TUNED, THRESHOLDS, ZERO_SHOT, model_settings
 from threatlens.ml.model import NotTrainedError
 from threatlens.operators.scaling import spread
 from threatlens.session import cached, checkpoint
@@ -37,6 +39,9 @@ BATCH_SIZE = 16
 WINDOW_CHARACTERS = 1_024
 WINDOW_TOKENS = 512
 _TEXTS_PER_CALL = 1_024
+_WINDOW = re.compile(
+    rf".{{1,{WINDOW_CHARACTERS}}}(?:(?<=\s)|(?!\S))|.{{{WINDOW_CHARACTERS}}}", re.DOTALL
+)
 
 
 class EntailmentModel(Protocol):
@@ -74,6 +79,12 @@ class LinearHead:
         weights = as_matrix(rows["weights"].combine_chunks())
         return cls(rows["category"].to_pylist(), np.column_stack([weights, rows["intercept"]]))
 
+    @classmethod
+    def from_descriptions(cls, encoder: Encoder, descriptions: Mapping[str, str]) -> "LinearHead":
+        """An untrained layer, whose logits rise with a text's likeness to each description."""
+        anchors = _embed(encoder, [text or "" for text in descriptions.values()])
+        return cls(list(descriptions), np.column_stack([2 * anchors, -np.sum(anchors**2, axis=1)]))
+
     def save(self, spark: SparkSession, location: str) -> None:
         rows = {
             "category": self.categories,
@@ -93,13 +104,29 @@ class LinearHead:
 
 
 class _LanguageModelClassifier(Transformer, HasInputCol, HasThreshold):
-    """Assigns the categories that score at least the threshold, or else the best one."""
+    """Assigns the categories that score at least the threshold, or else the best one.
+
+    Predictions are tagged with the ``classifier_type`` of the model's loader, by default as those
+    of a transformer. Without a ``model_name``, the loader and its arguments name the model.
+    """
 
-    classifier_type = TRANSFORMER_CLASSIFIER
     mode: str
 
-    def __init__(self, categories: Sequence[str], threshold: float | None, inputCol: str):
+    def __init__(
+        self,
+        load_model: Callable,
+        categories: Sequence[str],
+        threshold: float | None,
+        inputCol: str,
+        model_name: str | None,
+    ):
         super().__init__()
+        loader = partial(load_model)
+        arguments = [*loader.args, *loader.keywords.values()]
+        called = getattr(loader.func, "__name__", type(loader.func).__name__)
+        self.load_model = load_model
+        self.model_name = model_name or " ".join([called, *map(str, arguments)])
+        self.classifier_type = getattr(loader.func, "classifier_type", TRANSFORMER_CLASSIFIER)
         self.categories = list(categories)
         self._setDefault(threshold=THRESHOLDS[self.mode])
         self._set(inputCol=inputCol)
@@ -108,7 +135,7 @@ class _LanguageModelClassifier(Transformer, HasInputCol, HasThreshold):
 
     def describe(self) -> dict[str, object]:
         """The settings, for logs and run records."""
-        return {"mode": self.mode, "threshold": self.getThreshold(), "categories": self.categories}
+        return model_settings(self.model_name, self.mode, self.categories, self.getThreshold())
 
     def _scores(self, text: Column) -> Column:
         raise NotImplementedError
@@ -140,9 +167,9 @@ class ZeroShotClassifier(_LanguageModelClassifier):
         multi_label: bool = True,
         threshold: float | None = None,
         inputCol: str = "text",
+        model_name: str | None = None,
     ):
-        super().__init__(list(descriptions), threshold, inputCol)
-        self.load_model = load_model
+        super().__init__(load_model, list(descriptions), threshold, inputCol, model_name)
         self.hypotheses = list(descriptions.values())
         self.multi_label = multi_label
 
@@ -175,11 +202,11 @@ class EncoderClassifier(_LanguageModelClassifier):
         head: LinearHead | None = None,
         threshold: float | None = None,
         inputCol: str = "text",
+        model_name: str | None = None,
     ):
-        super().__init__(categories, threshold, inputCol)
+        super().__init__(load_model, categories, threshold, inputCol, model_name)
         if head is not None and head.categories != self.categories:
             raise ValueError("The output layer was trained for other categories.")
-        self.load_model = load_model
         self.head = head
 
     def _scores(self, text: Column) -> Column:
@@ -259,8 +286,8 @@ def _embed(encoder: Encoder, texts: Sequence[str]) -> np.ndarray:
 
 
 def _character_windows(text: str) -> list[str]:
-    starts = range(0, max(len(text), 1), WINDOW_CHARACTERS)
-    return [text[start : start + WINDOW_CHARACTERS] for start in starts]
+    """The whole text in windows that end at white space, unless one word fills a whole window."""
+    return _WINDOW.findall(text) or [""]
 
 
 def _starts(windows: Sequence[Sequence]) -> np.ndarray:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from threatlens.functions.arrays import strings
 from threatlens.functions.labels import (
     is_score_vector,
+    prediction_columns,
     sigmoid,
     softmax,
     threshold_labels,
-    top_category,
 )
 
 ZERO_SHOT, FINE_TUNED = "zero-shot", "fine-tuned"
@@ -26,7 +26,18 @@ def entailment_scores(entailment: Column | str, contradiction: Column | str) ->
     return sigmoid(F.zip_with(entailment, contradiction, lambda pro, contra: pro - contra))
 
 
+def model_settings(name: str, mode: str, categories: Sequence[str], threshold: float) -> dict:
+    """What a run records of a language model, so that its predictions can be traced."""
+    return {"model_name": name, "mode": mode, "threshold": threshold, "categories": [*categories]}
+
+
 def decide_logits(model_logits: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The ``logit_predictions`` without their single scores."""
+    decided = logit_predictions(model_logits, categories).drop("probabilities")
+    return decided.withColumnRenamed("prediction_confidence", "confidence")
+
+
+def logit_predictions(model_logits: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One prediction per delivery and mode, or a ``status`` that says why there is none."""
     is_zero_shot = F.col("model_mode") == ZERO_SHOT
     is_sound = is_score_vector("logits", len(categories)) & (
@@ -46,13 +57,9 @@ def decide_logits(model_logits: DataFrame, categories: Sequence[str]) -> DataFra
         model_logits.dropDuplicates(_KEY)
         .withColumn("status", status)
         .withColumn("scores", F.when(is_ok, by_mode.otherwise(sigmoid("logits"))))
-        .select(
-            *_KEY,
-            "status",
-            F.when(is_ok, labels).alias("predicted_labels"),
-            top_category(scores, categories).alias("top_category"),
-            F.array_max(scores).alias("confidence"),
-        )
+        .select(*_KEY, "status", "scores")
+        .withColumns(prediction_columns(F.when(is_ok, labels), scores, categories))
+        .drop("scores")
     )
 
 

@@ -15,9 +15,9 @@ from threatlens.ml.language_models import (
     EncoderClassifier,
     EntailmentModel,
     LinearHead,
-    ZeroShotClassifier,
+    language_model_classifier,
 )
-from threatlens.ml.logits import competing_scores, decide_logits
+from threatlens.ml.logits import FINE_TUNED, ZERO_SHOT, competing_scores, decide_logits
 from threatlens.ml.split import holdout
 from threatlens.operators.scaling import spread
 from threatlens.plans.common import comma_joined, delivered_texts, flat_prediction, per_category
@@ -43,29 +43,48 @@ def zero_shot_classify(
     spark: SparkSession, data_dir: str, load_model: Callable[[], EntailmentModel] = WordOverlapModel
 ) -> DataFrame:
     """Label every delivered text by how far it entails the description of each category."""
-    classifier = ZeroShotClassifier(load_model, read_category_descriptions(spark, data_dir))
-    predicted = classifier.transform(delivered_texts(spark, data_dir))
-    return predicted.select("delivery_id", *flat_prediction())
+    return _classify_feed(spark, data_dir, ZERO_SHOT, load_model)
 
 
 def encoder_classify(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], Encoder] = HashingEncoder
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], Encoder] = HashingEncoder,
+    head_location: str | None = None,
 ) -> DataFrame:
-    """Label every delivered text with an encoder whose output layer is fitted on the store."""
-    categories, stored = read_categories(spark, data_dir), Store(spark, data_dir).reports()
-    head = language_models.train_encoder_head(stored, load_model, categories)
-    classifier = EncoderClassifier(load_model, categories, head)
-    predicted = classifier.transform(delivered_texts(spark, data_dir))
-    return predicted.select("delivery_id", *flat_prediction())
+    """Label every delivered text with a fine-tuned encoder. Nothing is trained here.
+
+    The logits are the encoder's own, or those of the output layer that ``train_encoder_head`` saved
+    at ``head_location``. The baseline has no logits, and falls back on the category descriptions.
+    """
+    head = None
+    if head_location is not None:
+        head = LinearHead.load(spark, head_location)
+    elif load_model is HashingEncoder:
+        descriptions = read_category_descriptions(spark, data_dir)
+        head = LinearHead.from_descriptions(load_model(), descriptions)
+    return _classify_feed(spark, data_dir, FINE_TUNED, load_model, head=head)
 
 
 def train_encoder_head(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], Encoder] = HashingEncoder
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], Encoder] = HashingEncoder,
+    head_location: str | None = None,
 ) -> DataFrame:
     """Train and save an encoder's output layer, and score each held-out report per category."""
     categories, reports = read_categories(spark, data_dir), Store(spark, data_dir).reports()
-    is_test, location = holdout(reports).is_test, new_workspace(spark, "encoder")
+    is_test, location = holdout(reports).is_test, head_location or new_workspace(spark, "encoder")
     head = language_models.train_encoder_head(reports.where(~is_test), load_model, categories)
     head.save(spark, location)
     classifier = EncoderClassifier(load_model, categories, LinearHead.load(spark, location))
     return per_category(classifier.transform(spread(reports.where(is_test))))
+
+
+def _classify_feed(
+    spark: SparkSession, data_dir: str, mode: str, load_model: Callable, **settings: object
+) -> DataFrame:
+    descriptions = read_category_descriptions(spark, data_dir)
+    classifier = language_model_classifier(mode, load_model, descriptions, **settings)
+    predicted = classifier.transform(delivered_texts(spark, data_dir))
+    return predicted.select("delivery_id", *flat_prediction())
