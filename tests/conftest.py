@@ -8,9 +8,10 @@ from threatlens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "3",
         # The tables are so small that optimizing code costs more than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -28,14 +29,20 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -66,10 +66,11 @@ def test_a_failed_run_resumes_from_its_own_batch_and_doubles_nothing(spark, fold
     attempt()
     attempt()
     assert rows(store.predictions(), "report_id", "classifier_type", "top_category") == {
-        ("a", "transformer", "ddos"),
-        ("b", "transformer", "apt"),
+        ("a", "word_overlap", "ddos"),
+        ("b", "word_overlap", "apt"),
     }
     assert quarantine(spark, f"{folder}/out").read().count() == 1
     checked = reconcile_runs(store.runs(), store.mentions(), store.predictions())
     assert rows(checked) == {("run-1", "completed", 1, 1, 2, 2, True)}
-    assert json.loads(store.runs().first().metrics) == {}
+    recorded = json.loads(store.runs().first().metrics)["model"]
+    assert (recorded["model_name"], recorded["mode"]) == ("WordOverlapModel", "zero-shot")

@@ -8,6 +8,7 @@ from tests.support import rows
 from threatlens.jobs import maintenance, reporting
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import latest_mentions
+from threatlens.operators.integrity import reconcile_runs
 from threatlens.schemas import PREDICTION, REPORT
 from threatlens.sources.store import Store, new_run_id
 from threatlens.sources.tables import read_table
@@ -53,6 +54,32 @@ def test_a_copy_of_a_store_keeps_created_at_and_leaves_the_original_alone(spark,
     assert rows(Store(spark, f"{folder}/original").reports(), *original.columns) == rows(original)
 
 
+def test_a_written_store_can_be_reopened_by_table_and_copied(spark, store, folder):
+    assert store.upsert_reports(reports(spark, a="x", b="y")) == 2
+    assert store.upsert_reports(reports(spark, b="z")) == 1
+    store.append_mentions(mention_frame(spark, [("a", "malware", "Moth")]), "first")
+    copy = Store.create(spark, f"{folder}/copy", seed=store.location)
+    store.upsert_reports(reports(spark, c="later"))
+    copy.append_mentions(mention_frame(spark, [("b", "malware", "Moth")]), "second")
+
+    stored = read_table(spark, store.location, "threat_reports")
+    assert rows(stored, "text") == {("x",), ("z",), ("later",)}
+    assert rows(copy.reports(), "text") == {("x",), ("z",)}
+    assert (len(rows(copy.mentions(), "id")), store.mentions().count()) == (2, 1)
+
+
+def test_orphans_can_be_refused_at_the_write(spark, folder):
+    store = Store(spark, folder, refuse_orphans=True)
+    store.upsert_reports(reports(spark, a="x"))
+    found = mention_frame(spark, [(report, "malware", "Moth") for report in ("a", "A", None)])
+    assert [store.append_mentions(found, "run") for _ in range(2)] == [2, 2]
+    assert rows(store.mentions(), "report_id") == {("a",), (None,)}
+    refused = store.quarantine("extracted_entities").read()
+    assert rows(refused, "report_id", "entity_value", "reason") == {("A", "Moth", "missing_report")}
+    with pytest.raises(FileExistsError):
+        maintenance.migrate_store(spark, f"{folder}/other", folder)
+
+
 @pytest.mark.parametrize("ids", [["a", "b", "a"], [None]])
 def test_repeated_and_null_report_ids_are_refused(spark, store, ids):
     with pytest.raises(ValueError, match="null or repeated"):
@@ -95,12 +122,16 @@ def test_a_backfill_adds_only_what_is_missing_and_survives_compaction(spark, sto
     dictionary = EntityDictionary.well_known(spark)
     store.upsert_reports(reports(spark, a="Turla ran Ryuk", b="FIN7", c=None))
     searched = dictionary.with_mentions(store.reports(), subtypes=["malware"])
-    store.append_mentions(mention_rows(searched, ["report_id"]), "first")
+    store.start_run("first", "tfidf_sgd")
+    n_mentions = store.append_mentions(mention_rows(searched, ["report_id"]), "first")
+    store.complete_run("first", 3, 0, n_mentions, {})
 
     added = maintenance.backfill_names(store, dictionary)
     assert rows(added, "report_id", "entity_value") == {("a", "Turla"), ("b", "FIN7")}
     assert maintenance.backfill_names(store, dictionary).count() == 0
     assert latest_mentions(store.mentions()).count() == 3
+    checked = reconcile_runs(store.runs(), store.mentions(), store.predictions())
+    assert rows(checked, "run_id", "stored_entities", "is_consistent") == {("first", 1, True)}
 
 
 def test_the_dashboard_replaces_its_earlier_tables(spark, store, folder):

@@ -27,30 +27,39 @@ def feed(spark, folder, monkeypatch):
             frame(spark, name, records).coalesce(1).write.parquet(f"{folder}/in/{name}", "append")
         streams = [read_stream(spark, f"{folder}/in/{name}", name) for name in inputs]
         if crash_at:
-            write = Table._write
+            write = Table._commit
 
             def write_and_crash(table, *args):
-                write(table, *args)
+                n_rows = write(table, *args)
                 if table.folder.endswith(crash_at):
                     raise ConnectionError("made up for the test")
+                return n_rows
 
             with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-                broken.setattr(Table, "_write", write_and_crash)
+                broken.setattr(Table, "_commit", write_and_crash)
                 job.start(*streams).awaitTermination()
         job.start(*streams).awaitTermination()
 
     return deliver
 
 
-def test_each_delivery_is_enriched_once(spark, folder, feed):
-    model = TfidfModel(frame(spark, "model_terms", [("<intercept>", 0.0, [1.0])]), ["apt"])
-    job = EnrichReports(spark, folder, EntityDictionary.well_known(spark), model)
-    feed(job, "enriched_reports", report_feed=[delivery(1, "a", text="Turla at 10.0.0.1")])
+@pytest.mark.parametrize("limit", [1_000, 0], ids=["small_lookups", "large_lookups"])
+def test_each_delivery_is_enriched_once(spark, folder, feed, limit):
+    terms = frame(spark, "model_terms", [("<intercept>", 0.0, [1.0])])
+    model = TfidfModel(terms, ["apt"], max_broadcast_weights=limit)
+    known = EntityDictionary.well_known(spark)
+    dictionary = EntityDictionary(known.names, known.techniques, limit, limit)
+    job = EnrichReports(spark, folder, dictionary, model)
+    feed(job, "enriched_reports", report_feed=[delivery(1, "a", text="Turla, T1566 at 10.0.0.1")])
     feed(job, report_feed=[delivery(2, None)])
     assert rows(job.result(), "delivery_id", "mentions.entity_value", "top_category") == {
-        (1, ("Turla", "10.0.0.1"), "apt"),
+        (1, ("Turla", "T1566 (Phishing)", "10.0.0.1"), "apt"),
         (2, (), "apt"),
     }
+    stream = read_stream(spark, f"{folder}/in/report_feed", "report_feed")
+    for apply in (dictionary.with_mentions, model.transform):
+        with pytest.raises(ValueError, match="micro-batch"):
+            apply(stream)
 
 
 def test_the_highest_delivery_wins_even_if_it_came_first(spark, folder, feed):

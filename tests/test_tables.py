@@ -1,10 +1,13 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import frame
-from tests.support import rows
+from tests.builders import after, frame
+from tests.support import AS_IF_LARGE, executed_plan, rows, settings
 from threatlens.sources import tables
+from threatlens.sources.files import FileSystem
 from threatlens.sources.tables import Table, read_table
 
 SCHEMA = "k string, v int"
@@ -20,6 +23,11 @@ def of(spark):
     return lambda *pairs: frame(spark, SCHEMA, pairs)
 
 
+def apply_retention(table):
+    for path in table.superseded_paths():
+        shutil.rmtree(path.removeprefix("file:"))
+
+
 def test_a_missing_table_is_empty_but_a_missing_input_is_an_error(spark, folder, table):
     assert table.read().dtypes == [("k", "string"), ("v", "int")]
     assert table.read().count() == 0
@@ -41,7 +49,8 @@ def test_compaction_keeps_the_rows_and_the_memory_of_tags(table, of):
     for tag in ("first", "second"):
         table.append(of((tag, 1)), tag)
     table.compact()
-    table.append(of(("again", 1)), "second")
+    apply_retention(table)
+    assert table.append(of(("again", 1), ("again", 2)), "second") == 1
     assert rows(table.read()) == {("first", 1), ("second", 1)}
     assert len(table.current_paths()) == 1
 
@@ -54,21 +63,72 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(table, of)
     assert rows(table.read()) == {("a", 1)}
     table.replace(table.read().withColumn("v", F.col("v") + 1), "update")
     assert rows(table.read()) == {("a", 2)}
-    assert len(table.superseded_paths()) == 1
+    first_write, failed_attempt = table.superseded_paths()
+    assert "/00000001." in first_write and "/00000002." in failed_attempt
 
 
-@pytest.mark.parametrize("seed_rows", [0, 30_000], ids=["rewritten", "changes_merged"])
+@pytest.mark.parametrize("seed_rows", [0, 30_000], ids=["one_bucket", "many_buckets"])
 def test_upserts_stay_right_and_few_as_they_pile_up(spark, folder, of, monkeypatch, seed_rows):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000)
     expected = {str(i): i for i in range(seed_rows)}
-    of(*expected.items()).write.parquet(f"{folder}/seed/things.parquet")
-    table = Table(spark, folder, "things", SCHEMA, key=["k"], seed=f"{folder}/seed")
+    of(*expected.items()).write.parquet(f"{folder}/things.parquet")
+    table = Table(spark, folder, "things", SCHEMA, key=["k"])
     for step in range(1, 6):
         batch = {str(step): -step, str(step + 1): -step, None: step}
-        table.upsert(of(*batch.items()))
+        before = set(table.current_paths())
+        assert table.upsert(of(*batch.items())) == 3
         expected |= batch
-    assert rows(table.read()) == set(expected.items())
-    assert rows(table.matching(of((None, 0), ("2", 0)))) == {(None, 5), ("2", -2)}
-    assert len(table.current_paths()) <= 3
-    assert table.current_paths()[0].endswith("things.parquet") == bool(seed_rows)
-    assert spark.read.parquet(f"{folder}/seed/things.parquet").count() == seed_rows
+    apply_retention(table)
+
+    reopened = Table(spark, folder, "things")
+    assert rows(reopened.read()) == set(expected.items())
+    assert spark.read.parquet(f"{folder}/things.parquet").count() == seed_rows
+    buckets = [path.partition("_bucket=")[2] for path in reopened.current_paths()]
+    assert max(map(buckets.count, buckets)) <= 2
+    assert (len(set(buckets)) > 10) == bool(seed_rows)
+    assert len(before - set(reopened.current_paths())) <= 6
+
+    with settings(spark, AS_IF_LARGE):
+        assert "Exchange" not in executed_plan(reopened.read())
+        found = reopened.matching(of((None, 0), ("2", 0), ("2", 1)))
+        assert rows(found) == {(None, 5), ("2", -2)}
+        assert "Aggregate" in executed_plan(found)
+        assert len({file.rpartition("/")[0] for file in found.inputFiles()}) <= 4
+
+
+def test_a_table_keeps_its_key(spark, folder, of):
+    Table(spark, folder, "things", SCHEMA, key=["k"]).upsert(of(("a", 1)))
+    with pytest.raises(ValueError, match="upserted"):
+        Table(spark, folder, "things").append(of(("a", 2)))
+    with pytest.raises(ValueError, match="has the key"):
+        Table(spark, folder, "things", key=["v"]).upsert(of(("a", 2)))
+
+
+def test_numbering_new_rows_reads_no_old_ones(table, of, monkeypatch):
+    table.append(of(("given", 70)))
+    table.append(of(("first", None)).coalesce(1), id_column="v")
+    table.append(of(), id_column="v")
+    table.compact()
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(Table, "_scan")
+        assert table.append(of(("second", None)).coalesce(1), id_column="v") == 1
+    assert rows(table.read()) == {("given", 70), ("first", 71), ("second", 72)}
+
+
+def test_opening_a_table_does_not_go_through_its_history(spark, folder, table, monkeypatch):
+    for number in range(100):
+        table._commit(table._log.latest(), [], f"batch-{number}")
+    looked_at, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda *args: looked_at.append(args) or exists(*args))
+    reopened = Table(spark, folder, "things")
+    assert reopened.is_written("batch-99") and not reopened.is_written("batch-100")
+    assert len(looked_at) < 30
+
+
+def test_parts_that_end_too_early_are_not_opened(spark, folder):
+    table = Table(spark, folder, "events", "at timestamp_ntz", time_column="at")
+    for hours in ([1, 2], [3, 9], [5]):
+        table.append(frame(spark, "at timestamp_ntz", [(after(hour),) for hour in hours]))
+    recent = table.read(since=str(after(5)))
+    assert rows(recent) == {(after(5),), (after(9),)}
+    assert len({file.rpartition("/")[0] for file in recent.inputFiles()}) == 2

@@ -82,13 +82,15 @@ class BatchRun:
     @cached_property
     def totals(self) -> dict:
         """The counts of a run that has stored its predictions."""
-        n_classified = self.store.prediction_table.written_by(self.run_id).count()
+        n_classified = self.store.prediction_table.count_written_by(self.run_id)
         return {**batch_totals(self._batch.read()).first().asDict(), "n_classified": n_classified}
 
     @cached_property
     def metrics(self) -> dict:
-        """The held-out quality of the model that the run trained; empty if it was given one."""
-        return {} if self._model else read_metrics(self.spark, self.model_location)
+        """The held-out quality of the model that the run trained, or what names a given one."""
+        if self._model:
+            return {"model": self._model.describe()}
+        return read_metrics(self.spark, self.model_location)
 
     @property
     def _classifier_type(self) -> str:

@@ -45,4 +45,4 @@ def deliver_reports(reports: DataFrame, feed_location: str) -> None:
     iso_time = F.translate(F.col("timestamp").cast("string"), " ", "T")
     deliveries = reports.withColumns({"timestamp": iso_time, "received_at": utc_now()})
     feed = Table(reports.sparkSession, feed_location, "report_feed")
-    feed.append_numbered(deliveries, "delivery_id")
+    feed.append(deliveries, id_column="delivery_id")

@@ -1,14 +1,18 @@
 """Jobs that keep the stored history useful."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import latest_mentions, latest_predictions, missing_mentions
+from threatlens.operators.runs import COMPLETE_EVENT, START_EVENT
 from threatlens.operators.scaling import spread
 from threatlens.session import concurrently
 from threatlens.sources.store import Store, new_run_id
 from threatlens.taxonomy import NAME_SUBTYPES
 
+_MIGRATION = "migration"
+
 
 def compact_history(store: Store, output: str) -> Store:
     """Write each report's latest mentions and predictions to ``output``. The history stays."""
@@ -21,10 +25,46 @@ def compact_history(store: Store, output: str) -> Store:
     return compacted
 
 
+def migrate_store(spark: SparkSession, source: str, target: str) -> dict[str, tuple[int, int]]:
+    """Load the history at ``source`` into a new store, with its ids and times but without orphans.
+
+    Returns the rows that each table has written and refused; a run counts as one row. A migration
+    that stopped is finished by starting it again.
+    """
+    old, new = Store(spark, source), Store(spark, target, refuse_orphans=True)
+    if new.report_table.is_written() and not new.report_table.is_written(_MIGRATION):
+        raise FileExistsError(f"There is a store at {target} already.")
+
+    def copy_children(name: str, rows: DataFrame) -> tuple[int, int]:
+        n_written = new.append_children(name, rows, _MIGRATION, new_ids=False)
+        return n_written, new.quarantine(name).count_written_by(_MIGRATION)
+
+    def log(event_type: str, fields: DataFrame) -> int:
+        events = fields.withColumn("event_type", F.lit(event_type)).to(new.event_table.schema)
+        return new.event_table.append(events, f"{_MIGRATION}-{event_type}")
+
+    def copy_runs() -> tuple[int, int]:
+        runs = old.runs()
+        starts = runs.selectExpr("run_id", "started_at AS event_at", "classifier_type")
+        ends = runs.where("status = 'completed'").withColumnRenamed("completed_at", "event_at")
+        log(COMPLETE_EVENT, ends.drop("classifier_type"))
+        return log(START_EVENT, starts), 0
+
+    n_reports = new.report_table.replace(old.report_table.read(), _MIGRATION)
+    counts = concurrently(
+        spark,
+        lambda: copy_children("extracted_entities", old.mentions()),
+        lambda: copy_children("classifications", old.predictions()),
+        copy_runs,
+    )
+    names = "threat_reports", "extracted_entities", "classifications", "runs"
+    return dict(zip(names, [(n_reports, 0), *counts]))
+
+
 def backfill_names(store: Store, dictionary: EntityDictionary) -> DataFrame:
     """Search all stored reports for names again; append and return the missing mentions."""
     searched = dictionary.with_mentions(spread(store.reports()), subtypes=NAME_SUBTYPES)
     missing = missing_mentions(mention_rows(searched, ["report_id"]), store.mentions())
     run_id = new_run_id()
-    store.append_mentions(missing, run_id)
+    store.append_mentions(missing, run_id, backfill=True)
     return store.mention_table.written_by(run_id)

@@ -59,8 +59,12 @@ def stale_mentions(mentions: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def reconcile_runs(runs: DataFrame, mentions: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per run, the counts that it declared next to the rows that it left in the store."""
-    stored_mentions = mentions.groupBy("run_id").agg(F.count("*").alias("stored_entities"))
+    """Per run, the counts that it declared next to the rows that it left in the store.
+
+    Mentions that a backfill has added since belong to no run's count.
+    """
+    own_mentions = mentions.where("backfill_id IS NULL")
+    stored_mentions = own_mentions.groupBy("run_id").agg(F.count("*").alias("stored_entities"))
     stored_predictions = predictions.groupBy("run_id").agg(F.count("*").alias("stored_classified"))
     return (
         runs.join(stored_mentions, "run_id", "full")

@@ -47,7 +47,7 @@ TABLES = {
     ),
     "extracted_entities": (
         f"id bigint, run_id string, report_id string, {MENTION}, confidence double, "
-        "extracted_at timestamp_ntz"
+        "extracted_at timestamp_ntz, backfill_id string"
     ),
     "classifications": (
         "id bigint, run_id string, report_id string, classifier_type string, "

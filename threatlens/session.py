@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -33,10 +34,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("threatlens").config(map=merged).getOrCreate()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -45,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not is_single_machine(spark):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="threatlens-")
     if context.getCheckpointDir() is None:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.functions.times import utc_now
-from threatlens.operators.integrity import duplicate_keys
+from threatlens.operators.history import with_report
+from threatlens.operators.integrity import duplicate_keys, orphan_rows
 from threatlens.operators.runs import COMPLETE_EVENT, FAIL_EVENT, START_EVENT, fold_runs
-from threatlens.schemas import REPORT_FIELDS
-from threatlens.sources.files import FileSystem
+from threatlens.schemas import REPORT_FIELDS, TABLES
 from threatlens.sources.tables import Table
 
-_SEED_FILE = "_seed"
+MISSING_REPORT = "missing_report"
 
 
 def new_run_id() -> str:
@@ -43,35 +43,39 @@ def conform_reports(reports: DataFrame) -> DataFrame:
 class Store:
     """The four tables at ``location``. Missing tables read as empty.
 
-    Writes are tagged with their run id, so a restarted run skips those it has already made.
+    Writes are tagged with their run id, so a restarted run skips those it has already made. Each
+    returns the number of rows that it stored. With ``refuse_orphans``, mentions and predictions
+    that name a report which is not stored go to a quarantine instead, at the price of a join.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, refuse_orphans: bool = False):
         self.spark = spark
         self.location = location
-        files, pointer = FileSystem(spark, location), f"{location}/{_SEED_FILE}"
-        seed = files.read_text(pointer) if files.exists(pointer) else location
-        self.report_table = Table(spark, location, "threat_reports", key=["report_id"], seed=seed)
-        self.mention_table = Table(spark, location, "extracted_entities", seed=seed)
-        self.prediction_table = Table(spark, location, "classifications", seed=seed)
-        self.event_table = Table(spark, location, "run_events", seed=seed)
+        self.refuse_orphans = refuse_orphans
+        self.report_table = Table(spark, location, "threat_reports", key=["report_id"])
+        self.mention_table = Table(spark, location, "extracted_entities")
+        self.prediction_table = Table(spark, location, "classifications")
+        self.event_table = Table(spark, location, "run_events")
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, seed: str | None = None) -> "Store":
         """Open a store and create its missing tables.
 
-        With ``seed``, a new store starts as a copy of the plain Parquet tables in that folder. The
-        copy shares their files, so it costs nothing, and no write ever reaches them.
+        With ``seed``, a new store starts as a copy of the store or the plain Parquet tables in that
+        folder. The copy shares their files, so it costs nothing, and no write ever reaches them.
         """
-        if seed is not None:
-            origin = FileSystem(spark, seed).qualified(seed)
-            FileSystem(spark, location).create_text(f"{location}/{_SEED_FILE}", origin)
         store = cls(spark, location)
-        tables = store.report_table, store.mention_table, store.prediction_table, store.event_table
-        for table in tables:
+        for table in store._tables():
             table.create()
+        if seed is not None:
+            for table, source in zip(store._tables(), cls(spark, seed)._tables()):
+                table.start_from(source)
         return store
 
+    def quarantine(self, name: str) -> Table:
+        """The rows that the table ``name`` has refused, each whole and with its ``reason``."""
+        return Table(self.spark, self.location, f"refused_{name}", f"{TABLES[name]}, reason string")
+
     def reports(self) -> DataFrame:
         return conform_reports(self.report_table.read())
 
@@ -96,14 +100,14 @@ class Store:
         """Whether ``complete_run`` has been called for this run. No table is scanned to tell."""
         return self.event_table.is_written(f"{run_id}-end")
 
-    def upsert_reports(self, reports: DataFrame, tag: str = "") -> None:
+    def upsert_reports(self, reports: DataFrame, tag: str = "") -> int:
         """Insert or replace reports by id, keeping ``created_at``. Ids must be set and unique."""
         clash = duplicate_keys(reports, "report_id", ["report_id"]).first()
         if clash:
             raise ValueError(f"The report id {clash['key_value']!r} is null or repeated.")
-        self.upsert_accepted(reports, tag)
+        return self.upsert_accepted(reports, tag)
 
-    def upsert_accepted(self, reports: DataFrame, tag: str = "", only_newer: bool = False) -> None:
+    def upsert_accepted(self, reports: DataFrame, tag: str = "", only_newer: bool = False) -> int:
         """Like ``upsert_reports``, for reports whose ids validation has already made unique.
 
         With ``only_newer``, a stored report gives way only to a higher ``delivery_id``.
@@ -115,19 +119,23 @@ class Store:
         if only_newer:
             merged = merged.where("stored_delivery_id IS NULL OR delivery_id > stored_delivery_id")
         created_at = F.coalesce("first_stored_at", utc_now())
-        self.report_table.upsert(merged.withColumn("created_at", created_at), tag)
+        return self.report_table.upsert(merged.withColumn("created_at", created_at), tag)
 
-    def append_mentions(self, mentions: DataFrame, run_id: str) -> None:
-        """Append rows of ``report_id`` and the mention fields; they may bring a ``run_id``."""
-        own_run = F.col("run_id") if "run_id" in mentions.columns else F.lit(None)
+    def append_mentions(self, mentions: DataFrame, run_id: str, backfill: bool = False) -> int:
+        """Append rows of ``report_id`` and the mention fields.
+
+        The rows of a ``backfill`` bring the ``run_id`` of the run that they complete, if there is
+        one, and are marked with their own in ``backfill_id``.
+        """
         added = {
-            "run_id": F.coalesce(own_run, F.lit(run_id)),
+            "run_id": F.coalesce("run_id", F.lit(run_id)) if backfill else F.lit(run_id),
+            "backfill_id": F.lit(run_id if backfill else None),
             "confidence": F.lit(1.0),
             "extracted_at": utc_now(),
         }
-        self.mention_table.append_numbered(mentions.withColumns(added), "id", run_id)
+        return self.append_children("extracted_entities", mentions.withColumns(added), run_id)
 
-    def append_predictions(self, predictions: DataFrame, run_id: str, classifier_type: str) -> None:
+    def append_predictions(self, predictions: DataFrame, run_id: str, classifier_type: str) -> int:
         """Append rows of ``report_id`` and the prediction fields."""
         added = {
             "run_id": F.lit(run_id),
@@ -135,7 +143,18 @@ class Store:
             "probabilities": F.to_json("probabilities"),
             "classified_at": utc_now(),
         }
-        self.prediction_table.append_numbered(predictions.withColumns(added), "id", run_id)
+        return self.append_children("classifications", predictions.withColumns(added), run_id)
+
+    def append_children(self, name: str, rows: DataFrame, tag: str, new_ids: bool = True) -> int:
+        """Append whole rows to ``extracted_entities`` or ``classifications``."""
+        if new_ids:
+            rows = rows.withColumn("id", F.lit(None))
+        if self.refuse_orphans:
+            known = self.report_table.matching(rows)
+            refused = orphan_rows(rows, known).withColumn("reason", F.lit(MISSING_REPORT))
+            self.quarantine(name).append(refused, tag)
+            rows = with_report(rows, known).unionByName(rows.where("report_id IS NULL"))
+        return Table(self.spark, self.location, name).append(rows, tag, "id" if new_ids else None)
 
     def start_run(self, run_id: str, classifier_type: str) -> None:
         """Record a run as running. Starting it again changes nothing."""
@@ -152,6 +171,9 @@ class Store:
         """Record a run as failed, until a restart completes it."""
         self._log(run_id, FAIL_EVENT, "", metrics=json.dumps({"error": repr(error)}))
 
+    def _tables(self) -> list[Table]:
+        return [self.report_table, self.mention_table, self.prediction_table, self.event_table]
+
     def _log(self, run_id: str, event_type: str, tag: str, **details: object) -> None:
         event = {"run_id": run_id, "event_type": event_type, "event_at": utc_now(), **details}
         fields = [F.lit(event.get(name)).alias(name) for name in self.event_table.schema.names]

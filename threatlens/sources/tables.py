@@ -1,46 +1,35 @@
 """Tables that jobs can append to, upsert and replace without ever overwriting a file.
 
-A table is a folder of numbered parts, each the output of one ordinary Spark write. A part counts
-once Spark has marked it with ``_SUCCESS``, so a failed write leaves the table as it was. A write
-may carry a tag, such as a run or micro-batch id; repeating a tagged write does nothing. Each table
-is meant to have one writer at a time.
+Each write is an ordinary Spark write into a new folder, followed by a commit that lists the folders
+of the table, so a failed write leaves the table as it was and a read is a plain scan. A write may
+carry a tag, such as a run or micro-batch id. Repeating a tagged write does nothing, and returns the
+first one's count of rows. Each table is meant to have one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatlens.operators.scaling import top_per_group
 from threatlens.schemas import TABLES
+from threatlens.sources.commits import Commit, CommitLog, Part
 from threatlens.sources.files import FileSystem
 
-_WHOLE, _APPENDED, _CHANGED, _ALL_CHANGED = "whole", "appended", "changed", "all_changed"
-_PART_PATH = re.compile(r"(.*/(\d+)\.(\w+)\.\w{8}\.?([\w-]*))/_SUCCESS")
-
-# Readers merge at most this many upserts, and upserts are folded into the table once they have
-# grown to this share of it. The cost of an upsert thus follows the batch, not the table.
-MAX_PENDING_UPSERTS = 12
-_REWRITE_SHARE = 0.25
-
-
-class _Part(NamedTuple):
-    number: int
-    kind: str
-    tag: str
-    path: str
+# A table with a key is divided by a hash of it into buckets, of which an upsert or a lookup reads
+# only those that it has keys for. The table is divided anew once they have twice this size.
+BUCKET_BYTES = 128 << 20
+_MAX_BUCKETS = 1 << 16
 
 
 class Table:
     """The table ``name`` below ``root``.
 
-    It starts from the plain Parquet table ``<seed>/<name>.parquet`` if there is one, which is read
-    in place and never changed; ``seed`` defaults to ``root``. Upserts need a ``key``.
+    It starts from the plain Parquet table ``<root>/<name>.parquet`` if there is one, which is read
+    in place and never changed. The schema and the ``key`` that upserts need are stored with the
+    table, so only its first writer has to name them. Each part notes its latest ``time_column``.
     """
 
     def __init__(
@@ -50,155 +39,223 @@ class Table:
         name: str,
         schema: str | StructType | None = None,
         key: Sequence[str] = (),
-        seed: str | None = None,
+        time_column: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = f"{root}/{name}"
-        self.key = list(key)
-        self._declared_schema = schema or TABLES.get(name)
-        self._seed = f"{seed or root}/{name}.parquet"
+        self._schema, self._standard_schema = schema, TABLES.get(name)
+        self._key = tuple(key)
+        self._time_column = time_column
         self._format = file_format
         self._options = dict(options or {})
 
     @cached_property
     def schema(self) -> StructType:
         """The given schema, else that of the standard table ``name``, else the stored one."""
-        declared = self._declared_schema
-        if declared is not None:
+        if declared := self._schema or self._standard_schema:
             return StructType.fromDDL(declared) if isinstance(declared, str) else declared
+        if stored := self._log.latest().schema:
+            return StructType.fromDDL(stored)
         if not self.is_written():
             raise FileNotFoundError(f"There is no table at {self.folder}.")
-        return self.spark.read.load(self.current_paths()[-1], self._format).schema
+        return self.spark.read.load(self.current_paths(), self._format).schema
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        stored = self._log.latest().key
+        if stored and self._key not in ((), stored):
+            raise ValueError(f"{self.folder} has the key {stored}, not {self._key}.")
+        return stored or self._key
 
     def create(self) -> None:
         """Make the table's folder if it is missing. A table without parts reads as empty."""
         self._files.make_folder(self.folder)
 
+    def start_from(self, source: "Table") -> None:
+        """Begin as a copy of ``source``, without its tags. The copy shares the files it has now."""
+        if self.is_written():
+            raise FileExistsError(f"There is a table at {self.folder} already.")
+        if source.is_written():
+            state = source._log.latest()
+            parts = [part._replace(path=source._absolute(part)) for part in state.parts]
+            self._commit(state._replace(number=0), parts, "")
+
     def is_written(self, tag: str | None = None) -> bool:
         """Whether the write with this tag, or without a tag any write, has succeeded."""
-        return any(tag in (None, part.tag) for part in self._parts())
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write tagged ``before``."""
-        parts = self._parts()
-        end = next((i for i, part in enumerate(parts) if part.tag == before), len(parts))
-        settled, pending = _live(parts[:end])
-        if not pending:
-            return self._scan(settled)
-        changes = self._scan(pending)
-        if len(pending) > 1:
-            changes = self._newest(_with_part_number(changes))
-        return self._with_changes(settled, changes)
+        return self._log.latest() != Commit() if tag is None else bool(self._log.tagged(tag))
+
+    def read(self, before: str | None = None, since: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the write tagged ``before``.
+
+        With ``since``, a time as Spark prints it, only the rows from then on; parts that end
+        earlier are not opened.
+        """
+        parts = self._state(before).parts
+        if since is None:
+            return self._scan(parts)
+        recent = self._scan(part for part in parts if (part.highest or since) >= since)
+        return recent.where(F.col(self._time_column) >= F.lit(since).cast("timestamp_ntz"))
 
     def written_by(self, tag: str) -> DataFrame:
-        """The rows that the append or replacement with this tag wrote."""
-        return self._scan([part for part in self._parts() if part.tag == tag])
+        """The rows that the write with this tag was given, for as long as its files are kept."""
+        return self._scan((self._log.tagged(tag) or Commit()).added)
+
+    def count_written_by(self, tag: str) -> int:
+        """The number of rows that the write with this tag reported. No data is read to tell."""
+        return (self._log.tagged(tag) or Commit()).n_rows
 
     def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return self._join_on_key(self.read(before), rows, "left_semi")
-
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows to a table without a key."""
+        state = self._state(before)
+        keys = rows.select(*self.key).to(StructType([self.schema[name] for name in self.key]))
+        touched = {0}
+        if state.n_buckets > 1:
+            buckets = keys.select(self._bucket(state.n_buckets)).distinct()
+            touched = {bucket for (bucket,) in buckets.collect()}
+        stored = self._scan(part for part in state.parts if part.bucket in touched)
+        return self._join_on_key(stored, keys.distinct(), "left_semi")
+
+    def append(self, rows: DataFrame, tag: str = "", id_column: str | None = None) -> int:
+        """Add rows to a table without a key, and return their number.
+
+        ``id_column`` is filled with new numbers, all higher than the stored ones. They have gaps,
+        so that tasks need not coordinate. Old rows are read only if they were not numbered here.
+        """
+        if done := self._log.tagged(tag):
+            return done.n_rows
         if self.key:
             raise ValueError(f"{self.folder} has a key, so rows have to be upserted.")
-        self._write(rows, _APPENDED, tag)
-
-    def append_numbered(self, rows: DataFrame, column: str, tag: str = "") -> None:
-        """Add rows with new numbers in ``column``, all higher than the stored ones.
-
-        The numbers have gaps, so that tasks need not coordinate.
+        state, last_id = self._log.latest(), None
+        tracked = F.col(self._time_column).cast("string") if self._time_column else None
+        if id_column:
+            last_id, tracked = state.last_id, F.col(id_column)
+            if last_id is None:
+                last_id = state.parts and self.read().agg(F.max(id_column)).first()[0] or 0
+            rows = rows.withColumn(id_column, F.monotonically_increasing_id() + (last_id + 1))
+        added, n_rows = self._save(rows, state, tracked)
+        added = added if n_rows else []
+        state = state._replace(last_id=added[0].highest if added and id_column else last_id)
+        return self._commit(state, [*state.parts, *added], tag, added, n_rows)
+
+    def replace(self, rows: DataFrame, tag: str = "") -> int:
+        """Make ``rows``, which may come from the table, its whole content. Return their number."""
+        return self._replace(rows, self._log.latest()._replace(last_id=None), tag)
+
+    def upsert(self, rows: DataFrame, tag: str = "") -> int:
+        """Insert or replace rows by key, and return their number.
+
+        No key may occur twice in ``rows``; null equals null. The buckets that they fall into are
+        written again without the replaced rows, and the others are not read.
         """
-        if tag and self.is_written(tag):
-            return
-        highest = self.read().agg(F.max(column)).first()[0] or 0
-        self.append(rows.withColumn(column, F.monotonically_increasing_id() + (highest + 1)), tag)
-
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._write(rows, _WHOLE, tag)
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert or replace rows by key. No key may occur twice in ``rows``; null equals null."""
+        if done := self._log.tagged(tag):
+            return done.n_rows
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert by.")
-        settled, pending = _live(self._parts())
-        if len(pending) < MAX_PENDING_UPSERTS:
-            self._write(rows, _CHANGED, tag)
-            return
-        latest = self._conform(rows).withColumn("_part", F.lit(pending[-1].number + 1))
-        changes = self._newest(_with_part_number(self._scan(pending)).union(latest))
-        if self._size(pending) < _REWRITE_SHARE * self._size(settled):
-            self._write(changes, _ALL_CHANGED, tag)
-        else:
-            self._write(self._with_changes(settled, changes), _WHOLE, tag)
+        old = self._log.latest()
+        state = old._replace(n_buckets=self._buckets_needed(old))
+        added, n_rows = self._save(rows, state)
+        added = added if n_rows else []
+        touched = {part.bucket for part in (added if state == old else old.parts)}
+        parts = [part for part in old.parts if part.bucket not in touched]
+        if outdated := [part for part in old.parts if part.bucket in touched]:
+            remaining = self._join_on_key(self._scan(outdated), self._scan(added), "left_anti")
+            parts += self._save(remaining, state)[0]
+        return self._commit(state, [*parts, *added], tag, added, n_rows)
 
     def compact(self) -> None:
-        """Rewrite the table as one part of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the table in well-sized files."""
+        self._replace(self.read().hint("rebalance"), self._log.latest(), "")
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table now."""
-        settled, pending = _live(self._parts())
-        return [part.path for part in settled + pending]
+        return [self._absolute(part) for part in self._log.latest().parts]
 
     def superseded_paths(self) -> list[str]:
-        """The parts that new readers no longer need, for a retention policy to remove."""
-        current = set(self.current_paths())
-        return [part.path for part in self._parts() if part.number and part.path not in current]
+        """The folders that new readers no longer need, for a retention policy to remove."""
+        latest, current = self._log.latest().number, set(self.current_paths())
+        partly_used = {path.rpartition("/_bucket=")[0] for path in current} - {""}
+        writes = self._files.glob(f"{self.folder}/[0-9]*")
+        ended = {path for path in writes if int(path.rpartition("/")[2].split(".")[0]) <= latest}
+        buckets = {path for used in partly_used for path in self._files.glob(f"{used}/_bucket=*")}
+        own_buckets = {path for path in buckets if path.rpartition("/")[0] in ended}
+        return sorted((ended - partly_used | own_buckets) - current)
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.folder)
 
     @cached_property
-    def _seed_parts(self) -> list[_Part]:
-        seeded = FileSystem(self.spark, self._seed).exists(self._seed)
-        return [_Part(0, _WHOLE, "", self._seed)] if seeded else []
-
-    def _parts(self) -> list[_Part]:
-        names = map(_PART_PATH.fullmatch, self._files.glob(f"{self.folder}/*/_SUCCESS"))
-        written = [_Part(int(name[2]), name[3], name[4], name[1]) for name in names if name]
-        return self._seed_parts + sorted(written)
-
-    def _size(self, parts: list[_Part]) -> int:
-        return sum(FileSystem(self.spark, part.path).size(part.path) for part in parts)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}.")
-        parts = self._parts()
-        if tag and any(part.tag == tag for part in parts):
-            return
-        number = parts[-1].number + 1 if parts else 1
-        attempt = uuid.uuid4().hex[:8]
-        name = f"{number:08d}.{kind}.{attempt}.{tag}".rstrip(".")
-        (
-            self._conform(rows)
-            .write.format(self._format)
-            .options(**self._options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.folder}/{name}")
-        )
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"`{name}`" for name in self.schema.names]).to(self.schema)
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            return self.spark.range(0).select().limit(0).to(self.schema)
-        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
-        return reader.load([part.path for part in parts])
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return top_per_group(versions, self.key, [F.desc("_part")]).drop("_part")
+    def _home(self) -> str:
+        return self._files.qualified(self.folder)
 
-    def _with_changes(self, settled: list[_Part], changes: DataFrame) -> DataFrame:
-        if not settled:
-            return changes
-        return self._join_on_key(self._scan(settled), changes, "left_anti").union(changes)
+    @cached_property
+    def _log(self) -> CommitLog:
+        plain = f"{self._home}.parquet"
+        initial = Commit(parts=(Part(plain),)) if self._files.exists(plain) else Commit()
+        return CommitLog(self._files, f"{self.folder}/_commits", initial)
+
+    def _absolute(self, part: Part) -> str:
+        return part.path if ":/" in part.path else f"{self._home}/{part.path}"
+
+    def _state(self, before: str | None) -> Commit:
+        write = self._log.tagged(before)
+        return self._log.at(write.number - 1) if write else self._log.latest()
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int")
+
+    def _buckets_needed(self, state: Commit) -> int:
+        """Buckets are about equal in size, so one tells whether all have grown too large."""
+        one = [self._absolute(part) for part in state.parts if part.bucket == state.parts[0].bucket]
+        growth = sum(FileSystem(self.spark, path).size(path) for path in one) // BUCKET_BYTES
+        return min(state.n_buckets * max(growth, 1), _MAX_BUCKETS)
+
+    def _replace(self, rows: DataFrame, state: Commit, tag: str) -> int:
+        if done := self._log.tagged(tag):
+            return done.n_rows
+        added, n_rows = self._save(rows, state)
+        return self._commit(state, added, tag, added, n_rows)
+
+    def _save(
+        self, rows: DataFrame, state: Commit, tracked: Column | None = None
+    ) -> tuple[list[Part], int]:
+        """Write a folder for the commit after ``state``. Return its parts and number of rows."""
+        name, seen = f"{state.number + 1:08d}.{uuid.uuid4().hex[:8]}", Observation()
+        rows = rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
+        measures = {"n": F.count(F.lit(1)), "highest": F.max(F.lit(tracked))}
+        divided_by = ["_bucket"] if state.n_buckets > 1 else []
+        if divided_by:
+            rows = rows.withColumn("_bucket", self._bucket(state.n_buckets))
+            rows = rows.hint("rebalance", "_bucket")
+            measures["buckets"] = F.collect_set("_bucket")
+        observed = rows.observe(seen, *[value.alias(label) for label, value in measures.items()])
+        writer = observed.write.format(self._format).options(**self._options)
+        writer.partitionBy(divided_by).save(f"{self.folder}/{name}")
+        found = seen.get
+        if not divided_by:
+            return [Part(name, 0, found["highest"])], found["n"]
+        return [Part(f"{name}/_bucket={bucket}", bucket) for bucket in found["buckets"]], found["n"]
+
+    def _commit(
+        self,
+        state: Commit,
+        parts: Sequence[Part],
+        tag: str,
+        added: Sequence[Part] = (),
+        n_rows: int = 0,
+    ) -> int:
+        key = state.key or self._key
+        layout = {"parts": tuple(parts), "schema": self.schema.toDDL(), "key": key}
+        write = {"number": state.number + 1, "tag": tag, "added": tuple(added), "n_rows": n_rows}
+        self._log.add(state._replace(**layout, **write))
+        return n_rows
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        if not (paths := [self._absolute(part) for part in parts]):
+            return self.spark.range(0).select().limit(0).to(self.schema)
+        return self.spark.read.load(paths, self._format, self.schema, **self._options)
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.selectExpr(*[f"`{name}` AS `_other_{name}`" for name in self.key])
@@ -207,7 +264,7 @@ class Table:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table that has no key, such as an input or an output. It must exist."""
+    """Read a table, such as an input or an output. It must exist."""
     table = Table(spark, root, name)
     if not table.is_written():
         raise FileNotFoundError(f"There is no table {name!r} in {root}.")
@@ -219,23 +276,3 @@ def publish(rows: DataFrame, root: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, root, name, rows.schema.toNullable())
     table.replace(rows)
     return table.read()
-
-
-def _with_part_number(scanned: DataFrame) -> DataFrame:
-    part_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return scanned.withColumn("_part", F.substring_index(part_and_file, ".", 1).cast("int"))
-
-
-def _live(parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
-    """The parts that hold the table's settled rows, and the upserts that still apply to them."""
-    settled, pending = [], []
-    for part in parts:
-        if part.kind == _WHOLE:
-            settled, pending = [part], []
-        elif part.kind == _APPENDED:
-            settled.append(part)
-        elif part.kind == _ALL_CHANGED:
-            pending = [part]
-        else:
-            pending.append(part)
-    return settled, pending

@@ -79,7 +79,6 @@ class GraphUpdates(StreamJob):
 class IndicatorAlerts(StreamJob):
     """Alerts once per delivery and indicator that the STIX feed listed in the hours before.
 
-    The inputs are the deliveries and the bundles. Sightings without a listing are kept, since a
     The inputs are the deliveries and the bundles. All sightings are kept, since a late bundle may
     still list them. Listings are reduced to their first and last time per slot, each as long as
     the window. A listing covers the rest of its own slot and the start of the next, so a sighting
@@ -90,8 +89,8 @@ class IndicatorAlerts(StreamJob):
         super().__init__(spark, location)
         self.window_hours = window_hours
         listing = "ioc_type string, ioc_value string, fetched_at timestamp_ntz"
-        self.listings = Table(spark, location, "listings", listing)
-        self.sightings = Table(spark, location, "sightings", _SIGHTING)
+        self.listings = Table(spark, location, "listings", listing, time_column="fetched_at")
+        self.sightings = Table(spark, location, "sightings", _SIGHTING, time_column="received_at")
         self.alerts = Table(spark, location, "alerts", _SIGHTING)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -121,13 +120,10 @@ class IndicatorAlerts(StreamJob):
 
     def _history(self, batch: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
         """The earlier sightings and listings that are recent enough to bear on this batch."""
-        [earliest] = batch.selectExpr("string(min(coalesce(received_at, fetched_at)))").first()
-        since = F.lit(earliest).cast("timestamp_ntz")
-        still_valid = F.col("fetched_at") >= since - hours(self.window_hours)
-        return (
-            self.sightings.read(before=tag).where(F.col("received_at") >= since),
-            self.listings.read(before=tag).where(still_valid),
-        )
+        earliest = F.min(F.coalesce("received_at", "fetched_at"))
+        bounds = [time.cast("string") for time in (earliest, earliest - hours(self.window_hours))]
+        seen_since, listed_since = batch.select(*bounds).first()
+        return self.sightings.read(tag, seen_since), self.listings.read(tag, listed_since)
 
     def _new_alerts(
         self,

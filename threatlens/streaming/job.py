@@ -1,16 +1,11 @@
 """What all streaming jobs share: exactly-once merging of micro-batches into tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.schemas import TABLES
-from threatlens.session import is_single_machine
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_stream(
@@ -28,6 +23,9 @@ class StreamJob(ABC):
 
     After a crash, Spark hands the last batch over again. Its writes carry the same tag as before,
     so those that had succeeded are skipped and the others are made up for.
+
+    Dictionaries and models are applied in ``merge``, to one batch at a time. There they may be of
+    any size, since a batch can be joined and aggregated like any other table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -42,15 +40,14 @@ class StreamJob(ABC):
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.merge(batch, f"{query_id}-{batch_id}")
 
-        writer = (
+        return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.location}/_progress/{type(self).__name__}")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(merge_batch)
+            .start()
         )
-        with _few_partitions_on_one_machine(self.spark):
-            return writer.start()
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that is expressed on the streams themselves."""
@@ -64,19 +61,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The table that the job maintains."""
-
-
-@contextmanager
-def _few_partitions_on_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Spare a single machine the default number of partitions, unless the user has chosen one.
-
-    A query copies the settings when it starts, and commits every state partition in every batch.
-    """
-    if not is_single_machine(spark) or spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
