@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from threatlens.llm.frames import (
     Arrays,
     Batches,
+    broadcast_if_few,
     in_chunks,
     map_batches,
     map_texts,
@@ -84,8 +85,8 @@ def drop_contaminated(
     rows = pack(docs, text, keep_text=True).withColumn("key", row_key(id_column))
     keyed = rows.drop("row")
     found = find_contamination(keyed, benchmark, window_words, containment, shingle_words)
-    contaminated = found.where("contaminated").select("key").distinct()
-    return unpack(rows.join(contaminated, "key", "left_anti"))
+    contaminated = checkpoint(found.where("contaminated").select("key").distinct())
+    return unpack(rows.join(broadcast_if_few(contaminated), "key", "left_anti"))
 
 
 def _occurrences(

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threatlens.llm.texts import offsets_of
+from threatlens.operators.scaling import MAX_BROADCAST_ROWS
 
 Batches = Iterable[pa.RecordBatch]
 Arrays = Sequence[pa.Array | np.ndarray | list]
@@ -51,6 +52,11 @@ def row_key(id_column: str) -> Column:
     return F.struct(F.col("row")[id_column].alias("id"), digest(F.col("text")).alias("digest"))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count some checkpointed keys. If they are few, the texts need not move to meet them."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Arrays]], schema: str | StructType
 ) -> DataFrame:
