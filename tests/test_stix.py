@@ -1,12 +1,18 @@
 """STIX bundles. The objects and the broken bodies are made up for the tests."""
 
+import json
+import uuid
 from datetime import datetime
 
+import pytest
+
 from tests.builders import START, after, bundle, domain_indicator, frame, mention_frame, stix_object
 from tests.support import rows
+from threatlens.jobs.reporting import export_stix_bundles
 from threatlens.operators import stix
 from threatlens.operators.attribution import indicator_attribution
 from threatlens.operators.indicators import indicator_sightings
+from threatlens.sources.store import Store
 from threatlens.sources.threat_graph import ThreatGraph
 
 
@@ -42,6 +48,57 @@ def test_a_field_of_the_wrong_type_does_not_spoil_its_object(spark):
     assert shown == {(None, None, ("bot",), "T1001")}
 
 
+def test_a_repeated_key_changes_nothing_about_a_bundle(spark, tiny_data_dir):
+    flags = [True, False, "no", "true", 0, None]
+    odd = [stix_object(str(n), "malware", is_family=flag) for n, flag in enumerate(flags)]
+    odd += [7, None, {"id": 12, "name": {"b": [1, "é"], "a": None}, "goals": [1.5, None, True]}]
+    given = spark.read.parquet(f"{tiny_data_dir}/stix_bundles.parquet").distinct()
+    bundles = given.union(frame(spark, "stix_bundles", [bundle(-1, *odd)]))
+    with_repeats = """regexp_replace(body, '^[{]', '{"x": 1, "x": 2, ') AS body"""
+    entries = stix.bundle_entries(bundles.selectExpr("fetch_id", "fetched_at", with_repeats))
+    assert rows(entries.drop("bad_body")) == rows(stix.bundle_entries(bundles).drop("bad_body"))
+    flagged = entries.where("fetch_id = -1 AND is_family IS NOT NULL")
+    read_flags = rows(flagged, "position", "is_family")
+    assert read_flags == {(0, True), (1, False)}
+
+
+@pytest.mark.parametrize(("n_objects", "n_chars"), [(1_400, 100_000), (1, 21_000_000)])
+def test_very_large_bundles_and_texts_are_read_whole(spark, tmp_path, n_objects, n_chars):
+    objects = [stix_object(str(n), "tool", description="x" * n_chars) for n in range(n_objects)]
+    (tmp_path / "body.json").write_text(bundle(1, *objects)[2])
+    file = spark.read.format("binaryFile").load(str(tmp_path))
+    bundles = file.selectExpr("1 AS fetch_id", "NULL AS fetched_at", "string(content) AS body")
+    copies = stix.object_copies(bundles).selectExpr("object_id", "length(description)")
+    assert rows(copies) == {(str(n), n_chars) for n in range(n_objects)}
+
+
+def test_exported_bundles_are_sound_stix(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.upsert_reports(frame(spark, "threat_reports", [("a",), ("silent",)]))
+    found = [("threat_actor", "Moth"), ("threat_actor", "moth"), ("malware", "Sting")]
+    found += [("mitre_technique", "T1566 (Phishing)"), ("ioc_domain", "A.com"), ("ioc_md5", "00")]
+    mentions = [(report, *mention) for report in ("a", "gone") for mention in found]
+    store.append_mentions(mention_frame(spark, mentions), "run")
+    export_stix_bundles(spark, store.location, store.location, "Us")
+
+    files = tmp_path.glob("stix_export/0*/*.json")
+    [body] = [line for file in files for line in file.read_text().splitlines()]
+    objects = {entry["id"]: entry for entry in json.loads(body)["objects"]}
+    label = {key: entry.get("name") or entry.get("pattern") for key, entry in objects.items()}
+    for key, entry in objects.items():
+        assert uuid.UUID(key.removeprefix(entry["type"] + "--")).version == 5
+        assert (entry["spec_version"], entry["modified"]) == ("2.1", entry["created"])
+        assert entry["type"] == "identity" or label[entry["created_by_ref"]] == "Us"
+    edges = [entry for entry in objects.values() if entry["type"] == "relationship"]
+    links = {(label[e["source_ref"]], e["relationship_type"], e["target_ref"]) for e in edges}
+    assert {(source, kind, label[target]) for source, kind, target in links} == {
+        ("Moth", "uses", "Sting"),
+        ("Moth", "uses", "Phishing"),
+        ("[domain-name:value = 'a.com']", "indicates", "Sting"),
+    }
+    assert current(spark, (1, START, body)).where("modified IS NOT NULL").count() == 8
+
+
 def test_only_single_plain_comparisons_are_read(spark):
     patterns = {
         "[ipv4-addr:value = '10.0.0.1']": ("ipv4", "10.0.0.1", False),

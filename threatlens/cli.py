@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.jobs import ingestion, reporting
+from threatlens.jobs import ingestion, maintenance, reporting
 from threatlens.jobs.batch_run import BatchRun
 from threatlens.jobs.training import read_evaluation, train_and_save
 from threatlens.ml.classifier import TfidfClassifier
@@ -78,6 +78,18 @@ def export(spark: SparkSession, args: Arguments) -> DataFrame:
     return reporting.export_reports(spark, args.store, args.output)
 
 
+def export_stix(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish what each stored report mentions as a STIX bundle."""
+    return row_counts(bundles=reporting.export_stix_bundles(spark, args.store, args.output))
+
+
+def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a store's history into a new one, setting aside rows whose report is missing."""
+    for name, counts in maintenance.migrate_store(spark, args.store, args.target).items():
+        print(f"{name}: {counts[0]} written, {counts[1]} refused")
+    return reporting.table_totals(Store(spark, args.target))
+
+
 def import_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of JSON report files, setting unreadable ones aside."""
     reports, bad_files = ingestion.import_report_files(spark, args.folder, args.output)
@@ -146,6 +158,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     command(status, "store")
     command(dashboard, "store", "output")
     command(export, "store", "output")
+    command(export_stix, "store", "output")
+    command(migrate, "store", "target")
     command(ingest_stix, "input", "graph")
 
     options = command(plan)

@@ -1,4 +1,4 @@
-"""Jobs that tell what is in the store: its status, the dashboard tables and the export."""
+"""Jobs that tell what is in the store: its status, the dashboard tables and the exports."""
 
 from functools import partial
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators import summaries
+from threatlens.operators.history import latest_mentions
 from threatlens.operators.runs import newest_runs
+from threatlens.operators.stix_export import report_bundles
 from threatlens.session import concurrently
 from threatlens.sources.report_json import export_table
 from threatlens.sources.store import Store
@@ -71,3 +73,19 @@ def export_reports(spark: SparkSession, store_location: str, output: str) -> Dat
     export.replace(reports)
     counts = reports.groupBy("category").agg(F.count("*").alias("n"))
     return publish(counts, output, "export_counts")
+
+
+def export_stix_bundles(
+    spark: SparkSession, store_location: str, output: str, publisher: str = "threatlens"
+) -> DataFrame:
+    """Replace ``stix_export`` in ``output``, one JSON line per report's bundle, and read it back.
+
+    Reports are published whatever their sharing marker says.
+    """
+    store = Store(spark, store_location)
+    bundles = report_bundles(latest_mentions(store.mentions()), store.reports(), publisher)
+    options = {"lineSep": "\n", "ignoreNullFields": "true", "mode": "FAILFAST"}
+    schema = bundles.schema.toNullable()
+    export = Table(spark, output, "stix_export", schema, file_format="json", options=options)
+    export.replace(bundles)
+    return export.read()

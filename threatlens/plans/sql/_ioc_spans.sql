@@ -1,5 +1,6 @@
 -- Every indicator match in the enclosing query's `texts` (id, text).
 -- DuckDB's \b knows only ASCII, so other letters are shown to the patterns as underscores.
+-- The domain pattern has + where the library has {1,126}, a repetition too large for DuckDB.
 WITH patterns(ioc_type, pattern) AS (VALUES
     ('ipv4', '\b((25[0-5]|2[0-4]\d|[01]?\d\d?)\.){3}(25[0-5]|2[0-4]\d|[01]?\d\d?)\b'),
     ('ipv4_port', '\b((25[0-5]|2[0-4]\d|[01]?\d\d?)\.){3}(25[0-5]|2[0-4]\d|[01]?\d\d?):\d{1,5}\b'),

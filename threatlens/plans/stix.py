@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatlens.jobs import reporting
 from threatlens.operators import attribution, indicators, stix
 from threatlens.operators.entities import mention_rows
 from threatlens.operators.scaling import spread
+from threatlens.operators.stix_export import bundle_contents
 from threatlens.plans.common import comma_joined, current_stix_objects
 from threatlens.session import new_workspace
 from threatlens.sources.lookups import read_dictionary
@@ -26,6 +28,12 @@ def ingest_stix_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.bundle_summary()
 
 
+def export_stix_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what each stored report mentions as a STIX bundle, and list the bundles' content."""
+    output = new_workspace(spark, "bundles")
+    return bundle_contents(reporting.export_stix_bundles(spark, data_dir, output))
+
+
 def stix_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every STIX node, in one typed table."""
     nodes = stix.nodes(current_stix_objects(spark, data_dir))

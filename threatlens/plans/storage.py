@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from threatlens.jobs import ingestion, maintenance, reporting
 from threatlens.jobs.batch_run import BatchRun
+from threatlens.jobs.model_runs import record_model_run
+from threatlens.ml.logits import FINE_TUNED, ZERO_SHOT
 from threatlens.ml.model import TfidfModel
 from threatlens.operators import runs
 from threatlens.operators.entities import mention_rows
 from threatlens.operators.preprocess import preprocess
-from threatlens.operators.summaries import stack
+from threatlens.operators.summaries import row_counts, stack
 from threatlens.operators.validation import delivery_statuses
 from threatlens.plans.common import (
     accepted_batch,
@@ -21,7 +23,7 @@ from threatlens.plans.common import (
 )
 from threatlens.schemas import REPORT_FIELDS
 from threatlens.session import new_workspace
-from threatlens.sources.lookups import read_dictionary
+from threatlens.sources.lookups import read_categories, read_dictionary
 from threatlens.sources.report_json import export_table, unpack_files
 from threatlens.sources.store import Store, new_run_id
 from threatlens.sources.tables import publish, read_table
@@ -126,6 +128,58 @@ def append_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return comma_joined(appended, "predicted_labels").join(per_report, "report_id")
 
 
+def record_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store two outside models' output as runs, and trace each prediction to its model."""
+    store = Store.create(spark, new_workspace(spark, "store"))
+    store.upsert_accepted(accepted_batch(spark, data_dir))
+    logits = read_table(spark, data_dir, "model_logits")
+    categories = read_categories(spark, data_dir)
+    for mode, name in {ZERO_SHOT: "outside-entailment", FINE_TUNED: "outside-encoder"}.items():
+        record_model_run(store, logits, categories, name, mode)
+    settings = "model struct<model_name string, mode string, categories array<string>>"
+    recorded = store.runs().withColumn("model", F.from_json("metrics", settings)["model"])
+    return store.predictions().join(recorded, "run_id").selectExpr(
+        "report_id",
+        "model.mode AS model_mode",
+        "model.model_name",
+        "array_join(predicted_labels, ',') AS predicted_labels",
+        "top_category",
+        "prediction_confidence",
+        "size(model.categories) AS n_categories",
+        "array_join(model.categories, ', ') AS model_categories",
+        "status AS run_status",
+        "n_classified",
+    )
+
+
+def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder's history into a new store, refusing orphans, and account for every row."""
+
+    def tables(location: str) -> dict[str, DataFrame]:
+        store = Store(spark, location)
+        return {
+            "threat_reports": store.reports().selectExpr("bigint(NULL) id", "created_at moment"),
+            "extracted_entities": store.mentions().selectExpr("id", "extracted_at moment"),
+            "classifications": store.predictions().selectExpr("id", "classified_at moment"),
+            "runs": store.runs().selectExpr("bigint(NULL) id", "started_at moment"),
+        }
+
+    target = new_workspace(spark, "store")
+    reported = maintenance.migrate_store(spark, data_dir, target)
+    accounts = {
+        name: rows.selectExpr(
+            f"{reported[name][0]}L AS n_written",
+            f"{reported[name][1]}L AS n_refused",
+            "count(*) AS n_stored",
+            "max(id) AS max_id",
+            "max(moment) AS latest_at",
+        )
+        for name, rows in tables(target).items()
+    }
+    offered = row_counts(**tables(data_dir)).toDF("table_name", "n_offered")
+    return offered.join(stack("table_name", **accounts), "table_name")
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log of starts and completions into a table of runs, numbered newest first."""
     history = runs.run_history(Store(spark, data_dir).runs())
