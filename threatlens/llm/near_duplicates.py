@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threatlens.llm.frames import (
     Arrays,
     Batches,
+    broadcast_if_few,
     group_offsets,
     map_batches,
     map_texts,
@@ -64,8 +65,11 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps, unchanged, and one only per id and text."""
     rows = pack(docs, text, keep_text=True).withColumn("key", row_key(id_column))
     groups = _groups(rows.drop("row"), minhash or MinHash(), BLOCK_BYTES)
-    once = top_per_group(rows.drop("text"), ["key"], [F.lit(0)])
-    return unpack(once.join(groups.where("NOT kept").select("key").distinct(), "key", "left_anti"))
+    per_key = groups.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    surplus = checkpoint(per_key.where("NOT kept OR n > 1"))
+    repeated = rows.join(broadcast_if_few(surplus.where("kept")), "key", "left_semi")
+    others = rows.join(broadcast_if_few(surplus), "key", "left_anti")
+    return unpack(others.union(top_per_group(repeated, ["key"], [F.lit(0)])))
 
 
 def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
