@@ -6,4 +6,6 @@ The operators share these rules unless their docstring says otherwise:
 - A null text counts as an empty one, and texts of any length are read whole.
 - The input's other columns are carried along, nulls included. A column that has the name of a
   result column is replaced by it.
+
+Those that run Python set ``spark.sql.execution.arrow.maxBytesPerBatch`` if the session has not.
 """

@@ -31,7 +31,7 @@ from threatlens.llm.frames import (
 from threatlens.llm.pretokenize import piece_offsets
 from threatlens.llm.texts import binary_array, list_array, list_values, text_bytes
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 64
 _CACHED_PAIRS = 500_000

@@ -18,6 +18,7 @@ Arrays = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_BYTES = 512 << 10
 _CHUNK_ROWS = 2048
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pack(frame: DataFrame, text: str, keep_text: bool = False) -> DataFrame:
@@ -60,7 +61,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Arrays]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns as arrays, in the schema's order."""
+    """``mapInArrow`` for a function that yields its columns as arrays, in the schema's order.
+
+    Each task holds several copies of a batch outside the heap, so batches are limited to 8 MB in
+    place of Spark's 64, unless the session has a limit of its own.
+    """
+    if frame.sparkSession.conf.get(_ARROW_BATCH_SIZE, None) is None:
+        frame.sparkSession.conf.set(_ARROW_BATCH_SIZE, "8m")
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -70,6 +77,7 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(map(typed, columns, arrow_schema.types)), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = function.__name__
     return frame.mapInArrow(run, schema)

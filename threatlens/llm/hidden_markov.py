@@ -35,7 +35,7 @@ from threatlens.session import checkpoint
 SMOOTHING = 0.5
 END, OTHER, FIRST_WORD = 0, 1, 2
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 9 << 20
 _TRAINING_CHUNK_BYTES = 1 << 20
 _MAX_BROADCAST_WORD_BYTES = 48
 

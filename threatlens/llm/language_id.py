@@ -62,7 +62,7 @@ class LanguageProfiles:
         labels = found["label"].combine_chunks().sort()
 
         def count_trigrams(batches: Batches) -> Iterator[Arrays]:
-            for chunk in in_chunks(batches, 16 * _PIECE_CHARS):
+            for chunk in in_chunks(batches, 8 * _PIECE_CHARS):
                 numbers = pc.index_in(chunk["label"], labels).to_numpy()
                 for number in np.unique(numbers):
                     for _, trigrams in _Letters(chunk["text"].filter(numbers == number)).trigrams():
