@@ -22,17 +22,23 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Each step shrinks the graph. Tasks first merge what they can see, in chunks of bounded size,
     into stars. A node that lies in several stars then ties their hubs together, and only these ties
     go on. Hubs are chosen by hash, so even a long chain loses a fixed share of its nodes per step.
+    The last step is the one whose ties fit in a single chunk.
     """
     parents_by_step = []
     for step in itertools.count():
         # However many edges a node has, this window sees only one row of it per chunk.
         parent = F.min_by("hub", F.xxhash64("hub", F.lit(step))).over(Window.partitionBy("node"))
-        stars = checkpoint(_local_stars(edges, step, edges_per_chunk).withColumn("parent", parent))
+        # Rebalancing keeps a hub's edges together, but splits them if they are too many for a task.
+        merged = _local_stars(edges.hint("rebalance", "hub"), step, edges_per_chunk)
+        stars = checkpoint(merged.withColumn("parent", parent))
         parents_by_step.append(stars.select("node", "parent").distinct())
-        ties = stars.where("hub != parent")
-        if ties.isEmpty():
+        ties = stars.where("hub != parent").selectExpr("hub AS node", "parent AS hub")
+        if (n_ties := ties.count()) <= edges_per_chunk:
             break
-        edges = ties.selectExpr("hub AS node", "parent AS hub").distinct()
+        edges = ties.distinct()
+    if n_ties:
+        last = _local_stars(ties.repartition(1), step + 1, edges_per_chunk)
+        parents_by_step.append(last.toDF("node", "parent"))
 
     def inherit(components: DataFrame, parents: DataFrame) -> DataFrame:
         known = join_skewed(parents, components.toDF("parent", "component"), "parent", "left")
@@ -95,9 +101,7 @@ def _local_stars(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame
 
     ends = edges.select("node", "hub")
     ranks = [F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in ends.columns]
-    # Rebalancing keeps a hub's edges together, but splits them if they are too many for one task.
-    ranked = ends.hint("rebalance", "hub").select("*", *ranks)
-    return ranked.mapInArrow(to_stars, ends.schema.toNullable())
+    return ends.select("*", *ranks).mapInArrow(to_stars, ends.schema.toNullable())
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
