@@ -87,11 +87,11 @@ def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     )
     components = _components(nodes, rows.select("key", "text"), minhash)
 
-    linked = components.join(nodes.select("node", "key.id"), "node")
-    smallest = linked.groupBy("component").agg(F.min("id").alias("smallest_id"))
-    per_text = nodes.join(join_skewed(components, smallest, "component"), "node", "left").select(
-        "key.digest", F.coalesce("smallest_id", "key.id").alias("smallest_id")
+    labeled = nodes.join(components, "node", "left").select(
+        "key.*", F.coalesce("component", "node").alias("component")
     )
+    smallest = labeled.groupBy("component").agg(F.min("id").alias("smallest_id"))
+    per_text = join_skewed(labeled, smallest, "component").select("digest", "smallest_id")
     component_id = F.coalesce("smallest_id", "key.id")
     return join_skewed(sketches, per_text, "digest", "left").withColumns(
         {"component_id": component_id, "kept": component_id.eqNullSafe(F.col("key.id"))}
@@ -109,7 +109,7 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
         .transform(lambda members: join_skewed(texts, members, "key"))
         .dropDuplicates(["node"])
     )
-    blocks = checkpoint(_in_blocks(clustered.withColumn("family", F.col("cluster"))))
+    blocks = checkpoint(_in_blocks(clustered.selectExpr("node", "weight", "cluster AS family")))
     unlinked = clustered.withColumn("component", F.col("node"))
     components = connected_components(_links(_hub_visits(spokes, blocks), unlinked, minhash))
 
@@ -139,7 +139,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the nodes of each ``family`` into as many blocks as its weight needs."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum(_exact("weight"))).alias("n_blocks"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("n_blocks").cast("long")))
-    return join_skewed(members, sizes, "family").select("node", block.alias("block"), "n_blocks")
+    return join_skewed(members, sizes, "family").withColumn("block", block)
 
 
 def _exact(weight: str) -> Column:
@@ -165,8 +165,9 @@ def _stray_visits(seats: DataFrame, members: DataFrame) -> DataFrame:
     """
     large = members.groupBy("component").agg((F.sum(_exact("weight")) >= 0.5).alias("is_large"))
     family = F.xxhash64("cluster", F.when(F.col("is_large"), F.col("component")))
-    blocks = _in_blocks(join_skewed(members, large, "component").withColumn("family", family))
-    placed = seats.join(blocks.join(members.select("node", "component"), "node"), "node")
+    families = join_skewed(members, large, "component").withColumn("family", family)
+    blocks = _in_blocks(checkpoint(families.select("node", "weight", "component", "family")))
+    placed = checkpoint(seats.join(blocks, "node").select("bucket", "node", "block", "component"))
     largest = (
         placed.groupBy("bucket", "component")
         .count()
