@@ -101,7 +101,9 @@ def _local_stars(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame
 
     ends = edges.select("node", "hub")
     ranks = [F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in ends.columns]
-    return ends.select("*", *ranks).mapInArrow(to_stars, ends.schema.toNullable())
+    # Sorted, a task that is run again forms the same chunks, and so the same stars.
+    ranked = ends.sortWithinPartitions("hub", "node").select("*", *ranks)
+    return ranked.mapInArrow(to_stars, ends.schema.toNullable())
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
