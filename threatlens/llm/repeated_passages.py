@@ -87,7 +87,9 @@ def remove_repeated_bytes(
         return rows.join(lists.join(numbers, "number"), "key", "left")
 
     frequent = _frequent_triggers(rows.select("text"), parser, block_phrases)
-    phrases = _compare_parse_suffixes(_parse(rows.join(numbers, "key", "left"), parser, frequent))
+    # Sorted, a task that is run again cuts the same pieces, and so sends the same rows.
+    numbered = rows.join(numbers, "key", "left").sortWithinPartitions("key")
+    phrases = _compare_parse_suffixes(_parse(numbered, parser, frequent))
     contested = with_lists(phrases.where("contested").drop("contested"))
     repeats = _compare_windows(_fetch_flanks(contested, parser), parser).union(
         phrases.where("repeated").select("number", "start", "size")
