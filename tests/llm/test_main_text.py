@@ -84,6 +84,11 @@ def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line == " ".join(line.split()) != "" for line in text.splitlines())
 
 
+def test_payload_bytes_need_not_be_valid(spark):
+    records = frame(spark, "payload binary", [(b"<p>caf\xe9 au lait",)])
+    assert extract_main_text(records, html="payload").collect() == [("caf\ufffd au lait",)]
+
+
 def test_every_row_gets_a_text_without_a_shuffle(spark):
     records = [(1, STORY, "old"), (1, STORY, None), (None, None, None), (2, "", None)]
     pages = with_clashing_columns(frame(spark, "page_id long, html string, text string", records))

@@ -3,7 +3,7 @@
 The operators share these rules unless their docstring says otherwise:
 
 - They return one row per input row, repeated rows included, and no rows for an empty table.
-- A null text counts as an empty one, and texts of any length are read whole.
+- Texts of any length are read whole. Null counts as empty, and broken UTF-8 as U+FFFD.
 - The input's other columns are carried along, nulls included. A column that has the name of a
   result column is replaced by it.
 

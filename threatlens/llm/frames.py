@@ -26,7 +26,7 @@ def pack(frame: DataFrame, text: str, keep_text: bool = False) -> DataFrame:
 
     No working column of an operator can then clash with one of the caller's.
     """
-    content = F.coalesce(frame[text].cast("string"), F.lit(""))
+    content = F.coalesce(F.make_valid_utf8(frame[text].cast("string")), F.lit(""))
     return frame.select(carried(frame if keep_text else frame.drop(text)), content.alias("text"))
 
 

@@ -54,8 +54,8 @@ class LanguageProfiles:
         """Bundle the trigrams of all labeled rows. A label without any letter is not learned."""
         if dimensions % 64 or dimensions < 256:
             raise ValueError("The dimensions have to be a multiple of 64, and at least 256.")
-        labeled = docs.select(docs[label].cast("string").alias("label"), docs[text].alias("text"))
-        labeled = labeled.dropna()
+        name = F.col("row")[label].cast("string").alias("label")
+        labeled = pack(docs, text).select(name, "text").where("label IS NOT NULL")
         found = collect_bounded(labeled.select("label").distinct(), MAX_LANGUAGES)
         if found is None:
             raise ValueError(f"{label!r} has more than {MAX_LANGUAGES} values.")
