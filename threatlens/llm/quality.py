@@ -8,6 +8,7 @@ counts is not judged, and the limit for the others allows for their sampling noi
 
 import math
 from dataclasses import dataclass
+from string import ascii_lowercase, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.arrays import constant, let
 from threatlens.llm.frames import pack, unpack
 from threatlens.operators.scaling import collect_bounded, top_per_group
-from threatlens.session import concurrently
+from threatlens.session import cached
 
 MAX_LANGUAGES = 1024
 WINDOW_WORDS = 5
@@ -23,7 +24,8 @@ WINDOW_WORDS = 5
 # The character classes besides white space, small or caseless letters, and everything else.
 _SYMBOLS = "#*$%&|<>"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{_SYMBOLS}!]]")
-_PLAIN = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_N_CLASSES = len(_MARKED_CLASSES) + 3
+_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 _PROFILE = "lang string, char_shares array<double>, words array<string>, word_shares array<double>"
 
@@ -49,32 +51,36 @@ class LanguageReferences:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 24
+        cls,
+        docs: DataFrame,
+        text: str = "text",
+        lang: str = "lang",
+        common_words: int = 24,
+        max_word_chars: int = 5,
     ) -> "LanguageReferences":
         """Learn from all rows that have a language and a word.
 
         Character shares are medians over the texts, so that the junk among them does not count.
+        The common words are the most frequent short ones, which do not depend on the subject.
         """
-        packed = _with_words(pack(docs, text))
-        known = packed.withColumn("lang", F.col("row")[lang].cast("string")).dropna(subset="lang")
-        shares = F.transform(let(_char_counts(), _shares), _in_steps).alias("shares")
-        classes = range(len(_MARKED_CLASSES) + 3)
+        known = pack(docs, text).withColumn("lang", F.col("row")[lang].cast("string"))
+        known = known.where("lang IS NOT NULL")
+        shares = F.transform(_shares(F.col("char_counts")), _in_steps).alias("shares")
+        medians = [F.median(F.col("shares")[i]) for i in range(_N_CLASSES)]
         per_language = (
-            known.select("lang", F.size("words").alias("n"), _once(F.struct(shares)))
+            _with_characters(known)
+            .select("lang", _once(shares))
             .groupBy("lang")
-            .agg(
-                F.array(*[F.median(F.col("shares")[i]) for i in classes]).alias("char_shares"),
-                F.sum("n").alias("n_words"),
-            )
-        )
-        counts = known.select("lang", F.explode("words").alias("word"))
-        counts = counts.groupBy("lang", F.lower("word").alias("word")).count()
-        commonest = top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words)
-        languages, words = concurrently(
-            docs.sparkSession,
-            lambda: collect_bounded(per_language.where("n_words > 0"), MAX_LANGUAGES),
-            lambda: collect_bounded(commonest, MAX_LANGUAGES * common_words),
+            .agg(F.array(*medians).alias("char_shares"))
         )
+        short = F.when(F.length("word") <= max_word_chars, F.lower("word")).alias("word")
+        all_words = known.select("lang", F.explode(_words()).alias("word"))
+        counts, order = all_words.groupBy("lang", short).count(), [F.desc("count"), "word"]
+        commonest = top_per_group(counts.dropna(), ["lang"], order, common_words)
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
+        with cached(counts):
+            languages = collect_bounded(per_language.join(totals, "lang"), MAX_LANGUAGES)
+            words = collect_bounded(commonest, MAX_LANGUAGES * common_words)
         if languages is None:
             raise ValueError(f"{lang!r} has more than {MAX_LANGUAGES} values.")
 
@@ -107,14 +113,17 @@ class LanguageReferences:
         - ``char_distance`` and ``word_distance``: null, and no reason to fail, if the text is too
           short for them or there is no reference.
         """
-        measured = _with_words(pack(docs, text)).select(
+        analyzed = _with_characters(pack(docs, text)).select("*", _once(_words().alias("words")))
+        reference = self._reference(F.col("row")[lang].cast("string"))
+        measured = analyzed.select(
             "row",
+            "n_chars",
             F.size("words").cast("long").alias("n_words"),
-            F.length(F.replace("spaced", F.lit(" "))).cast("long").alias("word_chars"),
+            (F.col("n_chars") - F.col("n_spaces")).cast("long").alias("word_chars"),
             _count(F.col("marked"), f"[{_SYMBOLS}]").cast("long").alias("n_symbols"),
             duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            _once(let(self._reference(F.col("row")[lang].cast("string")), self._distances)),
+            F.inline_outer(F.array(let(reference, self._distances))),
         )
         words, chars = F.col("n_words"), F.col("n_chars")
         base_failed = (words < rules.min_words) | (
@@ -130,7 +139,7 @@ class LanguageReferences:
 
         kept = (
             ~base_failed
-            & within(char_distance, rules.max_char_distance, len(_MARKED_CLASSES) + 3, chars)
+            & within(char_distance, rules.max_char_distance, _N_CLASSES, chars)
             & within(word_distance, rules.max_word_distance, F.col("word_bins"), words)
         )
         return unpack(
@@ -154,17 +163,16 @@ class LanguageReferences:
             nearest = let(shared, lambda n: F.array_position(n, F.array_max(n)).cast("int") - 1)
             return F.coalesce(declared, F.get(profiles, nearest)).withField("common", common)
 
-        lowered = F.transform("words", lambda word: F.lower(word))
-        return let(F.filter(lowered, lambda word: word.isin(listed)), choose)
+        common = F.filter("words", lambda word: F.lower(word).isin(listed))
+        return let(F.transform(common, lambda word: F.lower(word)), choose)
 
     @staticmethod
     def _distances(reference: Column) -> Column:
         word_distance = jensen_shannon(_word_counts(reference), reference["word_shares"])
         return F.struct(
             reference["lang"].alias("reference_lang"),
-            F.length("text").alias("n_chars"),
             F.size(reference["word_shares"]).alias("word_bins"),
-            jensen_shannon(_char_counts(), reference["char_shares"]).alias("char_distance"),
+            jensen_shannon(F.col("char_counts"), reference["char_shares"]).alias("char_distance"),
             word_distance.alias("word_distance"),
         )
 
@@ -191,11 +199,18 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """The number of ``words`` that lie in a window which occurs more than once among them.
 
-    Most texts have no such window, which a hash set shows. The others sort their windows.
+    Windows are compared by 64-bit hashes. Most texts have no equal ones, which a hash set shows,
+    and only the others sort theirs.
     """
 
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + shift) for shift in range(WINDOW_WORDS)])
+    def window_hashes(singles: Column) -> Column:
+        def joined(heads: Column, tails: Column, gap: int) -> Column:
+            later = F.slice(tails, gap + 1, F.size(tails))
+            earlier = F.slice(heads, 1, F.greatest(F.size(tails) - gap, F.lit(0)))
+            return F.zip_with(earlier, later, lambda head, tail: F.xxhash64(head, tail))
+
+        fours = let(joined(singles, singles, 1), lambda pairs: joined(pairs, pairs, 2))
+        return joined(fours, singles, 4)
 
     def with_equal_neighbor(ordered: Column) -> Column:
         def repeats(entry: Column, i: Column) -> Column:
@@ -216,36 +231,40 @@ def repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    # The windows that run over the end have fewer words each, and so never repeat.
-    return let(F.transform(words, window), count)
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), count)
 
 
-def _with_words(packed: DataFrame) -> DataFrame:
-    """Add ``spaced``, with all white space as spaces, its ``words`` and ``marked`` characters."""
-    spaced = F.col("text")
-    for space in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    parts = F.struct(
-        F.array_remove(F.split("spaced", " "), "").alias("words"),
-        F.regexp_replace("spaced", _PLAIN, "").alias("marked"),
-    )
-    return packed.withColumn("spaced", spaced).select("*", _once(parts))
+def _spaced() -> Column:
+    return F.regexp_replace("text", r"[\t-\r]", " ")
 
 
-def _once(fields: Column) -> Column:
-    """The fields of a struct as columns that the optimizer cannot copy into loops that use them."""
-    return F.inline_outer(F.array(fields))
+def _words() -> Column:
+    return F.array_remove(F.split(_spaced(), " "), "")
 
 
-def _char_counts() -> Column:
-    marked, length = F.col("marked"), F.length("spaced")
-    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
+def _with_characters(packed: DataFrame) -> DataFrame:
+    """Add ``n_chars``, ``n_spaces``, the few ``marked`` characters and the ``char_counts``."""
+    # Listed one by one, the characters of most texts are dropped by a single table lookup.
+    rest = F.regexp_replace("text", f"[{ascii_lowercase}{whitespace}]+", "")
+    size, size_unspaced = F.octet_length("text"), F.octet_length(F.replace(_spaced(), F.lit(" ")))
+    basics = _once(
+        F.length("text").alias("n_chars"),
+        (size - size_unspaced).alias("n_spaces"),
+        F.regexp_replace(rest, _PLAIN_LETTERS, "").alias("marked"),
+    )
+    n_chars, n_spaces, marked = F.col("n_chars"), F.col("n_spaces"), F.col("marked")
 
     def complete(counts: Column) -> Column:
-        others = F.length(marked) - _total(counts)
-        return F.concat(F.array(length - F.length(marked) - spaces, spaces, others), counts)
+        plain, others = n_chars - n_spaces - F.length(marked), F.length(marked) - _total(counts)
+        return F.concat(F.array(plain, n_spaces, others), counts)
+
+    counts = let(F.array(*[_count(marked, members) for members in _MARKED_CLASSES]), complete)
+    return packed.select("*", basics).select("*", _once(counts.alias("char_counts")))
+
 
-    return let(F.array(*[_count(marked, members) for members in _MARKED_CLASSES]), complete)
+def _once(*columns: Column) -> Column:
+    """Named columns that the optimizer cannot copy into the loops that use them."""
+    return F.inline_outer(F.array(F.struct(*columns)))
 
 
 def _word_counts(reference: Column) -> Column:
