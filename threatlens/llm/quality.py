@@ -36,7 +36,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.25
     max_word_distance: float = 0.25
     min_chars_to_judge: int = 60
     min_words_to_judge: int = 40
