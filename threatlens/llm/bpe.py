@@ -10,11 +10,14 @@ ever carried out, and the time is linear in the length of the word.
 
 import json
 import math
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -35,6 +38,7 @@ _CHUNK_BYTES = 1 << 20
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 64
 _CACHED_PAIRS = 500_000
+_REUSED_PREFIX_BYTES = 16
 _NO_TOKEN = -1
 
 
@@ -155,7 +159,8 @@ class _Encoder:
 
     def __init__(self, spellings: pa.Array, ranks: dict, origins: dict, specials: dict[bytes, int]):
         self._ranks, self._origins, self._specials = ranks, origins, specials
-        self._pieces: dict[bytes, tuple[int, ...]] = {}
+        self._pieces: dict[bytes, bytes] = {}
+        self._last_tokens = [_NO_TOKEN]
         self._pairs: dict[int, bool] = {}
         spellings = spellings.to_pylist()
         self._sizes = list(map(len, spellings))
@@ -172,17 +177,21 @@ class _Encoder:
         data, offsets = text_bytes(texts)
         cuts = piece_offsets(data, offsets, self._specials)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = self._pieces.get
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [known(piece) or self._encode_piece(piece) for piece in distinct]
-        ids = pa.array(encoded, pa.list_(pa.int32())).take(pieces.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
-
-    def _encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        if piece in self._specials:
-            return (self._specials[piece],)
-        sizes, pairs = self._sizes, self._pairs
-        last_tokens, settled = [_NO_TOKEN], 0
+        encoded = list(map(self._pieces.get, distinct))
+
+        # In sorted order, a new piece takes over the prefixes that it shares with the one before.
+        new = np.flatnonzero([ids is None for ids in encoded])
+        new = new[pc.sort_indices(pieces.dictionary.take(new)).to_numpy()]
+        for place, shared in zip(new.tolist(), _common_prefixes(pieces.dictionary.take(new))):
+            encoded[place] = self._encode_piece(distinct[place], shared)
+        ids, id_offsets = text_bytes(pa.array(encoded, pa.binary()).take(pieces.indices))
+        return list_array(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
+
+    def _encode_piece(self, piece: bytes, settled: int) -> bytes:
+        """The ids of a piece whose first ``settled`` bytes are those of the last one, as int32."""
+        sizes, pairs, last_tokens = self._sizes, self._pairs, self._last_tokens
+        del last_tokens[settled + 1 :]
         for last_byte, token in self._automaton.iter(piece.decode("latin-1")):
             if last_byte == settled:
                 before = last_tokens[-sizes[token]]
@@ -199,12 +208,22 @@ class _Encoder:
         while settled:
             backward.append(token := last_tokens[settled])
             settled -= sizes[token]
-        ids = tuple(backward[::-1])
+        special = self._specials.get(piece)
+        ids = array("i", backward[::-1] if special is None else [special]).tobytes()
         if len(piece) <= _CACHED_PIECE_BYTES:
             self._pieces[piece] = ids
         return ids
 
 
+def _common_prefixes(pieces: pa.Array) -> list[int]:
+    """How many of its first few bytes each piece has in common with the one before it."""
+    data, offsets = text_bytes(pieces)
+    padded = np.pad(data, (0, _REUSED_PREFIX_BYTES))
+    heads, sizes = sliding_window_view(padded, _REUSED_PREFIX_BYTES)[offsets[:-1]], np.diff(offsets)
+    equal = np.logical_and.accumulate(heads[1:] == heads[:-1], axis=1).sum(axis=1)
+    return [0, *np.minimum.reduce([equal, sizes[1:], sizes[:-1]]).tolist()]
+
+
 def _decode(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     """The last of ``spellings`` is empty, and stands for whatever is not a known id."""
     ids, offsets = list_values(lists)

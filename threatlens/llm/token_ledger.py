@@ -8,10 +8,14 @@ large the corpus has become. Tasks add up their rows before the shuffle, so no s
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.llm.bpe import BpeTokenizer
+from threatlens.llm.frames import Arrays, map_texts, pack, unpack
+from threatlens.llm.texts import Words
 from threatlens.sources.tables import Table
 
 Counter = Callable[[DataFrame], DataFrame]
@@ -25,7 +29,11 @@ _SCHEMA = ", ".join([*(f"{key} string" for key in KEYS), *(f"{name} long" for na
 
 def count_words(docs: DataFrame) -> DataFrame:
     """A counter whose tokens are the runs between ASCII white space."""
-    return docs.withColumn("n_tokens", F.zeroifnull(F.regexp_count("text", F.lit(r"[^ \t-\r]+"))))
+
+    def count(texts: pa.Array) -> Arrays:
+        return [np.diff(Words(texts).offsets)]
+
+    return unpack(map_texts(pack(docs, "text"), count, "n_tokens long"), "n_tokens")
 
 
 def bpe_counter(tokenizer: BpeTokenizer) -> Counter:
