@@ -57,6 +57,16 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     assert_carried(result, kept)
 
 
+def test_equal_windows_are_checked_once_and_still_name_all_their_items(spark):
+    # Checked one by one, the chant's windows would meet its text in 900 million places.
+    chant, opening = "la " * 30_000, "Read the question below with care and pick one answer"
+    items = [(n, f"{opening} case{n}") for n in range(300)] + [(300, chant)]
+    docs = documents(spark, [chant, f"So: {opening}", "la la"])
+    found = sorted(find_contamination(docs, frame(spark, ITEMS, items)).collect())
+    expected = [(30_000, [300]), (10, list(range(300))), (0, [])]
+    assert [(row.n_hit, row.item_ids) for row in found] == expected
+
+
 def test_either_side_may_be_empty(spark):
     unmatched = find_contamination(documents(spark, ["a b"]), frame(spark, ITEMS, []))
     assert unmatched.collect() == [(0, 2, 0, False, [], [])]

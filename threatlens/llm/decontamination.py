@@ -4,7 +4,8 @@ See Chaudhuri, Ganti and Kaushik, ICDE 2006, and Xiao and others, WWW 2008. Each
 is the set of its word shingles and their places. A stretch of a document that contains a given
 share of them must contain one of the window's rarest few, its *prefix*; for full containment, the
 very rarest. Only prefixes are joined with the corpus. Their place in the window fixes the stretch,
-which is checked by its length and position and then word by word.
+which is checked by its length and position and then word by word. Equal windows, such as those of
+an instruction that opens every item, are joined and checked as one.
 
 Neither side is collected. Tasks skip the shingles that cannot matter with a Bloom filter of fixed
 size, which gets less selective, but never wrong, as the benchmark grows.
@@ -23,6 +24,7 @@ from threatlens.llm.frames import (
     Arrays,
     Batches,
     broadcast_if_few,
+    digest,
     in_chunks,
     map_batches,
     map_texts,
@@ -58,9 +60,10 @@ def find_contamination(
     - ``hit_spans``: the maximal runs of hit words (``start`` from 0, ``end`` excluded);
     - ``item_ids``: the sorted ids of the items that occur. A null id hits but is not listed.
     """
-    packed = pack(docs, text)
-    scanned, hits = _occurrences(packed, benchmark, window_words, containment, shingle_words)
-    items = hits.groupBy("number").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    windows = checkpoint(_windows(benchmark, window_words, shingle_words, containment))
+    scanned, hits = _occurrences(pack(docs, text), windows, window_words)
+    hits = checkpoint(hits)
+    items = _hit_items(hits, windows)
     found = scanned.join(_hit_spans(hits), "number", "left").join(items, "number", "left")
     return unpack(
         found,
@@ -83,27 +86,20 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which no window occurs. Ids may be null or repeated."""
     rows = pack(docs, text, keep_text=True).withColumn("key", row_key(id_column))
-    keyed = rows.drop("row")
-    found = find_contamination(keyed, benchmark, window_words, containment, shingle_words)
-    contaminated = checkpoint(found.where("contaminated").select("key").distinct())
+    windows = checkpoint(_windows(benchmark, window_words, shingle_words, containment))
+    scanned, hits = _occurrences(rows.drop("row"), windows, window_words)
+    found = scanned.join(hits.select("number").distinct(), "number")
+    contaminated = checkpoint(found.select("key").distinct())
     return unpack(rows.join(broadcast_if_few(contaminated), "key", "left_anti"))
 
 
 def _occurrences(
-    packed: DataFrame,
-    benchmark: DataFrame,
-    window_words: int,
-    containment: float,
-    shingle_words: int,
+    packed: DataFrame, windows: DataFrame, window_words: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows, and the ``item_id``, ``start`` and ``end`` of each occurrence in them."""
-    if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
-        raise ValueError("Windows and shingles need a word, and containment is a share above 0.")
-    share = Fraction(str(containment))
-    windows = checkpoint(_windows(benchmark, window_words, shingle_words, share))
+    """The numbered rows, and the ``window``, ``start`` and ``end`` of each occurrence in them."""
     sizes = {row.size for row in windows.select("size").distinct().collect()}
     placed = F.posexplode("shingles").alias("place", "shingle")
-    tokens = windows.select("*", placed).drop("shingles")
+    tokens = windows.drop("item_id").distinct().select("*", placed).drop("shingles")
     frequencies = _frequencies(packed.select("text"), sizes, _bloom_filter(tokens))
     by_rarity = Window.partitionBy("window").orderBy(F.zeroifnull("frequency"), "shingle", "place")
     prefixes = checkpoint(
@@ -118,13 +114,18 @@ def _occurrences(
     )
     candidates = scanned.select("number", "n_words", F.inline("candidates"))
     pairs = join_many_to_many(prefixes, candidates, "shingle")
-    return scanned.drop("candidates"), checkpoint(_verified(pairs))
+    return scanned.drop("candidates"), _verified(pairs)
 
 
 def _windows(
-    benchmark: DataFrame, window_words: int, shingle_words: int, containment: Fraction
+    benchmark: DataFrame, window_words: int, shingle_words: int, containment: float
 ) -> DataFrame:
-    """Each window's ``words``, its ``shingles`` of ``size`` words, and how many are ``needed``."""
+    """The windows of each ``item_id``, named in ``window`` by a digest of their ``words``.
+
+    Each has its ``shingles`` of ``size`` words, and the number of them that is ``needed``.
+    """
+    if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
+        raise ValueError("Windows and shingles need a word, and containment is a share above 0.")
 
     def cut(texts: pa.Array) -> Arrays:
         words = Words(texts, _SEPARATORS)
@@ -146,13 +147,14 @@ def _windows(
 
     items = pack(benchmark.select("item_id", "text").distinct(), "text")
     schema = "windows array<struct<size int, words array<binary>, shingles array<long>>>"
-    share = f"n_shingles * {containment.numerator}L + {containment.denominator - 1}L"
+    numerator, denominator = Fraction(str(containment)).as_integer_ratio()
+    needed = f"(n_shingles * {numerator}L + {denominator - 1}L) DIV {denominator}L"
     return (
         map_texts(items, cut, schema)
         .select("row.item_id", F.inline("windows"))
-        .withColumn("window", F.monotonically_increasing_id())
+        .withColumn("window", digest(F.array_join(F.col("words").cast("array<string>"), " ")))
         .withColumn("n_shingles", F.size("shingles"))
-        .withColumn("needed", F.expr(f"({share}) DIV {containment.denominator}L"))
+        .withColumn("needed", F.expr(needed))
     )
 
 
@@ -247,7 +249,17 @@ def _verified(pairs: DataFrame) -> DataFrame:
     ))"""
     contained = F.when(long_enough & enough_room, F.expr(overlap) >= F.col("needed"))
     return pairs.where(contained).select(
-        "number", "item_id", start.cast("long").alias("start"), end.alias("end")
+        "number", "window", start.cast("long").alias("start"), end.alias("end")
+    )
+
+
+def _hit_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` behind the windows that occur in each row."""
+    occurring = hits.select("number", "window").distinct()
+    return (
+        join_many_to_many(occurring, windows.select("window", "item_id").distinct(), "window")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
