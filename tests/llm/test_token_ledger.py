@@ -63,6 +63,19 @@ def test_a_batch_counts_once_however_late_it_is_repeated(spark, folder):
     assert rows(ledger.totals()) == {("web", "en", "v1", 4, 2**32, 40)}
 
 
+def test_a_stream_commits_under_its_own_batch_numbers_which_begin_at_zero(spark, folder):
+    ledger, load = TokenLedger(spark, folder), inserted(counts(spark, 5, 7))
+    load.write.parquet(f"{folder}/inbox")
+    changes = spark.readStream.schema(load.schema).parquet(f"{folder}/inbox")
+    writer = changes.writeStream.foreachBatch(lambda batch, number: ledger.commit(number, batch))
+    stream = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/progress")
+    stream.awaitTermination()
+    assert not ledger.commit(0, load)
+    assert rows(ledger.totals(), "n_docs", "n_tokens") == {(2, 12)}
+    with pytest.raises(ValueError, match="needs an id"):
+        ledger.commit("", load)
+
+
 def test_a_batch_that_overdraws_changes_nothing_and_can_be_mended(spark, folder):
     ledger = TokenLedger(spark, folder)
     ledger.commit("load", inserted(counts(spark, 5, 7)))

@@ -76,17 +76,19 @@ class TokenLedger:
         """``n_docs``, ``n_tokens`` and ``n_bytes`` for each group that has documents."""
         return self._table.read()
 
-    def commit(self, batch_id: str, counts: DataFrame) -> bool:
+    def commit(self, batch_id: str | int, counts: DataFrame) -> bool:
         """Add a batch of ``signed_counts`` to the totals, wholly or not at all.
 
         A ``batch_id`` that was committed before changes nothing and returns False, without reading
         the batch, so retries and ``foreachBatch`` are safe. Null keys are groups of their own, null
         signs and counts are 0, repeated rows each count, and other columns are ignored. A batch
-        that would take more from a group than it has is an error.
+        that would take more from a group than it has is an error. An id consists of letters,
+        digits, ``_`` and ``-``; a number is the same id as its digits.
         """
-        if not batch_id:
+        if batch_id in (None, ""):
             raise ValueError("A batch needs an id.")
-        if self._table.is_written(batch_id):
+        tag = str(batch_id)
+        if self._table.is_written(tag):
             return False
         sign = F.col("sign").cast("long")
         delta = counts.select(*KEYS, sign, sign * F.col("n_tokens"), sign * F.col("n_bytes"))
@@ -97,5 +99,5 @@ class TokenLedger:
         group = F.to_json(F.struct(*totals.columns))
         problem = F.concat(F.lit("The batch removes what was never counted: "), group)
         has_documents = F.when(overdrawn, F.raise_error(problem)).otherwise(F.col("n_docs") > 0)
-        self._table.replace(totals.where(has_documents), batch_id)
+        self._table.replace(totals.where(has_documents), tag)
         return True
