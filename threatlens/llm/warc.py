@@ -20,6 +20,7 @@ from threatlens.llm.capture_index import CaptureIndex
 from threatlens.llm.frames import Arrays, Batches, digest, map_batches, rows_of, to_columns
 from threatlens.llm.member_files import MemberReader, new_member_file
 from threatlens.operators.scaling import join_skewed, top_per_group
+from threatlens.session import checkpoint
 from threatlens.sources.files import FileSystem
 
 _PLACE = "struct<file string, offset long, length long>"
@@ -92,8 +93,7 @@ class WebArchive:
             payload.alias("payload"),
         )
         small = F.col("size") < min_revisit_bytes if min_revisit_bytes else F.lit(False)
-        order = [F.asc_nulls_last("page_id"), F.asc_nulls_last("url")]
-        firsts = top_per_group(rows.where(~small), ["content"], order).union(rows.where(small))
+        firsts = _first_per_content(rows.where(~small)).union(rows.where(small))
         responses = written(firsts.withColumn("original", F.lit(None).cast("int")), "responses")
         revisits = written(_revisits(rows.where(~small).drop("payload"), responses), "revisits")
         self.index.write(responses.union(revisits).drop("content"), block_lines)
@@ -153,16 +153,22 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return header, rest[:length].partition(_BLANK_LINE)[2]
 
 
+def _first_per_content(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    order = [F.asc_nulls_last("page_id"), F.asc_nulls_last("url"), *tie_breakers]
+    return top_per_group(rows, ["content"], order)
+
+
 def _revisits(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """The rows for which no response was written, each with the response that has its content."""
-    copies = rows.groupBy("page_id", "url", "content", "size").count()
+    """The rows for which no response was written, each with the response that has its content.
+
+    Numbers tell repeated rows apart, so however many there are, they need not meet in one task.
+    """
+    numbered = checkpoint(rows.withColumn("number", F.monotonically_increasing_id()))
+    answered = _first_per_content(numbered, "number").selectExpr("content", "number AS answered")
     originals = responses.select("content", F.struct("*").alias("original"))
-    is_original = F.struct("page_id", "url") == F.struct("original.page_id", "original.url")
-    others = F.col("count") - is_original.cast("int")
     return (
-        join_skewed(copies, originals, "content")
-        .where(others > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), others)))
+        join_skewed(numbered, originals.join(answered, "content"), "content")
+        .where("number != answered")
         .select("page_id", "url", "content", "size", F.lit(b"").alias("payload"), "original")
         .hint("rebalance")
     )
