@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from tests.builders import frame
 from tests.llm.samples import with_clashing_columns
 from tests.support import AS_IF_LARGE, evaluate, rows, settings
-from threatlens.llm.capture_index import url_key
+from threatlens.llm.capture_index import CaptureIndex, url_key
 from threatlens.llm.warc import WebArchive, parse_record
 
 TRICKY = "é😀\0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -82,6 +82,15 @@ def test_lookups_span_blocks_and_shards(spark, archive):
     assert in_domain == Counter([4, 9, None, 7])
 
 
+def test_nested_domains_find_each_capture_once_and_on_any_port(spark, folder):
+    inside = ["a.org/x", "a.org:8080/", "b.a.org", "c.b.a.org:81/y", "http://[::1]:82/"]
+    outside = ["a-b.org", "a0.org", "ab.org", "a.net", "http://[::2]/", None]
+    index = CaptureIndex(spark, folder, "page_id long, url string")
+    index.write(frame(spark, index.schema, enumerate(inside + outside)), 2, shard_blocks=1)
+    domains = "a.org", "www.a.org", "c.b.a.org", "[::1]"
+    assert found_ids(spark, index.find_domains, *domains) == Counter(range(len(inside)))
+
+
 def test_the_files_are_plain_warc_and_sorted_index_lines(archive, location):
     stream = b"".join(gzip.decompress(file.read_bytes()) for file in location.glob("records/*"))
     assert stream.count(b"WARC/1.1\r\nWARC-Type: ") == len(PAGES)

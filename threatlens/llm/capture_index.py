@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threatlens.llm.frames import Arrays, Batches, map_batches, rows_of, to_columns
 from threatlens.llm.member_files import MemberReader, new_member_file
 from threatlens.llm.texts import ranges
-from threatlens.operators.scaling import collect_bounded
+from threatlens.operators.scaling import collect_bounded, join_skewed
 from threatlens.sources.files import FileSystem
 
 MAX_SHARDS = 200_000
@@ -26,6 +26,7 @@ _URL = (
     r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?(?:[^/?#@]*@)?"
     r"(\[[^\]]*\]|[^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
 )
+_HOST_OF_KEY = r"^(\[[^\]]*\]|[^:)]*)"
 _LEVEL = 6
 
 
@@ -83,13 +84,25 @@ class CaptureIndex:
         return self._between(keys.withColumn("high", F.concat("low", F.lit("!"))))
 
     def find_domains(self, domains: DataFrame, domain: str = "domain") -> DataFrame:
-        """The captures of each domain and its subdomains, on default ports."""
-        hosts = domains.select(F.substring_index(url_key(domains[domain]), ")", 1).alias("host"))
-        bounds = F.expr("host || ')' AS low"), F.expr("host || '-' AS high")
-        return self._between(hosts.distinct().select(*bounds))
-
-    def _between(self, bounds: DataFrame) -> DataFrame:
-        """The captures with a key from ``low`` up to but not including ``high``."""
+        """Each capture, once, of one of the domains or their subdomains, on any port."""
+        host = F.regexp_extract(url_key(domains[domain]), _HOST_OF_KEY, 0)
+        hosts = domains.select(host.alias("host")).distinct()
+        depth = F.explode(F.sequence(F.lit(1), F.size(F.split("host", ",")))).alias("depth")
+        parents = hosts.select("host", depth).select(
+            "host", F.expr("substring_index(host, ',', depth) AS parent")
+        )
+        covered = join_skewed(parents.where("parent != host"), hosts.toDF("parent"), "parent")
+        outermost = hosts.join(covered.select("host"), "host", "left_anti")
+        # In a key, a host is followed by ")" and the path, "," and a subdomain, or ":" and a port.
+        bounds = "stack(2, host || ')', host || '-', host || ':', host || ';') AS (low, high)"
+        return self._between(outermost.selectExpr(bounds), wide=True)
+
+    def _between(self, bounds: DataFrame, wide: bool = False) -> DataFrame:
+        """The captures with a key from ``low`` up to but not including ``high``.
+
+        A few ``wide`` ranges can cover many shards, so they are shared among tasks by shard and not
+        by their own size.
+        """
         listed = self.spark.read.schema(_SHARD).parquet(f"{self.location}/shards")
         listed = collect_bounded(listed, MAX_SHARDS)
         if listed is None:
@@ -118,8 +131,9 @@ class CaptureIndex:
             return to_columns(matching_lines(batches))
 
         routed = map_batches(bounds, route, "shard int, low string, high string")
-        ordered = routed.hint("rebalance", "shard").sortWithinPartitions("shard", "low")
-        found = map_batches(ordered, search, "capture string")
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = routed.repartition(tasks, "shard") if wide else routed.hint("rebalance", "shard")
+        found = map_batches(dealt.sortWithinPartitions("shard", "low"), search, "capture string")
         return found.select(F.inline(F.array(F.from_json("capture", self.schema))))
 
 
