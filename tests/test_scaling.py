@@ -5,7 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, executed_plan, rows, settings
-from threatlens.operators.ordering import with_preceding_max, with_preceding_sums
+from threatlens.operators.ordering import (
+    with_place_among_many,
+    with_preceding_max,
+    with_preceding_sums,
+)
 from threatlens.operators.scaling import (
     collect_bounded,
     join_many_to_many,
@@ -78,6 +82,16 @@ def test_running_values_equal_those_of_one_window(spark, groups):
     assert rows(with_preceding_max(data, groups, order, peak=amount)) == rows(peaks)
 
 
+@pytest.mark.parametrize("limit", [10, 500])
+def test_places_are_the_same_in_one_task_and_in_ranges(spark, limit):
+    data = spark.range(500).selectExpr("id % 7 AS n", "nullif(id, 3) AS name")
+    order = F.desc("n"), F.asc_nulls_last("name")
+    placed = with_place_among_many(data, *order, max_rows_in_one_task=limit)
+    expected = sorted(rows(data), key=lambda row: (-row[0], row[1] is None, row[1]))
+    assert rows(placed) == {(*row, place) for place, row in enumerate(expected, 1)}
+    assert placed.dtypes[-1] == ("place", "int")
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = spark.range(0, 10, numPartitions=1), spark.range(0, 10**12, numPartitions=1)
     assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -13,12 +13,24 @@ from threatlens.session import checkpoint
 
 Order = Sequence[Column | str]
 
+_MAX_ROWS_IN_ONE_TASK = 100_000
+
 
 def with_place(frame: DataFrame, *order: Column | str) -> DataFrame:
     """Number a top-k list or a summary per enumeration value. Not for frames that grow."""
     return frame.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def with_place_among_many(
+    frame: DataFrame, *order: Column | str, max_rows_in_one_task: int = _MAX_ROWS_IN_ONE_TASK
+) -> DataFrame:
+    """``with_place`` for a frame of unknown size, such as a summary per value of a free column."""
+    if frame.count() <= max_rows_in_one_task:
+        return with_place(frame, *order)
+    from_zero = with_preceding_sums(frame, [], order, place=F.lit(1))
+    return from_zero.withColumn("place", (F.col("place") + 1).cast("int"))
+
+
 def with_preceding_sums(
     frame: DataFrame, groups: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:

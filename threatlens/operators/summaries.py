@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.operators.ordering import with_place
+from threatlens.operators.ordering import with_place, with_place_among_many
 from threatlens.operators.scaling import top_per_group
 
 _GRID_SLOTS = 16
@@ -60,9 +60,9 @@ def severity_distribution(reports: DataFrame) -> DataFrame:
 
 def severity_share(reports: DataFrame) -> DataFrame:
     """Reports per severity with their percentage: the slices of a donut chart."""
-    percentage = 100 * F.col("n") / F.sum("n").over(Window.partitionBy())
+    percentage = 100 * F.col("n") / reports.count()
     shares = severity_distribution(reports).withColumn("percentage", percentage)
-    return with_place(shares, F.desc("n"), F.asc_nulls_last("severity"))
+    return with_place_among_many(shares, F.desc("n"), F.asc_nulls_last("severity"))
 
 
 def timeline(reports: DataFrame) -> DataFrame:
@@ -132,4 +132,4 @@ def batch_totals(annotated: DataFrame, *groups: str) -> DataFrame:
 def category_distribution(annotated: DataFrame) -> DataFrame:
     """The totals of an annotated batch per primary category, largest first."""
     totals = batch_totals(annotated, "category")
-    return with_place(totals, F.desc("n_reports"), F.asc_nulls_last("category"))
+    return with_place_among_many(totals, F.desc("n_reports"), F.asc_nulls_last("category"))
