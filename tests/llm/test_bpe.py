@@ -12,7 +12,7 @@ from tests.builders import frame
 from tests.llm.samples import ODD_TEXTS, assert_carried, documents, prose, with_clashing_columns
 from tests.support import executed_plan
 from threatlens.llm.bpe import BpeTokenizer
-from threatlens.llm.pretokenize import piece_offsets
+from threatlens.llm.pretokenize import character_classes, piece_offsets
 from threatlens.llm.texts import binary_array, text_bytes
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -23,7 +23,8 @@ FRAGMENTS = [*"'sStrelvmd é漢1²!😀\n\t\x1c\x85 　́", "  ", "'ll", "'re"]
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<s>", "<s", ">"])).map("".join), min_size=1))
 def test_pieces_are_the_matches_of_the_split_pattern(texts):
     data, offsets = text_bytes(pa.array(texts))
-    pieces = binary_array(data, piece_offsets(data, offsets, [b"<s>"])).cast(pa.string())
+    cuts = piece_offsets(data, offsets, [b"<s>"], character_classes())
+    pieces = binary_array(data, cuts).cast(pa.string())
     parts = [part for text in texts for part in regex.split("(<s>)", text)]
     expected = [[part] if part == "<s>" else SPLIT.findall(part) for part in parts]
     assert pieces.to_pylist() == sum(expected, [])
@@ -52,6 +53,17 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, tokenizer, libr
     assert "Exchange" not in executed_plan(result)
 
 
+@pytest.mark.parametrize("follower", ["'s", "a", "1", " "])
+def test_every_code_point_is_split_and_encoded_as_in_the_library(
+    tokenizer, library_tokenizer, follower
+):
+    characters = [chr(code) + follower for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(characters[start : start + 256]) for start in range(0, len(characters), 256)]
+    expected = library_tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    found = tokenizer.encoder_factory()().encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids, right in zip(texts, found, expected) if ids != right.ids] == []
+
+
 def merged_step_by_step(word, merges):
     parts = [bytes([byte]) for byte in word]
     ranks = {pair: rank for rank, pair in enumerate(merges)}

@@ -11,7 +11,8 @@ ever carried out, and the time is linear in the length of the word.
 import json
 import math
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -31,7 +32,7 @@ from threatlens.llm.frames import (
     pack,
     unpack,
 )
-from threatlens.llm.pretokenize import piece_offsets
+from threatlens.llm.pretokenize import character_classes, piece_offsets
 from threatlens.llm.texts import binary_array, list_array, list_values, text_bytes
 
 _CHUNK_BYTES = 1 << 20
@@ -43,7 +44,10 @@ _NO_TOKEN = -1
 
 
 class BpeTokenizer:
-    """The ids of byte strings, the ``merges`` in order, and the ids of special tokens."""
+    """The ids of byte strings, the ``merges`` in order, and the ids of special tokens.
+
+    ``spellings`` has the bytes of each id, and after them one empty entry.
+    """
 
     def __init__(
         self,
@@ -55,7 +59,7 @@ class BpeTokenizer:
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         self.specials = {text.encode(): number for text, number in (specials or {}).items()}
         spellings = {number: token for token, number in [*tokens.items(), *self.specials.items()]}
-        self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
+        self.spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
 
         self._ranks = {(tokens[left], tokens[right]): n for n, (left, right) in enumerate(merges)}
         self._origins = {tokens[bytes([byte])]: (-1, None, None) for byte in range(256)}
@@ -111,7 +115,7 @@ class BpeTokenizer:
 
         A null list is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
         """
-        spellings = self._spellings
+        spellings = self.spellings
 
         def decode(lists: pa.Array) -> Arrays:
             return [_decode(lists, spellings)]
@@ -119,14 +123,18 @@ class BpeTokenizer:
         packed = encoded.select(carried(encoded.drop(ids)), encoded[ids].alias("ids"))
         return unpack(map_texts(packed, decode, "text string", column="ids"), "text")
 
+    def encoder_factory(self, specials: bool = True) -> Callable[[], "BpeEncoder"]:
+        """What a task calls to get its own encoder. Without ``specials``, these are plain text."""
+        tables = self.spellings, self._ranks, self._origins, character_classes()
+        return partial(BpeEncoder, *tables, self.specials if specials else {})
+
     def _encode(self, docs: DataFrame, text: str, also_decode: bool) -> DataFrame:
-        context = docs.sparkSession.sparkContext
-        tables = context.broadcast((self._spellings, self._ranks, self._origins, self.specials))
+        tables = docs.sparkSession.sparkContext.broadcast((self.spellings, self.encoder_factory()))
 
         def encode(batches: Batches) -> Iterator[Arrays]:
             encoder = None
             for chunk in in_chunks(batches, _CHUNK_BYTES):
-                encoder = encoder or _Encoder(*tables.value)
+                encoder = encoder or tables.value[1]()
                 ids = encoder.encode(chunk["text"])
                 yield chunk["row"], ids, *([_decode(ids, tables.value[0])] if also_decode else [])
 
@@ -154,11 +162,19 @@ def _stay_apart(left: int, right: int, ranks: dict, origins: dict, limit: float
     return False
 
 
-class _Encoder:
+class BpeEncoder:
     """One task's automaton, and its bounded memory of the pieces and pairs that it has seen."""
 
-    def __init__(self, spellings: pa.Array, ranks: dict, origins: dict, specials: dict[bytes, int]):
-        self._ranks, self._origins, self._specials = ranks, origins, specials
+    def __init__(
+        self,
+        spellings: pa.Array,
+        ranks: dict,
+        origins: dict,
+        class_of: np.ndarray,
+        specials: dict[bytes, int],
+    ):
+        self._ranks, self._origins = ranks, origins
+        self._class_of, self._specials = class_of, specials
         self._pieces: dict[bytes, bytes] = {}
         self._last_tokens = [_NO_TOKEN]
         self._pairs: dict[int, bool] = {}
@@ -175,7 +191,7 @@ class _Encoder:
         if len(self._pairs) > _CACHED_PAIRS:
             self._pairs.clear()
         data, offsets = text_bytes(texts)
-        cuts = piece_offsets(data, offsets, self._specials)
+        cuts = piece_offsets(data, offsets, self._specials, self._class_of)
         pieces = binary_array(data, cuts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._pieces.get, distinct))

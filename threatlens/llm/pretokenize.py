@@ -7,25 +7,46 @@ It equals the matches of this pattern, after special tokens have been cut out::
 
 import re
 from collections.abc import Collection
+from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from threatlens.llm.texts import ranges
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})|")
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 
-def piece_offsets(data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]) -> np.ndarray:
-    """The offsets of the pieces of the texts in ``data``. Each of ``specials`` is one piece."""
+@cache
+def character_classes() -> np.ndarray:
+    """The class of every code point, as the pattern engine of ``tokenizers`` sees it.
+
+    Each Unicode version adds letters and digits, so a table from elsewhere would give other ids.
+    """
+    codes = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
+    everything = codes.tobytes().decode("utf-32-le")
+    classes = np.full(0x110000, _OTHER, np.uint8)
+    for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}.items():
+        members = Replace(Regex(others), "").normalize_str(everything)
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
+    return classes
+
+
+def piece_offsets(
+    data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes], class_of: np.ndarray
+) -> np.ndarray:
+    """The offsets of the pieces of the texts in ``data``, given the ``character_classes``.
+
+    Each of ``specials`` is one piece.
+    """
     raw = data.tobytes()
     starts, ends = _special_spans(raw, offsets, specials)
     fixed = np.zeros(len(data) + 1, bool)
     fixed[offsets] = fixed[starts] = fixed[ends] = True
 
-    classes = _byte_classes(data, raw)
+    classes = _byte_classes(data, raw, class_of)
     cuts = fixed.copy()
     cuts[1:-1] |= (classes[1:] != classes[:-1]) & (data[:-1] != ord(" "))
 
@@ -53,21 +74,11 @@ def _special_spans(raw: bytes, offsets: np.ndarray, specials: Collection[bytes])
     return np.array(spans, np.int64).reshape(-1, 2).T
 
 
-def _class_of(code: int) -> int:
-    return _CLASS.match(chr(code)).lastindex or _OTHER
-
-
-def _byte_classes(data: np.ndarray, raw: bytes) -> np.ndarray:
+def _byte_classes(data: np.ndarray, raw: bytes, class_of: np.ndarray) -> np.ndarray:
     """For each byte, the class of the character that it belongs to."""
-    classes = np.frombuffer(bytearray(raw.translate(_ASCII_CLASSES)), np.uint8)
+    classes = np.frombuffer(bytearray(raw.translate(class_of[:256].tobytes())), np.uint8)
     beyond_ascii = np.flatnonzero(data >= 0x80)
     wide = data[beyond_ascii]
-    codes = np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), np.int32)
-    table = np.bincount(codes)
-    present = np.flatnonzero(table)
-    table[present] = list(map(_class_of, present))
-    classes[beyond_ascii] = table[codes][np.cumsum(wide >= 0xC0) - 1]
+    codes = np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), "<u4")
+    classes[beyond_ascii] = class_of[codes][np.cumsum(wide >= 0xC0) - 1]
     return classes
-
-
-_ASCII_CLASSES = bytes(map(_class_of, range(128))).ljust(256, b"\0")
