@@ -7,5 +7,6 @@ The operators share these rules unless their docstring says otherwise:
 - The input's other columns are carried along, nulls included. A column that has the name of a
   result column is replaced by it.
 
-Those that run Python set ``spark.sql.execution.arrow.maxBytesPerBatch`` if the session has not.
+No operator changes the session. A job whose session does not come from ``build_session`` should
+begin with ``frames.limit_arrow_batches``, as those in ``queries`` do.
 """

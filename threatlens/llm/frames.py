@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,15 @@ _CHUNK_ROWS = 2048
 _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """For the start of a job: send Python 8 MB at a time, unless the session has its own limit.
+
+    Each task holds several copies of a batch outside the heap, which Spark's 64 MB may exhaust.
+    """
+    if spark.conf.get(_ARROW_BATCH_SIZE, None) is None:
+        spark.conf.set(_ARROW_BATCH_SIZE, "8m")
+
+
 def pack(frame: DataFrame, text: str, keep_text: bool = False) -> DataFrame:
     """Reduce a frame to ``text``, never null, and a struct ``row`` of its other columns.
 
@@ -61,13 +70,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Arrays]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns as arrays, in the schema's order.
-
-    Each task holds several copies of a batch outside the heap, so batches are limited to 8 MB in
-    place of Spark's 64, unless the session has a limit of its own.
-    """
-    if frame.sparkSession.conf.get(_ARROW_BATCH_SIZE, None) is None:
-        frame.sparkSession.conf.set(_ARROW_BATCH_SIZE, "8m")
+    """``mapInArrow`` for a function that yields its columns as arrays, in the schema's order."""
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
