@@ -88,3 +88,46 @@ SELECT doc_id, len(w) AS n_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (doc_id)
 """
+
+_NEAREST_CENTROIDS = """
+nearest_{n} AS MATERIALIZED (
+    SELECT number, vec_id, point, cluster, centroid,
+        [point[i] - centroid[i] FOR i IN range(1, 65)] AS gaps,
+        list_sum([gap * gap FOR gap IN gaps])::BIGINT AS distance
+    FROM points, centroids_{n}
+    QUALIFY row_number() OVER (PARTITION BY number ORDER BY distance, cluster) = 1
+)"""
+_MOVED_CENTROIDS = """
+means_{n} AS (
+    SELECT cluster, i, floor(sum(point[i]) / count(*))::BIGINT AS mean
+    FROM nearest_{n}, range(1, 65) AS places(i) GROUP BY cluster, i
+),
+centroids_{next} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{n}
+    LEFT JOIN (SELECT cluster, list(mean ORDER BY i) AS moved FROM means_{n} GROUP BY cluster)
+        USING (cluster)
+)"""
+_ROUNDS = ",".join(
+    f"{_NEAREST_CENTROIDS},{_MOVED_CENTROIDS}".format(n=n, next=n + 1) for n in range(3)
+)
+
+EMBEDDING_CLUSTERS = f"""
+WITH
+points AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, vec_id,
+        [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), point) - 1)::INTEGER AS cluster,
+        point AS centroid
+    FROM points QUALIFY cluster < 16
+),{_ROUNDS},{_NEAREST_CENTROIDS.format(n=3)}
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM nearest_3
+"""
