@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from copy import deepcopy
 from fractions import Fraction
 from itertools import combinations
 
@@ -89,3 +90,52 @@ def contamination(
                     hit.update(words.keys() & places)
                     found.add(item_id)
     return len(words), hit, sorted(found - {None})
+
+
+def token_alignments(texts: list, byte_level, pieces) -> tuple[list[tuple], Counter]:
+    """Per text: tokens of A and B, groups, links, best links, summed counts and written groups.
+
+    The tokenizers are those of the libraries. The second result counts the links by their ids.
+    """
+    byte_level = deepcopy(byte_level)
+    byte_level.encode_special_tokens = True
+
+    def spelled(number: int) -> bytes:
+        piece = pieces.id_to_piece(number)
+        is_byte = re.fullmatch("<0x..>", piece)
+        return bytes.fromhex(piece[3:5]) if is_byte else piece.replace("▁", " ").encode()
+
+    aligned = []
+    for text in texts:
+        b = pieces.encode(text or "")
+        if not text or b"".join(map(spelled, b)) != f" {text}".encode():
+            aligned.append(([], []))
+            continue
+        encoding = byte_level.encode(f" {text}", add_special_tokens=False)
+        a = encoding.ids
+        a_at = [i for i, token in enumerate(encoding.tokens) for _ in token]
+        b_at = [j for j, number in enumerate(b) for _ in spelled(number)]
+        groups, links, before = [], [], (-1, -1)
+        for i, j in dict.fromkeys(zip(a_at, b_at, strict=True)):
+            if i > before[0] and j > before[1]:
+                groups.append(([], []))
+            groups[-1][0].extend([a[i]] * (i > before[0]))
+            groups[-1][1].extend([b[j]] * (j > before[1]))
+            links.append((a[i], b[j]))
+            before = i, j
+        aligned.append((groups, links))
+
+    counts = Counter(link for _, links in aligned for link in links)
+    highest = {b_id: count for (_, b_id), count in reversed(counts.most_common())}
+    results = [
+        (
+            *(sum(len(group[side]) for group in groups) for side in (0, 1)),
+            len(groups),
+            len(links),
+            sum(counts[link] == highest[link[1]] for link in links),
+            sum(counts[link] for link in links),
+            ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups),
+        )
+        for groups, links in aligned
+    ]
+    return results, counts

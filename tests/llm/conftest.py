@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from threatlens.llm.bpe import BpeTokenizer
 
@@ -20,3 +21,9 @@ def tokenizer(tokenizer_file) -> BpeTokenizer:
 @pytest.fixture(scope="session")
 def library_tokenizer(tokenizer_file):
     return pytest.importorskip("tokenizers").Tokenizer.from_file(tokenizer_file)
+
+
+@pytest.fixture(scope="session")
+def library_pieces(tokenizer_file) -> SentencePieceProcessor:
+    folder = os.path.dirname(tokenizer_file)
+    return SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
