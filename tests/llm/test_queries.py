@@ -33,11 +33,12 @@ def in_fold(ids, fold, of):
         pytest.param(queries.near_duplicates, sql.NEAR_DUPLICATES, id="near_duplicates"),
         pytest.param(queries.benchmark_overlap, sql.BENCHMARK_OVERLAP, id="benchmark_overlap"),
         pytest.param(queries.quality_verdicts, sql.TEXT_MEASURES, id="text_measures"),
+        pytest.param(queries.embedding_clusters, sql.EMBEDDING_CLUSTERS, id="embedding_clusters"),
     ],
 )
 def test_query_matches_sql(spark, tiny_data_dir, query, statement):
     with sql_connection(tiny_data_dir) as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{tiny_data_dir}/{name}.parquet").create_view(name)
         expected = database.sql(statement).to_arrow_table()
     assert_same_table(query(spark, tiny_data_dir).select(expected.column_names).toArrow(), expected)
@@ -99,3 +100,23 @@ def test_token_digests_are_those_of_the_library(spark, tiny_data_dir, library_to
 
     found = by_id(queries.token_round_trip(spark, tiny_data_dir))
     assert found.values.tolist() == list(map(digests, given(tiny_data_dir, "documents").text))
+
+
+def test_quality_scores_agree_with_held_out_labels(spark, data_dir):
+    found = by_id(queries.quality_scores(spark, data_dir))
+    assert found.index.equals(given(data_dir, "documents").index)
+    assert (found.held_out == in_fold(found.index, 0, of=5)).all()
+    assert found.score.between(0, 1).all() and (found.predicted == (found.score >= 0.3)).all()
+    held_out = given(data_dir, "labels").join(found).query("held_out")
+    predicted = held_out.groupby("quality").predicted.mean()
+    assert predicted[0] < 0.1 and predicted[1] > 0.97
+
+
+def test_token_alignments_are_those_of_the_libraries(
+    spark, tiny_data_dir, library_tokenizer, library_pieces
+):
+    texts = given(tiny_data_dir, "documents").text
+    expected, _ = brute_force.token_alignments(texts, library_tokenizer, library_pieces)
+    assert by_id(queries.token_alignments(spark, tiny_data_dir)).values.tolist() == [
+        [*counts, groups and sha256(groups.encode()).hexdigest()] for *counts, groups in expected
+    ]

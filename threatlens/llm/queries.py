@@ -5,24 +5,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatlens.llm.alignment import align_tokens
 from threatlens.llm.bpe import BpeTokenizer
+from threatlens.llm.centroids import CentroidModel, cluster_inertias
 from threatlens.llm.decontamination import find_contamination
+from threatlens.llm.frames import limit_arrow_batches
 from threatlens.llm.hidden_markov import HiddenMarkovModel
 from threatlens.llm.language_id import LanguageProfiles
 from threatlens.llm.main_text import extract_main_text
 from threatlens.llm.minhash import MinHash
 from threatlens.llm.near_duplicates import near_duplicate_groups
 from threatlens.llm.quality import LanguageReferences
+from threatlens.llm.quality_classifier import QualityClassifier
 from threatlens.llm.repeated_passages import remove_repeated_bytes
+from threatlens.llm.sentence_pieces import PieceTokenizer
 from threatlens.llm.warc import WebArchive
-from threatlens.session import new_workspace
+from threatlens.session import checkpoint, new_workspace
 from threatlens.sources.files import FileSystem
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A Parquet table of the folder, shared among all cores if it is too small to be split."""
+    """Begin a job on a table of the folder. One too small to be split is dealt to all cores."""
+    limit_arrow_batches(spark)
     path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     is_small = FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES
     return spark.read.parquet(path).repartition(cores) if is_small else spark.read.parquet(path)
@@ -34,6 +40,12 @@ def default_tokenizer(folder: str | None = None) -> BpeTokenizer:
     return BpeTokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
+def default_piece_tokenizer(folder: str | None = None) -> PieceTokenizer:
+    """The SentencePiece BPE with 32,000 ids, from ``folder`` or else from ``$TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return PieceTokenizer.from_file(os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 over three-word shingles."""
     return near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
@@ -113,6 +125,38 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a network trained on four fifths of the labels."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_in_fold(0, of=5))
+    return QualityClassifier.fit(docs, labels).score(docs, threshold=0.3)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its sentence pieces."""
+    aligned = align_tokens(_texts(spark, data_dir), default_tokenizer(), default_piece_tokenizer())
+    groups_sha256 = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.per_document().withColumn("groups_sha256", groups_sha256).drop("groups")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among 16 clusters after three rounds of k-means, and their inertia."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = CentroidModel.fit(vectors, dimensions=64, clusters=16, rounds=3, scale=64, seed=1)
+    assigned = checkpoint(model.assign(vectors))
+    inertias = checkpoint(cluster_inertias(assigned))
+    inertia = inertias.agg(F.sum("cluster_inertia")).first()[0]
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    per_cluster = inertias.join(model.table(spark), "cluster").select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    described = assigned.join(F.broadcast(per_cluster), "cluster")
+    return described.select(*assigned.columns, *per_cluster.columns[1:])
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")
 
