@@ -1,14 +1,17 @@
 """Main-text extraction. All pages are made up for the tests."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame
+from tests.llm import plain_pages
 from tests.llm.samples import assert_carried, with_clashing_columns
 from tests.support import executed_plan
+from threatlens.llm import main_text as extraction
 from threatlens.llm.html_tree import parse
 from threatlens.llm.main_text import composite_density, extract_main_text, main_text
 
@@ -45,6 +48,67 @@ def test_the_article_is_found_in_any_layout(name):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[name]}") == EXPECTED
 
 
+PARAGRAPHS = [f"Paragraph {number} has a sentence. " * 7 + "End." for number in range(8)]
+HALF, OTHER_HALF = ("".join(f"<p>{text}</p>" for text in PARAGRAPHS[n : n + 4]) for n in (0, 4))
+BODY = HALF + OTHER_HALF
+
+MISLEADING = {
+    "topic_class": f"<article class='post category-social-media'><h2>Title</h2>{BODY}</article>",
+    "unlucky_class": f"<div class='promo-page'><h2>Title</h2>{BODY}</div>",
+    "form_around_all": f"<form id=page><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form>",
+    "layout_class": f"<h1>Title</h1><div class='content has-sidebar'>{BODY}</div>",
+    "unlucky_body_class": f"<h1>Title</h1><div class='sidebar-left'>{BODY}</div>",
+    "chapter_ids": f"<article><h1>Title</h1><section id='related-work'>{HALF}</section>"
+    f"<section id='discussion'>{OTHER_HALF}</section></article>",
+    "body_beside_article": "<article><h1>Title</h1>"
+    + BODY.replace("</p>", "</p></article><div>", 1),
+    "live_blog": "<article><h1>Title</h1>"
+    + "".join(f"<article><p>{text}</p></article>" for text in PARAGRAPHS),
+    "links_inside": f"<article><h1><a href='/'>Title</a></h1>{HALF}"
+    f"<p><a href='/x'>Buy it now</a></p>{OTHER_HALF}"
+    "<div><a href='/1'>Previous post</a></div><a href='/3'>Next post</a></article>",
+    "two_columns": f"<div><h1>Title</h1>{HALF}</div><div>{LINKS}</div><div>{OTHER_HALF}</div>",
+}
+
+
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav><footer>{OTHER}</footer>"], ids=len)
+@pytest.mark.parametrize("name", MISLEADING)
+def test_markup_that_misleads_costs_no_text(name, menu):
+    assert main_text(menu + MISLEADING[name]).split("\n") == ["Title", *PARAGRAPHS]
+
+
+def test_the_choice_equals_a_plain_one_on_random_pages():
+    rng = random.Random(0)
+    pages = [plain_pages.random_page(rng) for _ in range(500)]
+    expected = list(map(plain_pages.chosen_words, pages))
+    assert [main_text(plain_pages.html(page)).split() for page in pages] == expected
+    shares = [len(kept) / len(plain_pages.words(page)) for page, kept in zip(pages, expected)]
+    assert sum(0 < share < 1 for share in shares) > 400
+
+
+def test_density_and_not_the_number_of_blocks_decides(monkeypatch):
+    prices = "<div>" + "<div><b>Item</b> <i>9</i></div>" * 12 + "</div>"
+    page = f"<div>{LINKS}</div>{prices}<div><p>{FIRST}</p><p>{SECOND}</p></div>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+    monkeypatch.setattr(extraction, "composite_density", lambda node, body: 1.0)
+    assert FIRST not in main_text(page)
+
+
+def test_of_equal_density_sums_the_first_is_the_peak():
+    def half(note):
+        return f"<div><div>{note}</div><div><p>{FIRST}</p><p>{SECOND}</p></div></div>"
+
+    lines = main_text(half("beside the core") + half("joins whole")).split("\n")
+    assert lines == [FIRST, SECOND, "joins whole", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("story", ["", "a", "Two words"])
+def test_an_advert_does_not_stand_in_for_a_short_or_missing_article(story):
+    article = f"<article><h1>{story}</h1><p><b>{story}<br></article>"
+    page = f"<nav>{LINKS}</nav><div class=ad>{OTHER[:90]}</div>{article}<footer>{OTHER}</footer>"
+    assert main_text(page) == f"{story}\n{story}".strip()
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -55,6 +119,7 @@ def test_the_article_is_found_in_any_layout(name):
         ("<p>cut <a href='unfinished", "cut"),
         ("<p>kept<!-- never closed <p>no", "kept"),
         ("just text", "just text"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         (f"<nav>{LINKS}</nav><script>never closed", ""),
     ],
 )

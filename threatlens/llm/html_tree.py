@@ -1,7 +1,9 @@
 """A forgiving reader that turns HTML into a tree of block elements and their runs of text."""
 
 import re
+from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,17 +41,32 @@ _TOKEN = re.compile(
 
 
 class Node:
-    """An element, or with the tag ``""`` a run of text. ``tags`` counts the tags below it."""
+    """An element or, with the tag ``""``, a run of text or of loose content between blocks.
+
+    ``tags`` counts the tags below it. It ``is_box`` if it is a block or holds one.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Node | None"):
         self.tag = tag
         self.attributes = attributes
         self.parent = parent
         self.children: list[Node] = []
-        self.is_block = tag in _BLOCKS or tag in ("br", "hr")
+        self.is_box = tag in _BLOCKS or parent is None
+        self.is_block = self.is_box or tag in ("br", "hr")
         self.in_link = parent is not None and (parent.in_link or tag == "a")
         self.text = ""
         self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.factor = 1.0
+
+    def adopt(self, children: list["Node"]) -> "Node":
+        self.children = children
+        for child in children:
+            child.parent = self
+            self.chars += child.chars
+            self.link_chars += child.link_chars
+            self.tags += child.tags + bool(child.tag)
+            self.link_tags += child.link_tags + (child.tag == "a")
+        return self
 
 
 def parse(html: str) -> list[Node]:
@@ -58,29 +75,54 @@ def parse(html: str) -> list[Node]:
     Comments, scripts, styles and the title are left out. Open paragraphs, items and cells end where
     a browser ends them, stray end tags are ignored, and nothing here recurses.
     """
-    nodes = [Node("body", "", None)]
-    stack = _OpenElements(nodes[0])
+    elements = [Node("body", "", None)]
+    stack = _OpenElements(elements[0])
     for text, _, closing, tag, attributes in _TOKEN.findall(html):
         if text:
             node = stack.add("", "")
             node.text = unescape(text)
             node.chars = len(node.text.strip())
             node.link_chars = node.chars * node.in_link
-            nodes.append(node)
         elif (tag := tag.lower()) and tag not in _IMPLIED:
             if closing and tag != "br":
                 stack.close(tag)
             else:
-                nodes.append(stack.open(tag, attributes))
-    for node in reversed(nodes[1:]):
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + bool(node.tag)
-        parent.link_tags += node.link_tags + (node.tag == "a")
+                elements.append(stack.open(tag, attributes))
+    for element in reversed(elements):
+        holds_boxes = any(child.is_box for child in element.children)
+        element.is_box |= holds_boxes
+        element.adopt(list(_boxed_children(element)) if holds_boxes else element.children)
+
+    nodes, pending = [], elements[:1]
+    while pending:
+        nodes.append(pending.pop())
+        pending += reversed(nodes[-1].children)
     return nodes
 
 
+def path_to_body(node: Node | None) -> list[Node]:
+    """A node and its ancestors."""
+    path = []
+    while node is not None:
+        path.append(node)
+        node = node.parent
+    return path
+
+
+def _boxed_children(element: Node) -> Iterator[Node]:
+    """As in a browser, what stands loose between blocks becomes a block without a tag."""
+    for are_boxes, run in groupby(element.children, lambda child: child.is_box):
+        run = list(run)
+        if are_boxes:
+            yield from run
+        elif any(child.chars for child in run):
+            box = Node("", "", element).adopt(run)
+            box.is_box = box.is_block = True
+            yield box
+        else:
+            yield from (child for child in run if child.tag)
+
+
 class _OpenElements:
     """The stack of open elements, with an index by tag so that no tag has to search it."""
 

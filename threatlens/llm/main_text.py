@@ -1,41 +1,31 @@
 """The main text of web pages, by composite text density.
 
-See Sun, Song and Liao, "DOM based content extraction via text density", SIGIR 2011. Density cannot
-tell an article from a long reader comment or notice, so elements that declare themselves as such
-page furniture count towards the densities but are never selected.
+See Sun, Song and Liao, "DOM based content extraction via text density", SIGIR 2011. Every node has
+a *density*, and the sum of its children's densities is its *score*, which ``page_hints`` may scale.
+The *peak* is the node with the highest score, and the lowest density on its path to the body is the
+*threshold*. The container around the peak is the *core* of the article. Threshold and score then
+decide what joins the core from beside that path, and which doubtful parts within it stay.
 """
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threatlens.llm.frames import Arrays, map_texts, pack, unpack
-from threatlens.llm.html_tree import HEADINGS, Node, parse
-
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object search select svg "
-    "template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLES = ("article", "main")
-_PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table"}
-
-_MIN_STORY_CHARS = 100
-_MAX_MENU_CAPTION_CHARS = 40
-
-_LABEL = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*+(?![a-z])|[A-Z]++(?![a-z])|[a-z0-9]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=.?true", re.I)
+from threatlens.llm.html_tree import HEADINGS, Node, parse, path_to_body
+from threatlens.llm.page_hints import apply_hints
+
+# To be dense is to reach this share of the threshold; to be heavy, this share of the peak's score.
+DENSE_SHARE, HEAVY_SHARE = 0.5, 0.25
+# What a discounted node has to make up for before it scores, so that a lone advert is no article.
+HANDICAP = 100
+MAX_LINK_SHARE = 0.7
+
+# Parts of a text rather than containers of one. The empty tag is that of loose text.
+_PROSE = HEADINGS | {"", "p", "pre", "blockquote", "ul", "ol", "dl"}
+_TABLE_FRAME = frozenset("table thead tbody tfoot tr".split())
+_MAY_BE_A_LINK = HEADINGS | {"li", "dt", "dd", "tr", "td", "th"}
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -51,24 +41,20 @@ def main_text(html: str) -> str:
     """The blocks of a page's article, its headline included, one per line; empty if there is none.
 
     Character references are decoded, and white space within a block becomes one space. A line
-    break ends a block. Broken and unfinished markup is read as far as it goes.
+    break ends a block. Broken and unfinished markup is read as far as it goes. Of nodes that tie
+    for the highest score, the first in the page is the peak.
     """
     nodes = parse(html)
-    furniture = _furniture(nodes)
-    furniture |= _beyond_the_story(nodes, furniture)
-    content = _select(nodes, furniture)
-    lines, pending = [[]], [(nodes[0], False)]
+    content = select_content(nodes, apply_hints(nodes))
+    lines, pending = [[]], [nodes[0]]
     while pending:
-        node, wanted = pending.pop()
+        node = pending.pop()
         if node is None or node.is_block:
             lines.append([])
-        if node is not None and node not in furniture:
-            wanted = wanted or node in content
-            if wanted and node.text:
+        if node is not None:
+            if node.text and node in content:
                 lines[-1].append(node.text)
-            if node.is_block:
-                pending.append((None, False))
-            pending.extend((child, wanted) for child in reversed(node.children))
+            pending += [None] * node.is_block + node.children[::-1]
     return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
 
 
@@ -76,162 +62,87 @@ def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, scaled down by the node's share of link text and link tags."""
     if not node.chars:
         return 0.0
-    tags, link_chars = max(node.tags, 1), max(node.link_chars, 1)
+    tags = max(node.tags, 1)
     link_load = node.chars / max(node.chars - node.link_chars, 1) * node.link_chars
     usual_load = max(body.link_chars, 1) / body.chars * node.chars
-    plainness = node.chars / link_chars * tags / max(node.link_tags, 1)
+    per_link_char = node.chars / node.link_chars if node.link_chars else max(node.chars, 2)
+    plainness = per_link_char * tags / max(node.link_tags, 1)
     base = math.log(max(link_load + usual_load, 1) + math.e)
     return node.chars / tags * math.log(plainness, base)
 
 
-def _furniture(nodes: list[Node]) -> set[Node]:
-    """The nodes that are marked as furniture or are mere lists of links, and all within them.
-
-    Wrappers such as ``<div class="has-sidebar">`` or a form around the whole page are spared: they
-    hold most of the text and also the headline or the main element.
-    """
-    landmarks = [next((node for node in nodes if node.tag == "main"), None), _headline(nodes)]
-    around = (node for landmark in landmarks for node in _path(landmark))
-    wrappers = {node for node in around if 2 * node.chars > nodes[0].chars}
-    furniture, in_article = set(), set()
-    for node in nodes[1:]:
-        if node.tag in _ARTICLES or node.parent in in_article:
-            in_article.add(node)
-        if node.parent in furniture or (
-            node.tag and node not in wrappers and _is_furniture(node, node in in_article)
-        ):
-            furniture.add(node)
-    return furniture
-
-
-def _beyond_the_story(nodes: list[Node], furniture: set[Node]) -> set[Node]:
-    """Unmarked comments and teasers, which may well outweigh the story under the headline.
-
-    If the story is an article element, these are all other articles and all that lies outside it.
-    Otherwise they are the threads outside the first element that holds the headline and some prose.
-    """
-    path = _path(_headline([node for node in nodes if node not in furniture]))
-    story = next((n for n in path if n.chars - path[0].chars >= _MIN_STORY_CHARS), nodes[0])
-    story = next((node for node in _path(story) if node.tag == "article"), story)
-    ancestors, inside, beyond = set(_path(story)), {story}, set()
-    for node in nodes[1:]:
-        if node.parent in inside:
-            inside.add(node)
-            is_foreign = node.tag == story.tag == "article"
-        else:
-            is_foreign = node not in ancestors and (story.tag == "article" or _is_thread(node))
-        if is_foreign or node.parent in beyond:
-            beyond.add(node)
-    return beyond
-
-
-def _headline(nodes: list[Node]) -> Node | None:
-    headlines = (node for node in nodes if node.tag == "h1")
-    return max(headlines, key=lambda node: node.parent.chars - node.parent.link_chars, default=None)
-
-
-def _is_thread(node: Node) -> bool:
-    """Whether a node is mostly a series of containers that each begin with a name or a time."""
-
-    def is_post(child: Node) -> bool:
-        parts = [part for part in child.children if part.chars]
-        if child.tag not in ("div", "li", "article") or len(parts) < 2:
-            return False
-        return parts[0].tag not in HEADINGS | {"", "p"} and parts[0].chars < _MIN_STORY_CHARS
-
-    posts = list(filter(is_post, node.children))
-    return len(posts) >= 2 and sum(post.chars for post in posts) > 0.75 * node.chars
-
-
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    if node.tag in _FURNITURE_TAGS or node.tag == "header" and not in_article:
-        return True
-    if node.link_tags >= 3 and node.link_chars > 0.75 * node.chars and node.tag != "p":
-        plain = (child.chars - child.link_chars for child in node.children)
-        if max(plain) < _MAX_MENU_CAPTION_CHARS:
-            return True
-    if not node.attributes:
-        return False
-    labels = " ".join(_LABEL.findall(node.attributes))
-    words = {word.lower().rstrip("0123456789") for word in _LABEL_WORD.findall(labels)}
-    return (
-        not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article and words.isdisjoint(("article", "entry", "post")))
-        or "hidden" in _QUOTED.sub("", node.attributes).replace("=", " ").lower().split()
-        or bool(_INVISIBLE.search(node.attributes))
-    )
-
-
-def _select(nodes: list[Node], furniture: set[Node]) -> set[Node]:
-    """The roots of the content.
-
-    The core is the node whose children have the greatest sum of densities, and the lowest density
-    between it and the body is the threshold. An article element around the core is taken whole.
-    Otherwise the core is joined by what stands beside its path: by the best subtree of a node that
-    reaches the threshold and is not far shorter, and by headings and prose right beside it.
-    """
+def select_content(nodes: list[Node], headline: Node | None) -> set[Node]:
+    """All nodes of the article."""
     body = nodes[0]
-    blocks = [body] + [n for n in nodes if n.is_block and n.chars and n not in furniture]
-    density = {node: composite_density(node, body) for node in blocks}
-    children = {node: [] for node in blocks}
-    parents = _block_parents(nodes)
-    for node in blocks[1:]:
-        children[parents[node]].append(node)
-    total, best = {}, {}
-    for node in reversed(blocks):
-        total[node] = sum(map(density.get, children[node])) + _loose_text_density(node, body)
-        best[node] = max([node, *map(best.get, children[node])], key=total.get)
-
-    path = [node for node in _path(best[body]) if node in density]
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-    threshold = min(map(density.get, path))
-    prose = [step for step, node in enumerate(path) if node.tag in _PROSE and node.tag != "table"]
-    path = path[max(prose, default=-1) + 1 :]
-    core, content = path[0], {path[0]}
-    for inner, outer in zip(path, path[1:]):
-        if inner.tag == "main":
-            break
-        place = children[outer].index(inner)
-        for index, node in enumerate(children[outer]):
-            headline = index < place and any(part.tag == "h1" for part in (node, *children[node]))
-            if headline or inner is core and outer is not body and node.tag in _PROSE:
-                content.update([node] if 2 * node.link_chars < node.chars else [])
-            elif density[node] >= threshold and 4 * total[best[node]] >= total[best[body]]:
-                content.add(best[node])
-            elif node.attributes and (node.tag, node.attributes) == (inner.tag, inner.attributes):
-                content.update([node] if inner is core else [])
-            elif node.tag == inner.tag == "section" and 2 * node.link_chars < node.chars:
+    density = {node: composite_density(node, body) for node in nodes}
+    score = _scores(nodes, density)
+    peak = max(nodes, key=score.get)
+    if score[peak] <= 0:
+        return set()
+    path = path_to_body(peak)
+    min_density = DENSE_SHARE * min(map(density.get, path))
+    heavy = {node for node in nodes if score[node] >= HEAVY_SHARE * score[peak]}
+    for node in reversed(nodes):
+        if node in heavy:
+            heavy.add(node.parent)
+
+    def stands_alone(node: Node) -> bool:
+        return node in heavy and density[node] >= min_density
+
+    step = _core_step(path)
+    content, around_headline = set(path[: step + 1]), set(path_to_body(headline))
+    article_step = max((n for n, node in enumerate(path) if node.tag == "article"), default=0)
+    for level, inner in enumerate(path[step:-1], step):
+        in_article, is_core, in_lead = level < article_step, level == step, False
+        siblings = inner.parent.children
+        ahead = set(siblings[: siblings.index(inner)])
+        for node in (node for node in siblings if node is not inner):
+            opens_story = node in ahead and node in around_headline
+            in_lead = node in ahead and (in_lead or opens_story)
+            is_near = in_article or in_lead or is_core and inner.parent is not body
+            goes_on = (
+                opens_story
+                or is_near and (node.tag in _PROSE or node.tag == "table")
+                or in_article and density[node] >= min_density
+                or _is_sequel(node, inner, is_core)
+            )
+            if stands_alone(node) or goes_on and not _is_doubtful(node):
                 content.add(node)
+
+    for node in nodes:
+        if node.parent in content and (not _is_doubtful(node) or stands_alone(node)):
+            content.add(node)
     return content
 
 
-def _loose_text_density(node: Node, body: Node) -> float:
-    """The density of the text that stands directly in a block, as if it were one more child."""
-    loose = Node("", "", None)
-    for child in node.children:
-        if not child.is_block:
-            loose.chars += child.chars
-            loose.link_chars += child.link_chars
-            loose.tags += child.tags + bool(child.tag)
-            loose.link_tags += child.link_tags + (child.tag == "a")
-    return composite_density(loose, body)
-
-
-def _block_parents(nodes: list[Node]) -> dict[Node, Node]:
-    """The nearest block element, or the body, above each element."""
-    parents = {}
-    for node in nodes[1:]:
-        if node.tag:
-            parent = node.parent
-            parents[node] = parent if parent.is_block else parents.get(parent, parent)
-    return parents
-
-
-def _path(node: Node | None) -> list[Node]:
-    """A node and its ancestors up to the body."""
-    path = []
-    while node is not None:
-        path.append(node)
-        node = node.parent
-    return path
+def _scores(nodes: list[Node], density: dict[Node, float]) -> dict[Node, float]:
+    weight, score = {None: 1.0}, {}
+    for node in nodes:
+        weight[node] = weight[node.parent] * node.factor
+        total = sum(min(child.factor, 1) * density[child] for child in node.children)
+        score[node] = weight[node] * total * (not _is_links(node)) - HANDICAP * (weight[node] < 1)
+    return score
+
+
+def _core_step(path: list[Node]) -> int:
+    """How far above the peak the core lies: outside all prose, and not in the frame of a table."""
+    step = max((n + 1 for n, node in enumerate(path) if node.tag in _PROSE), default=0)
+    while path[step].tag in _TABLE_FRAME or not path[step].is_box:
+        step += 1
+    return step
+
+
+def _is_sequel(node: Node, inner: Node, is_core: bool) -> bool:
+    """Whether a node is another section beside a section, or is labeled just like the core."""
+    same_label = is_core and node.attributes and node.attributes == inner.attributes
+    return node.tag == inner.tag and bool(same_label or node.tag == "section")
+
+
+def _is_links(node: Node) -> bool:
+    return node.link_chars > MAX_LINK_SHARE * node.chars
+
+
+def _is_doubtful(node: Node) -> bool:
+    """Whether a node is discounted, or is a block of links that is no mere heading or item."""
+    is_single_entry = node.tag in _MAY_BE_A_LINK and node.link_tags < 3
+    return node.factor < 1 or node.is_box and _is_links(node) and not is_single_entry
