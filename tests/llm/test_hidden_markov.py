@@ -19,7 +19,8 @@ def flat(sequences):
     return np.concatenate(sequences), offsets_of(list(map(len, sequences)))
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize("segment_tokens", [1, 2, 3, 1_024])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(segment_tokens):
     model = baum_welch.reestimate(np.random.default_rng(0).random((3, 7)), FREQUENCIES)
     starts, moves, emissions = baum_welch.parts(model)
     sequences = [[2], [0, 1, 1, 2, 0], [1, 0], [2, 2]]
@@ -34,15 +35,29 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
             np.add.at(emission_counts, (path, seen), chance)
         likelihoods.append(math.log10(start_counts.sum()))
         expected += counts / start_counts.sum()
-    assert np.allclose(baum_welch.log10_likelihoods(model, *flat(sequences)), likelihoods)
-    assert np.allclose(baum_welch.expected_counts(model, *flat(sequences)), expected)
+    arguments = model, *flat(sequences), segment_tokens
+    assert np.allclose(baum_welch.log10_likelihoods(*arguments), likelihoods)
+    assert np.allclose(baum_welch.expectation(*arguments).counts, expected)
+    assert np.isclose(baum_welch.expectation(*arguments).log10_likelihood, sum(likelihoods))
+
+
+@pytest.mark.parametrize("segment_tokens", [7, 256])
+def test_long_sequences_count_the_same_in_segments_of_any_size(segment_tokens):
+    rng = np.random.default_rng(1)
+    model = baum_welch.reestimate(rng.random((4, 8)) ** 20 * 1e12, FREQUENCIES)
+    sequences = flat([rng.integers(0, 3, size) for size in (5_000, 1, 256, 257, 700)])
+    whole = baum_welch.expectation(model, *sequences, segment_tokens=5_000)
+    cut = baum_welch.expectation(model, *sequences, segment_tokens)
+    assert np.allclose(np.append(*cut), np.append(*whole), rtol=1e-9, atol=0)
+    starts, moves, _ = baum_welch.parts(cut.counts)
+    assert (starts.sum(), moves.sum()) == pytest.approx((5, len(sequences[0]) - 5))
 
 
 def test_training_raises_the_likelihood_until_it_has_learned_the_order():
     cycles = flat([[0, 1, 2] * 30] * 20)
     model, likelihoods = baum_welch.initial_model(np.ones(3) / 3, states=6, seed=0), []
     for _ in range(80):
-        model = baum_welch.reestimate(baum_welch.expected_counts(model, *cycles), np.ones(3) / 3)
+        model = baum_welch.reestimate(baum_welch.expectation(model, *cycles).counts, np.ones(3) / 3)
         likelihoods.append(baum_welch.log10_likelihoods(model, *cycles).mean() / 90)
     assert np.diff(likelihoods).min() > -1e-4
     assert likelihoods[0] < -0.4 and likelihoods[-1] > -0.01
@@ -94,6 +109,8 @@ def test_held_out_texts_score_better_than_by_word_counts_and_than_a_jumble(spark
     for row in clean:
         assert (row.score - row.base_score) / row.n_tokens > 0.8 * math.log10(2)
         assert row.perplexity < mixed.perplexity / 2
+    perplexity_ratios = 10 ** np.diff(model.likelihoods)
+    assert perplexity_ratios[-2:].max() < 1.001 < perplexity_ratios[0]
 
 
 def test_without_training_rows_every_word_is_unknown(spark):

@@ -3,19 +3,34 @@
 See Rabiner, "A tutorial on hidden Markov models", 1989. A model is one matrix with a row per state:
 its probability of starting, of moving to each state, and of emitting each symbol. Expected counts
 have the same layout, so those of different partitions are simply added.
+
+Sequences advance side by side, so a long one is cut into *segments* that do the same. Nothing is
+lost at the cuts: each segment is first reduced to the matrix that carries the states across it, and
+a short recursion over these matrices gives the exact vectors with which the segments begin and end.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from threatlens.llm.texts import mix
+from threatlens.llm.texts import mix, ranges
+
+SEGMENT_TOKENS = 1024
 
+_STEPS_PER_RESCALING = 8
 _INITIAL_STAY = 0.95
 _PSEUDO_MOVES = 0.1
 _PSEUDO_EMISSIONS_PER_SYMBOL = 0.1
 
 
+class Expectation(NamedTuple):
+    """The expected ``counts`` of some sequences under a model, and their total likelihood."""
+
+    counts: np.ndarray
+    log10_likelihood: float
+
+
 def parts(model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of the start vector, the transition matrix and the emission matrix."""
     states = len(model)
@@ -37,19 +52,29 @@ def reestimate(counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return _normalized(starts + _PSEUDO_MOVES, moves + _PSEUDO_MOVES, emissions + prior)
 
 
-def log10_likelihoods(model: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def log10_likelihoods(
+    model: np.ndarray,
+    symbols: np.ndarray,
+    offsets: np.ndarray,
+    segment_tokens: int = SEGMENT_TOKENS,
+) -> np.ndarray:
     """The exact log probability of each sequence, summed over all paths of states."""
-    order = np.argsort(-np.diff(offsets))
-    totals = np.zeros(len(order))
-    for _, _, scale in _forward(model, symbols, offsets[order], np.diff(offsets)[order]):
+    segments = _Segments(model, symbols, offsets, segment_tokens)
+    totals = np.zeros(len(segments.sequence))
+    for _, _, scale in segments.forward():
         totals[: len(scale)] += np.log10(scale)
-    return totals[np.argsort(order)]
+    return np.bincount(segments.sequence, totals, len(offsets) - 1)
 
 
-def expected_counts(model: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def expectation(
+    model: np.ndarray,
+    symbols: np.ndarray,
+    offsets: np.ndarray,
+    segment_tokens: int = SEGMENT_TOKENS,
+) -> Expectation:
     """How often each start, move and emission is expected to have occurred in the sequences."""
-    order = np.argsort(-np.diff(offsets))
-    steps = list(_forward(model, symbols, offsets[order], np.diff(offsets)[order]))
+    segments = _Segments(model, symbols, offsets, segment_tokens)
+    steps = list(segments.forward())
     _, moves, emissions = map(np.ascontiguousarray, parts(model))
     counts = np.zeros(model.shape)
     start_counts, move_counts, emission_counts = parts(counts)
@@ -57,42 +82,97 @@ def expected_counts(model: np.ndarray, symbols: np.ndarray, offsets: np.ndarray)
     # Going backward, each forward vector is turned in place into the posterior of the states.
     future = np.empty((len(model), 0), model.dtype)
     for seen, forward, scale in reversed(steps):
-        going_on = future.shape[1]
-        move_counts += forward[:, :going_on] @ future.T
+        move_counts += forward[:, : future.shape[1]] @ future.T
+        if future.shape[1] < len(seen):
+            ending = slice(future.shape[1], len(seen))
+            beyond = segments.beyond[:, ending]
+            beyond = beyond / (forward[:, ending] * (moves @ beyond)).sum(axis=0)
+            move_counts += (forward[:, ending] * ~segments.is_last[ending]) @ beyond.T
+            future = np.hstack([future, beyond])
         backward = moves @ future
-        forward[:, :going_on] *= backward
+        forward *= backward
         future = emissions.take(seen, axis=1)
         future /= scale
-        future[:, :going_on] *= backward
+        future *= backward
 
     move_counts *= moves
-    start_counts += steps[0][1].sum(axis=1)
+    start_counts += steps[0][1] @ segments.is_first
     all_seen = np.concatenate([seen for seen, _, _ in steps])
     for state, row in enumerate(emission_counts):
         posteriors = np.concatenate([posterior[state] for _, posterior, _ in steps])
         row += np.bincount(all_seen, posteriors, len(row))
-    return counts
+    return Expectation(counts, np.log10(np.concatenate([scale for _, _, scale in steps])).sum())
 
 
-def _forward(
-    model: np.ndarray, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Step through sequences of descending ``lengths`` side by side.
+class _Segments:
+    """The segments of sequences that are not empty, the longest first.
 
-    Each step yields, for the sequences that have not ended, their symbols, their forward vectors
-    scaled to a sum of 1, and the scales: each symbol's probability given the earlier ones.
+    ``entering`` has the chances of each segment's first state, given all symbols before it.
+    ``beyond`` is in proportion to the chance of all symbols after it, given the next state.
     """
-    initial, moves, emissions = map(np.ascontiguousarray, parts(model))
-    arrivals = np.ascontiguousarray(moves.T)
-    predicted = initial[:, None]
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-        seen = symbols[starts[:running] + step].astype(np.intp)
-        forward = emissions.take(seen, axis=1)
-        forward *= predicted[:, :running]
-        scale = forward.sum(axis=0)
-        forward /= scale
-        predicted = arrivals @ forward
-        yield seen, forward, scale
+
+    def __init__(self, model: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, size: int):
+        initial, moves, self._emissions = map(np.ascontiguousarray, parts(model))
+        self._arrivals, self._symbols = np.ascontiguousarray(moves.T), symbols
+        per_sequence = -(-np.diff(offsets) // size)
+        sequence = np.repeat(np.arange(len(per_sequence)), per_sequence)
+        place = ranges(np.zeros_like(per_sequence), per_sequence)
+        starts = offsets[sequence] + place * size
+        lengths = np.minimum(offsets[sequence + 1] - starts, size)
+        order = np.argsort(-lengths, kind="stable")
+
+        entering, beyond = np.tile(initial, (len(order), 1)), np.ones((len(order), len(model)))
+        if len(cut := order[per_sequence[sequence[order]] > 1]):
+            across = np.empty((len(order), *moves.shape))
+            across[cut] = self._transfers(starts[cut], lengths[cut])
+            by_place = np.argsort(place, kind="stable")
+            later_ones = np.split(by_place, np.cumsum(np.bincount(place))[:-1])[1:]
+            for later in later_ones:
+                reached = np.einsum("si,sij->sj", entering[later - 1], across[later - 1])
+                entering[later] = reached / reached.sum(axis=1, keepdims=True)
+            for later in reversed(later_ones):
+                ahead = np.einsum("sij,sj->si", across[later], beyond[later])
+                beyond[later - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+
+        self._starts, self._lengths, self.sequence = starts[order], lengths[order], sequence[order]
+        self.entering, self.beyond = entering[order].T, beyond[order].T
+        self.is_first = place[order] == 0
+        self.is_last = place[order] == per_sequence[self.sequence] - 1
+
+    def forward(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Step through the segments side by side.
+
+        Each step yields, for the segments that have not ended, their symbols, their forward vectors
+        scaled to a sum of 1, and the scales: each symbol's probability given the earlier ones.
+        """
+        predicted = self.entering
+        for seen in self._columns(self._starts, self._lengths):
+            forward = self._emissions.take(seen, axis=1)
+            forward *= predicted[:, : len(seen)]
+            scale = forward.sum(axis=0)
+            forward /= scale
+            predicted = self._arrivals @ forward
+            yield seen, forward, scale
+
+    def _transfers(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per segment, up to a factor: from its first state over its symbols to the next state."""
+        states = len(self._arrivals)
+        ended = np.empty((states, states, len(starts)))
+        running = np.repeat(np.eye(states)[:, :, None], len(starts), axis=2)
+        for step, seen in enumerate(self._columns(starts, lengths)):
+            if len(seen) < running.shape[2]:
+                ended[:, :, len(seen) : running.shape[2]] = running[:, :, len(seen) :]
+                running = running[:, :, : len(seen)].copy()
+            running *= self._emissions.take(seen, axis=1)[:, None]
+            running = (self._arrivals @ running.reshape(states, -1)).reshape(running.shape)
+            if step % _STEPS_PER_RESCALING == 0:
+                running /= running.sum(axis=(0, 1))
+        ended[:, :, : running.shape[2]] = running
+        return ended.T
+
+    def _columns(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+            yield self._symbols[starts[:running] + step].astype(np.intp)
 
 
 def _normalized(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> np.ndarray:

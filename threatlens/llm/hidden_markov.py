@@ -28,7 +28,7 @@ from threatlens.llm.frames import (
     sum_over_partitions,
     unpack,
 )
-from threatlens.llm.texts import Words, binary_array, list_array, owners, ranges, text_bytes
+from threatlens.llm.texts import Words, binary_array, list_array, owners, text_bytes
 from threatlens.operators.scaling import join_skewed
 from threatlens.session import checkpoint
 
@@ -91,11 +91,15 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """A fitted model. ``matrix`` is laid out as ``baum_welch`` describes."""
+    """A fitted model. ``matrix`` is laid out as ``baum_welch`` describes.
+
+    ``likelihoods`` has the mean log10 probability of a training symbol at the start of each pass.
+    """
 
     vocabulary: Vocabulary
     own_symbols: int
     matrix: np.ndarray
+    likelihoods: tuple[float, ...]
 
     @classmethod
     def fit(
@@ -105,17 +109,21 @@ class HiddenMarkovModel:
         states: int = 8,
         max_symbols: int = 8192,
         min_symbol_count: int = 8,
-        iterations: int = 6,
-        segment_tokens: int = 256,
+        tolerance: float = 1e-3,
+        iterations: int | None = None,
+        segment_tokens: int = baum_welch.SEGMENT_TOKENS,
         max_broadcast_words: int = 250_000,
         seed: int = 0,
     ) -> "HiddenMarkovModel":
-        """Train on every token of every row with ``iterations`` passes of Baum-Welch.
+        """Train with Baum-Welch on every row, each text being one sequence, until it converges.
 
+        That is when two passes in a row each lower the perplexity by less than the share
+        ``tolerance``, and the gain is not picking up. ``iterations`` sets a limit on the passes.
         Up to ``max_symbols`` words with at least ``min_symbol_count`` occurrences get a symbol of
-        their own. For training only, a text is a series of sequences of ``segment_tokens``, so that
-        long and short texts advance side by side. Without rows, all words are unknown.
+        their own. ``segment_tokens`` only shapes the work. Without rows, all words are unknown.
         """
+        if tolerance <= 0:
+            raise ValueError("The tolerance has to be positive.")
         if max_symbols + FIRST_WORD > 1 << 16:
             raise ValueError("Symbols have to fit in 16 bits.")
         texts = pack(docs, text).select("text")
@@ -134,10 +142,12 @@ class HiddenMarkovModel:
         masses = vocabulary.symbol_masses(own_symbols)
         frequencies = masses / masses.sum()
         matrix = baum_welch.initial_model(frequencies, states, seed)
-        for _ in range(iterations):
-            counts = _expected_counts(sequences, matrix, segment_tokens)
+        likelihoods = []
+        while len(likelihoods) != iterations and not _has_converged(likelihoods, tolerance):
+            counts, likelihood = _expectation(sequences, matrix, segment_tokens)
             matrix = baum_welch.reestimate(counts, frequencies)
-        return cls(vocabulary, own_symbols, matrix)
+            likelihoods.append(float(likelihood) / max(vocabulary.n_tokens, 1))
+        return cls(vocabulary, own_symbols, matrix, tuple(likelihoods))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace ``text`` by its size and probability under the model.
@@ -217,14 +227,19 @@ def _symbols(
     return np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _expected_counts(sequences: DataFrame, matrix: np.ndarray, segment_tokens: int) -> np.ndarray:
+def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
+    gains = np.diff(likelihoods[-3:]).clip(0)
+    return len(gains) == 2 and gains[1] <= gains[0] < math.log10(1 + tolerance)
+
+
+def _expectation(
+    sequences: DataFrame, matrix: np.ndarray, segment_tokens: int
+) -> baum_welch.Expectation:
     def per_chunk(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in in_chunks(batches, _TRAINING_CHUNK_BYTES, "symbols"):
-            data, byte_offsets = text_bytes(chunk["symbols"])
-            symbols, offsets = data.view(np.uint16), byte_offsets // 2
-            segments = -(-np.diff(offsets) // segment_tokens)
-            within = ranges(np.zeros_like(segments), segments) * segment_tokens
-            cuts = np.append(np.repeat(offsets[:-1], segments) + within, len(symbols))
-            yield baum_welch.expected_counts(matrix, symbols, cuts)
-
-    return sum_over_partitions(sequences, per_chunk, matrix.shape)
+            data, offsets = text_bytes(chunk["symbols"])
+            symbols = data.view(np.uint16)
+            yield np.append(*baum_welch.expectation(matrix, symbols, offsets // 2, segment_tokens))
+
+    sums = sum_over_partitions(sequences, per_chunk, (matrix.size + 1,))
+    return baum_welch.Expectation(sums[:-1].reshape(matrix.shape), sums[-1])
