@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,10 @@ from tests.llm.samples import (
     prose,
     with_clashing_columns,
 )
+from threatlens.llm import near_duplicates
 from threatlens.llm.minhash import MinHash, posterior_of_link
 from threatlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from threatlens.llm.rare_shingles import rare_shingle_buckets
 
 
 def numbers(*bounds):
@@ -72,6 +76,42 @@ def test_groups_equal_those_of_all_pairs(spark, block_bytes):
     assert_carried(result, found, "kept")
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.85, 1])
+def test_linked_texts_always_share_a_bucket_of_rare_shingles(spark, threshold):
+    rng = random.Random(2)
+    sets = [set(rng.sample(range(22), rng.randint(1, 22))) for _ in range(300)]
+    records = [(node, 7, " ".join(map(str, words))) for node, words in enumerate(sets)]
+    texts, buckets = frame(spark, "node long, cluster long, text string", records), defaultdict(set)
+    for node, bucket in rare_shingle_buckets(texts, MinHash(1, threshold)).collect():
+        buckets[node].add(bucket)
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if 100 * len(a & b) >= round(100 * threshold) * len(a | b)
+    ]
+    assert links and all(buckets[i] & buckets[j] for i, j in links)
+
+
+@pytest.mark.parametrize("own_words", [30, 10], ids=["0.49", "0.80"])
+def test_pages_of_one_template_do_not_all_visit_each_other(spark, monkeypatch, own_words):
+    rng, visits, in_tiles = random.Random(3), [], near_duplicates._in_tiles
+    template = prose(rng, 90 - own_words)
+    texts = [f"{template} {prose(rng, own_words)}" for _ in range(3_000)]
+    texts += [f"{text} more" for text in texts[:40]]
+
+    def counted(*arguments):
+        tiles = in_tiles(*arguments)
+        visits.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_in_tiles", counted)
+    # With about 80 blocks, meeting all of them would take that many visits for each text.
+    found = near_duplicate_groups(documents(spark, texts), MinHash(3, 0.85), block_bytes=20_000)
+    assert [row.component_id for row in sorted(found.collect())] == [*range(3_000), *range(40)]
+    at_hubs, as_sketches, as_texts = visits
+    assert at_hubs < 4 * len(texts) and as_texts <= as_sketches < len(texts) / 10
+
+
 @pytest.fixture
 def odd_ids(spark):
     records = [(7, "a b"), (7, "a b"), (None, "A  B"), (9, "a b"), (9, "own"), (None, "x")]
@@ -94,5 +134,11 @@ def test_one_row_of_each_group_stays(odd_ids):
     assert_carried(result, kept)
 
 
+def test_of_rows_with_equal_id_and_text_the_first_by_its_columns_stays(spark):
+    records = [(1, "same text", source) for source in ("web", "books", None, "news")]
+    docs = frame(spark, "doc_id long, text string, source string", records).repartition(3)
+    assert drop_near_duplicates(docs).collect() == [(1, "same text", "books")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

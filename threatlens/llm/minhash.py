@@ -46,11 +46,14 @@ class MinHash:
         ]
         self._multipliers = mix(np.arange(self.size) + seed * self.size).astype(np.uint32) | 1
 
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct 64-bit hashes of the shingles of each text."""
+        return _distinct_per_text(*self._shingle_hashes(texts))
+
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of distinct shingles of each text, and its signature as a row of bytes."""
-        words = Words(texts)
-        hashes, offsets = shingles(words.hashes(), words.offsets, self.shingle_words)
-        set_sizes = np.array([len(_distinct(part)) for part in np.split(hashes, offsets[1:-1])])
+        hashes, offsets = self._shingle_hashes(texts)
+        set_sizes = np.array(list(map(len, _distinct_per_text(hashes, offsets))))
         filled = np.flatnonzero(set_sizes)
         starts = offsets[filled]
         values = mix(hashes).astype(np.uint32)
@@ -62,24 +65,27 @@ class MinHash:
         signatures[filled] = mix(minima).astype(np.uint8).T
         return set_sizes, signatures
 
+    def promising(
+        self, signatures: np.ndarray, sizes: np.ndarray, components: np.ndarray
+    ) -> np.ndarray:
+        """Which texts have a partner in another component that the sketches do not rule out."""
+        found = np.zeros(len(sizes), bool)
+        for text, survivors in self._partners(signatures, sizes, components):
+            found[text] = found[survivors] = True
+        return found
+
     def links(
-        self, texts: pa.Array, signatures: np.ndarray, components: np.ndarray
+        self, texts: pa.Array, signatures: np.ndarray, sizes: np.ndarray, components: np.ndarray
     ) -> Iterator[tuple[int, int]]:
         """Enough verified pairs of positions to connect all that is linked among these texts.
 
         Texts that are known to be connected, by ``components`` or by earlier links, are not
         compared, so there are fewer links than texts.
         """
-        components = components.copy()
-        bands = self._band_keys(signatures)
-        sets = None
-        for text in range(1, len(texts)):
-            apart = np.flatnonzero(components[:text] != components[text])
-            candidates = apart[(bands[apart] == bands[text]).any(axis=1)]
-            survivors = self.survivors(signatures[text], signatures, candidates)
-            if len(survivors):
-                sets = sets or _ShingleSets(texts, self.shingle_words)
-                sets.focus(text)
+        components, sets = components.copy(), None
+        for text, survivors in self._partners(signatures, sizes, components):
+            sets = sets or _ShingleSets(texts, self.shingle_words)
+            sets.focus(text)
             while len(survivors):
                 other, survivors = survivors[0], survivors[1:]
                 if sets.reaches(other, self.threshold):
@@ -101,6 +107,22 @@ class MinHash:
             candidates, agreements = candidates[plausible], agreements[plausible]
         return candidates[np.argsort(-agreements)]
 
+    def _partners(
+        self, signatures: np.ndarray, sizes: np.ndarray, components: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text with those before it that share a band, fit its size and survive the test."""
+        bands, least = self._band_keys(signatures), np.floor(sizes * float(self.threshold))
+        for text in range(1, len(sizes)):
+            fits = (sizes[:text] >= least[text]) & (sizes[text] >= least[:text])
+            apart = np.flatnonzero(fits & (components[:text] != components[text]))
+            candidates = apart[(bands[apart] == bands[text]).any(axis=1)]
+            if len(survivors := self.survivors(signatures[text], signatures, candidates)):
+                yield text, survivors
+
+    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts)
+        return shingles(words.hashes(), words.offsets, self.shingle_words)
+
     def _band_keys(self, signatures: np.ndarray) -> np.ndarray:
         banded = signatures[:, : self.bands * self.band_size]
         return banded.reshape(-1, self.bands, self.band_size) @ mix(np.arange(self.band_size))
@@ -135,9 +157,9 @@ def _banding(threshold: float, risk: float, hashes: int) -> tuple[int, int]:
     raise ValueError(f"{hashes} hashes are too few for this threshold and miss probability.")
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+def _distinct_per_text(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    parts = map(np.sort, np.split(values, offsets[1:-1]))
+    return [np.concatenate([part[:1], part[1:][part[1:] != part[:-1]]]) for part in parts]
 
 
 class _ShingleSets:
@@ -152,7 +174,7 @@ class _ShingleSets:
 
         words = Words(texts)
         numbers, offsets = shingles(numbered(words.binaries()), words.offsets, size, extend)
-        self._sets = [_distinct(part) for part in np.split(numbers, offsets[1:-1])]
+        self._sets = _distinct_per_text(numbers, offsets)
         self._in_focus = np.zeros(numbers.max() + 1, bool)
         self._focus = numbers[:0]
 

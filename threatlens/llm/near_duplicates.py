@@ -4,9 +4,12 @@ Pairs never become rows. Equal texts are merged first. Texts that share a band,
 others, form a *cluster*, which is cut into *blocks* of bounded size. A task takes a *tile*, the
 texts of one or two blocks that have to meet, and returns only enough links to connect them.
 
-Most clusters are one block and need one tile. In a larger one, each text first meets the hubs of
-its buckets, which connects a mass of near copies in linear time. After that, only the texts
-outside the largest component of a bucket still have to meet its other members.
+Most clusters are one block and need one tile. In a larger one, each text first meets the two hubs
+with which it shares the most bands, which connects a mass of near copies in linear time. If that
+leaves several components, the cluster gets new buckets from its rare shingles, which a shared
+template does not fill. Only the texts outside the largest component of such a bucket have to meet
+its other members. They meet as sketches, and a text follows only to a tile in which one of its
+pairs has survived.
 """
 
 from collections.abc import Iterator
@@ -30,6 +33,7 @@ from threatlens.llm.frames import (
     whole_groups,
 )
 from threatlens.llm.minhash import MinHash
+from threatlens.llm.rare_shingles import rare_shingle_buckets
 from threatlens.llm.texts import binary_array, text_bytes
 from threatlens.operators.graph import connected_components
 from threatlens.operators.scaling import join_many_to_many, join_skewed, top_per_group
@@ -37,6 +41,7 @@ from threatlens.session import checkpoint
 
 BLOCK_BYTES = 4 << 20
 _TEXTS_PER_BLOCK = 1024
+_HUBS_VISITED = 2
 
 
 def near_duplicate_groups(
@@ -62,14 +67,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash | None = None, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, unchanged, and one only per id and text."""
+    """The rows that ``near_duplicate_groups`` keeps, unchanged, and one only per id and text.
+
+    Of rows that are equal in both, the one stays whose columns, written as text, sort first.
+    """
     rows = pack(docs, text, keep_text=True).withColumn("key", row_key(id_column))
     groups = _groups(rows.drop("row"), minhash or MinHash(), BLOCK_BYTES)
     per_key = groups.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     surplus = checkpoint(per_key.where("NOT kept OR n > 1"))
     repeated = rows.join(broadcast_if_few(surplus.where("kept")), "key", "left_semi")
     others = rows.join(broadcast_if_few(surplus), "key", "left_anti")
-    return unpack(others.union(top_per_group(repeated, ["key"], [F.lit(0)])))
+    return unpack(others.union(top_per_group(repeated, ["key"], [F.col("row").cast("string")])))
 
 
 def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
@@ -82,7 +90,7 @@ def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     sketches = checkpoint(map_texts(weighed, sketch, "n_shingles long, signature binary"))
     nodes = checkpoint(
         top_per_group(sketches.where("n_shingles > 0"), ["digest"], [F.asc_nulls_last("key.id")])
-        .select("key", "weight", "signature")
+        .select("key", "weight", "n_shingles", "signature")
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = _components(nodes, rows.select("key", "text"), minhash)
@@ -100,10 +108,10 @@ def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
-    seats = checkpoint(_shared_buckets(nodes, minhash))
-    spokes = checkpoint(seats.where("node != hub").select("node", "hub").distinct())
+    seats = _shared_buckets(nodes, minhash)
+    spokes = checkpoint(seats.where("node != hub").groupBy("node", "hub").count())
     clustered = checkpoint(
-        connected_components(spokes)
+        connected_components(spokes.drop("count"))
         .toDF("node", "cluster")
         .join(nodes, "node")
         .transform(lambda members: join_skewed(texts, members, "key"))
@@ -113,15 +121,18 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     unlinked = clustered.withColumn("component", F.col("node"))
     components = connected_components(_links(_hub_visits(spokes, blocks), unlinked, minhash))
 
-    divided = blocks.where("n_blocks > 1").select("node")
+    divided = blocks.where("n_blocks > 1")
     if divided.isEmpty():
         return components
-    members = checkpoint(
-        clustered.join(divided, "node")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    labeled = divided.join(components, "node", "left").select(
+        "node", "family", F.coalesce("component", "node").alias("component")
     )
-    further = _links(_stray_visits(seats, members), members, minhash)
+    is_split = F.min("component") != F.max("component")
+    split = labeled.groupBy("family").agg(is_split.alias("is_split")).where("is_split")
+    unsettled = join_skewed(labeled, split, "family", "left_semi").drop("family")
+    members = checkpoint(clustered.join(unsettled, "node"))
+    visits = _stray_visits(rare_shingle_buckets(members, minhash), members)
+    further = _links(_promising(visits, members, minhash), members, minhash)
     return connected_components(components.toDF("node", "hub").union(further))
 
 
@@ -152,10 +163,13 @@ def _tile() -> Column:
 
 
 def _hub_visits(spokes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send each node, and each of its hubs, to the tile of their two blocks."""
-    placed = spokes.join(blocks.select("node", "block"), "node")
-    both = join_skewed(placed, blocks.selectExpr("node AS hub", "block AS host"), "hub")
-    return both.select(F.explode(F.array("node", "hub")).alias("node"), _tile())
+    """Send a cluster of one block to its tile, and other nodes to those of their closest hubs."""
+    at_home = blocks.where("n_blocks = 1").withColumn("host", F.col("block"))
+    placed = spokes.join(blocks.where("n_blocks > 1").select("node", "block"), "node")
+    closest = top_per_group(placed, ["node"], [F.desc("count"), "hub"], _HUBS_VISITED)
+    both = join_skewed(closest, blocks.selectExpr("node AS hub", "block AS host"), "hub")
+    abroad = both.select(F.explode(F.array("node", "hub")), _tile())
+    return at_home.select("node", _tile()).union(abroad)
 
 
 def _stray_visits(seats: DataFrame, members: DataFrame) -> DataFrame:
@@ -191,21 +205,43 @@ def _stray_visits(seats: DataFrame, members: DataFrame) -> DataFrame:
     return join_many_to_many(guests, hosts, "meeting").select("node", _tile())
 
 
+def _promising(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The visits for which the sketches leave a possible link within the tile."""
+
+    def prune(batches: Batches) -> Iterator[Arrays]:
+        for batch in whole_groups(batches, "tile"):
+            found = [minhash.promising(*sketches) for _, sketches in _tiles(batch, minhash)]
+            yield batch.select(["node", "tile"]).filter(np.concatenate(found)).columns
+
+    return map_batches(_in_tiles(visits, members), prune, "node long, tile long")
+
+
 def _links(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Verified (node, hub) links that connect all that is linked within each tile."""
 
     def verify(batches: Batches) -> Iterator[Arrays]:
         for batch in whole_groups(batches, "tile"):
-            tiles, nodes, components = numpy_columns(batch, "tile", "node", "component")
-            signatures = text_bytes(batch["signature"])[0].reshape(-1, minhash.size)
-            offsets = group_offsets(tiles)
+            nodes = batch["node"].to_numpy()
             pairs = [
                 nodes[tile][list(pair)]
-                for tile in map(slice, offsets[:-1], offsets[1:])
-                for pair in minhash.links(batch["text"][tile], signatures[tile], components[tile])
+                for tile, sketches in _tiles(batch, minhash)
+                for pair in minhash.links(batch["text"][tile], *sketches)
             ]
             yield np.array(pairs, np.int64).reshape(-1, 2).T
 
-    tiles = visits.distinct().join(members.select("node", "component", "signature", "text"), "node")
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return map_batches(ordered, verify, "node long, hub long")
+    return map_batches(_in_tiles(visits, members, "text"), verify, "node long, hub long")
+
+
+def _in_tiles(visits: DataFrame, members: DataFrame, *also: str) -> DataFrame:
+    sketches = members.select("node", "component", "n_shingles", "signature", *also)
+    tiles = visits.distinct().join(sketches, "node")
+    return tiles.repartition("tile").sortWithinPartitions("tile", "node")
+
+
+def _tiles(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """The rows of each tile, and their signatures, set sizes and components."""
+    signatures = text_bytes(batch["signature"])[0].reshape(-1, minhash.size)
+    tiles, *columns = numpy_columns(batch, "tile", "n_shingles", "component")
+    offsets = group_offsets(tiles)
+    for tile in map(slice, offsets[:-1], offsets[1:]):
+        yield tile, [column[tile] for column in (signatures, *columns)]
