@@ -1,5 +1,9 @@
 import random
+from collections import Counter
+from dataclasses import replace
+from operator import eq
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,32 +20,89 @@ from tests.llm.samples import (
     prose,
     with_clashing_columns,
 )
-from threatlens.llm.prefix_free import Phrases, PrefixFreeParser
+from threatlens.llm.phrase_blocks import PhraseBlocks
+from threatlens.llm.prefix_free import PrefixFreeParser
 from threatlens.llm.repeated_passages import drop_repeated_passages, remove_repeated_bytes
+from threatlens.llm.suffix_order import ParsedTexts
 from threatlens.llm.texts import text_bytes
 
+SMALL_TEXTS = st.lists(st.text("ab\0é", max_size=60), max_size=4)
+
+
+def window_starts(offsets, depth):
+    return [i for begin, end in zip(offsets, offsets[1:]) for i in range(begin, end - depth + 1)]
+
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab\0", max_size=60), max_size=4), st.integers(4, 20))
-def test_the_parse_is_prefix_free_and_ranks_every_window_once(texts, depth):
+@given(SMALL_TEXTS, st.integers(4, 20))
+def test_the_parse_is_prefix_free_and_spells_the_texts(texts, depth):
     parser = PrefixFreeParser(depth)
     data, offsets = text_bytes(pa.array([*texts, "ab" * depth]))
-    phrases, raw = parser.parse(data, offsets), data.tobytes()
-    triggers = phrases.start + phrases.lead
-    blocks = parser.trigger_hashes(data, phrases)
-    flanks, flank_offsets = parser.flanks(data, phrases)
-
-    ranked, suffixes = [], set()
-    ordered = parser.sorted_windows(flanks, Phrases(flank_offsets[:-1], *phrases[1:]), blocks)
-    for distance, present, ranks in ordered:
-        for trigger, block, rank in zip(triggers[present], blocks[present], ranks):
-            ranked.append((trigger - distance, (block, distance, rank)))
-            suffixes.add(raw[trigger - distance : trigger + parser.width])
-    starts = [i for begin, end in zip(offsets, offsets[1:]) for i in range(begin, end - depth + 1)]
-    assert sorted(start for start, _ in ranked) == starts
-    pairs = {(raw[start : start + depth], rank) for start, rank in ranked}
-    assert len(pairs) == len(dict(pairs)) == len({rank for _, rank in pairs})
+    parsed, raw = ParsedTexts(parser, data, offsets), data.tobytes()
+    dictionary = parsed.dictionary.to_pylist()
+    assert dictionary == sorted(set(dictionary))
+    overlaps = [0 if start in offsets else parser.width - 1 for start in parsed.starts]
+    assert b"".join(dictionary[rank][n:] for rank, n in zip(parsed.parse, overlaps)) == raw
+
+    suffixes = {
+        raw[start + shift : start + lead + parser.width]
+        for start, size, lead in zip(*parser.parse(data, offsets))
+        for shift in range(size)
+    }
     assert not any(a != b and b.startswith(a) for a in suffixes for b in suffixes)
+    starts = parsed.starts[parsed.parse_suffix_array()]
+    rests = [raw[start : offsets[offsets > start][0]] for start in starts]
+    assert rests == sorted(rests)
+
+
+def assert_order_is_that_of_a_naive_sort(texts, depth):
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
+    found = ParsedTexts(PrefixFreeParser(depth), data, offsets).sorted_windows()
+    windows = [data[start : start + depth].tobytes() for start in found.starts]
+    assert sorted(found.starts) == window_starts(offsets, depth)
+    assert windows == sorted(windows)
+    assert (found.keys[1:] == found.keys[:-1]).tolist() == list(map(eq, windows, windows[1:]))
+
+
+@settings(deadline=None, max_examples=300)
+@given(SMALL_TEXTS, st.integers(4, 20))
+def test_dictionary_and_parse_combine_into_the_order_of_all_windows(texts, depth):
+    assert_order_is_that_of_a_naive_sort(texts + texts[:1], depth)
+
+
+def test_the_order_holds_for_near_copies_at_full_depth():
+    rng = random.Random(0)
+    base = prose(rng, 400)
+    copies = [edited(rng, base, rng.randint(0, 15))[rng.randint(0, 300) :] for _ in range(30)]
+    assert_order_is_that_of_a_naive_sort([*copies, "a" * 700, "ha " * 300], 200)
+
+
+@settings(deadline=None, max_examples=200)
+@given(SMALL_TEXTS, st.integers(4, 45), st.randoms())
+def test_equal_windows_share_a_block_however_blocks_are_divided(texts, depth, rng):
+    data, offsets = text_bytes(pa.array([*texts, "".join(texts), "ab" * depth]))
+    blocks = PhraseBlocks(PrefixFreeParser(depth), np.empty(0, np.int64), np.empty(0, np.int64))
+    for _ in range(5):
+        found = blocks.stretches(data, offsets)
+        placed = [(start + n, block) for start, size, block in zip(*found) for n in range(size)]
+        assert sorted(start for start, _ in placed) == window_starts(offsets, depth)
+        pairs = {(data[start : start + depth].tobytes(), block) for start, block in placed}
+        assert len(pairs) == len(dict(pairs))
+        chosen = found.block[[rng.random() < 0.5 for _ in found.block]]
+        blocks = replace(blocks, crowded=np.union1d(blocks.crowded, chosen))
+
+
+def test_a_passage_that_all_texts_share_makes_no_large_block(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 25)} {passage} {prose(rng, 25)}" for _ in range(3_000)]
+    blocks = PhraseBlocks.estimate(documents(spark, texts), PrefixFreeParser(200), size=128)
+    data, offsets = text_bytes(pa.array(texts))
+    distinct = {
+        (block, data[start : start + size + 199].tobytes())
+        for start, size, block in zip(*blocks.stretches(data, offsets))
+    }
+    assert max(Counter(block for block, _ in distinct).values()) < 2 * 128
 
 
 @pytest.mark.parametrize(("min_bytes", "block_phrases"), [(200, 1024), (200, 4), (9, 4)])
@@ -67,6 +128,13 @@ def test_removal_equals_that_by_counting_all_windows(spark, min_bytes, block_phr
     assert_carried(result, found, "n_bytes", "removed")
 
 
+def test_long_copies_and_long_circles_go_whole(spark):
+    long = prose(random.Random(6), 60_000)
+    texts = [f"<{long}>", f"[{long}]", "(" + "z" * 400_000 + ")"]
+    found = sorted(remove_repeated_bytes(documents(spark, texts)).collect())
+    assert [row.kept_bytes for row in found] == [b"<>", b"[]", b"()"]
+
+
 def test_cut_texts_stay_valid_and_blank_remains_go(spark):
     rng = random.Random(3)
     shared, twin = prose(rng, 60, "abc"), prose(rng, 60)

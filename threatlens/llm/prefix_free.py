@@ -1,22 +1,20 @@
-"""Prefix-free parsing, and the order of text suffixes that follows from it.
+"""Prefix-free parsing: cutting texts into phrases at places that their own bytes choose.
 
 See Boucher and others, "Prefix-free parsing for building big BWTs", 2019. A *trigger* is a string
-of fixed width that a rolling hash picks by its own bytes alone. A *phrase* runs up to the end of
-the next trigger, so no suffix of a phrase that holds this trigger is a prefix of another. A text
-suffix is thus a phrase suffix followed by a suffix of the parse, and is ranked by these two.
+of fixed width that a rolling hash picks by its own bytes alone. A *phrase* runs from just after the
+start of one trigger to the end of the next, so no suffix of a phrase that holds this trigger is a
+prefix of another.
 
 Only the first ``depth`` bytes of a suffix, its *window*, are ever compared. Triggers are closed
 syncmers (Edgar, 2021): strings whose smallest rolling hash lies at either end. Every window holds
 one, so equal windows always lie equally far before equal triggers.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from threatlens.llm.texts import eight_bytes, offsets_of, ranges, span_hashes
+from threatlens.llm.texts import eight_bytes
 
 
 class Phrases(NamedTuple):
@@ -58,56 +56,3 @@ class PrefixFreeParser:
         size = np.minimum(triggers, offsets[text + 1] - self.depth) - start + 1
         used = size > 0
         return Phrases(start[used], size[used], (triggers - start)[used])
-
-    def trigger_hashes(self, data: np.ndarray, phrases: Phrases) -> np.ndarray:
-        widths = np.full(len(phrases.start), self.width)
-        return span_hashes(data, phrases.start + phrases.lead, widths).view(np.int64)
-
-    def suffix_hashes(self, data: np.ndarray, phrases: Phrases) -> np.ndarray:
-        """A name for the parse suffix that begins with each phrase, as far as its windows reach."""
-        return span_hashes(data, phrases.start, phrases.size + self.depth - 1).view(np.int64)
-
-    def flanks(self, data: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the windows of each phrase cover, less the trigger, and their offsets."""
-        start, size, lead = phrases
-        trail = size - 1 + self.flank - lead
-        starts = np.column_stack([start, start + lead + self.width]).ravel()
-        sizes = np.column_stack([lead, trail]).ravel()
-        return data[ranges(starts, sizes)], offsets_of(lead + trail)
-
-    def sorted_windows(
-        self, flanks: np.ndarray, phrases: Phrases, blocks: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Order the windows of phrases, given their flanks and blocks of equal triggers.
-
-        For each distance from the trigger, this yields the distance, the phrases in which such a
-        window begins, and their ascending ranks. Windows of a block are equal if their ranks are.
-        """
-        margin = np.zeros(self.flank, np.uint8)
-        views = sliding_window_view(np.concatenate([margin, flanks, margin]), self.flank)
-        triggers = phrases.start + phrases.lead
-        # Sorted from their ends, the dictionary's phrases with a common suffix lie side by side.
-        in_dictionary, common_suffixes = _sort_rows(blocks, views[triggers][:, ::-1])
-        in_parse, common_prefixes = _sort_rows(blocks, views[triggers + self.flank])
-        nearest = phrases.lead - phrases.size + 1
-        for distance in range(self.flank + 1):
-            present = np.flatnonzero((nearest <= distance) & (distance <= phrases.lead))
-            phrase_suffix = np.cumsum(common_suffixes < distance)[in_dictionary[present]]
-            parse_suffix = np.cumsum(common_prefixes < self.flank - distance)[in_parse[present]]
-            ranks = phrase_suffix << 32 | parse_suffix
-            order = np.argsort(ranks, kind="stable")
-            if len(order):
-                yield distance, present[order], ranks[order]
-
-
-def _sort_rows(blocks: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort rows of bytes within their blocks.
-
-    The result is the place of each row, and for each place the length of the prefix in common with
-    the place before it, which is negative at the start of a block.
-    """
-    keyed = np.column_stack([blocks.astype(">i8").view(np.uint8).reshape(-1, 8), rows])
-    order = np.argsort(np.ascontiguousarray(keyed).view(f"S{keyed.shape[1]}").ravel())
-    ordered = keyed[order]
-    differs = np.column_stack([ordered[1:] != ordered[:-1], np.ones(len(rows) - 1, bool)])
-    return np.argsort(order), np.concatenate([[-1], differs.argmax(axis=1) - 8])

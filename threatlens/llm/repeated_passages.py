@@ -1,16 +1,16 @@
 """Removing every passage that occurs more than once in a corpus, by prefix-free parsing.
 
-The corpus order of suffixes is built only as deep and as far as the answer needs it:
+A window is repeated if it equals a neighbor in the sorted order of all windows. That order is built
+block by block, since equal windows share a block (see ``phrase_blocks``):
 
-1. Texts are parsed into phrases, and Spark sorts the suffixes of the parse by trigger and name.
-   Equal neighbors are repeats, and a trigger that occurs once begins none. For copies and for
-   unique text this settles everything, and no text is moved for it.
-2. Where different suffixes share a trigger, one of each fetches the bytes around it. The orders of
-   these phrases and of what follows them are combined into the order of all their windows, which
-   finds the ends of the repeats to the byte.
-3. A very frequent trigger is split into blocks, whose distinct windows are merged afterwards.
+1. Texts are parsed into *stretches*: a phrase, and what follows it as far as its windows reach. One
+   that is alone in its block has no neighbor to equal, so its bytes never have to move.
+2. Equal stretches are merged and counted, as copies of a text would otherwise be sorted many times.
+3. Each task builds the dictionary and the parse of its blocks, and combines their suffix arrays
+   into the order of all their windows (see ``suffix_order``).
+4. What is repeated in a stretch is cut out wherever that stretch occurs.
 
-Triggers, and the suffixes under one trigger, are named by 64-bit hashes.
+Short hashes only choose blocks. That two windows are equal is always decided on their bytes.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threatlens.llm.frames import (
     Arrays,
     Batches,
+    digest,
     group_offsets,
     in_chunks,
     map_batches,
@@ -33,7 +34,9 @@ from threatlens.llm.frames import (
     unpack,
     whole_groups,
 )
-from threatlens.llm.prefix_free import Phrases, PrefixFreeParser
+from threatlens.llm.phrase_blocks import PIECE_BYTES, PhraseBlocks
+from threatlens.llm.prefix_free import PrefixFreeParser
+from threatlens.llm.suffix_order import ParsedTexts
 from threatlens.llm.texts import (
     binary_array,
     list_array,
@@ -42,17 +45,16 @@ from threatlens.llm.texts import (
     mix,
     offsets_of,
     owners,
-    span_hashes,
+    ranges,
+    spans,
     text_bytes,
 )
+from threatlens.operators.scaling import join_skewed
 from threatlens.session import checkpoint
 
 BLOCK_PHRASES = 1024
 
-_PIECE_BYTES = 128 << 10
-_SAMPLED_PER_BLOCK = 32
-_MAX_SPLIT_TRIGGERS = 100_000
-_PHRASE = "number long, start int, size int, lead int, repeated boolean"
+_RUN = "number long, start int, size int"
 
 
 def remove_repeated_bytes(
@@ -70,8 +72,8 @@ def remove_repeated_bytes(
     overlapping ones too, so repeated rows lose their whole text unless it is too short. Matches
     never cross texts. With ``whole_characters``, spans grow until they split no character.
 
-    Ids only spread copies over tasks and may be null or repeated. ``block_phrases`` is the size of
-    the blocks into which a frequent trigger is split, and has no effect on the result.
+    Ids only spread copies over tasks and may be null or repeated. ``block_phrases`` is the size
+    beyond which a block is divided, and has no effect on the result.
     """
     parser = PrefixFreeParser(min_bytes)
     rows = pack(docs, text).withColumn("key", row_key(id_column))
@@ -79,21 +81,19 @@ def remove_repeated_bytes(
         rows.select("key").distinct().withColumn("number", F.monotonically_increasing_id())
     )
 
-    # All three joins take the same columns of the rows, so Spark shuffles the texts only once.
+    # All joins take the same columns of the rows, so Spark shuffles the texts only once.
     def with_lists(facts: DataFrame) -> DataFrame:
         fact = F.struct(*facts.drop("number").columns)
         by_text = facts.repartition("number").groupBy("number")
         lists = by_text.agg(F.collect_list(fact).alias("list"))
         return rows.join(lists.join(numbers, "number"), "key", "left")
 
-    frequent = _frequent_triggers(rows.select("text"), parser, block_phrases)
+    estimated = PhraseBlocks.estimate(rows.select("text"), parser, block_phrases)
+    blocks = docs.sparkSession.sparkContext.broadcast(estimated)
     # Sorted, a task that is run again cuts the same pieces, and so sends the same rows.
     numbered = rows.join(numbers, "key", "left").sortWithinPartitions("key")
-    phrases = _compare_parse_suffixes(_parse(numbered, parser, frequent))
-    contested = with_lists(phrases.where("contested").drop("contested"))
-    repeats = _compare_windows(_fetch_flanks(contested, parser), parser).union(
-        phrases.where("repeated").select("number", "start", "size")
-    )
+    stretches = _stretches(with_lists(_runs_in_company(numbered, blocks)), blocks)
+    repeats = _repeated_runs(stretches, parser)
     cut = _cut(with_lists(repeats), min_bytes, whole_characters)
     return unpack(cut, "n_bytes", "removed", "kept_bytes")
 
@@ -117,170 +117,116 @@ def drop_repeated_passages(
     return unpack(cut.where((F.size("removed") == 0) | kept.rlike(r"\S")).select(row.alias("row")))
 
 
-def _pieces(texts: pa.Array, parser: PrefixFreeParser) -> Iterator[tuple[np.ndarray, ...]]:
-    """Overlapping pieces of the texts' bytes, each with the texts' offsets and its phrases."""
-    data, offsets = text_bytes(texts)
-    for begin in range(0, len(data), _PIECE_BYTES):
-        piece = data[begin : begin + _PIECE_BYTES + parser.depth - 1]
-        yield piece, offsets - begin, parser.parse(piece, np.clip(offsets - begin, 0, len(piece)))
-
+def _runs_in_company(numbered: DataFrame, blocks: Broadcast) -> DataFrame:
+    """The runs (``number``, ``start``, ``size``) of all windows whose block has other stretches.
 
-def _frequent_triggers(texts: DataFrame, parser: PrefixFreeParser, block_phrases: int) -> Broadcast:
-    """The sorted hashes of the triggers to split, and the number of blocks for each.
-
-    Like the bounds of a range partitioning, this is estimated from a sample and only steers how
-    evenly the work is shared.
-    """
-
-    def triggers(batches: Batches) -> Iterator[Arrays]:
-        for chunk in in_chunks(batches):
-            for piece, _, phrases in _pieces(chunk["text"], parser):
-                yield [parser.trigger_hashes(piece, phrases)]
-
-    share = min(_SAMPLED_PER_BLOCK / block_phrases, 1.0)
-    frequent = (
-        map_batches(texts.sample(share, seed=0), triggers, "trigger long")
-        .groupBy("trigger")
-        .agg(F.ceil(F.count("*") / (share * block_phrases)).alias("blocks"))
-        .where("blocks > 1")
-        .orderBy(F.desc("blocks"), "trigger")
-        .limit(_MAX_SPLIT_TRIGGERS)
-        .toArrow()
-        .sort_by("trigger")
-    )
-    hashes = np.append(frequent["trigger"].to_numpy(), np.iinfo(np.int64).max)
-    blocks = np.append(frequent["blocks"].to_numpy(), 1)
-    return texts.sparkSession.sparkContext.broadcast((hashes, blocks))
-
-
-def _parse(numbered: DataFrame, parser: PrefixFreeParser, frequent: Broadcast) -> DataFrame:
-    """One row per suffix of the parse. ``block`` is its trigger plus ``salt``, 0 if not split.
-
-    Of suffixes that are equal within a piece, one is sent on as ``repeated``. The others only have
-    to be removed, and travel as merged runs in blocks of their own.
+    A stretch need not go to its block to learn that, if the block is frequent or has come up before
+    in the same piece. Such stretches are merged and scattered.
     """
 
     def parse(batches: Batches) -> Iterator[Arrays]:
-        split_triggers, blocks = frequent.value
         for chunk in in_chunks(batches):
             numbers = chunk["number"].to_numpy()
-            for piece, offsets, phrases in _pieces(chunk["text"], parser):
-                names = parser.suffix_hashes(piece, phrases)
-                names, first, counts = np.unique(names, return_index=True, return_counts=True)
-                distinct = Phrases(*(values[first] for values in phrases))
-                triggers = parser.trigger_hashes(piece, distinct)
-                number, start = _locate(distinct.start, offsets, numbers)
-                listed = np.searchsorted(split_triggers, triggers)
-                is_split = split_triggers[listed] == triggers
-                salt = np.where(is_split, 1 + _scatter(number, start) % blocks[listed], 0)
-                yield triggers + salt, salt, names, number, start, *distinct[1:], counts > 1
-
-                begin, size, _ = (np.delete(values, first) for values in phrases)
-                begin, end = merge_spans(begin, begin + size)
+            for _, offsets, (start, size, block) in blocks.value.in_pieces(chunk["text"]):
+                names, first, counts = np.unique(block, return_index=True, return_counts=True)
+                in_doubt = ~blocks.value.is_frequent(names)
+                first, is_sure = first[in_doubt], counts[in_doubt] > 1
+                yield block[first], *_locate(start[first], offsets, numbers), size[first], is_sure
+
+                begin, end = merge_spans(np.delete(start, first), np.delete(start + size, first))
                 if len(begin):
                     number, start = _locate(begin, offsets, numbers)
-                    zero = np.zeros_like(begin)
-                    run = number, start, end - begin, zero, np.ones(len(begin), bool)
-                    yield _scatter(number, start), zero, zero, *run
+                    anywhere = mix(mix(number).view(np.int64) + start).view(np.int64)
+                    yield anywhere, number, start, end - begin, np.ones(len(begin), bool)
 
-    return map_batches(numbered, parse, f"block long, salt int, name long, {_PHRASE}")
+    n_stretches = F.count("*").over(Window.partitionBy("block"))
+    return (
+        map_batches(numbered, parse, f"block long, {_RUN}, is_sure boolean")
+        .withColumn("n_stretches", n_stretches)
+        .where("is_sure OR n_stretches > 1")
+        .select("number", "start", "size")
+    )
 
 
 def _locate(
-    positions: np.ndarray, offsets: np.ndarray, numbers: np.ndarray
+    positions: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The label of the text at each position, and the position within that text."""
     text = np.searchsorted(offsets, positions, "right") - 1
-    return numbers[text], positions - offsets[text]
-
+    return labels[text], positions - offsets[text]
 
-def _scatter(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of a place in the corpus."""
-    return mix(mix(numbers).view(np.int64) + starts).view(np.int64)
 
+def _stretches(texts_with_runs: DataFrame, blocks: Broadcast) -> DataFrame:
+    """The bytes of each ``stretch`` in the runs, its ``block``, its ``count`` and its ``places``.
 
-def _compare_parse_suffixes(parse: DataFrame) -> DataFrame:
-    """The phrases that are ``repeated`` with all their windows, or ``contested``, or both.
-
-    The first of each name is contested if the windows of any phrase under its trigger are in doubt.
+    A place is a run of positions that begins and ends with a start of the stretch. So a text that
+    goes round in circles gives few places, as it gives few stretches.
     """
 
-    def compare(batches: Batches) -> Iterator[Arrays]:
-        for batch in whole_groups(batches, "block"):
-            block, salt, name, repeated = numpy_columns(batch, "block", "salt", "name", "repeated")
-            names = group_offsets(block, name)
-            first = names[:-1]
-            repeated = repeated | np.repeat(np.diff(names) > 1, np.diff(names))
-            blocks = group_offsets(block[first])
-            in_doubt = (np.diff(blocks) > 1) & np.logical_or.reduceat(~repeated[first], blocks[:-1])
-            contested = np.zeros(len(block), bool)
-            contested[first] = np.repeat(in_doubt, np.diff(blocks)) | (salt[first] > 0)
-            used = repeated | contested
-            places = batch.drop_columns(["name", "repeated"]).filter(used)
-            yield *places.columns, repeated[used], contested[used]
-
-    ordered = parse.repartition("block").sortWithinPartitions("block", "name", "number", "start")
-    return map_batches(ordered, compare, f"block long, salt int, {_PHRASE}, contested boolean")
-
-
-def _fetch_flanks(texts_with_phrases: DataFrame, parser: PrefixFreeParser) -> DataFrame:
-    def fetch(batches: Batches) -> Iterator[Arrays]:
-        for chunk in in_chunks(batches):
-            data, offsets = text_bytes(chunk["text"])
-            wanted, wanted_offsets = list_values(chunk["list"])
-            text = owners(wanted_offsets)
-            start, size, lead = numpy_columns(wanted, "start", "size", "lead")
-            flanks = binary_array(*parser.flanks(data, Phrases(offsets[text] + start, size, lead)))
-            block, salt, *phrase = wanted.flatten()
-            yield block, salt, chunk["number"].take(text), *phrase, flanks
-
-    return map_batches(texts_with_phrases, fetch, f"block long, salt int, {_PHRASE}, flanks binary")
-
+    def excerpts(chunk: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+        data, offsets = text_bytes(chunk["text"])
+        runs, run_offsets = list_values(chunk["list"])
+        start, size = numpy_columns(runs, "start", "size")
+        begin = offsets[owners(run_offsets)] + start
+        begin, end = merge_spans(begin, begin + size)
+        pieces = -((begin - end) // PIECE_BYTES)
+        begin = np.repeat(begin, pieces) + PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
+        sizes = np.minimum(np.repeat(end, pieces) - begin, PIECE_BYTES) + depth - 1
+        number, start = _locate(begin, offsets, chunk["number"].to_numpy(zero_copy_only=False))
+        texts = spans(data, begin, sizes)
+        return pa.record_batch({"number": number, "start": start, "text": texts})
 
-def _compare_windows(contested: DataFrame, parser: PrefixFreeParser) -> DataFrame:
-    """The runs (``number``, ``start``, ``size``) of repeated windows in contested phrases."""
+    def fetch(batches: Batches) -> Iterator[Arrays]:
+        depth = blocks.value.parser.depth
+        with_runs = in_chunks(batch.filter(batch["list"].is_valid()) for batch in batches)
+        for piece in in_chunks((excerpts(chunk, depth) for chunk in with_runs), PIECE_BYTES):
+            data, offsets = text_bytes(piece["text"])
+            position, size, block = blocks.value.stretches(data, offsets)
+            stretches = spans(data, position, size + depth - 1).dictionary_encode()
+            order = np.lexsort([position, stretches.indices])
+            kind, block = stretches.indices.to_numpy()[order], block[order]
+            row, within = _locate(position[order], offsets, np.arange(piece.num_rows))
+            number, start = (values[row] for values in numpy_columns(piece, "number", "start"))
+            start = start + within
+
+            close = group_offsets(kind, row, np.cumsum(np.diff(start, prepend=0) > depth))
+            first, last = close[:-1], close[1:] - 1
+            columns = number[first], start[first], start[last] - start[first] + 1
+            places = pa.StructArray.from_arrays(columns, ["number", "start", "size"])
+            kinds = group_offsets(kind)
+            listed = list_array(places, np.searchsorted(close, kinds))
+            yield block[kinds[:-1]], stretches.dictionary, np.diff(kinds), listed
+
+    schema = f"block long, stretch binary, count long, places array<struct<{_RUN}>>"
+    return map_batches(texts_with_runs, fetch, schema)
+
+
+def _repeated_runs(stretches: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    """Runs of windows that together cover exactly the bytes of the repeated ones.
+
+    The windows of a stretch overlap, so its first and last repeated ones cover all between them.
+    """
 
-    def compare(batches: Batches) -> Iterator[Arrays]:
+    def sort_windows(batches: Batches) -> Iterator[Arrays]:
         for batch in whole_groups(batches, "block"):
-            yield from _repeats_in_blocks(batch, parser)
-
-    ordered = contested.repartition("block").sortWithinPartitions("block", "number", "start")
-    schema = "trigger long, window long, number long, start int, size int, repeated boolean"
-    in_several_blocks = F.count("*").over(Window.partitionBy("trigger", "window")) > 1
+            data, offsets = text_bytes(batch["stretch"])
+            windows, owner = ParsedTexts(parser, data, offsets).sorted_windows(), owners(offsets)
+            equals = group_offsets(windows.keys)
+            counts = np.add.reduceat(batch["count"].to_numpy()[owner[windows.starts]], equals[:-1])
+            repeated = np.sort(windows.starts[np.repeat(counts > 1, np.diff(equals))])
+            if len(repeated):
+                bounds = group_offsets(owner[repeated])
+                first, last = repeated[bounds[:-1]], repeated[bounds[1:] - 1]
+                yield batch["name"].take(owner[first]), first - offsets[owner[first]], last - first
+
+    name = digest(F.col("stretch")).alias("name")
+    distinct = stretches.groupBy("block", "stretch").agg(F.sum("count").alias("count"))
+    in_blocks = distinct.repartition("block").sortWithinPartitions("block").select("*", name)
+    repeats = map_batches(in_blocks, sort_windows, "name binary, skipped int, further int")
     return (
-        map_batches(ordered, compare, schema)
-        .withColumn("repeated", F.col("repeated") | in_several_blocks)
-        .where("repeated")
-        .select("number", "start", "size")
-    )
-
-
-def _repeats_in_blocks(batch: pa.RecordBatch, parser: PrefixFreeParser) -> Iterator[Arrays]:
-    """The runs of windows that repeat within a block, and the distinct windows of split blocks."""
-    block, salt, number, start, size, lead, settled = numpy_columns(batch, *batch.schema.names[:-1])
-    flanks, offsets = text_bytes(batch["flanks"])
-    repeated = np.zeros((len(block), parser.flank + 2), bool)
-    distinct = np.zeros_like(repeated)
-    windows = parser.sorted_windows(flanks, Phrases(offsets[:-1], size, lead), block)
-    for distance, phrases, ranks in windows:
-        equals = group_offsets(ranks)
-        shifts = lead[phrases] - distance
-        repeated[phrases, shifts] = np.repeat(np.diff(equals) > 1, np.diff(equals))
-        distinct[phrases[equals[:-1]], shifts[equals[:-1]]] = True
-
-    phrase, edge = np.nonzero(np.diff(repeated & ~settled[:, None], prepend=False))
-    phrase, run = phrase[::2], edge[1::2] - edge[::2]
-    begin = start[phrase] + edge[::2]
-    yield block[phrase], _scatter(number[phrase], begin), number[phrase], begin, run, run > 0
-
-    phrase, shift = np.nonzero(distinct & (salt > 0)[:, None])
-    hashes = span_hashes(flanks, offsets[phrase] + shift, np.full(len(phrase), parser.flank))
-    yield (
-        (block - salt)[phrase],
-        hashes.view(np.int64) + lead[phrase] - shift,
-        number[phrase],
-        start[phrase] + shift,
-        np.ones_like(shift),
-        repeated[phrase, shift] | settled[phrase],
+        join_skewed(stretches.select(name, "places"), repeats, "name")
+        .select(F.inline("places"), "skipped", "further")
+        .selectExpr("number", "start + skipped AS start", "size + further AS size")
     )
 
 

@@ -53,6 +53,12 @@ def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of each span, as binaries. Spans may overlap."""
+    raw, bounds = data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array([raw[start:end] for start, end in bounds], pa.binary())
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
