@@ -279,7 +279,8 @@ class _Scripts:
 
 def _written_ids(sizes: _Sizes) -> pa.Array:
     """Each id in decimal, followed by each of the three separators in turn."""
-    return pa.array([f"{n}{mark}" for n in range(max(len(sizes.a), len(sizes.b))) for mark in ",|;"])
+    n_ids = max(len(sizes.a), len(sizes.b))
+    return pa.array([f"{n}{mark}" for n in range(n_ids) for mark in ",|;"])
 
 
 class _PairCounts:

@@ -96,9 +96,11 @@ class LanguageProfiles:
         languages: Collection[str] | None = None,
         min_score: float | None = None,
         text: str = "text",
+        label: str | None = None,
     ) -> DataFrame:
-        """The rows, unchanged, whose text is in one of ``languages``, by default any learned one.
+        """The rows whose text is in one of ``languages``, by default any learned one.
 
+        They are unchanged, except that the column ``label``, if one is named, gets that language.
         The default ``min_score`` is three standard deviations of the cosine of unrelated vectors.
         """
         if min_score is None:
@@ -106,7 +108,8 @@ class LanguageProfiles:
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}
         identified = self._identify(pack(docs, text, keep_text=True))
         is_recognized = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-        return unpack(identified.where(is_recognized))
+        row = F.col("row").withField(f"`{label}`", F.col("lang_pred")) if label else F.col("row")
+        return unpack(identified.where(is_recognized).select(row.alias("row")))
 
     def _identify(self, packed: DataFrame) -> DataFrame:
         names = pa.array([*self.languages, UNDETERMINED])
