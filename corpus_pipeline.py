@@ -5,11 +5,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 included. No stage needs unique ids or filled columns, and an empty table stays empty.
 """
 
+import warnings
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.llm.decontamination import drop_contaminated
-from threatlens.llm.language_id import LanguageProfiles
+from threatlens.llm.frames import limit_arrow_batches
+from threatlens.llm.language_id import UNDETERMINED, LanguageProfiles
 from threatlens.llm.minhash import MinHash
 from threatlens.llm.near_duplicates import drop_near_duplicates
 from threatlens.llm.queries import default_tokenizer, read_corpus
@@ -17,13 +21,25 @@ from threatlens.llm.repeated_passages import drop_repeated_passages
 from threatlens.session import new_workspace
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the corpus's labeled languages.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Set ``lang`` to the identified language, and drop the texts that are in no wanted one.
 
-    Null texts and texts without a letter go. A row without a label is judged like any other; if no
-    row has one, no language is known and nothing stays.
+    The languages are learned from the given ``lang``, and by default all of them are wanted. Null
+    texts and texts without a letter go. A row without a label is judged like any other. If no row
+    has one, nothing can be judged: a warning says so, and all texts with a letter stay as ``und``.
+    To ask for a language that the corpus does not teach is an error.
     """
-    return LanguageProfiles.fit(docs).keep_recognized(docs)
+    limit_arrow_batches(spark)
+    profiles = LanguageProfiles.fit(docs)
+    unknown = set(languages or ()) - set(profiles.languages)
+    if profiles.languages and not unknown or docs.isEmpty():
+        return profiles.keep_recognized(docs, languages, label="lang")
+    if unknown:
+        raise ValueError(f"No document with letters is labeled as any of {sorted(unknown)}.")
+    warnings.warn("No document with letters has a language, so none is identified.", stacklevel=2)
+    return docs.where(docs["text"].rlike(r"\p{L}")).withColumn("lang", F.lit(UNDETERMINED))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +73,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each writing Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each writing Parquet for the next to read.
+
+    With ``languages``, only the documents identified as one of these are kept.
+    """
     workspace = new_workspace(spark, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
+        options = {"languages": languages} if stage is keep_known_languages else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
     return docs
