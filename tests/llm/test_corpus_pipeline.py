@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import frame
 from tests.llm.samples import assert_carried, edited, language, with_clashing_columns
+from tests.support import rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -49,8 +50,29 @@ def test_each_stage_removes_its_cases_and_nothing_else(run, library_tokenizer):
     assert {row.doc_id: library_tokenizer.decode(row.token_ids) for row in found} == expected
     for row in found:
         assert (row.n_chars, row.n_tokens) == (len(expected[row.doc_id]), len(row.token_ids))
+    assert {row.lang for row in found} == {"aa"}
     assert_carried(result, found, "token_ids", "n_tokens")
 
 
+def test_the_identified_language_decides_and_replaces_the_given_one(spark, folder):
+    writers = {"aa": language(1, "aeklm"), "oo": language(2, "ouvwz")}
+    written_and_labeled = [("aa", "aa"), ("oo", "oo")] * 5
+    written_and_labeled += [("aa", "oo"), ("oo", "aa"), ("aa", None)]
+    records = [(n, writers[lang](80), label) for n, (lang, label) in enumerate(written_and_labeled)]
+    docs = frame(spark, DOCUMENTS, records)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder, languages=["aa"])
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "lang") == {(doc_id, "aa") for doc_id in range(0, 13, 2)}
+    with pytest.raises(ValueError, match="zz"):
+        corpus_pipeline.keep_known_languages(spark, docs, folder, languages=["aa", "zz"])
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, folder):
+    docs = frame(spark, DOCUMENTS, [(1, "some words"), (2, "1234"), (3, None)])
+    with pytest.warns(UserWarning, match="none is identified"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert rows(kept, "doc_id", "lang") == {(1, "und")}
+
+
 def test_an_empty_corpus_stays_empty(run):
     assert run([], []).collect() == []
