@@ -1,4 +1,6 @@
+import json
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import after, frame
 from tests.support import AS_IF_LARGE, executed_plan, rows, settings
-from threatlens.sources import tables
+from threatlens.sources import key_ranges
+from threatlens.sources.commits import Part
 from threatlens.sources.files import FileSystem
 from threatlens.sources.tables import Table, read_table
 
@@ -23,6 +26,20 @@ def of(spark):
     return lambda *pairs: frame(spark, SCHEMA, pairs)
 
 
+@pytest.fixture
+def ranged(spark, folder, of, monkeypatch):
+    """The even ids below 2,000, in ten ranges."""
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 100)
+    table = Table(spark, folder, "things", SCHEMA, key=["k"])
+    table.upsert(of(*numbered(range(0, 2_000, 2))))
+    assert len(table.current_paths()) == 10
+    return table
+
+
+def numbered(ids, value=0):
+    return [(f"id-{n:05d}", value) for n in ids]
+
+
 def apply_retention(table):
     for path in table.superseded_paths():
         shutil.rmtree(path.removeprefix("file:"))
@@ -67,9 +84,9 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(table, of)
     assert "/00000001." in first_write and "/00000002." in failed_attempt
 
 
-@pytest.mark.parametrize("seed_rows", [0, 30_000], ids=["one_bucket", "many_buckets"])
+@pytest.mark.parametrize("seed_rows", [0, 30_000], ids=["one_range", "many_ranges"])
 def test_upserts_stay_right_and_few_as_they_pile_up(spark, folder, of, monkeypatch, seed_rows):
-    monkeypatch.setattr(tables, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 2_000)
     expected = {str(i): i for i in range(seed_rows)}
     of(*expected.items()).write.parquet(f"{folder}/things.parquet")
     table = Table(spark, folder, "things", SCHEMA, key=["k"])
@@ -83,17 +100,75 @@ def test_upserts_stay_right_and_few_as_they_pile_up(spark, folder, of, monkeypat
     reopened = Table(spark, folder, "things")
     assert rows(reopened.read()) == set(expected.items())
     assert spark.read.parquet(f"{folder}/things.parquet").count() == seed_rows
-    buckets = [path.partition("_bucket=")[2] for path in reopened.current_paths()]
-    assert max(map(buckets.count, buckets)) <= 2
-    assert (len(set(buckets)) > 10) == bool(seed_rows)
-    assert len(before - set(reopened.current_paths())) <= 6
+    assert len(reopened.current_paths()) <= len(before) + 1
+    assert (len(reopened.current_paths()) > 10) == bool(seed_rows)
+    assert len(before - set(reopened.current_paths())) <= 2
 
     with settings(spark, AS_IF_LARGE):
         assert "Exchange" not in executed_plan(reopened.read())
         found = reopened.matching(of((None, 0), ("2", 0), ("2", 1)))
         assert rows(found) == {(None, 5), ("2", -2)}
         assert "Aggregate" in executed_plan(found)
-        assert len({file.rpartition("/")[0] for file in found.inputFiles()}) <= 4
+
+
+@pytest.mark.parametrize("ids", [range(2_000, 2_200), range(1, 2_000, 10)], ids=["later", "among"])
+def test_new_ids_rewrite_no_stored_range(ranged, of, ids):
+    before = set(ranged.current_paths())
+    assert ranged.upsert(of(*numbered(ids))) == 200
+    assert before < set(ranged.current_paths()) and ranged.superseded_paths() == []
+    assert rows(ranged.read()) == set(numbered([*range(0, 2_000, 2), *ids]))
+
+
+def test_a_replaced_id_rewrites_its_own_range_only(ranged, of):
+    before = set(ranged.current_paths())
+    ranged.upsert(of(*numbered([-1, 700, 5_000], value=1)))
+    [rewritten] = before - set(ranged.current_paths())
+    assert ranged.superseded_paths() == [rewritten]
+    apply_retention(ranged)
+    assert rows(ranged.read().groupBy("v").count()) == {(0, 999), (1, 3)}
+
+
+def test_spark_prunes_the_ranges_beyond_a_batch(ranged, of, tmp_path):
+    for file in sorted(tmp_path.glob("things/*/*/*.parquet"))[:-2]:
+        # Garbage made up for the test, which would fail any read.
+        file.write_bytes(b"not Parquet")
+    batch = of(*numbered([1_990, 1_998, 2_001], value=1))
+    found = ranged.matching(batch)
+    assert rows(found) == set(numbered([1_990, 1_998]))
+    assert "PartitionFilters: []" not in executed_plan(found)
+    ranged.upsert(batch)
+    assert rows(ranged.matching(batch)) == rows(batch)
+    assert ranged.matching(of()).collect() == [] and ranged.upsert(of()) == 0
+
+
+def test_a_range_that_loses_all_its_rows_is_gone(ranged, of):
+    ranged.upsert(of(*numbered(range(0, 2_000, 2), value=1)))
+    assert rows(ranged.read().groupBy("v").count()) == {(1, 1_000)}
+    assert len(ranged.current_paths()) == 10
+
+
+def test_a_copy_upserts_into_the_ranges_that_it_shares(spark, folder, ranged, of):
+    copy = Table(spark, f"{folder}/a copy", "things", SCHEMA)
+    copy.start_from(ranged)
+    for ids in ([4, 5], [5, 1_500]):
+        copy.upsert(of(*numbered(ids, value=1)))
+    assert rows(copy.read().groupBy("v").count()) == {(0, 998), (1, 3)}
+    copy.compact()
+    assert rows(copy.read().groupBy("v").count()) == {(0, 998), (1, 3)}
+    assert rows(ranged.read().groupBy("v").count()) == {(0, 1_000)}
+    bounds = [key_ranges.bounds_of_folders([path]) for path in copy.current_paths()]
+    assert list(sum(bounds, ())) == sorted(sum(bounds, ()))
+
+
+def test_any_key_fits_in_the_name_of_a_range(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 4)
+    schema = "day date, name string, v int"
+    names = [None, "", "a/b=%", "é😀", "x" * 999, "x" * 1_000]
+    keys = [(day, name) for day in (None, date(2025, 1, 2)) for name in names]
+    table = Table(spark, folder, "things", schema, key=["name", "day"])
+    table.upsert(frame(spark, schema, [(*key, 0) for key in keys]))
+    table.upsert(frame(spark, schema, [(*key, 1) for key in keys[::2]]))
+    assert rows(table.read()) == {(*key, 1 - n % 2) for n, key in enumerate(keys)}
 
 
 def test_a_table_keeps_its_key(spark, folder, of):
@@ -125,6 +200,17 @@ def test_opening_a_table_does_not_go_through_its_history(spark, folder, table, m
     assert len(looked_at) < 30
 
 
+def test_the_log_of_many_appends_grows_about_linearly(spark, folder, table, tmp_path):
+    parts = [Part(f"part-{number}") for number in range(200)]
+    for count in range(1, 201):
+        table._commit(table._log.latest(), parts[:count], f"batch-{count}")
+    entries = [json.loads(file.read_text()) for file in tmp_path.glob("things/_commits/*.json")]
+    assert sum(len(entry["parts"]) for entry in entries) < 5 * len(parts)
+    reopened = Table(spark, folder, "things")
+    assert list(reopened._log.latest().parts) == parts
+    assert list(reopened._state("batch-128").parts) == parts[:127]
+
+
 def test_parts_that_end_too_early_are_not_opened(spark, folder):
     table = Table(spark, folder, "events", "at timestamp_ntz", time_column="at")
     for hours in ([1, 2], [3, 9], [5]):

@@ -2,16 +2,16 @@
 
 import json
 import re
+from os.path import commonprefix
 from typing import NamedTuple
 
 from threatlens.sources.files import FileSystem
 
 
 class Part(NamedTuple):
-    """A folder of rows, their key ``bucket``, and the ``highest`` value of the tracked column."""
+    """A folder of rows, and the ``highest`` value of the tracked column among them."""
 
     path: str
-    bucket: int = 0
     highest: int | str | None = None
 
 
@@ -22,7 +22,6 @@ class Commit(NamedTuple):
     parts: tuple[Part, ...] = ()
     schema: str | None = None
     key: tuple[str, ...] = ()
-    n_buckets: int = 1
     last_id: int | None = None
     tag: str = ""
     added: tuple[Part, ...] = ()
@@ -30,7 +29,11 @@ class Commit(NamedTuple):
 
 
 class CommitLog:
-    """Small JSON files in ``folder``, numbered from 1 without gaps and never changed."""
+    """Small JSON files in ``folder``, numbered from 1 without gaps and never changed.
+
+    An entry leaves out the parts that it has in common with an earlier one, whose number is its own
+    without the lowest bit. Appends thus stay small, and a few entries tell any state.
+    """
 
     def __init__(self, files: FileSystem, folder: str, initial: Commit):
         self._files = files
@@ -52,8 +55,11 @@ class CommitLog:
         if number in (0, self._latest.number):
             return self._latest if number else self._initial
         fields = json.loads(self._files.read_text(self._path(number)))
-        lists = {name: tuple(Part(*part) for part in fields[name]) for name in ("parts", "added")}
-        return Commit(**{**fields, **lists, "key": tuple(fields["key"])})
+        own, added = (tuple(Part(p[0], p[-1]) for p in fields[name]) for name in ("parts", "added"))
+        n_shared = fields.get("n_shared")
+        shared = self.at(number & number - 1).parts[:n_shared] if n_shared else ()
+        fields |= {"parts": shared + own, "added": added, "key": tuple(fields["key"])}
+        return Commit(*(fields[name] for name in Commit._fields))
 
     def tagged(self, tag: str | None) -> Commit | None:
         """The commit with this tag. Each attempt at it left a note of the number it aimed for."""
@@ -69,7 +75,10 @@ class CommitLog:
     def add(self, commit: Commit) -> None:
         if commit.tag:
             self._files.make_folder(f"{self._folder}/tags/{commit.tag}/{commit.number}")
-        self._files.create_text(self._path(commit.number), json.dumps(commit._asdict()))
+        earlier = self.at(commit.number & commit.number - 1)
+        n_shared = len(commonprefix([earlier.parts, commit.parts]))
+        fields = {**commit._asdict(), "n_shared": n_shared, "parts": commit.parts[n_shared:]}
+        self._files.create_text(self._path(commit.number), json.dumps(fields))
         self._latest = commit
 
     def _path(self, number: int) -> str:

@@ -3,7 +3,8 @@
 Each write is an ordinary Spark write into a new folder, followed by a commit that lists the folders
 of the table, so a failed write leaves the table as it was and a read is a plain scan. A write may
 carry a tag, such as a run or micro-batch id. Repeating a tagged write does nothing, and returns the
-first one's count of rows. Each table is meant to have one writer at a time.
+first one's count of rows. Each table is meant to have one writer at a time. A table with a key is
+partitioned by ranges of it, as ``key_ranges`` describes.
 """
 
 import uuid
@@ -15,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatlens.schemas import TABLES
+from threatlens.session import cached
+from threatlens.sources import key_ranges
 from threatlens.sources.commits import Commit, CommitLog, Part
 from threatlens.sources.files import FileSystem
-
-# A table with a key is divided by a hash of it into buckets, of which an upsert or a lookup reads
-# only those that it has keys for. The table is divided anew once they have twice this size.
-BUCKET_BYTES = 128 << 20
-_MAX_BUCKETS = 1 << 16
+from threatlens.sources.key_ranges import FOLDER, RANGE, WRITE
 
 
 class Table:
@@ -107,15 +106,13 @@ class Table:
         return (self._log.tagged(tag) or Commit()).n_rows
 
     def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        state = self._state(before)
+        """The stored rows whose key occurs in ``rows``. Ranges beyond these keys are not read."""
+        parts = self._state(before).parts
         keys = rows.select(*self.key).to(StructType([self.schema[name] for name in self.key]))
-        touched = {0}
-        if state.n_buckets > 1:
-            buckets = keys.select(self._bucket(state.n_buckets)).distinct()
-            touched = {bucket for (bucket,) in buckets.collect()}
-        stored = self._scan(part for part in state.parts if part.bucket in touched)
-        return self._join_on_key(stored, keys.distinct(), "left_semi")
+        if not any(key_ranges.is_range(self._absolute(part)) for part in parts):
+            return self._join_on_key(self._scan(parts), keys.distinct(), "left_semi")
+        nearby = self._overlapping(parts, key_ranges.bounds_of_rows(keys, self.key))
+        return self._join_on_key(nearby.drop(FOLDER), keys.distinct(), "left_semi")
 
     def append(self, rows: DataFrame, tag: str = "", id_column: str | None = None) -> int:
         """Add rows to a table without a key, and return their number.
@@ -146,27 +143,32 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         """Insert or replace rows by key, and return their number.
 
-        No key may occur twice in ``rows``; null equals null. The buckets that they fall into are
-        written again without the replaced rows, and the others are not read.
+        No key may occur twice in ``rows``; null equals null. They become ranges of their own. Of
+        the stored ranges, only those that hold one of their keys are written again, without it.
         """
         if done := self._log.tagged(tag):
             return done.n_rows
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert by.")
-        old = self._log.latest()
-        state = old._replace(n_buckets=self._buckets_needed(old))
-        added, n_rows = self._save(rows, state)
-        added = added if n_rows else []
-        touched = {part.bucket for part in (added if state == old else old.parts)}
-        parts = [part for part in old.parts if part.bucket not in touched]
-        if outdated := [part for part in old.parts if part.bucket in touched]:
-            remaining = self._join_on_key(self._scan(outdated), self._scan(added), "left_anti")
-            parts += self._save(remaining, state)[0]
+        state, outdated = self._log.latest(), set()
+        with cached(self._conform(rows)) as batch:
+            added, n_rows = self._save(batch, state)
+        if added and state.parts:
+            bounds = key_ranges.bounds_of_folders(part.path for part in added)
+            nearby = self._overlapping(state.parts, bounds)
+            replaced = self._join_on_key(nearby, self._scan(added), "left_semi")
+            outdated = {path for (path,) in replaced.select(FOLDER).distinct().collect()}
+        parts = [part for part in state.parts if self._absolute(part) not in outdated]
+        if outdated:
+            old_rows = self._scan(map(Part, sorted(outdated)))
+            remaining = self._join_on_key(old_rows, self._scan(added), "left_anti")
+            parts += self._save(remaining, state, at_most=old_rows.count())[0]
         return self._commit(state, [*parts, *added], tag, added, n_rows)
 
     def compact(self) -> None:
-        """Rewrite the table in well-sized files."""
-        self._replace(self.read().hint("rebalance"), self._log.latest(), "")
+        """Rewrite the table in well-sized files. Its key ranges then no longer overlap."""
+        rows = self.read() if self.key else self.read().hint("rebalance")
+        self._replace(rows, self._log.latest(), "")
 
     def current_paths(self) -> list[str]:
         """The folders that make up the table now."""
@@ -175,12 +177,12 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""
         latest, current = self._log.latest().number, set(self.current_paths())
-        partly_used = {path.rpartition("/_bucket=")[0] for path in current} - {""}
-        writes = self._files.glob(f"{self.folder}/[0-9]*")
-        ended = {path for path in writes if int(path.rpartition("/")[2].split(".")[0]) <= latest}
-        buckets = {path for used in partly_used for path in self._files.glob(f"{used}/_bucket=*")}
-        own_buckets = {path for path in buckets if path.rpartition("/")[0] in ended}
-        return sorted((ended - partly_used | own_buckets) - current)
+        used = {path.partition(f"/{RANGE}=")[0] for path in current}
+        folders = []
+        for write in self._files.glob(f"{self.folder}/{{,{WRITE}=}}[0-9]*"):
+            if int(write.rpartition("/")[2].removeprefix(f"{WRITE}=").split(".")[0]) <= latest:
+                folders += self._files.glob(f"{write}/{RANGE}=*") if write in used else [write]
+        return sorted(set(folders) - current)
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -203,40 +205,33 @@ class Table:
         write = self._log.tagged(before)
         return self._log.at(write.number - 1) if write else self._log.latest()
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int")
-
-    def _buckets_needed(self, state: Commit) -> int:
-        """Buckets are about equal in size, so one tells whether all have grown too large."""
-        one = [self._absolute(part) for part in state.parts if part.bucket == state.parts[0].bucket]
-        growth = sum(FileSystem(self.spark, path).size(path) for path in one) // BUCKET_BYTES
-        return min(state.n_buckets * max(growth, 1), _MAX_BUCKETS)
-
     def _replace(self, rows: DataFrame, state: Commit, tag: str) -> int:
         if done := self._log.tagged(tag):
             return done.n_rows
         added, n_rows = self._save(rows, state)
         return self._commit(state, added, tag, added, n_rows)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
+
     def _save(
-        self, rows: DataFrame, state: Commit, tracked: Column | None = None
+        self, rows: DataFrame, state: Commit, tracked: Column | None = None, at_most: int = 0
     ) -> tuple[list[Part], int]:
         """Write a folder for the commit after ``state``. Return its parts and number of rows."""
         name, seen = f"{state.number + 1:08d}.{uuid.uuid4().hex[:8]}", Observation()
-        rows = rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
-        measures = {"n": F.count(F.lit(1)), "highest": F.max(F.lit(tracked))}
-        divided_by = ["_bucket"] if state.n_buckets > 1 else []
-        if divided_by:
-            rows = rows.withColumn("_bucket", self._bucket(state.n_buckets))
-            rows = rows.hint("rebalance", "_bucket")
-            measures["buckets"] = F.collect_set("_bucket")
-        observed = rows.observe(seen, *[value.alias(label) for label, value in measures.items()])
+        rows, key, noted = self._conform(rows), self.key, F.max(F.lit(tracked))
+        if key:
+            if not (at_most := at_most or rows.count()):
+                return [], 0
+            name, noted = f"{WRITE}={name}", F.collect_set(RANGE)
+            rows = key_ranges.in_ranges(rows, key, at_most)
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("n"), noted.alias("noted"))
         writer = observed.write.format(self._format).options(**self._options)
-        writer.partitionBy(divided_by).save(f"{self.folder}/{name}")
+        writer.partitionBy([RANGE] if key else []).save(f"{self.folder}/{name}")
         found = seen.get
-        if not divided_by:
-            return [Part(name, 0, found["highest"])], found["n"]
-        return [Part(f"{name}/_bucket={bucket}", bucket) for bucket in found["buckets"]], found["n"]
+        if not key:
+            return [Part(name, found["noted"])], found["n"]
+        return [Part(f"{name}/{RANGE}={keys}") for keys in sorted(found["noted"])], found["n"]
 
     def _commit(
         self,
@@ -257,6 +252,10 @@ class Table:
             return self.spark.range(0).select().limit(0).to(self.schema)
         return self.spark.read.load(paths, self._format, self.schema, **self._options)
 
+    def _overlapping(self, parts: Iterable[Part], bounds: key_ranges.Bounds) -> DataFrame:
+        folders, options = map(self._absolute, parts), {"format": self._format, **self._options}
+        return key_ranges.read_overlapping(self.spark, folders, self.schema, bounds, **options)
+
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.selectExpr(*[f"`{name}` AS `_other_{name}`" for name in self.key])
         same = " AND ".join(f"`{name}` <=> `_other_{name}`" for name in self.key)
