@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threatlens.jobs import ingestion, maintenance, reporting
 from threatlens.jobs.batch_run import BatchRun
+from threatlens.jobs.repair import repair_store
 from threatlens.jobs.training import read_evaluation, train_and_save
 from threatlens.ml.classifier import TfidfClassifier
 from threatlens.ml.model import TfidfModel
@@ -20,7 +21,7 @@ from threatlens.operators.summaries import row_counts
 from threatlens.plans.catalog import PLANS
 from threatlens.session import build_session
 from threatlens.sources.lookups import create_starter_lookups, read_categories, read_dictionary
-from threatlens.sources.store import Store
+from threatlens.sources.store import Store, new_run_id
 from threatlens.sources.tables import read_table
 from threatlens.sources.threat_graph import ThreatGraph
 from threatlens.taxonomy import CATEGORIES
@@ -90,6 +91,14 @@ def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
     return reporting.table_totals(Store(spark, args.target))
 
 
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Redo a store's missing and outdated mentions and predictions, and set orphans aside."""
+    store, run_id = Store(spark, args.store), args.run_id or new_run_id()
+    print(f"Run {run_id}", flush=True)
+    repair_store(store, _dictionary(spark, args), TfidfModel.load(args.model, spark), run_id)
+    return store.runs().where(F.col("run_id") == run_id)
+
+
 def import_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of JSON report files, setting unreadable ones aside."""
     reports, bad_files = ingestion.import_report_files(spark, args.folder, args.output)
@@ -112,11 +121,14 @@ def plan(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analyze(texts: DataFrame, args: Arguments) -> DataFrame:
     spark = texts.sparkSession
+    model = TfidfModel.load(args.model, spark)
+    return analyze(texts, _dictionary(spark, args), model, args.text_column)
+
+
+def _dictionary(spark: SparkSession, args: Arguments) -> EntityDictionary:
     if args.lookups:
-        dictionary = read_dictionary(spark, args.lookups)
-    else:
-        dictionary = EntityDictionary.well_known(spark)
-    return analyze(texts, dictionary, TfidfModel.load(args.model, spark), args.text_column)
+        return read_dictionary(spark, args.lookups)
+    return EntityDictionary.well_known(spark)
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
@@ -151,6 +163,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
         options.add_argument("--lookups", help="folder with the tables of names and techniques")
         options.add_argument("--text-column", default="text")
 
+    options = command(repair, "store", "model")
+    options.add_argument("--lookups", help="folder with the tables of names and techniques")
+    options.add_argument("--run-id", help="finish this stopped repair")
+
     options = command(import_files, "folder", "output")
     options.add_argument("--deliver", action="store_true", help="add the reports to the feed too")
 

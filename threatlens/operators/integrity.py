@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.times import ISO_MICROS_FORMAT
-from threatlens.operators.history import with_report
+from threatlens.operators.history import latest_mentions, with_report
 from threatlens.operators.scaling import join_skewed
 from threatlens.taxonomy import TECHNIQUE
 
@@ -58,6 +58,29 @@ def stale_mentions(mentions: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def report_health(reports: DataFrame, mentions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per report, its ``mention_state`` and whether it ``needs_prediction``.
+
+    Its mentions are ``missing`` if it has none, ``stale`` if one of its latest run does not fit the
+    text, and else ``ok``. It needs a prediction if it has none, or if its mentions are stale.
+    """
+
+    def flagged(rows: DataFrame, flag: str) -> DataFrame:
+        return rows.select("report_id").distinct().withColumn(flag, F.lit(True))
+
+    stale = stale_mentions(latest_mentions(mentions), reports)
+    return (
+        reports.join(flagged(mentions, "mentioned"), "report_id", "left")
+        .join(flagged(stale, "stale"), "report_id", "left")
+        .join(flagged(predictions, "predicted"), "report_id", "left")
+        .selectExpr(
+            "report_id",
+            "if(stale, 'stale', if(mentioned, 'ok', 'missing')) AS mention_state",
+            "stale IS NOT NULL OR predicted IS NULL AS needs_prediction",
+        )
+    )
+
+
 def reconcile_runs(runs: DataFrame, mentions: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per run, the counts that it declared next to the rows that it left in the store.
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.jobs import ingestion, maintenance, reporting
+from threatlens.jobs import ingestion, maintenance, repair, reporting
 from threatlens.jobs.batch_run import BatchRun
 from threatlens.jobs.model_runs import record_model_run
 from threatlens.ml.logits import FINE_TUNED, ZERO_SHOT
@@ -180,6 +180,30 @@ def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return offered.join(stack("table_name", **accounts), "table_name")
 
 
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redo missing and outdated results, set orphans aside, and show what each report now has."""
+    store = working_store(spark, data_dir)
+    model = TfidfModel.load(data_dir, spark)
+    run_id = repair.repair_store(store, read_dictionary(spark, data_dir), model)
+    is_new = F.col("run_id") == run_id
+    parts = stack(
+        "part",
+        report=store.reports().select("report_id"),
+        finding=repair.repair_findings(store).read().select("report_id", "mention_state"),
+        mention=store.mentions().select("report_id", is_new.alias("is_new_mention")),
+        prediction=store.predictions().select("report_id", "run_id", "top_category"),
+    )
+    part = F.col("part")
+    sound = F.when(F.bool_or(part == "report"), "ok")
+    return parts.groupBy("report_id").agg(
+        F.coalesce(F.max("mention_state"), sound).alias("mention_state"),
+        F.count_if(part == "mention").alias("n_mentions"),
+        F.count_if("is_new_mention").alias("n_new_mentions"),
+        F.count_if(part == "prediction").alias("n_predictions"),
+        F.max(F.when(is_new, F.col("top_category"))).alias("new_top_category"),
+    )
+
+
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log of starts and completions into a table of runs, numbered newest first."""
     history = runs.run_history(Store(spark, data_dir).runs())
