@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from threatlens.jobs.ingestion import quarantine
 from threatlens.jobs.reporting import write_dashboard
-from threatlens.jobs.training import read_metrics, train_and_save
+from threatlens.jobs.training import is_trained, read_metrics, train_and_save
 from threatlens.ml.classifier import TfidfClassifier
 from threatlens.ml.model import TfidfModel
 from threatlens.operators.annotate import annotate
@@ -112,7 +112,7 @@ class BatchRun:
         self.store.append_mentions(mention_rows(self._batch.read(), ["report_id"]), self.run_id)
 
     def _train(self) -> None:
-        if self._model or TfidfModel.is_saved(self.spark, self.model_location):
+        if self._model or is_trained(self.spark, self.model_location):
             return
         categories = read_categories(self.spark, self._input)
         train_and_save(self._batch.read(), TfidfClassifier(categories), self.model_location)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.ml.classifier import TfidfClassifier
+from threatlens.ml.model import TfidfModel
 from threatlens.ml.split import DEFAULT_SEED, DEFAULT_TEST_SHARE, Holdout, holdout
 from threatlens.operators.evaluation import label_report
 from threatlens.operators.scaling import spread
-from threatlens.sources.tables import Table
+from threatlens.sources.tables import Table, publish
+
+HELD_OUT_PREDICTIONS = "held_out_predictions"
 
 _EVALUATION = (
     "label string, precision_score double, recall_score double, f1 double, support bigint, "
@@ -23,22 +26,29 @@ def train_and_save(
     key: str = "report_id",
     seed: int = DEFAULT_SEED,
 ) -> Holdout:
-    """Write the model and its ``evaluation`` table to ``location``, and return the split.
+    """Write the model, its ``held_out_predictions`` and its ``evaluation``; return the split.
 
-    Held-out reports influence neither the vocabulary nor the weights. The model is saved last, so
-    a saved model always has its evaluation.
+    Held-out reports influence neither the vocabulary nor the weights. They are scored once, by the
+    model as it loads from ``location``. The evaluation is written last.
     """
-    split = holdout(reports, key, test_share, seed)
-    model = classifier.fit_counted(reports.where(~split.is_test), split.n_train)
+    spark, split = reports.sparkSession, holdout(reports, key, test_share, seed)
+    classifier.fit_counted(reports.where(~split.is_test), split.n_train).save(location)
+    model = TfidfModel.load(location, spark)
     held_out = reports.where(split.is_test).withColumn("labels", F.col(classifier.getLabelCol()))
     sizes = {"n_train": F.lit(split.n_train), "n_test": F.lit(split.n_test)}
-    predicted = model.transform(spread(held_out))
+    scored = model.transform(spread(held_out))
+    kept = scored.select(key, "labels", "predicted_labels", "probabilities")
+    predicted = publish(kept, location, HELD_OUT_PREDICTIONS)
     evaluation = label_report(predicted, model.categories).withColumns(sizes)
-    _evaluation_table(reports.sparkSession, location).replace(evaluation)
-    model.save(location)
+    _evaluation_table(spark, location).replace(evaluation)
     return split
 
 
+def is_trained(spark: SparkSession, location: str) -> bool:
+    """Whether ``train_and_save`` has come to its end at ``location``."""
+    return _evaluation_table(spark, location).is_written()
+
+
 def read_evaluation(spark: SparkSession, location: str) -> DataFrame:
     """The held-out precision, recall and F1 of a saved model, per label and on average."""
     return _evaluation_table(spark, location).read()

@@ -22,10 +22,13 @@ def with_place(frame: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_place_among_many(
-    frame: DataFrame, *order: Column | str, max_rows_in_one_task: int = _MAX_ROWS_IN_ONE_TASK
+    frame: DataFrame,
+    *order: Column | str,
+    n_rows: int | None = None,
+    max_rows_in_one_task: int = _MAX_ROWS_IN_ONE_TASK,
 ) -> DataFrame:
-    """``with_place`` for a frame of unknown size, such as a summary per value of a free column."""
-    if frame.count() <= max_rows_in_one_task:
+    """``with_place`` for a frame of any size, such as a summary per value of a free column."""
+    if (frame.count() if n_rows is None else n_rows) <= max_rows_in_one_task:
         return with_place(frame, *order)
     from_zero = with_preceding_sums(frame, [], order, place=F.lit(1))
     return from_zero.withColumn("place", (F.col("place") + 1).cast("int"))

@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.ordering import with_place, with_place_among_many
 from threatlens.operators.scaling import top_per_group
+from threatlens.session import checkpoint
 
 _GRID_SLOTS = 16
 
@@ -60,9 +61,11 @@ def severity_distribution(reports: DataFrame) -> DataFrame:
 
 def severity_share(reports: DataFrame) -> DataFrame:
     """Reports per severity with their percentage: the slices of a donut chart."""
-    percentage = 100 * F.col("n") / reports.count()
-    shares = severity_distribution(reports).withColumn("percentage", percentage)
-    return with_place_among_many(shares, F.desc("n"), F.asc_nulls_last("severity"))
+    seen, totals = Observation(), [F.count("*").alias("severities"), F.sum("n").alias("reports")]
+    counts = checkpoint(severity_distribution(reports).observe(seen, *totals))
+    shares = counts.withColumn("percentage", 100 * F.col("n") / (seen.get["reports"] or 1))
+    order = F.desc("n"), F.asc_nulls_last("severity")
+    return with_place_among_many(shares, *order, n_rows=seen.get["severities"])
 
 
 def timeline(reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.arrays import strings
 from threatlens.functions.iocs import ioc_listing
 from threatlens.functions.labels import known_labels, margin_probabilities
-from threatlens.jobs.training import read_evaluation, train_and_save
+from threatlens.jobs.training import HELD_OUT_PREDICTIONS, read_evaluation, train_and_save
 from threatlens.ml.classifier import TfidfClassifier
 from threatlens.ml.model import TfidfModel
 from threatlens.ml.split import holdout
@@ -18,6 +18,7 @@ from threatlens.plans.common import delivered_texts, deliveries, flat_prediction
 from threatlens.session import new_workspace
 from threatlens.sources.lookups import read_categories, read_dictionary
 from threatlens.sources.store import Store
+from threatlens.sources.tables import read_table
 from threatlens.taxonomy import GROUP_OF_SUBTYPE, IOC_GROUP
 
 
@@ -63,9 +64,8 @@ def analyze_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, load it again, and score each held-out report per category."""
     reports, location = Store(spark, data_dir).reports(), new_workspace(spark, "model")
-    split = train_and_save(reports, _classifier(spark, data_dir), location)
-    scored = TfidfModel.load(location, spark).transform(spread(reports.where(split.is_test)))
-    return per_category(scored)
+    train_and_save(reports, _classifier(spark, data_dir), location)
+    return per_category(read_table(spark, location, HELD_OUT_PREDICTIONS))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
