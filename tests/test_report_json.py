@@ -1,6 +1,7 @@
 """JSON export and import. The broken files are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import assert_same_table, rows
 from threatlens.jobs.ingestion import import_report_files
 from threatlens.jobs.reporting import export_reports
 from threatlens.schemas import REPORT
+from threatlens.sources import json_arrays
 from threatlens.sources.report_json import export_table, read_report_files, unpack_files
 from threatlens.sources.store import Store
 
@@ -27,6 +29,11 @@ BAD_FILES = {
     "quotes.json": b"[{'report_id': 'a'}]",
     "nan.json": b'[{"confidence": NaN}]',
     "cut with repeats.json": b'[{"x": 1, "x": 2}, {',
+    "comma first.json": b'[          , {"report_id": "a"}]',
+    "comma twice.json": b'[{"report_id": "a"},          ,          {}]',
+    "comma last.json": b'[{"report_id": "a"},          ]',
+    "lines.json": b'{"report_id": "a", "title": "b"}\n{"report_id": "c", "title": "d"}\n',
+    "crossed.json": b'[{"report_id": "a", "labels": ["x"}, {"title": "b"]}]',
     "latin1.json": b'[{"title": "\xe9"}]',
 }
 
@@ -85,6 +92,46 @@ def test_very_large_files_and_texts_are_loaded_whole(spark, tmp_path, n_reports,
     assert bad_files.count() == 0
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 300])
+def test_a_file_that_tasks_share_reads_like_one_that_is_read_whole(spark, tmp_path, split_bytes):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices('\\\\""[]{},:é😀 ', k=rng.randint(0, 30))) for _ in range(40)]
+    texts.append("\\" * 2_500)
+    records = [{"text": text, "labels": [text], "x": [{}, [1, 2]]} for text in texts]
+    good = {
+        "a b%é.json": json.dumps(records, ensure_ascii=False).encode(),
+        "indented.json": b"\n " + json.dumps(records[:9], indent=1).encode() + b"\n" * 20,
+        "none.json": b"[" + b" " * 400 + b"]",
+    }
+    bad = {**BAD_FILES, "ends early.json": good["a b%é.json"][:1_500]}
+    for name, content in {**good, **bad}.items():
+        (tmp_path / name).write_bytes(content)
+
+    reports, bad_files = read_report_files(spark, str(tmp_path), split_bytes)
+    assert rows(reports, "file_name", "item_no", "text", "labels") == {
+        (name, number, record["text"], (record["text"],))
+        for name, content in good.items()
+        for number, record in enumerate(json.loads(content), 1)
+    }
+    copied = {name: text if len(text) <= split_bytes else None for name, text in bad.items()}
+    assert rows(bad_files) == set(copied.items())
+
+
+def test_a_large_file_is_cut_into_slices_of_about_a_split(spark, tmp_path):
+    (file := tmp_path / "all.json").write_text(json.dumps([{"text": 'a "b", [c], ' * 5}] * 1_000))
+    listed = frame(spark, "path string, length long", [(f"file:{file}", file.stat().st_size)])
+    sizes = [part.stop - part.start for part in json_arrays._slices(listed, 1_000, 4).collect()]
+    assert sum(sizes) == file.stat().st_size and max(sizes) < 1_100
+
+
+def test_files_that_only_hadoop_can_open_are_read_whole(spark, tmp_path):
+    (tmp_path / "all.json").write_text(json.dumps([{"report_id": "a"}, {"report_id": "b"}]))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./in", tmp_path.as_uri())
+    reports, bad_files = read_report_files(spark, "viewfs://exports/in", split_bytes=8)
+    assert rows(reports, "item_no", "report_id") == {(1, "a"), (2, "b")}
+    assert bad_files.collect() == []
+
+
 def test_unpacked_files_are_all_read_whatever_their_names(spark, folder):
     names = ["_first.json", ".hidden", "a b+c%20:é[1].json", "../up.json", "x.gz", "y._COPYING_"]
     archive = frame(spark, "report_files", [(name, '[{"title": "é"}]') for name in names])

@@ -1,117 +1,15 @@
-"""Strict reading of JSON documents whose fields may have any type.
+"""Strict reading of small JSON documents whose fields may have any type, inside the JVM."""
 
-Spark's own parser reads nearly all of them. It refuses repeated keys, very long strings and very
-large documents along with what is not JSON, so whatever it refuses is parsed once more in Python.
-"""
-
-import json
 import uuid
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from threatlens.functions.arrays import let
 
 _END_MARK = uuid.uuid4().hex
 
 
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-def _text(value: object) -> str | None:
-    if value is None:
-        return None
-    text = value if isinstance(value, str) else _as_json(value)
-    return str(text) if text.isascii() else text.encode(errors="replace").decode()
-
-
-def _as_json(value: object) -> str:
-    if isinstance(value, list):
-        return f"[{','.join(map(_as_json, value))}]"
-    if isinstance(value, dict):
-        return f"{{{','.join(f'{_as_json(k)}:{_as_json(value[k])}' for k in sorted(value))}}}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-class Kind(NamedTuple):
-    """The type of a field, and how to get it from a parsed value. What does not fit is null."""
-
-    data_type: str
-    convert: Callable[[object], object]
-
-
-TEXT = Kind("string", _text)
-NUMBER = Kind("double", lambda value: float(value) if isinstance(value, _Number) else None)
-FLAG = Kind("boolean", lambda value: value if isinstance(value, bool) else None)
-
-
-def list_of(kind: Kind) -> Kind:
-    def convert(value: object) -> list | None:
-        return list(map(kind.convert, value)) if isinstance(value, list) else None
-
-    return Kind(f"array<{kind.data_type}>", convert)
-
-
-def record_of(fields: Mapping[str, Kind]) -> Kind:
-    def convert(value: object) -> dict | None:
-        if isinstance(value, dict):
-            return {name: kind.convert(value.get(name)) for name, kind in fields.items()}
-        return None
-
-    members = ",".join(f"{name}:{kind.data_type}" for name, kind in fields.items())
-    return Kind(f"struct<{members}>", convert)
-
-
-def with_records(
-    frame: DataFrame,
-    text: Column,
-    fields: Mapping[str, Kind],
-    document_type: str | None = None,
-    list_field: str = "objects",
-) -> DataFrame:
-    """Add ``records``: the ``fields`` of each entry of a JSON list; null if the entry is no object.
-
-    The whole ``text`` has to be that list, or ``records`` is null. With a ``document_type``, it has
-    to be an object of that ``type`` instead, whose ``list_field`` counts as empty unless it is a
-    list. Of repeated keys, the last counts.
-    """
-    listing = list_of(record_of(fields))
-    arrow_type = to_arrow_type(DataType.fromDDL(listing.data_type))
-
-    def record(entry: Column) -> Column:
-        values = [field(entry, name, kind.data_type).alias(name) for name, kind in fields.items()]
-        is_object = F.try_variant_get(entry, "$", "struct<any_field:variant>").isNotNull()
-        return F.when(is_object, F.struct(*values))
-
-    def entries(document: Column) -> Column:
-        if document_type is None:
-            return F.try_variant_get(document, "$", "array<variant>")
-        listed = F.coalesce(field(document, list_field, "array<variant>"), F.array())
-        return F.when(field(document, "type") == document_type, listed)
-
-    def records_in(refused: str | None) -> list | None:
-        document = _load(refused)
-        if document_type is None:
-            return listing.convert(document)
-        if isinstance(document, dict) and document.get("type") == document_type:
-            return listing.convert(document.get(list_field)) or []
-        return None
-
-    @F.arrow_udf(listing.data_type)
-    def parse_refused(texts: pa.Array) -> pa.Array:
-        return pa.array([records_in(refused.as_py()) for refused in texts], arrow_type)
-
-    parsed = frame.withColumn("records", F.transform(let(parse_document(text), entries), record))
-    second_try = parse_refused(F.when(F.isnull("records"), text))
-    return parsed.withColumn("records", F.coalesce("records", second_try))
-
-
 def parse_document(text: Column | str) -> Column:
     """The text as a variant if all of it is one JSON value that Spark accepts, else null.
 
@@ -130,21 +28,8 @@ def parse_document(text: Column | str) -> Column:
 def field(document: Column | str, name: str, data_type: str = "string") -> Column:
     """A top-level field; null if it is missing or does not fit the type.
 
-    Numbers and booleans have to be written as such, and not as strings or as each other.
+    A number has to be written as such, and not as a string or a boolean.
     """
-    if data_type == NUMBER.data_type:
+    if data_type == "double":
         return F.to_json(field(document, name, "variant")).try_cast("double")
-    if data_type == FLAG.data_type:
-        literals = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
-        return F.try_element_at(literals, F.to_json(field(document, name, "variant")))
     return F.try_variant_get(document, f"$.{name}", data_type)
-
-
-def _load(text: str | None) -> object:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
-
-    try:
-        return json.loads(text or "", parse_int=_Number, parse_float=_Number, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return None

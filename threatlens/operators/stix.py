@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.arrays import constant
-from threatlens.functions.documents import FLAG, TEXT, list_of, record_of, with_records
 from threatlens.functions.times import parse_stix_time
+from threatlens.operators.json_records import FLAG, TEXT, RecordList, list_of, record_of
 from threatlens.operators.scaling import join_skewed, spread, top_per_group
 from threatlens.session import checkpoint
 
@@ -51,15 +51,18 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
     """One row per entry of each bundle's object list, in ``OBJECT_SCHEMA``.
 
     A bundle without entries gives one row without a ``position``. So does a body that is no bundle;
-    it has ``is_bundle`` false and is kept in ``bad_body``.
+    it has ``is_bundle`` false and is kept in ``bad_body``. A body is read a few entries at a time,
+    so its size adds little to the memory that holding it takes.
     """
-    origin = ["fetch_id", "fetched_at", "is_bundle", "bad_body"]
-    return (
-        with_records(spread(bundles), F.col("body"), _FIELDS, document_type="bundle")
-        .withColumn("is_bundle", F.isnotnull("records"))
-        .withColumn("bad_body", F.when(F.isnull("records"), F.col("body")))
-        .select(*origin, F.posexplode_outer("records").alias("position", "entry"))
-        .select(*origin, "position", *_object_fields(F.col("entry")))
+    bodies = spread(bundles.select("fetch_id", "fetched_at", "body"))
+    entries = RecordList(_FIELDS, document_type="bundle").explode(bodies, "body")
+    return entries.select(
+        "fetch_id",
+        "fetched_at",
+        F.col("is_good").alias("is_bundle"),
+        F.col("body").alias("bad_body"),
+        "position",
+        *_object_fields(F.col("record")),
     )
 
 

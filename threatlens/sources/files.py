@@ -1,7 +1,10 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,3 +61,22 @@ def file_paths(spark: SparkSession, folder: str) -> DataFrame:
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     paths = spark._jsc.binaryFiles(folder).keys().rdd()
     return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+
+
+def in_arrow(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified location, through which tasks reach it."""
+    return fs.FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def open_in_arrow(location: str) -> pa.NativeFile:
+    system, path = in_arrow(location)
+    return system.open_input_file(path)
+
+
+def arrow_can_read(location: str) -> bool:
+    """Arrow knows fewer kinds of file system than Hadoop does, and none of its credentials."""
+    try:
+        with open_in_arrow(location):
+            return True
+    except (OSError, pa.ArrowException):
+        return False

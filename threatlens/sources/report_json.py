@@ -5,16 +5,15 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.functions.documents import NUMBER, TEXT, list_of, with_records
 from threatlens.functions.times import ISO_MICROS_FORMAT, parse_report_time
+from threatlens.operators.json_records import NUMBER, TEXT, RecordList, list_of
 from threatlens.operators.scaling import spread
 from threatlens.schemas import REPORT, REPORT_FIELDS
-from threatlens.session import checkpoint
-from threatlens.sources.files import FileSystem, file_paths
+from threatlens.sources.files import FileSystem, in_arrow
+from threatlens.sources.json_arrays import SPLIT_BYTES, read_array_files
 from threatlens.sources.tables import Table
 
 _JSON_LINES = {
@@ -32,36 +31,23 @@ def export_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, "report_export", REPORT, file_format="json", options=_JSON_LINES)
 
 
-def read_report_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_report_files(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """Load a folder of files that each hold one JSON array of reports.
 
     Returns the reports, with ``file_name`` and ``item_no``, and the ``file_name`` and ``content``
-    of every other file. A field of the wrong type becomes null and does not spoil its file.
+    of every other file. A field of the wrong type becomes null and does not spoil its file. A file
+    of more than ``split_bytes`` is shared among tasks, as ``read_array_files`` describes. If such a
+    file is bad, it is listed without its content.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    parsed = with_records(
-        files.select(_file_name(F.col("_metadata.file_path")), "content"),
-        F.try_validate_utf8("content"),
-        _FIELDS,
+    rows = read_array_files(spark, folder, RecordList(_FIELDS), split_bytes)
+    reports = (
+        rows.where("position IS NOT NULL")
+        .selectExpr("file_name", "position + 1 AS item_no", "record.*")
+        .withColumn("timestamp", parse_report_time(F.col("timestamp")))
     )
-    is_good = F.forall("records", lambda record: record.isNotNull()).eqNullSafe(True)
-    items = parsed.select(
-        "file_name",
-        F.when(~is_good, F.col("content")).alias("content"),
-        F.when(is_good, F.col("records")).alias("records"),
-    ).select("file_name", "content", F.posexplode_outer("records").alias("position", "item"))
-    numbered = items.selectExpr("file_name", "content", "position + 1 AS item_no", "item.*")
-    rows = checkpoint(numbered.withColumn("timestamp", parse_report_time(F.col("timestamp"))))
-
-    # Spark reads no row from an empty file, nor from one that Hadoop is still copying.
-    empty = (
-        file_paths(spark, folder)
-        .where(~F.col("path").endswith("._COPYING_"))
-        .select(F.substring_index("path", "/", -1).alias("file_name"), F.lit(b"").alias("content"))
-        .join(rows.where("item_no IS NULL OR item_no = 1"), "file_name", "left_anti")
-    )
-    unreadable = rows.where("content IS NOT NULL").select("file_name", "content")
-    return rows.where("item_no IS NOT NULL").drop("content"), unreadable.unionByName(empty)
+    return reports, rows.where("NOT is_good").select("file_name", "content")
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
@@ -75,10 +61,10 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     if files.exists(folder):
         raise FileExistsError(f"{folder} exists already.")
     files.make_folder(folder)
-    uri = quote(files.qualified(folder), safe=":/@").replace("s3a://", "s3://")
+    location = files.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = in_arrow(location)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 draft = f"{root}/.{uuid.uuid4().hex}"
@@ -93,8 +79,3 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 def _visible(name: str) -> str:
     encoded = quote(name, safe="").replace("._", ".%5F")
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
-
-
-def _file_name(uri: Column) -> Column:
-    name = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
