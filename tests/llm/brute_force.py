@@ -2,9 +2,11 @@
 
 import math
 import re
+from base64 import b32encode
 from collections import Counter
 from copy import deepcopy
 from fractions import Fraction
+from hashlib import sha1
 from itertools import combinations
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -139,3 +141,14 @@ def token_alignments(texts: list, byte_level, pieces) -> tuple[list[tuple], Coun
         for groups, links in aligned
     ]
     return results, counts
+
+
+def archive_records(pages: list[tuple[int, str | None]]) -> list[tuple]:
+    """In the order of their ids: each page's id, size, digest, record type and response."""
+    responses, records = {}, []
+    for page_id, html in sorted(pages):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        records.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
+    return records

@@ -2,6 +2,8 @@
 
 import math
 import random
+import statistics
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -34,6 +36,41 @@ def plain_distance(left, right):
     return math.sqrt(sum(p * math.log2(p / m) / 2 for s in shares for p, m in zip(s, middle) if p))
 
 
+def plain_char_counts(text):
+    """Plain letters, white space, others, capitals, digits and punctuation."""
+
+    def class_of(character):
+        category = unicodedata.category(character)
+        if character in " \t\n\v\f\r":
+            return 1
+        if character in "#*$%&|<>!":
+            return 2
+        if category in ("Lu", "Lt"):
+            return 3
+        return {"L": 0, "M": 0, "N": 4, "P": 5}.get(category[0], 2)
+
+    counts = Counter(map(class_of, text))
+    return [counts[number] for number in range(6)]
+
+
+def plain_verdict(text, profile):
+    """The two distances, if the text is long enough for them, and whether it is kept."""
+    n_words, *_, n_repeated = brute_force.text_measures(text)
+    counts = Counter(word.lower() for word in brute_force.lower_words(text))
+    common = [counts[word] for word in profile["words"]]
+    histograms = [
+        (plain_char_counts(text or ""), profile["char_shares"], 60),
+        ([*common, n_words - sum(common)], profile["word_shares"], 40),
+    ]
+    distances, kept = [], n_words >= 10 and 5 * n_repeated <= n_words
+    for found, usual, least in histograms:
+        distances.append(plain_distance(found, usual) if sum(found) >= least else None)
+        if distances[-1] is not None:
+            noise = (len(found) - 1) / (8 * math.log(2) * sum(found))
+            kept &= distances[-1] ** 2 <= 0.25**2 + 3 * noise
+    return *distances, kept
+
+
 def test_the_distance_runs_from_equal_to_disjoint(spark):
     pairs = [([1, 2], [2, 4]), ([1, 0], [0, 5]), ([3, 1, 0], [1, 1, 2]), ([0], [1]), ([1], None)]
     histograms = frame(spark, "a array<int>, b array<int>", pairs)
@@ -79,6 +116,29 @@ def test_usual_texts_are_kept_and_corrupted_ones_are_not(spark, references):
     assert found[2].word_distance == pytest.approx(expected)
 
 
+def test_references_and_verdicts_equal_a_plain_computation(spark, references):
+    taught = [text for text, name in TRAINING + JUNK if name == "aa" and text]
+    shares = [[count / len(text) for count in plain_char_counts(text)] for text in taught]
+    words = Counter(" ".join(taught).split())
+    commonest = sorted((w for w in words if len(w) <= 5), key=lambda w: (-words[w], w))[:24]
+    profile = references.profiles[0]
+    medians = [10_000 * statistics.median(column) for column in zip(*shares)]
+    assert (profile["char_shares"], profile["words"]) == (pytest.approx(medians, abs=1), commonest)
+
+    rng = random.Random(1)
+    spoilers = [str.upper, str.title, "{}!".format, "«{}»".format, "{}²1".format, "{}́€".format]
+    texts = [*ODD_TEXTS]
+    for _ in range(300):
+        spoil, share = rng.choice(spoilers), rng.random() ** 2
+        written = FIRST(rng.randint(5, 120)).split()
+        texts.append(" ".join(spoil(word) if rng.random() < share else word for word in written))
+    found = references.judge(table(spark, [(text, "aa") for text in texts])).collect()
+    for row, text in zip(found, texts, strict=True):
+        expected = plain_verdict(text, profile)
+        assert (row.char_distance, row.word_distance, row.kept) == pytest.approx(expected)
+    assert 50 < sum(row.kept for row in found) < 250
+
+
 def test_rows_without_a_known_language_get_the_nearest_reference(spark, references):
     found = references.judge(table(spark, [(SECOND(80), None), (FIRST(80), "zz"), ("tie", None)]))
     assert [profile["lang"] for profile in references.profiles] == ["aa", "bb"]

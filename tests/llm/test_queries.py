@@ -86,10 +86,14 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     assert kept[0] < 0.05 and kept[1] > 0.95
 
 
-def test_every_page_is_read_back_from_the_archive(spark, tiny_data_dir):
-    found = by_id(queries.archived_pages(spark, tiny_data_dir))
-    sizes = [len(page.encode()) for page in given(tiny_data_dir, "pages").html]
-    assert found.payload_bytes.tolist() == sizes
+def test_every_page_is_read_back_from_the_archive(spark, tiny_data_dir, folder):
+    pages = given(tiny_data_dir, "pages")
+    mirrored = pages.sample(100, replace=True, random_state=0)
+    mirrored.index = pd.Index([*range(-50, 0), *range(10_000, 10_050)], name="page_id")
+    pages = pd.concat([pages, mirrored])
+    pages.reset_index().to_parquet(f"{folder}/pages.parquet")
+    found = sorted(queries.archived_pages(spark, folder).collect())
+    assert found == brute_force.archive_records(list(pages.html.items()))
 
 
 def test_token_digests_are_those_of_the_library(spark, tiny_data_dir, library_tokenizer):
