@@ -5,18 +5,20 @@ block by block, since equal windows share a block (see ``phrase_blocks``):
 
 1. Texts are parsed into *stretches*: a phrase, and what follows it as far as its windows reach. One
    that is alone in its block has no neighbor to equal, so its bytes never have to move.
-2. Equal stretches are merged and counted, as copies of a text would otherwise be sorted many times.
+2. The others go to their blocks. Equal ones are merged and counted, before and after the shuffle.
 3. Each task builds the dictionary and the parse of its blocks, and combines their suffix arrays
    into the order of all their windows (see ``suffix_order``).
 4. What is repeated in a stretch is cut out wherever that stretch occurs.
 
-Short hashes only choose blocks. That two windows are equal is always decided on their bytes.
+Hashes only choose blocks. That two windows are equal is always decided on their bytes.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from threatlens.llm.frames import (
     Arrays,
     Batches,
-    digest,
     group_offsets,
     in_chunks,
     map_batches,
@@ -49,12 +50,13 @@ from threatlens.llm.texts import (
     spans,
     text_bytes,
 )
-from threatlens.operators.scaling import join_skewed
 from threatlens.session import checkpoint
 
 BLOCK_PHRASES = 1024
 
+_REMEMBERED_STRETCHES = 100_000
 _RUN = "number long, start int, size int"
+_RUN_FIELDS = ["number", "start", "size"]
 
 
 def remove_repeated_bytes(
@@ -92,8 +94,8 @@ def remove_repeated_bytes(
     blocks = docs.sparkSession.sparkContext.broadcast(estimated)
     # Sorted, a task that is run again cuts the same pieces, and so sends the same rows.
     numbered = rows.join(numbers, "key", "left").sortWithinPartitions("key")
-    stretches = _stretches(with_lists(_runs_in_company(numbered, blocks)), blocks)
-    repeats = _repeated_runs(stretches, parser)
+    in_company = with_lists(_runs_in_company(numbered, blocks)).sortWithinPartitions("key")
+    repeats = _repeated_runs(_stretches(in_company, blocks), parser)
     cut = _cut(with_lists(repeats), min_bytes, whole_characters)
     return unpack(cut, "n_bytes", "removed", "kept_bytes")
 
@@ -136,8 +138,8 @@ def _runs_in_company(numbered: DataFrame, blocks: Broadcast) -> DataFrame:
                 begin, end = merge_spans(np.delete(start, first), np.delete(start + size, first))
                 if len(begin):
                     number, start = _locate(begin, offsets, numbers)
-                    anywhere = mix(mix(number).view(np.int64) + start).view(np.int64)
-                    yield anywhere, number, start, end - begin, np.ones(len(begin), bool)
+                    is_sure = np.ones(len(begin), bool)
+                    yield _anywhere(number, start), number, start, end - begin, is_sure
 
     n_stretches = F.count("*").over(Window.partitionBy("block"))
     return (
@@ -156,11 +158,18 @@ def _locate(
     return labels[text], positions - offsets[text]
 
 
+def _anywhere(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A block of its own for each place in the corpus."""
+    return mix(mix(numbers).view(np.int64) + starts).view(np.int64)
+
+
 def _stretches(texts_with_runs: DataFrame, blocks: Broadcast) -> DataFrame:
     """The bytes of each ``stretch`` in the runs, its ``block``, its ``count`` and its ``places``.
 
     A place is a run of positions that begins and ends with a start of the stretch. So a text that
-    goes round in circles gives few places, as it gives few stretches.
+    goes round in circles gives few places, as it gives few stretches. Once a task has sent a
+    stretch to a frequent block twice, further copies tell that block nothing. They go anywhere, as
+    places that span all their windows and an empty stretch.
     """
 
     def excerpts(chunk: pa.RecordBatch, depth: int) -> pa.RecordBatch:
@@ -177,57 +186,89 @@ def _stretches(texts_with_runs: DataFrame, blocks: Broadcast) -> DataFrame:
         return pa.record_batch({"number": number, "start": start, "text": texts})
 
     def fetch(batches: Batches) -> Iterator[Arrays]:
-        depth = blocks.value.parser.depth
+        depth, sent = blocks.value.parser.depth, Counter()
         with_runs = in_chunks(batch.filter(batch["list"].is_valid()) for batch in batches)
         for piece in in_chunks((excerpts(chunk, depth) for chunk in with_runs), PIECE_BYTES):
             data, offsets = text_bytes(piece["text"])
             position, size, block = blocks.value.stretches(data, offsets)
             stretches = spans(data, position, size + depth - 1).dictionary_encode()
             order = np.lexsort([position, stretches.indices])
-            kind, block = stretches.indices.to_numpy()[order], block[order]
+            kind = stretches.indices.to_numpy()[order]
             row, within = _locate(position[order], offsets, np.arange(piece.num_rows))
             number, start = (values[row] for values in numpy_columns(piece, "number", "start"))
             start = start + within
 
+            kinds = group_offsets(kind)
+            block, size, counts = block[order[kinds[:-1]]], size[order[kinds[:-1]]], np.diff(kinds)
+            watched = blocks.value.is_frequent(block)
+            settled = _sent_twice(sent, stretches.dictionary, counts, watched)
+
             close = group_offsets(kind, row, np.cumsum(np.diff(start, prepend=0) > depth))
             first, last = close[:-1], close[1:] - 1
-            columns = number[first], start[first], start[last] - start[first] + 1
-            places = pa.StructArray.from_arrays(columns, ["number", "start", "size"])
-            kinds = group_offsets(kind)
-            listed = list_array(places, np.searchsorted(close, kinds))
-            yield block[kinds[:-1]], stretches.dictionary, np.diff(kinds), listed
+            reach = start[last] - start[first] + np.where(settled, size, 1)[kind[first]]
+            places = pa.StructArray.from_arrays([number[first], start[first], reach], _RUN_FIELDS)
+            yield (
+                np.where(settled, _anywhere(number[kinds[:-1]], start[kinds[:-1]]), block),
+                pc.if_else(settled, b"", stretches.dictionary),
+                counts,
+                list_array(places, np.searchsorted(close, kinds)),
+            )
 
     schema = f"block long, stretch binary, count long, places array<struct<{_RUN}>>"
     return map_batches(texts_with_runs, fetch, schema)
 
 
-def _repeated_runs(stretches: DataFrame, parser: PrefixFreeParser) -> DataFrame:
-    """Runs of windows that together cover exactly the bytes of the repeated ones.
+def _sent_twice(
+    sent: Counter, stretches: pa.Array, counts: np.ndarray, watched: np.ndarray
+) -> np.ndarray:
+    """Which of the watched stretches ``sent`` has counted more than once. It then counts these."""
+    if len(sent) > _REMEMBERED_STRETCHES:
+        sent.clear()
+    found = np.zeros(len(counts), bool)
+    counted = dict(zip(stretches.filter(watched).to_numpy(False), counts[watched].tolist()))
+    found[watched] = [sent[stretch] > 1 for stretch in counted]
+    sent.update(counted)
+    return found
 
-    The windows of a stretch overlap, so its first and last repeated ones cover all between them.
-    """
+
+def _repeated_runs(stretches: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    """Runs of windows that together cover exactly the bytes of the repeated ones."""
 
     def sort_windows(batches: Batches) -> Iterator[Arrays]:
-        for batch in whole_groups(batches, "block"):
-            data, offsets = text_bytes(batch["stretch"])
-            windows, owner = ParsedTexts(parser, data, offsets).sorted_windows(), owners(offsets)
-            equals = group_offsets(windows.keys)
-            counts = np.add.reduceat(batch["count"].to_numpy()[owner[windows.starts]], equals[:-1])
-            repeated = np.sort(windows.starts[np.repeat(counts > 1, np.diff(equals))])
-            if len(repeated):
-                bounds = group_offsets(owner[repeated])
-                first, last = repeated[bounds[:-1]], repeated[bounds[1:] - 1]
-                yield batch["name"].take(owner[first]), first - offsets[owner[first]], last - first
-
-    name = digest(F.col("stretch")).alias("name")
-    distinct = stretches.groupBy("block", "stretch").agg(F.sum("count").alias("count"))
-    in_blocks = distinct.repartition("block").sortWithinPartitions("block").select("*", name)
-    repeats = map_batches(in_blocks, sort_windows, "name binary, skipped int, further int")
-    return (
-        join_skewed(stretches.select(name, "places"), repeats, "name")
-        .select(F.inline("places"), "skipped", "further")
-        .selectExpr("number", "start + skipped AS start", "size + further AS size")
-    )
+        for batch in whole_groups(in_chunks(batches, column="stretch"), "block"):
+            distinct = batch["stretch"].dictionary_encode()
+            kind = distinct.indices.to_numpy()
+            counts = np.bincount(kind, batch["count"].to_numpy())
+            first, last = _outer_repeats(distinct.dictionary, counts, parser)
+            places, place_offsets = list_values(batch["places"])
+            kind = kind[owners(place_offsets)]
+            has_repeat = (first <= last)[kind]
+            number, start, size = numpy_columns(places.filter(has_repeat), *_RUN_FIELDS)
+            yield number, start + first[kind[has_repeat]], size + (last - first)[kind[has_repeat]]
+
+    in_blocks = stretches.repartition("block").sortWithinPartitions("block")
+    return map_batches(in_blocks, sort_windows, _RUN)
+
+
+def _outer_repeats(
+    stretches: pa.Array, counts: np.ndarray, parser: PrefixFreeParser
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last repeated window of each stretch; crossed over if there is none.
+
+    The windows of a stretch overlap, so these two cover all between them. Both are 0 for the empty
+    stretch, which leaves its places as they are.
+    """
+    data, offsets = text_bytes(stretches)
+    first, last = np.diff(offsets), np.zeros(len(stretches), np.int64)
+    if len(data):
+        windows = ParsedTexts(parser, data, offsets).sorted_windows()
+        stretch, equals = owners(offsets)[windows.starts], group_offsets(windows.keys)
+        repeated = np.repeat(np.add.reduceat(counts[stretch], equals[:-1]) > 1, np.diff(equals))
+        stretch = stretch[repeated]
+        shifts = windows.starts[repeated] - offsets[stretch]
+        np.minimum.at(first, stretch, shifts)
+        np.maximum.at(last, stretch, shifts)
+    return first, last
 
 
 def _cut(texts_with_repeats: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
