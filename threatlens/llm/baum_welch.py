@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from threatlens.llm.texts import mix, ranges
+from threatlens.llm.texts import mix, offsets_of, ranges
 
 SEGMENT_TOKENS = 1024
 
@@ -31,6 +31,18 @@ class Expectation(NamedTuple):
     log10_likelihood: float
 
 
+class Scratch:
+    """Memory for the forward vectors that is used again, since fresh pages cost as much as sums."""
+
+    def __init__(self):
+        self._memory = np.empty(0)
+
+    def matrix(self, rows: int, columns: int) -> np.ndarray:
+        if len(self._memory) < rows * columns:
+            self._memory = np.empty(1 << (rows * columns - 1).bit_length())
+        return self._memory[: rows * columns].reshape(rows, columns)
+
+
 def parts(model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of the start vector, the transition matrix and the emission matrix."""
     states = len(model)
@@ -61,7 +73,7 @@ def log10_likelihoods(
     """The exact log probability of each sequence, summed over all paths of states."""
     segments = _Segments(model, symbols, offsets, segment_tokens)
     totals = np.zeros(len(segments.sequence))
-    for _, _, scale in segments.forward():
+    for scale in segments.forward():
         totals[: len(scale)] += np.log10(scale)
     return np.bincount(segments.sequence, totals, len(offsets) - 1)
 
@@ -71,49 +83,45 @@ def expectation(
     symbols: np.ndarray,
     offsets: np.ndarray,
     segment_tokens: int = SEGMENT_TOKENS,
+    scratch: Scratch | None = None,
 ) -> Expectation:
     """How often each start, move and emission is expected to have occurred in the sequences."""
     segments = _Segments(model, symbols, offsets, segment_tokens)
-    steps = list(segments.forward())
-    _, moves, emissions = map(np.ascontiguousarray, parts(model))
     counts = np.zeros(model.shape)
     start_counts, move_counts, emission_counts = parts(counts)
+    moves, vectors = segments.moves, (scratch or Scratch()).matrix(len(model), len(symbols))
+    log10_likelihood = np.log10(np.concatenate(list(segments.forward(vectors)))).sum()
 
     # Going backward, each forward vector is turned in place into the posterior of the states.
-    future = np.empty((len(model), 0), model.dtype)
-    for seen, forward, scale in reversed(steps):
-        move_counts += forward[:, : future.shape[1]] @ future.T
-        if future.shape[1] < len(seen):
-            ending = slice(future.shape[1], len(seen))
-            beyond = segments.beyond[:, ending]
-            beyond = beyond / (forward[:, ending] * (moves @ beyond)).sum(axis=0)
-            move_counts += (forward[:, ending] * ~segments.is_last[ending]) @ beyond.T
-            future = np.hstack([future, beyond])
-        backward = moves @ future
-        forward *= backward
-        future = emissions.take(seen, axis=1)
-        future /= scale
-        future *= backward
-
+    later = vectors[:, :0]
+    for step in reversed(segments.steps):
+        forward, going_on = vectors[:, step], slice(later.shape[1])
+        future = segments.beyond[:, : forward.shape[1]]
+        np.divide(later, moves.T @ forward[:, going_on], out=future[:, going_on])
+        move_counts += forward @ future.T
+        forward *= moves @ future
+        later = forward
+
+    # The loop has counted a move out of the last symbol of each sequence too.
+    move_counts -= vectors[:, segments.last_columns].sum(axis=1, keepdims=True)
     move_counts *= moves
-    start_counts += steps[0][1] @ segments.is_first
-    all_seen = np.concatenate([seen for seen, _, _ in steps])
-    for state, row in enumerate(emission_counts):
-        posteriors = np.concatenate([posterior[state] for _, posterior, _ in steps])
-        row += np.bincount(all_seen, posteriors, len(row))
-    return Expectation(counts, np.log10(np.concatenate([scale for _, _, scale in steps])).sum())
+    start_counts += vectors[:, segments.first_columns].sum(axis=1)
+    for posteriors, row in zip(vectors, emission_counts):
+        row += np.bincount(segments.seen, posteriors, len(row))
+    return Expectation(counts, log10_likelihood)
 
 
 class _Segments:
     """The segments of sequences that are not empty, the longest first.
 
+    ``seen`` has all their first symbols, then all second ones and so on; ``steps`` slices it so.
     ``entering`` has the chances of each segment's first state, given all symbols before it.
-    ``beyond`` is in proportion to the chance of all symbols after it, given the next state.
+    ``beyond`` says how much likelier all symbols after it are, given the next state.
     """
 
     def __init__(self, model: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, size: int):
-        initial, moves, self._emissions = map(np.ascontiguousarray, parts(model))
-        self._arrivals, self._symbols = np.ascontiguousarray(moves.T), symbols
+        initial, self.moves, emissions = map(np.ascontiguousarray, parts(model))
+        self._arrivals, self._by_symbol = self.moves.T.copy(), emissions.T.copy()
         per_sequence = -(-np.diff(offsets) // size)
         sequence = np.repeat(np.arange(len(per_sequence)), per_sequence)
         place = ranges(np.zeros_like(per_sequence), per_sequence)
@@ -123,8 +131,8 @@ class _Segments:
 
         entering, beyond = np.tile(initial, (len(order), 1)), np.ones((len(order), len(model)))
         if len(cut := order[per_sequence[sequence[order]] > 1]):
-            across = np.empty((len(order), *moves.shape))
-            across[cut] = self._transfers(starts[cut], lengths[cut])
+            across = np.empty((len(order), *self.moves.shape))
+            across[cut] = self._transfers(*_side_by_side(symbols, starts[cut], lengths[cut]))
             by_place = np.argsort(place, kind="stable")
             later_ones = np.split(by_place, np.cumsum(np.bincount(place))[:-1])[1:]
             for later in later_ones:
@@ -132,47 +140,59 @@ class _Segments:
                 entering[later] = reached / reached.sum(axis=1, keepdims=True)
             for later in reversed(later_ones):
                 ahead = np.einsum("sij,sj->si", across[later], beyond[later])
-                beyond[later - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+                beyond[later - 1] = ahead / (ahead * entering[later]).sum(axis=1, keepdims=True)
 
-        self._starts, self._lengths, self.sequence = starts[order], lengths[order], sequence[order]
-        self.entering, self.beyond = entering[order].T, beyond[order].T
-        self.is_first = place[order] == 0
-        self.is_last = place[order] == per_sequence[self.sequence] - 1
+        self.seen, self.steps = _side_by_side(symbols, starts[order], lengths[order])
+        self.sequence = sequence[order]
+        self.entering, self.beyond = entering[order].T, beyond[order].T.copy()
+        self.first_columns = np.flatnonzero(place[order] == 0)
+        last = np.flatnonzero(place[order] == per_sequence[self.sequence] - 1)
+        step_starts = np.array([step.start for step in self.steps])
+        self.last_columns = step_starts[lengths[order[last]] - 1] + last
 
-    def forward(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Step through the segments side by side.
+    def forward(self, vectors: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """For each step, the probability of each of its symbols given the earlier ones.
 
-        Each step yields, for the segments that have not ended, their symbols, their forward vectors
-        scaled to a sum of 1, and the scales: each symbol's probability given the earlier ones.
+        The forward vectors, scaled by these to a sum of 1, go into the columns of ``vectors``.
         """
-        predicted = self.entering
-        for seen in self._columns(self._starts, self._lengths):
-            forward = self._emissions.take(seen, axis=1)
-            forward *= predicted[:, : len(seen)]
-            scale = forward.sum(axis=0)
-            forward /= scale
-            predicted = self._arrivals @ forward
-            yield seen, forward, scale
-
-    def _transfers(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        predicted, ones = self.entering, np.ones(len(self.moves))
+        for step in self.steps:
+            forward = self._emitted(self.seen[step])
+            forward *= predicted[:, : forward.shape[1]]
+            scale = ones @ forward
+            scaled = forward if vectors is None else vectors[:, step]
+            predicted = self._arrivals @ np.multiply(forward, 1 / scale, out=scaled)
+            yield scale
+
+    def _emitted(self, seen: np.ndarray) -> np.ndarray:
+        return self._by_symbol.take(seen, axis=0).T.copy()
+
+    def _transfers(self, seen: np.ndarray, steps: list[slice]) -> np.ndarray:
         """Per segment, up to a factor: from its first state over its symbols to the next state."""
-        states = len(self._arrivals)
-        ended = np.empty((states, states, len(starts)))
-        running = np.repeat(np.eye(states)[:, :, None], len(starts), axis=2)
-        for step, seen in enumerate(self._columns(starts, lengths)):
-            if len(seen) < running.shape[2]:
-                ended[:, :, len(seen) : running.shape[2]] = running[:, :, len(seen) :]
-                running = running[:, :, : len(seen)].copy()
-            running *= self._emissions.take(seen, axis=1)[:, None]
+        states = len(self.moves)
+        running = np.repeat(np.eye(states)[:, :, None], steps[0].stop, axis=2)
+        ended = np.empty_like(running)
+        for number, step in enumerate(steps):
+            if (width := step.stop - step.start) < running.shape[2]:
+                ended[:, :, width : running.shape[2]] = running[:, :, width:]
+                running = running[:, :, :width].copy()
+            emitted = self._emitted(seen[step])
+            if number % _STEPS_PER_RESCALING == 0:
+                emitted /= running.sum(axis=(0, 1))
+            running *= emitted[:, None]
             running = (self._arrivals @ running.reshape(states, -1)).reshape(running.shape)
-            if step % _STEPS_PER_RESCALING == 0:
-                running /= running.sum(axis=(0, 1))
         ended[:, :, : running.shape[2]] = running
         return ended.T
 
-    def _columns(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            yield self._symbols[starts[:running] + step].astype(np.intp)
+
+def _side_by_side(
+    symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, list[slice]]:
+    """The symbols of segments of descending ``lengths`` step by step, and each step's slice."""
+    widths = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+    seen = np.concatenate([symbols[step:].take(starts[:n]) for step, n in enumerate(widths)])
+    ends = offsets_of(widths).tolist()
+    return seen.astype(np.intp), list(map(slice, ends, ends[1:]))
 
 
 def _normalized(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from threatlens.llm.frames import (
     sum_over_partitions,
     unpack,
 )
-from threatlens.llm.texts import Words, binary_array, list_array, owners, text_bytes
+from threatlens.llm.texts import Words, binary_array, list_array, offsets_of, owners, text_bytes
 from threatlens.operators.scaling import join_skewed
 from threatlens.session import checkpoint
 
@@ -36,7 +37,7 @@ SMOOTHING = 0.5
 END, OTHER, FIRST_WORD = 0, 1, 2
 
 _CHUNK_BYTES = 9 << 20
-_TRAINING_CHUNK_BYTES = 1 << 20
+_PIECE_BYTES = 2 << 20
 _MAX_BROADCAST_WORD_BYTES = 48
 
 
@@ -138,15 +139,16 @@ class HiddenMarkovModel:
             symbols, offsets = _symbols(ranks, words.offsets, own_symbols)
             return [binary_array(symbols.view(np.uint8), 2 * offsets)]
 
-        sequences = checkpoint(map_texts(texts, encode, "symbols binary", _TRAINING_CHUNK_BYTES))
+        sequences = checkpoint(map_texts(texts, encode, "symbols binary"))
         masses = vocabulary.symbol_masses(own_symbols)
         frequencies = masses / masses.sum()
         matrix = baum_welch.initial_model(frequencies, states, seed)
-        likelihoods = []
+        likelihoods, scratch = [], docs.sparkSession.sparkContext.broadcast(baum_welch.Scratch())
         while len(likelihoods) != iterations and not _has_converged(likelihoods, tolerance):
-            counts, likelihood = _expectation(sequences, matrix, segment_tokens)
+            counts, likelihood = _expectation(sequences, matrix, segment_tokens, scratch)
             matrix = baum_welch.reestimate(counts, frequencies)
             likelihoods.append(float(likelihood) / max(vocabulary.n_tokens, 1))
+        scratch.destroy()
         return cls(vocabulary, own_symbols, matrix, tuple(likelihoods))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -191,7 +193,7 @@ class HiddenMarkovModel:
         end_mass, other_mass = np.log10(self.vocabulary.symbol_masses(own_symbols)[:FIRST_WORD])
         knows_end = self.vocabulary.n_texts > 0
 
-        def score(chunk: pa.Array) -> Arrays:
+        def look_up(chunk: pa.Array) -> Arrays:
             listed, counts = frequent.value.columns
             words = Words(chunk)
             binaries = words.binaries()
@@ -202,15 +204,23 @@ class HiddenMarkovModel:
             rare = np.flatnonzero(ranks == len(listed))
             rare_offsets = np.searchsorted(rare, words.offsets)
             owner = owners(words.offsets)
-            likelihoods = baum_welch.log10_likelihoods(matrix, symbols, offsets)
             return (
+                symbols,
                 np.diff(offsets),
                 np.diff(words.offsets - rare_offsets) + knows_end,
                 np.bincount(owner, masses, len(chunk)) + end_mass,
-                np.bincount(owner, shares, len(chunk)) + likelihoods,
+                np.bincount(owner, shares, len(chunk)),
                 list_array(binaries.take(rare), rare_offsets),
             )
 
+        def score(chunk: pa.Array) -> Arrays:
+            """Words are looked up in small pieces, but the recursion wants many texts at once."""
+            pieces = in_chunks([pa.record_batch({"text": chunk})], _PIECE_BYTES)
+            *columns, rare_words = zip(*(look_up(piece["text"]) for piece in pieces))
+            symbols, n_tokens, n_known, masses, shares = map(np.concatenate, columns)
+            likelihoods = baum_welch.log10_likelihoods(matrix, symbols, offsets_of(n_tokens))
+            return n_tokens, n_known, masses, shares + likelihoods, pa.concat_arrays(rare_words)
+
         sums = "n_tokens long, n_known long, log_mass double, score double"
         return map_texts(packed, score, f"{sums}, rare_words array<binary>", _CHUNK_BYTES)
 
@@ -233,13 +243,15 @@ def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
 
 
 def _expectation(
-    sequences: DataFrame, matrix: np.ndarray, segment_tokens: int
+    sequences: DataFrame, matrix: np.ndarray, segment_tokens: int, scratch: Broadcast
 ) -> baum_welch.Expectation:
+    """Being broadcast, the ``scratch`` stays with each worker from task to task."""
+
     def per_chunk(batches: Batches) -> Iterator[np.ndarray]:
-        for chunk in in_chunks(batches, _TRAINING_CHUNK_BYTES, "symbols"):
+        for chunk in in_chunks(batches, _PIECE_BYTES, "symbols"):
             data, offsets = text_bytes(chunk["symbols"])
-            symbols = data.view(np.uint16)
-            yield np.append(*baum_welch.expectation(matrix, symbols, offsets // 2, segment_tokens))
+            flat = data.view(np.uint16), offsets // 2
+            yield np.append(*baum_welch.expectation(matrix, *flat, segment_tokens, scratch.value))
 
     sums = sum_over_partitions(sequences, per_chunk, (matrix.size + 1,))
     return baum_welch.Expectation(sums[:-1].reshape(matrix.shape), sums[-1])
