@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.ordering import with_place, with_place_among_many
@@ -61,11 +61,11 @@ def severity_distribution(reports: DataFrame) -> DataFrame:
 
 def severity_share(reports: DataFrame) -> DataFrame:
     """Reports per severity with their percentage: the slices of a donut chart."""
-    seen, totals = Observation(), [F.count("*").alias("severities"), F.sum("n").alias("reports")]
-    counts = checkpoint(severity_distribution(reports).observe(seen, *totals))
-    shares = counts.withColumn("percentage", 100 * F.col("n") / (seen.get["reports"] or 1))
+    counts = checkpoint(severity_distribution(reports))
+    n_severities, n_reports = counts.agg(F.count("*"), F.sum("n")).first()
+    shares = counts.withColumn("percentage", 100 * F.col("n") / (n_reports or 1))
     order = F.desc("n"), F.asc_nulls_last("severity")
-    return with_place_among_many(shares, *order, n_rows=seen.get["severities"])
+    return with_place_among_many(shares, *order, n_rows=n_severities)
 
 
 def timeline(reports: DataFrame) -> DataFrame:
