@@ -99,18 +99,20 @@ def test_scores_equal_a_plain_computation(spark, max_broadcast_words):
     assert_carried(result, found, "score", "n_tokens")
 
 
-def test_held_out_texts_score_better_than_by_word_counts_and_than_a_jumble(spark):
+@pytest.mark.parametrize("start_tokens", [0, 4_000, 1 << 20])
+def test_held_out_texts_score_better_than_by_word_counts_and_than_a_jumble(spark, start_tokens):
     writers = language(1, "abcde"), language(2, "vwxyz")
     training = [write(300) for write in writers for _ in range(40)]
     held_out = [write(100) for write in writers]
     jumble = " ".join(random.Random(0).sample(" ".join(held_out).split(), 100))
-    model = HiddenMarkovModel.fit(documents(spark, training), states=4)
+    model = HiddenMarkovModel.fit(documents(spark, training), states=4, start_tokens=start_tokens)
     *clean, mixed = sorted(model.score(documents(spark, [*held_out, jumble])).collect())
     for row in clean:
         assert (row.score - row.base_score) / row.n_tokens > 0.8 * math.log10(2)
         assert row.perplexity < mixed.perplexity / 2
     perplexity_ratios = 10 ** np.diff(model.likelihoods)
-    assert perplexity_ratios[-2:].max() < 1.001 < perplexity_ratios[0]
+    assert perplexity_ratios[-2:].max() < 1.001
+    assert (perplexity_ratios[0] > 1.001) == (start_tokens < model.vocabulary.n_tokens)
 
 
 def test_without_training_rows_every_word_is_unknown(spark):

@@ -9,7 +9,8 @@ lost at the cuts: each segment is first reduced to the matrix that carries the s
 a short recursion over these matrices gives the exact vectors with which the segments begin and end.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +65,25 @@ def reestimate(counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return _normalized(starts + _PSEUDO_MOVES, moves + _PSEUDO_MOVES, emissions + prior)
 
 
+def train(
+    frequencies: np.ndarray,
+    tolerance: float,
+    max_passes: int | None,
+    model: np.ndarray,
+    expect: Callable[[np.ndarray], Expectation],
+) -> tuple[np.ndarray, tuple[float, ...]]:
+    """The converged model, and the mean log10 probability of a symbol before each pass."""
+    likelihoods = []
+    while len(likelihoods) != max_passes:
+        counts, likelihood = expect(model)
+        model = reestimate(counts, frequencies)
+        likelihoods.append(float(likelihood / max(parts(counts)[2].sum(), 1)))
+        gains = np.diff(likelihoods[-3:]).clip(0)
+        if len(gains) == 2 and gains[1] <= gains[0] < math.log10(1 + tolerance):
+            break
+    return model, tuple(likelihoods)
+
+
 def log10_likelihoods(
     model: np.ndarray,
     symbols: np.ndarray,

@@ -8,8 +8,9 @@ and the rest is joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,8 @@ class Vocabulary:
                 yield Words(chunk["text"]).binaries().value_counts().flatten()
                 yield [b""], [chunk.num_rows]
 
-        partial = map_batches(texts, count_words, "word binary, count long")
-        counts = checkpoint(partial.groupBy("word").agg(F.sum("count").alias("count")))
+        per_chunk = map_batches(texts, count_words, "word binary, count long")
+        counts = checkpoint(per_chunk.groupBy("word").agg(F.sum("count").alias("count")))
 
         # The end token is counted as the empty word. Whole tiers of counts are broadcast or not.
         size = F.length("word")
@@ -112,6 +113,7 @@ class HiddenMarkovModel:
         min_symbol_count: int = 8,
         tolerance: float = 1e-3,
         iterations: int | None = None,
+        start_tokens: int = 1 << 20,
         segment_tokens: int = baum_welch.SEGMENT_TOKENS,
         max_broadcast_words: int = 250_000,
         seed: int = 0,
@@ -120,6 +122,9 @@ class HiddenMarkovModel:
 
         That is when two passes in a row each lower the perplexity by less than the share
         ``tolerance``, and the gain is not picking up. ``iterations`` sets a limit on the passes.
+        So that few passes are needed, they start from a matrix learned in the same way from whole
+        texts of about ``start_tokens`` in all. With 0, they start from a random one.
+
         Up to ``max_symbols`` words with at least ``min_symbol_count`` occurrences get a symbol of
         their own. ``segment_tokens`` only shapes the work. Without rows, all words are unknown.
         """
@@ -142,14 +147,16 @@ class HiddenMarkovModel:
         sequences = checkpoint(map_texts(texts, encode, "symbols binary"))
         masses = vocabulary.symbol_masses(own_symbols)
         frequencies = masses / masses.sum()
-        matrix = baum_welch.initial_model(frequencies, states, seed)
-        likelihoods, scratch = [], docs.sparkSession.sparkContext.broadcast(baum_welch.Scratch())
-        while len(likelihoods) != iterations and not _has_converged(likelihoods, tolerance):
-            counts, likelihood = _expectation(sequences, matrix, segment_tokens, scratch)
-            matrix = baum_welch.reestimate(counts, frequencies)
-            likelihoods.append(float(likelihood) / max(vocabulary.n_tokens, 1))
+        train = partial(baum_welch.train, frequencies, tolerance, iterations)
+        untrained = baum_welch.initial_model(frequencies, states, seed)
+        draw = F.pmod(F.xxhash64("symbols", F.lit(seed)), F.lit(max(vocabulary.n_tokens, 1)))
+        few = sequences.where((draw < start_tokens) & (F.length("symbols") < 2 * start_tokens))
+        start = _starting_matrix(few.distinct(), untrained, train)
+
+        scratch = docs.sparkSession.sparkContext.broadcast(baum_welch.Scratch())
+        trained = train(start, partial(_expectation, sequences, segment_tokens, scratch))
         scratch.destroy()
-        return cls(vocabulary, own_symbols, matrix, tuple(likelihoods))
+        return cls(vocabulary, own_symbols, *trained)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace ``text`` by its size and probability under the model.
@@ -160,12 +167,12 @@ class HiddenMarkovModel:
         - ``score``: the exact log10 probability under the model; ``perplexity``: that per token.
         """
         vocabulary = self.vocabulary
-        partial = checkpoint(
+        rough = checkpoint(
             self._without_rare_words(pack(docs, text)).withColumn(
                 "number", F.monotonically_increasing_id()
             )
         )
-        rare = partial.select("number", F.explode("rare_words").alias("word"))
+        rare = rough.select("number", F.explode("rare_words").alias("word"))
         gain = F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
         found = (
             join_skewed(rare, vocabulary.counts, "word")
@@ -177,7 +184,7 @@ class HiddenMarkovModel:
         base_score = log_mass - F.col("n_tokens") * math.log10(total)
         score = F.col("score") + F.zeroifnull("gain")
         return unpack(
-            partial.join(found, "number", "left"),
+            rough.join(found, "number", "left"),
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_found")).alias("n_known"),
             F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
@@ -237,13 +244,22 @@ def _symbols(
     return np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _has_converged(likelihoods: list[float], tolerance: float) -> bool:
-    gains = np.diff(likelihoods[-3:]).clip(0)
-    return len(gains) == 2 and gains[1] <= gains[0] < math.log10(1 + tolerance)
+def _starting_matrix(few: DataFrame, untrained: np.ndarray, train: Callable) -> np.ndarray:
+    """The matrix that one task learns from a bounded number of sequences, if there are any."""
+
+    def learn(batches: Batches) -> Iterator[np.ndarray]:
+        if held := [batch["symbols"] for batch in batches if batch.num_rows]:
+            data, offsets = text_bytes(pa.concat_arrays(held))
+            flat, scratch = (data.view(np.uint16), offsets // 2), baum_welch.Scratch()
+            yield train(untrained, lambda m: baum_welch.expectation(m, *flat, scratch=scratch))[0]
+
+    in_one_task = few.repartition(1).sortWithinPartitions("symbols")
+    learned = sum_over_partitions(in_one_task, learn, untrained.shape)
+    return learned if learned.any() else untrained
 
 
 def _expectation(
-    sequences: DataFrame, matrix: np.ndarray, segment_tokens: int, scratch: Broadcast
+    sequences: DataFrame, segment_tokens: int, scratch: Broadcast, matrix: np.ndarray
 ) -> baum_welch.Expectation:
     """Being broadcast, the ``scratch`` stays with each worker from task to task."""
 
