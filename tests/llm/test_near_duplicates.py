@@ -82,7 +82,7 @@ def test_linked_texts_always_share_a_bucket_of_rare_shingles(spark, threshold):
     sets = [set(rng.sample(range(22), rng.randint(1, 22))) for _ in range(300)]
     records = [(node, 7, " ".join(map(str, words))) for node, words in enumerate(sets)]
     texts, buckets = frame(spark, "node long, cluster long, text string", records), defaultdict(set)
-    for node, bucket in rare_shingle_buckets(texts, MinHash(1, threshold)).collect():
+    for bucket, node in rare_shingle_buckets(texts, MinHash(1, threshold)).collect():
         buckets[node].add(bucket)
     links = [
         (i, j)

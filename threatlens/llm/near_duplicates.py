@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.frames import (
@@ -36,12 +36,19 @@ from threatlens.llm.minhash import MinHash
 from threatlens.llm.rare_shingles import rare_shingle_buckets
 from threatlens.llm.texts import binary_array, text_bytes
 from threatlens.operators.graph import connected_components
-from threatlens.operators.scaling import join_many_to_many, join_skewed, top_per_group
+from threatlens.operators.scaling import (
+    MAX_BROADCAST_ROWS,
+    join_many_to_many,
+    join_skewed,
+    top_per_group,
+)
 from threatlens.session import checkpoint
 
 BLOCK_BYTES = 4 << 20
 _TEXTS_PER_BLOCK = 1024
 _HUBS_VISITED = 2
+_LARGE_COMPONENT_BLOCKS = 0.125
+_SKETCH = ["node", "component", "n_shingles", "signature"]
 
 
 def near_duplicate_groups(
@@ -95,7 +102,7 @@ def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     )
     components = _components(nodes, rows.select("key", "text"), minhash)
 
-    labeled = nodes.join(components, "node", "left").select(
+    labeled = nodes.join(broadcast_if_few(components), "node", "left").select(
         "key.*", F.coalesce("component", "node").alias("component")
     )
     smallest = labeled.groupBy("component").agg(F.min("id").alias("smallest_id"))
@@ -108,104 +115,136 @@ def _groups(rows: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
-    seats = _shared_buckets(nodes, minhash)
-    spokes = checkpoint(seats.where("node != hub").groupBy("node", "hub").count())
+    spokes = checkpoint(_hubs(nodes, minhash))
     clustered = checkpoint(
-        connected_components(spokes.drop("count"))
+        connected_components(spokes.select("node", F.explode("hubs").alias("hub")))
         .toDF("node", "cluster")
         .join(nodes, "node")
+        .join(spokes.withColumn("hubs", F.slice("hubs", 1, _HUBS_VISITED)), "node", "left")
         .transform(lambda members: join_skewed(texts, members, "key"))
         .dropDuplicates(["node"])
     )
-    blocks = checkpoint(_in_blocks(clustered.selectExpr("node", "weight", "cluster AS family")))
-    unlinked = clustered.withColumn("component", F.col("node"))
-    components = connected_components(_links(_hub_visits(spokes, blocks), unlinked, minhash))
-
-    divided = blocks.where("n_blocks > 1")
-    if divided.isEmpty():
+    sizes = clustered.groupBy("cluster").agg(_n_blocks())
+    divided, n_divided = _as_lookup(sizes.where("n_blocks > 1"))
+    unlinked = join_skewed(clustered.selectExpr("*", "node component"), divided, "cluster", "left")
+    components = connected_components(_links(_first_tiles(unlinked), minhash))
+    if not n_divided:
         return components
-    labeled = divided.join(components, "node", "left").select(
-        "node", "family", F.coalesce("component", "node").alias("component")
+
+    members = checkpoint(
+        join_skewed(clustered, divided, "cluster", "left_semi")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    is_split = F.min("component") != F.max("component")
-    split = labeled.groupBy("family").agg(is_split.alias("is_split")).where("is_split")
-    unsettled = join_skewed(labeled, split, "family", "left_semi").drop("family")
-    members = checkpoint(clustered.join(unsettled, "node"))
-    visits = _stray_visits(rare_shingle_buckets(members, minhash), members)
-    further = _links(_promising(visits, members, minhash), members, minhash)
+    sketches = members.select(_SKETCH)
+    visits = _promising(_stray_visits(members, minhash).join(sketches, "node"), minhash)
+    further = _links(visits.join(members, "node"), minhash)
     return connected_components(components.toDF("node", "hub").union(further))
 
 
-def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``bucket`` of each band that a ``node`` shares with others, and that bucket's ``hub``."""
+def _hubs(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The other nodes that are first in a bucket of a ``node``, by the number of such buckets."""
     size = minhash.band_size
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
     seats = nodes.select("node", "signature", band).select("node", bucket.alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return join_skewed(seats, shared.where("size > 1").drop("size"), "bucket")
+    closest_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "hub")))
+    return (
+        join_skewed(seats, shared.where("size > 1").drop("size"), "bucket")
+        .where("node != hub")
+        .repartition("node")
+        .groupBy("node", "hub")
+        .count()
+        .groupBy("node")
+        .agg(closest_first["hub"].alias("hubs"))
+    )
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal the nodes of each ``family`` into as many blocks as its weight needs."""
-    sizes = members.groupBy("family").agg(F.ceil(F.sum(_exact("weight"))).alias("n_blocks"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("n_blocks").cast("long")))
-    return join_skewed(members, sizes, "family").withColumn("block", block)
+def _as_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count narrow rows. They are broadcast if they are few."""
+    kept = checkpoint(rows)
+    n_rows = kept.count()
+    return F.broadcast(kept) if n_rows <= MAX_BROADCAST_ROWS else kept, n_rows
+
+
+def _total_weight() -> Column:
+    """A sum that does not depend on the order of the rows, and so not on task retries."""
+    return F.sum(F.col("weight").cast("decimal(18, 6)"))
 
 
-def _exact(weight: str) -> Column:
-    """A weight whose sums do not depend on the order of the rows, and so not on task retries."""
-    return F.col(weight).cast("decimal(18, 6)")
+def _n_blocks() -> Column:
+    return F.ceil(_total_weight()).cast("long").alias("n_blocks")
 
 
-def _tile() -> Column:
-    return F.xxhash64(F.least("block", "host"), F.greatest("block", "host")).alias("tile")
+def _block(family: Column, member: Column) -> Column:
+    return F.xxhash64(family, F.pmod(F.xxhash64(member), "n_blocks"))
 
 
-def _hub_visits(spokes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Send a cluster of one block to its tile, and other nodes to those of their closest hubs."""
-    at_home = blocks.where("n_blocks = 1").withColumn("host", F.col("block"))
-    placed = spokes.join(blocks.where("n_blocks > 1").select("node", "block"), "node")
-    closest = top_per_group(placed, ["node"], [F.desc("count"), "hub"], _HUBS_VISITED)
-    both = join_skewed(closest, blocks.selectExpr("node AS hub", "block AS host"), "hub")
-    abroad = both.select(F.explode(F.array("node", "hub")), _tile())
-    return at_home.select("node", _tile()).union(abroad)
+def _tile(block: Column, host: Column) -> Column:
+    return F.xxhash64(F.least(block, host), F.greatest(block, host)).alias("tile")
 
 
-def _stray_visits(seats: DataFrame, members: DataFrame) -> DataFrame:
-    """Let the strays of each bucket, those outside its largest component, meet all its members.
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """A cluster of one block is a tile. In others, a node meets a hub in that of their blocks."""
+    cluster, is_divided = F.col("cluster"), F.col("n_blocks") > 1
+    with_hub = _tile(_block(cluster, F.col("node")), _block(cluster, F.col("hub")))
+    tile = F.when(is_divided, with_hub).otherwise(F.xxhash64(cluster))
+    hub = F.explode(F.when(is_divided, F.col("hubs")).otherwise(F.array("node")))
+    visitors = members.withColumn("hub", hub).withColumn("tile", tile)
+    invited = visitors.where(is_divided).selectExpr("hub AS node", "tile").distinct()
+    hubs = join_skewed(invited, members.where(is_divided), "node")
+    return visitors.drop("hub").unionByName(hubs)
 
-    Large components get blocks of their own, so that the strays lie together in few blocks.
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members of clusters that are still in parts, with their ``block`` and their ``mass``.
+
+    A mass is a component so large that it gets blocks of its own. The cluster's other components
+    are dealt whole into further blocks, and their ``mass`` is null.
     """
-    large = members.groupBy("component").agg((F.sum(_exact("weight")) >= 0.5).alias("is_large"))
-    family = F.xxhash64("cluster", F.when(F.col("is_large"), F.col("component")))
-    families = join_skewed(members, large, "component").withColumn("family", family)
-    blocks = _in_blocks(checkpoint(families.select("node", "weight", "component", "family")))
-    placed = checkpoint(seats.join(blocks, "node").select("bucket", "node", "block", "component"))
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+    mass = F.when(F.col("weight") >= _LARGE_COMPONENT_BLOCKS, F.col("component")).alias("mass")
+    families = (
+        members.groupBy("cluster", "component")
+        .agg(_total_weight().alias("weight"))
+        .groupBy("cluster", mass)
+        .agg(_n_blocks(), F.count("*").alias("parts"))
+        .withColumn("parts", F.sum("parts").over(Window.partitionBy("cluster")))
     )
-    unsettled = checkpoint(
-        join_skewed(placed, largest, "bucket").selectExpr(
-            "bucket", "node", "block", "component != largest.component AS is_stray"
+    families, _ = _as_lookup(families.where("parts > 1"))
+    masses = families.selectExpr("mass AS component", "mass", "n_blocks AS own_blocks")
+    others = families.where("mass IS NULL").select("cluster", "n_blocks")
+    dealt = F.when(F.isnull("mass"), F.col("component")).otherwise(F.col("node"))
+    return (
+        join_skewed(join_skewed(members, masses, "component", "left"), others, "cluster", "left")
+        .withColumn("n_blocks", F.coalesce("own_blocks", "n_blocks"))
+        .where("n_blocks IS NOT NULL")
+        .withColumn("block", _block(F.xxhash64("cluster", "mass"), dealt))
+        .select("node", "cluster", "text", "block", "mass", "own_blocks")
+    )
+
+
+def _stray_visits(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Let the strays of each bucket, those outside its largest mass, meet all its members."""
+    largest = F.max(F.struct("own_blocks", "mass"))["mass"].alias("largest")
+    seats = checkpoint(
+        rare_shingle_buckets(_in_blocks(members), minhash, largest).selectExpr(
+            "bucket", "node", "block", "coalesce(mass != largest, true) AS is_stray"
         )
     )
-    guests = unsettled.select("node", "block", F.xxhash64("bucket", "is_stray").alias("meeting"))
+    guests = seats.select("node", "block", F.xxhash64("bucket", "is_stray").alias("meeting"))
     hosts = (
-        unsettled.groupBy("bucket", F.col("block").alias("host"))
+        seats.groupBy("bucket", F.col("block").alias("host"))
         .agg(F.bool_or("is_stray").alias("has_stray"))
         .withColumn("for_strays", F.explode(F.array(F.lit(True), F.lit(False))))
         .where("for_strays OR has_stray")
         .select("host", F.xxhash64("bucket", "for_strays").alias("meeting"))
     )
-    return join_many_to_many(guests, hosts, "meeting").select("node", _tile())
+    meetings = join_many_to_many(guests, hosts, "meeting")
+    return meetings.select("node", _tile(F.col("block"), F.col("host"))).distinct()
 
 
-def _promising(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+def _promising(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """The visits for which the sketches leave a possible link within the tile."""
 
     def prune(batches: Batches) -> Iterator[Arrays]:
@@ -213,10 +252,10 @@ def _promising(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataF
             found = [minhash.promising(*sketches) for _, sketches in _tiles(batch, minhash)]
             yield batch.select(["node", "tile"]).filter(np.concatenate(found)).columns
 
-    return map_batches(_in_tiles(visits, members), prune, "node long, tile long")
+    return map_batches(_in_tiles(sketches), prune, "node long, tile long")
 
 
-def _links(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Verified (node, hub) links that connect all that is linked within each tile."""
 
     def verify(batches: Batches) -> Iterator[Arrays]:
@@ -229,13 +268,12 @@ def _links(visits: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame
             ]
             yield np.array(pairs, np.int64).reshape(-1, 2).T
 
-    return map_batches(_in_tiles(visits, members, "text"), verify, "node long, hub long")
+    return map_batches(_in_tiles(texts, "text"), verify, "node long, hub long")
 
 
-def _in_tiles(visits: DataFrame, members: DataFrame, *also: str) -> DataFrame:
-    sketches = members.select("node", "component", "n_shingles", "signature", *also)
-    tiles = visits.distinct().join(sketches, "node")
-    return tiles.repartition("tile").sortWithinPartitions("tile", "node")
+def _in_tiles(visitors: DataFrame, *also: str) -> DataFrame:
+    tiles = visitors.select("tile", *_SKETCH, *also).repartition("tile")
+    return tiles.dropDuplicates(["tile", "node"]).sortWithinPartitions("tile", "node")
 
 
 def _tiles(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[slice, list[np.ndarray]]]:

@@ -9,7 +9,7 @@ share nothing else never meet.
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.frames import Arrays, Batches, in_chunks, map_batches, numpy_columns
@@ -22,12 +22,13 @@ from threatlens.session import checkpoint
 _SLACK = 0.01
 
 
-def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def rare_shingle_buckets(texts: DataFrame, minhash: MinHash, *per_bucket: Column) -> DataFrame:
     """Rows of ``node`` and ``bucket``, such that any two linked texts of a ``cluster`` share one.
 
     If a shingle is the first that two texts share, then they share at most the shingles that remain
     from it on. This bounds the size of the partners that a text can have through that shingle, and
-    a text stays out of a bucket that has none small enough.
+    a text stays out of a bucket that has none small enough. The rows also have the other columns of
+    ``texts``, and the aggregates ``per_bucket`` over these.
     """
 
     def list_shingles(batches: Batches) -> Iterator[Arrays]:
@@ -48,9 +49,11 @@ def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("remaining", F.row_number().over(commonest_first) + _SLACK)
         .where(remaining >= threshold * size)
         .select("node", "bucket", size, (remaining * (1 + 1 / threshold) - size).alias("limit"))
+        .join(texts.drop("cluster", "text"), "node")
     )
     extremes = early.groupBy("bucket").agg(
-        F.min("size").alias("least_size"), F.max("limit").alias("greatest_limit")
+        F.min("size").alias("least_size"), F.max("limit").alias("greatest_limit"), *per_bucket
     )
     fitting = "least_size <= `limit` AND size <= greatest_limit"
-    return join_skewed(early, extremes, "bucket").where(fitting).select("node", "bucket")
+    seats = join_skewed(early, extremes, "bucket").where(fitting)
+    return seats.drop("size", "limit", "least_size", "greatest_limit")
