@@ -110,12 +110,14 @@ def test_removal_equals_that_by_counting_all_windows(spark, min_bytes, block_phr
     rng = random.Random(2)
     passage, base, long = prose(rng, 60), prose(rng, 300), prose(rng, 50_000)
     exact, short, split = (prose(rng, 80, "vwxyz")[:size] for size in (200, 199, 200))
+    twice = prose(rng, 150)
     texts = [
         *ODD_TEXTS,
         *(f"{prose(rng, 30)} {passage[rng.randint(0, 250) :]} {prose(rng, 30)}" for _ in range(40)),
         *(edited(rng, base, rng.randint(0, 12)) for _ in range(20)),
         *(f"{mark}{text}{mark}" for text in (exact, short) for mark in "12"),
         *(split, split[:100], split[100:]),
+        *(twice, twice, f"1{twice[150:450]}2"),
         *("q" * 201, "w" * 200, "😀é " * 3_000, "\0" * 300 + "end"),
         *(long, long[124_000:128_000], long[-300:]),
     ]

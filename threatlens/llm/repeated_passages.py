@@ -3,8 +3,8 @@
 A window is repeated if it equals a neighbor in the sorted order of all windows. That order is built
 block by block, since equal windows share a block (see ``phrase_blocks``):
 
-1. Texts are parsed into *stretches*: a phrase, and what follows it as far as its windows reach. One
-   that is alone in its block has no neighbor to equal, so its bytes never have to move.
+1. Each distinct text is parsed into *stretches*: a phrase, and what follows it as far as its
+   windows reach. One that is alone in its block has no neighbor to equal, so its bytes never move.
 2. The others go to their blocks. Equal ones are merged and counted, before and after the shuffle.
 3. Each task builds the dictionary and the parse of its blocks, and combines their suffix arrays
    into the order of all their windows (see ``suffix_order``).
@@ -50,6 +50,7 @@ from threatlens.llm.texts import (
     spans,
     text_bytes,
 )
+from threatlens.operators.scaling import join_skewed
 from threatlens.session import checkpoint
 
 BLOCK_PHRASES = 1024
@@ -79,24 +80,30 @@ def remove_repeated_bytes(
     """
     parser = PrefixFreeParser(min_bytes)
     rows = pack(docs, text).withColumn("key", row_key(id_column))
-    numbers = checkpoint(
-        rows.select("key").distinct().withColumn("number", F.monotonically_increasing_id())
+    keys = checkpoint(rows.groupBy("key").count()).withColumn("digest", F.col("key.digest"))
+    texts = checkpoint(
+        keys.groupBy("digest")
+        .agg(F.min("key.id").alias("id"), F.sum("count").alias("copies"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
+    one_of_each = texts.select(F.struct("id", "digest").alias("key"), "number", "copies")
 
     # All joins take the same columns of the rows, so Spark shuffles the texts only once.
-    def with_lists(facts: DataFrame) -> DataFrame:
-        fact = F.struct(*facts.drop("number").columns)
-        by_text = facts.repartition("number").groupBy("number")
-        lists = by_text.agg(F.collect_list(fact).alias("list"))
-        return rows.join(lists.join(numbers, "number"), "key", "left")
+    # Sorted, a task that is run again cuts the same pieces, and so sends the same rows.
+    def with_texts(facts: DataFrame) -> DataFrame:
+        return rows.join(facts, "key", "left").sortWithinPartitions("key")
+
+    def per_text(runs: DataFrame) -> DataFrame:
+        listed = F.collect_list(F.struct("start", "size")).alias("list")
+        return runs.repartition("number").groupBy("number").agg(listed)
 
     estimated = PhraseBlocks.estimate(rows.select("text"), parser, block_phrases)
     blocks = docs.sparkSession.sparkContext.broadcast(estimated)
-    # Sorted, a task that is run again cuts the same pieces, and so sends the same rows.
-    numbered = rows.join(numbers, "key", "left").sortWithinPartitions("key")
-    in_company = with_lists(_runs_in_company(numbered, blocks)).sortWithinPartitions("key")
-    repeats = _repeated_runs(_stretches(in_company, blocks), parser)
-    cut = _cut(with_lists(repeats), min_bytes, whole_characters)
+    in_company = per_text(_runs_in_company(with_texts(one_of_each), blocks))
+    stretches = _stretches(with_texts(in_company.join(one_of_each, "number")), blocks)
+    repeats = per_text(_repeated_runs(stretches, parser)).join(texts, "number")
+    of_all_copies = join_skewed(keys, repeats, "digest").select("key", "list")
+    cut = _cut(with_texts(of_all_copies), min_bytes, whole_characters)
     return unpack(cut, "n_bytes", "removed", "kept_bytes")
 
 
@@ -123,16 +130,18 @@ def _runs_in_company(numbered: DataFrame, blocks: Broadcast) -> DataFrame:
     """The runs (``number``, ``start``, ``size``) of all windows whose block has other stretches.
 
     A stretch need not go to its block to learn that, if the block is frequent or has come up before
-    in the same piece. Such stretches are merged and scattered.
+    in the same piece. Such stretches are merged and scattered. Those of a text with copies are in
+    company too, but go to their blocks for the sake of others.
     """
 
     def parse(batches: Batches) -> Iterator[Arrays]:
-        for chunk in in_chunks(batches):
-            numbers = chunk["number"].to_numpy()
+        for chunk in _numbered_chunks(batches):
+            numbers, copies = numpy_columns(chunk, "number", "copies")
             for _, offsets, (start, size, block) in blocks.value.in_pieces(chunk["text"]):
                 names, first, counts = np.unique(block, return_index=True, return_counts=True)
                 in_doubt = ~blocks.value.is_frequent(names)
-                first, is_sure = first[in_doubt], counts[in_doubt] > 1
+                first = first[in_doubt]
+                is_sure = counts[in_doubt] * _locate(start[first], offsets, copies)[0] > 1
                 yield block[first], *_locate(start[first], offsets, numbers), size[first], is_sure
 
                 begin, end = merge_spans(np.delete(start, first), np.delete(start + size, first))
@@ -150,6 +159,10 @@ def _runs_in_company(numbered: DataFrame, blocks: Broadcast) -> DataFrame:
     )
 
 
+def _numbered_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return in_chunks(batch.filter(batch["number"].is_valid()) for batch in batches)
+
+
 def _locate(
     positions: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -181,13 +194,13 @@ def _stretches(texts_with_runs: DataFrame, blocks: Broadcast) -> DataFrame:
         pieces = -((begin - end) // PIECE_BYTES)
         begin = np.repeat(begin, pieces) + PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
         sizes = np.minimum(np.repeat(end, pieces) - begin, PIECE_BYTES) + depth - 1
-        number, start = _locate(begin, offsets, chunk["number"].to_numpy(zero_copy_only=False))
-        texts = spans(data, begin, sizes)
-        return pa.record_batch({"number": number, "start": start, "text": texts})
+        row, start = _locate(begin, offsets, np.arange(chunk.num_rows))
+        origins = chunk.select(["number", "copies"]).take(row).append_column("start", start)
+        return origins.append_column("text", spans(data, begin, sizes))
 
     def fetch(batches: Batches) -> Iterator[Arrays]:
         depth, sent = blocks.value.parser.depth, Counter()
-        with_runs = in_chunks(batch.filter(batch["list"].is_valid()) for batch in batches)
+        with_runs = _numbered_chunks(batches)
         for piece in in_chunks((excerpts(chunk, depth) for chunk in with_runs), PIECE_BYTES):
             data, offsets = text_bytes(piece["text"])
             position, size, block = blocks.value.stretches(data, offsets)
@@ -199,7 +212,8 @@ def _stretches(texts_with_runs: DataFrame, blocks: Broadcast) -> DataFrame:
             start = start + within
 
             kinds = group_offsets(kind)
-            block, size, counts = block[order[kinds[:-1]]], size[order[kinds[:-1]]], np.diff(kinds)
+            block, size = block[order[kinds[:-1]]], size[order[kinds[:-1]]]
+            counts = np.add.reduceat(piece["copies"].to_numpy()[row], kinds[:-1])
             watched = blocks.value.is_frequent(block)
             settled = _sent_twice(sent, stretches.dictionary, counts, watched)
 
