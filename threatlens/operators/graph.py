@@ -27,24 +27,26 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     parents_by_step = []
     for step in itertools.count():
         # However many edges a node has, this window sees only one row of it per chunk.
-        parent = F.min_by("hub", F.xxhash64("hub", F.lit(step))).over(Window.partitionBy("node"))
+        by_rank = Window.partitionBy("node").orderBy(F.xxhash64("hub", F.lit(step)), "hub")
+        choice = {"parent": F.first("hub").over(by_rank), "place": F.row_number().over(by_rank)}
         # Rebalancing keeps a hub's edges together, but splits them if they are too many for a task.
         merged = _local_stars(edges.hint("rebalance", "hub"), step, edges_per_chunk)
-        stars = checkpoint(merged.withColumn("parent", parent))
-        parents_by_step.append(stars.select("node", "parent").distinct())
+        stars = checkpoint(merged.withColumns(choice))
+        parents_by_step.append(stars.where("place = 1").select("node", "parent"))
         ties = stars.where("hub != parent").selectExpr("hub AS node", "parent AS hub")
         if (n_ties := ties.count()) <= edges_per_chunk:
             break
         edges = ties.distinct()
     if n_ties:
-        last = _local_stars(ties.repartition(1), step + 1, edges_per_chunk)
-        parents_by_step.append(last.toDF("node", "parent"))
+        last = _local_stars(ties.repartition(1), step + 1, edges_per_chunk).toDF("node", "parent")
+        parents_by_step.append(F.broadcast(last) if 2 * n_ties <= MAX_BROADCAST_ROWS else last)
 
     def inherit(components: DataFrame, parents: DataFrame) -> DataFrame:
         known = join_skewed(parents, components.toDF("parent", "component"), "parent", "left")
         return known.select("node", F.coalesce("component", "parent").alias("component"))
 
-    return checkpoint(reduce(inherit, reversed(parents_by_step)).toDF("node", "component"))
+    components = reduce(inherit, reversed(parents_by_step)).toDF("node", "component")
+    return checkpoint(components) if len(parents_by_step) > 1 else components
 
 
 def distances(
