@@ -133,12 +133,13 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
 
     members = checkpoint(
         join_skewed(clustered, divided, "cluster", "left_semi")
-        .join(components, "node", "left")
+        .join(broadcast_if_few(components), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     sketches = members.select(_SKETCH)
-    visits = _promising(_stray_visits(members, minhash).join(sketches, "node"), minhash)
-    further = _links(visits.join(members, "node"), minhash)
+    candidates = _stray_visits(members, minhash).join(sketches, "node")
+    visits, _ = _as_lookup(_promising(candidates, minhash))
+    further = _links(members.join(visits, "node"), minhash)
     return connected_components(components.toDF("node", "hub").union(further))
 
 
@@ -162,10 +163,10 @@ def _hubs(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _as_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint and count narrow rows. They are broadcast if they are few."""
+    """Checkpoint and count narrow rows. If they are few, one task reads them for a broadcast."""
     kept = checkpoint(rows)
     n_rows = kept.count()
-    return F.broadcast(kept) if n_rows <= MAX_BROADCAST_ROWS else kept, n_rows
+    return F.broadcast(kept.coalesce(1)) if n_rows <= MAX_BROADCAST_ROWS else kept, n_rows
 
 
 def _total_weight() -> Column:
