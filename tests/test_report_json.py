@@ -140,3 +140,16 @@ def test_unpacked_files_are_all_read_whatever_their_names(spark, folder):
     assert rows(reports, F.url_decode("file_name"), "title") == {(name, "é") for name in names}
     with pytest.raises(FileExistsError):
         unpack_files(archive, f"{folder}/my files")
+
+
+def test_many_small_files_share_a_few_tasks_and_the_empty_ones_are_found(spark, tmp_path):
+    empty = ["a b+c%20é.json", "100%.json"]
+    for name in [*empty, "_SUCCESS", ".hidden", "late.json._COPYING_"]:
+        (tmp_path / name).touch()
+    for number in range(1_000):
+        (tmp_path / f"{number}.json").write_text(json.dumps([{"report_id": str(number)}]))
+    reports, bad_files = read_report_files(spark, str(tmp_path))
+    assert reports.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert rows(reports, "file_name", "report_id") == {(f"{n}.json", str(n)) for n in range(1_000)}
+    assert rows(bad_files) == {(name, b"") for name in empty}
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None

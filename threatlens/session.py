@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task holds several copies of each batch for Python, all of them outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    _ARROW_BATCH_SIZE: "8m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,6 +74,24 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use ``value`` for the actions in a block of code, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block of code, send Python batches of the recommended size in any session."""
+    return default_setting(spark, _ARROW_BATCH_SIZE, RECOMMENDED_SETTINGS[_ARROW_BATCH_SIZE])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -6,6 +6,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PATHS_PER_TASK = 5_000
 
 
 class FileSystem:
@@ -56,11 +59,18 @@ class FileSystem:
             raise FileExistsError(f"{path} was written by someone else.")
 
 
-def file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each visible file, without opening it. A scan would skip the empty ones."""
+def file_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, with the empty ones it skips."""
+    spark = scan.sparkSession
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    paths = spark._jsc.binaryFiles(folder).keys().rdd()
-    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    # The list stays in the JVM, from which Python would fetch it name by name.
+    listed = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    n_tasks = 1 + listed.size() // _PATHS_PER_TASK
+    shared = spark._jsc.sc().parallelize(listed, n_tasks, encoder.clsTag())
+    uris = spark._jsparkSession.createDataset(shared, encoder)
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(uris.toDF(), spark).select(path.alias("path"))
 
 
 def in_arrow(location: str) -> tuple[fs.FileSystem, str]:

@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 
 from threatlens.functions.json_scanner import BLOCK_BYTES
 from threatlens.operators.json_records import RecordList
-from threatlens.session import checkpoint
+from threatlens.session import checkpoint, default_setting, small_arrow_batches
 from threatlens.sources.files import arrow_can_read, file_paths, open_in_arrow
 
 SPLIT_BYTES = 8 << 20
 
 _SPLITS_PER_TASK = 8
+# Spark counts every file as 4 MB more than it is, which gives a task only 32 small ones.
+_OPEN_COST = "spark.sql.files.openCostInBytes", "64k"
 _SPLIT = (
     "path string, length bigint, start bigint, quotes bigint, "
     "readings array<struct<depth_change bigint, comma bigint, comma_depth bigint>>"
@@ -43,29 +45,35 @@ def read_array_files(
     or Azure. On any other, each file is read whole by one task and may have at most 2 GB.
     """
     files = spark.read.format("binaryFile").load(folder)
-    large = files.where(F.col("length") > split_bytes).select("path", "length")
-    large_bytes, example = large.agg(F.sum("length"), F.min("path")).first()
-    by_ranges = example is not None and arrow_can_read(example)
-    whole = files.where(F.col("length") <= split_bytes) if by_ranges else files
-    rows = records.explode(whole.select("path", "content"), "content")
-    if by_ranges:
-        cores = min(math.ceil(large_bytes / split_bytes), spark.sparkContext.defaultParallelism)
-        n_tasks = max(cores, large_bytes // (_SPLITS_PER_TASK * SPLIT_BYTES))
-        slices = _slices(large, split_bytes, n_tasks)
-        rows = rows.unionByName(_read_slices(slices, records, n_tasks), allowMissingColumns=True)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
-    rows = checkpoint(rows.select(file_name, "content", "is_good", "position", "record"))
+    with default_setting(spark, *_OPEN_COST), small_arrow_batches(spark):
+        rows = _read_files(files, records, split_bytes)
+        rows = checkpoint(rows.select(file_name, "content", "is_good", "position", "record"))
 
-    # Spark reads no row from an empty file, nor from one that Hadoop is still copying.
+    # Spark reads no row from an empty file.
     empty = (
-        file_paths(spark, folder)
-        .where(~F.col("path").endswith("._COPYING_"))
+        file_paths(files)
         .select(file_name, F.lit(b"").alias("content"), F.lit(False).alias("is_good"))
         .join(rows.where("coalesce(position, 0) = 0"), "file_name", "left_anti")
     )
     return rows.unionByName(empty, allowMissingColumns=True)
 
 
+def _read_files(files: DataFrame, records: RecordList, split_bytes: int) -> DataFrame:
+    large = files.where(F.col("length") > split_bytes).select("path", "length")
+    large_bytes, example = large.agg(F.sum("length"), F.min("path")).first()
+    by_ranges = example is not None and arrow_can_read(example)
+    whole = files.where(F.col("length") <= split_bytes) if by_ranges else files
+    rows = records.explode(whole.select("path", "content"), "content")
+    if not by_ranges:
+        return rows
+    all_cores = files.sparkSession.sparkContext.defaultParallelism
+    cores = min(math.ceil(large_bytes / split_bytes), all_cores)
+    n_tasks = max(cores, large_bytes // (_SPLITS_PER_TASK * SPLIT_BYTES))
+    slices = _slices(large, split_bytes, n_tasks)
+    return rows.unionByName(_read_slices(slices, records, n_tasks), allowMissingColumns=True)
+
+
 def _slices(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
     """Ranges from ``start`` to ``stop``. All but the first of a file begin with a comma."""
     schema = to_arrow_schema(StructType.fromDDL(_SPLIT))
