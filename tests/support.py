@@ -3,11 +3,14 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from types import ModuleType
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.builders import text_frame
 from threatlens.schemas import TABLES
@@ -50,6 +53,23 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def totals_of_cached_tasks(
+    monkeypatch: pytest.MonkeyPatch, module: ModuleType, amount: Column
+) -> list[int]:
+    """A list that gets the sum of ``amount`` in each partition that ``module`` goes on to cache."""
+    totals, cached = [], module.cached
+
+    @contextmanager
+    def measured(frame: DataFrame) -> Iterator[DataFrame]:
+        with cached(frame) as kept:
+            per_task = kept.groupBy(F.spark_partition_id()).agg(F.sum(amount))
+            totals.extend(total for _, total in per_task.collect())
+            yield kept
+
+    monkeypatch.setattr(module, "cached", measured)
+    return totals
+
+
 def micro_f1(predicted: pd.Series, actual: pd.Series) -> float:
     return 2 * (predicted & actual).sum() / (predicted.sum() + actual.sum())
 

@@ -6,14 +6,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import frame, text_frame
-from tests.support import micro_f1, rows, sql_connection
+from tests.support import micro_f1, rows, sql_connection, totals_of_cached_tasks
 from threatlens.jobs.training import read_metrics, train_and_save
+from threatlens.ml import tuning
 from threatlens.ml.blocks import BLOCK_SCHEMA, pack, sum_over_blocks
 from threatlens.ml.classifier import TfidfClassifier
 from threatlens.ml.features import VocabularyRules
 from threatlens.ml.model import NotTrainedError, TfidfModel
 from threatlens.ml.split import fold_of
 from threatlens.ml.tuning import cross_validate
+from threatlens.operators import scaling
 from threatlens.operators.evaluation import f1_scores
 from threatlens.plans import classification
 from threatlens.plans.features import holdout_split
@@ -183,6 +185,15 @@ def test_cross_validation_equals_fitting_each_fold_on_its_own(notes):
     assert tuple(results[3]) == (2, 30, 1, 152 - n_valid, n_valid, pytest.approx(f1), True)
 
 
+def test_cross_validation_keeps_each_text_once_in_tasks_of_bounded_size(notes, monkeypatch):
+    grid = [VocabularyRules((1, 1), 2), VocabularyRules((1, 2), 30)]
+    expected = rows(cross_validate(classifier_for(list(THEMES)), notes, grid, n_folds=2))
+    monkeypatch.setattr(scaling, "TASK_BYTES", 3_000)
+    held = totals_of_cached_tasks(monkeypatch, tuning, F.col("n_rows"))
+    assert rows(cross_validate(classifier_for(list(THEMES)), notes, grid, n_folds=2)) == expected
+    assert sum(held) == 152 and max(held) < 35
+
+
 def test_tuning_finds_a_good_setting(spark, data_dir):
     results = classification.tune_classifier(spark, data_dir).toArrow().to_pandas()
     means = results.groupby(["max_ngram", "max_features"]).f1_micro.transform("mean")

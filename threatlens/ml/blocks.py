@@ -2,7 +2,7 @@
 
 A fit reads its examples dozens of times. They are therefore cached as one row of raw arrays per few
 thousand examples, which a task can use without decoding them one by one. Several *sets* of
-examples can share a frame, so that one pass serves many models.
+examples can share a frame, and be *views* of the same blocks, so that one pass serves many models.
 """
 
 import math
@@ -23,6 +23,8 @@ _MAX_NUMBERS_RECEIVED = 32_000_000
 
 Features = SparseRows | np.ndarray
 BlockFunction = Callable[[int, Features, np.ndarray], np.ndarray]
+# From a block's ``set_no`` and features to those of one set, or None if it is no part of that set.
+View = Callable[[int, Features], Features | None]
 
 
 def pack(set_no: int, features: Features, targets: np.ndarray) -> pa.RecordBatch:
@@ -57,24 +59,32 @@ def sum_over_blocks(
     compute: BlockFunction,
     shapes: Sequence[tuple[int, ...]],
     fan_in: int = MAX_FAN_IN,
+    views: Sequence[View] | None = None,
 ) -> list[np.ndarray]:
     """For each set, add up ``compute(set_no, features, targets)`` over its blocks.
 
     ``shapes`` gives the shape of each set's sum. Tasks add up their own blocks, and their sums are
     merged in a tree, so that no process receives more than about ``fan_in`` of them, and fewer if
-    they are large.
+    they are large. With ``views``, one per set, each set takes what it needs from every block.
     """
     ends = np.cumsum([0, *map(math.prod, shapes)])
     fan_in = int(np.clip(_MAX_NUMBERS_RECEIVED // max(ends[-1], 1), 2, fan_in))
+    wanted = np.flatnonzero(np.diff(ends)).tolist()
+
+    def seen_by(set_no: int, packed_as: int, features: Features) -> Features | None:
+        if views is not None:
+            return views[set_no](packed_as, features)
+        return features if set_no == packed_as else None
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ends[-1])
         for batch in batches:
             for block in batch.to_pylist():
-                set_no = block["set_no"]
-                own_share = total[ends[set_no] : ends[set_no + 1]]
-                if own_share.size:
-                    own_share += compute(set_no, *_unpack(block)).ravel()
+                packed, targets = _unpack(block)
+                for set_no in wanted:
+                    if (features := seen_by(set_no, block["set_no"], packed)) is not None:
+                        own_share = total[ends[set_no] : ends[set_no + 1]]
+                        own_share += compute(set_no, features, targets).ravel()
         yield pa.record_batch({"total": [total.tobytes()]})
 
     def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

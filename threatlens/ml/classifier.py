@@ -1,11 +1,9 @@
 """Training of the multi-label TF-IDF classifier."""
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasInputCol, HasLabelCol
 from pyspark.sql import Column, DataFrame
@@ -17,16 +15,13 @@ from threatlens.ml.blocks import BLOCK_SCHEMA, as_lists, as_matrix, pack
 from threatlens.ml.features import Vocabulary, VocabularyRules, choose_terms, term_statistics
 from threatlens.ml.linear import Objective, fit_linear_models
 from threatlens.ml.model import INTERCEPT, NotTrainedError, TfidfModel
-from threatlens.operators.scaling import spread
+from threatlens.ml.sparse import SparseRows
+from threatlens.operators.scaling import spread_by_size
 from threatlens.session import cached
 from threatlens.taxonomy import CATEGORIES
 
-
-class ExampleSet(NamedTuple):
-    """The rows of some folds, seen through one vocabulary."""
-
-    vocabulary: Vocabulary
-    folds: Sequence[int] = (0,)
+# The packed entries of a text's n-grams take about this many times its size.
+_BLOCK_BYTES_PER_TEXT_BYTE = 3
 
 
 class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
@@ -50,30 +45,27 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
         raise NotTrainedError("Call fit first, and predict with the model that it returns.")
 
     def pack_examples(
-        self, dataset: DataFrame, sets: Sequence[ExampleSet], fold: Column | int = 0
+        self,
+        dataset: DataFrame,
+        vectorize: Callable[[pa.Array], SparseRows],
+        fold: Column | int = 0,
     ) -> DataFrame:
-        """Blocks of vectors and targets for each of ``sets``, from one reading of the texts."""
-        all_terms = pc.unique(pa.concat_arrays([examples.vocabulary.terms for examples in sets]))
-        views = [
-            (pc.index_in(all_terms, known.terms).fill_null(-1).to_numpy(), known.idf, folds)
-            for known, folds in sets
-        ]
+        """Blocks of vectors and targets, with the fold as ``set_no``, in tasks of bounded size."""
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in ngrams.in_slices(batches):
-                counts = ngrams.count_known_terms(batch["text"], all_terms)
-                for set_no, (columns, idf, folds) in enumerate(views):
-                    rows = np.isin(batch["fold"].to_numpy(), folds)
-                    if rows.any():
-                        vectors = ngrams.tfidf(counts.select(rows, columns, len(idf)), idf)
-                        yield pack(set_no, vectors, as_matrix(batch["targets"])[rows])
+                folds = batch["fold"].to_numpy()
+                for number in np.unique(folds):
+                    in_fold = batch.filter(folds == number)
+                    yield pack(number, vectorize(in_fold["text"]), as_matrix(in_fold["targets"]))
 
         examples = dataset.select(
             F.col(self.getInputCol()).alias("text"),
             binarize_labels(self.getLabelCol(), self.categories).alias("targets"),
             F.lit(fold).alias("fold"),
         )
-        return spread(examples).mapInArrow(to_blocks, BLOCK_SCHEMA)
+        packed_bytes = F.octet_length("text").cast("long") * _BLOCK_BYTES_PER_TEXT_BYTE
+        return spread_by_size(examples, packed_bytes).mapInArrow(to_blocks, BLOCK_SCHEMA)
 
     def _fit(self, dataset: DataFrame) -> TfidfModel:
         return self.fit_counted(dataset, dataset.count())
@@ -82,7 +74,7 @@ class TfidfClassifier(Estimator, HasInputCol, HasLabelCol):
         """``fit``, for a caller who knows the number of rows already."""
         statistics = term_statistics(dataset, self.getInputCol(), self.rules.ngram_range)
         vocabulary = Vocabulary(choose_terms(statistics, n_texts, self.rules).toArrow())
-        with cached(self.pack_examples(dataset, [ExampleSet(vocabulary)])) as blocks:
+        with cached(self.pack_examples(dataset, vocabulary.vectorize)) as blocks:
             [weights] = fit_linear_models(
                 blocks, [len(vocabulary)], len(self.categories), self.objective
             )

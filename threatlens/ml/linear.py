@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from threatlens.ml.blocks import Features, sum_over_blocks
+from threatlens.ml.blocks import Features, View, sum_over_blocks
 from threatlens.ml.lbfgs import Search
 
 logger = logging.getLogger(__name__)
@@ -76,14 +76,19 @@ class _Profile:
 
 
 def fit_linear_models(
-    blocks: DataFrame, widths: Sequence[int], n_labels: int, objective: Objective = Objective()
+    blocks: DataFrame,
+    widths: Sequence[int],
+    n_labels: int,
+    objective: Objective = Objective(),
+    views: Sequence[View] | None = None,
 ) -> list[np.ndarray]:
     """Fit all labels of each set in the cached ``blocks``; ``widths`` are the sets' feature counts.
 
     Returns per set a matrix with one row per label: its weights, then its intercept. A label that
     no example has gets the constant margin -1, and one that all have gets 1.
     """
-    sums = sum_over_blocks(blocks, _Profile.measure, [(1 + 2 * w + n_labels,) for w in widths])
+    shapes = [(1 + 2 * width + n_labels,) for width in widths]
+    sums = sum_over_blocks(blocks, _Profile.measure, shapes, views=views)
     profiles = [_Profile(total, width, objective.l2) for total, width in zip(sums, widths)]
     models = [np.zeros((n_labels, width + 1)) for width in widths]
     searches: list[dict[int, Search]] = []
@@ -97,7 +102,7 @@ def fit_linear_models(
     passes = 0
     while any(searches) and passes < objective.max_passes:
         passes += 1
-        evaluated = _evaluate(blocks, searches, profiles, objective)
+        evaluated = _evaluate(blocks, searches, profiles, objective, views)
         for model, unfinished, results in zip(models, searches, evaluated):
             for (label, search), result in zip(list(unfinished.items()), results):
                 penalized = np.append(search.trial[:-1], 0)
@@ -118,6 +123,7 @@ def _evaluate(
     searches: list[dict[int, Search]],
     profiles: list[_Profile],
     objective: Objective,
+    views: Sequence[View] | None,
 ) -> list[np.ndarray]:
     """One pass: per set and unfinished label, the gradient of the loss followed by its value."""
     trials = blocks.sparkSession.sparkContext.broadcast(
@@ -140,6 +146,6 @@ def _evaluate(
 
     shapes = [(len(labels), len(profile.mean) + 2) for labels, profile in zip(searches, profiles)]
     try:
-        return sum_over_blocks(blocks, gradients, shapes)
+        return sum_over_blocks(blocks, gradients, shapes, views=views)
     finally:
         trials.destroy()

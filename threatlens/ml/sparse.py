@@ -42,13 +42,12 @@ class SparseRows:
         """A matrix with other values at the same places."""
         return SparseRows(self.offsets, self.columns, values, self.shape[1])
 
-    def select(self, keep_rows: np.ndarray, new_columns: np.ndarray, width: int) -> "SparseRows":
-        """Keep the flagged rows, and move column ``j`` to ``new_columns[j]`` or drop it at -1."""
-        columns = new_columns[self.columns]
-        keep = keep_rows[self.rows] & (columns >= 0)
-        rows = np.cumsum(keep_rows)[self.rows[keep]] - 1
-        shape = (np.count_nonzero(keep_rows), width)
-        return SparseRows.from_entries(rows, columns[keep], self.values[keep], shape)
+    def select(self, new_columns: np.ndarray, width: int) -> "SparseRows":
+        """Move column ``j`` to ``new_columns[j]``, or drop it at -1."""
+        columns = new_columns.take(self.columns)
+        kept = np.flatnonzero(columns >= 0)
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(offsets, columns.take(kept), self.values.take(kept), width)
 
     def row_sums(self, entries: np.ndarray) -> np.ndarray:
         """Add up one number per entry within each row."""

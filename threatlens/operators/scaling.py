@@ -1,5 +1,6 @@
 """Joins and groupings that stay balanced when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+TASK_BYTES = 128 << 20
 TEXT_DIGEST = "_text_digest"
 
 _SPREAD_BELOW_BYTES_PER_CORE = 16 << 20
@@ -30,6 +32,17 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if is_small else frame
 
 
+def spread_by_size(frame: DataFrame, row_bytes: Column) -> DataFrame:
+    """Deal rows evenly among all cores, in tasks whose ``row_bytes`` stay near ``TASK_BYTES``.
+
+    This is for rows that are about to grow and be kept, as texts do when they become vectors. The
+    size of their compressed files, by which Spark forms tasks, says little about that.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    total = frame.agg(F.sum(row_bytes)).first()[0] or 1
+    return frame.repartition(cores * math.ceil(total / (cores * TASK_BYTES)))
+
+
 def require_batch(frame: DataFrame) -> None:
     """Refuse a stream for work that becomes a join once a lookup table has grown large."""
     if frame.isStreaming:
