@@ -1,5 +1,6 @@
 import json
 import shutil
+import uuid
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import after, frame
+from tests.shuffles import shuffles_per_write
 from tests.support import AS_IF_LARGE, executed_plan, rows, settings
 from threatlens.sources import key_ranges
 from threatlens.sources.commits import Part
@@ -171,6 +173,29 @@ def test_any_key_fits_in_the_name_of_a_range(spark, folder, monkeypatch):
     assert rows(table.read()) == {(*key, 1 - n % 2) for n, key in enumerate(keys)}
 
 
+def test_an_upsert_shuffles_new_and_rewritten_rows_once(spark, ranged, of, monkeypatch):
+    shuffles = shuffles_per_write(monkeypatch, "v")
+    with settings(spark, AS_IF_LARGE):
+        ranged.upsert(of(*numbered(range(0, 2_500, 5), value=1)))
+    assert shuffles == {"things": [1, 1]}
+    expected = dict(numbered(range(0, 2_000, 2)) + numbered(range(0, 2_500, 5), value=1))
+    assert rows(ranged.read()) == set(expected.items())
+
+
+def test_keys_with_a_long_common_start_fill_several_ranges(spark, folder, of, monkeypatch):
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 10)
+    table = Table(spark, folder, "things", SCHEMA, key=["k"])
+    table.upsert(of(*[("x" * 99 + str(n), n) for n in range(40)]))
+    assert [spark.read.parquet(path).count() for path in table.current_paths()] == [10] * 4
+
+
+def test_keys_that_differ_at_every_reading_are_found_again(spark, folder):
+    table = Table(spark, folder, "things", SCHEMA, key=["k"])
+    random_key = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    table.replace(spark.range(1).select(random_key().alias("k"), F.lit(0).alias("v")))
+    assert table.matching(table.read()).count() == 1
+
+
 def test_a_table_keeps_its_key(spark, folder, of):
     Table(spark, folder, "things", SCHEMA, key=["k"]).upsert(of(("a", 1)))
     with pytest.raises(ValueError, match="upserted"):

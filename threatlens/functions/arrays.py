@@ -64,3 +64,19 @@ def value_counts(values: Column) -> Column:
         return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), starts_run), between)
 
     return let(F.sort_array(values), count_runs)
+
+
+def search_sorted(
+    ordered: Column, value: Column, key: Callable[[Column], Column] = lambda element: element
+) -> Column:
+    """The index of the last element whose ``key`` is at most ``value``, or else 0, by bisection."""
+
+    def search(wanted: Column) -> Column:
+        def advance(found: Column, power: Column) -> Column:
+            further = found + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(key(F.get(ordered, further)) <= wanted, further).otherwise(found)
+
+        highest = F.log2(F.greatest(F.size(ordered), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)
+
+    return let(value, search)

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threatlens.functions.arrays import search_sorted, strings
+
 RANGE_ROWS = 200_000
 WRITE, RANGE, FOLDER = "_write", "_keys", "_folder"
 
 # Two of these, in hexadecimal, still fit in a folder's name.
 _POSITION_BYTES = 56
+_ANY_POSITION = "-G"
 
 Bounds = tuple[str | None, str | None]
 
@@ -28,16 +31,37 @@ def position(key: Sequence[str]) -> Column:
     return F.hex(F.substring(text.cast("binary"), 1, _POSITION_BYTES))
 
 
-def in_ranges(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """Sort about ``n_rows`` rows into ranges of ``RANGE_ROWS``, and name each in ``RANGE``."""
-    place, same_range = position(key), Window.partitionBy(RANGE)
-    bounds = F.min(place).over(same_range), F.max(place).over(same_range)
-    return (
-        rows.repartitionByRange(math.ceil(n_rows / RANGE_ROWS), place, *key)
-        .withColumn(RANGE, F.spark_partition_id())
-        .withColumn(RANGE, F.concat_ws("-", *bounds, RANGE))
-        .sortWithinPartitions(RANGE, *key)
+def in_ranges(
+    rows: DataFrame, key: Sequence[str], n_rows: int, without: DataFrame | None = None
+) -> DataFrame:
+    """Sort about ``n_rows`` rows into ranges of ``RANGE_ROWS``, and name each in ``RANGE``.
+
+    The ranges are chosen from the keys alone, so that whole rows are shuffled only once. Rows whose
+    key is among those in ``without`` meet it in that same shuffle, and are left out.
+    """
+    place, number = position(key), F.col("_number")
+    # The hash lets keys that agree in all their first bytes fill several ranges.
+    order = F.concat_ws("-", place, F.hex(F.xxhash64(*key)))
+    spans = _spans(rows.select(order.alias("order")), math.ceil(n_rows / RANGE_ROWS))
+    first, last = (
+        F.get(strings([span[end].partition("-")[0] for span in spans]), number) for end in (0, 1)
     )
+    # Keys that differ from one reading to the next, such as random ones, must still be found.
+    bounds = F.when(place.between(first, last), F.concat_ws("-", first, last))
+    name = F.concat_ws("-", bounds.otherwise(_ANY_POSITION), number)
+
+    if without is not None:
+        unwanted = without.select(*key, F.lit(True).alias("_unwanted"))
+        rows = rows.unionByName(unwanted, allowMissingColumns=True)
+    ranged = (
+        rows.withColumn("_number", search_sorted(strings([start for start, _ in spans]), order))
+        .repartitionById(len(spans), number)
+        .withColumn(RANGE, name)
+    )
+    if without is not None:
+        marks = F.count("_unwanted").over(Window.partitionBy(RANGE, *key, number))
+        ranged = ranged.withColumn("_unwanted", marks).where("_unwanted = 0").drop("_unwanted")
+    return ranged.drop("_number").sortWithinPartitions(RANGE, *key)
 
 
 def bounds_of_rows(rows: DataFrame, key: Sequence[str]) -> Bounds:
@@ -76,5 +100,12 @@ def read_overlapping(
     return reduce(DataFrame.union, (scan(table, list(paths)) for table, paths in by_table))
 
 
+def _spans(keys: DataFrame, n_ranges: int) -> list[tuple[str, str]]:
+    """The lowest and highest ``order`` in each of up to ``n_ranges`` equal ranges, at least one."""
+    ranged = keys.repartitionByRange(n_ranges, "order").withColumn(RANGE, F.spark_partition_id())
+    spans = ranged.groupBy(RANGE).agg(F.min("order"), F.max("order")).drop(RANGE)
+    return sorted(map(tuple, spans.collect())) or [("", "")]
+
+
 def _table_of(folder: str) -> str:
     return folder.rpartition(f"/{WRITE}=")[0] or folder

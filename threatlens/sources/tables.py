@@ -150,19 +150,10 @@ class Table:
             return done.n_rows
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert by.")
-        state, outdated = self._log.latest(), set()
+        state = self._log.latest()
         with cached(self._conform(rows)) as batch:
             added, n_rows = self._save(batch, state)
-        if added and state.parts:
-            bounds = key_ranges.bounds_of_folders(part.path for part in added)
-            nearby = self._overlapping(state.parts, bounds)
-            replaced = self._join_on_key(nearby, self._scan(added), "left_semi")
-            outdated = {path for (path,) in replaced.select(FOLDER).distinct().collect()}
-        parts = [part for part in state.parts if self._absolute(part) not in outdated]
-        if outdated:
-            old_rows = self._scan(map(Part, sorted(outdated)))
-            remaining = self._join_on_key(old_rows, self._scan(added), "left_anti")
-            parts += self._save(remaining, state, at_most=old_rows.count())[0]
+        parts = self._make_way_for(added, state) if added and state.parts else state.parts
         return self._commit(state, [*parts, *added], tag, added, n_rows)
 
     def compact(self) -> None:
@@ -211,20 +202,36 @@ class Table:
         added, n_rows = self._save(rows, state)
         return self._commit(state, added, tag, added, n_rows)
 
+    def _make_way_for(self, added: Sequence[Part], state: Commit) -> list[Part]:
+        """The parts of ``state``, where those with a key of ``added`` are rewritten without it."""
+        bounds = key_ranges.bounds_of_folders(part.path for part in added)
+        nearby = self._overlapping(state.parts, bounds).select(*self.key, FOLDER)
+        with cached(self._join_on_key(nearby, self._scan(added), "left_semi")) as replaced:
+            outdated = {path for (path,) in replaced.select(FOLDER).distinct().collect()}
+            parts = [part for part in state.parts if self._absolute(part) not in outdated]
+            if outdated:
+                old_rows = self._scan(map(Part, sorted(outdated)))
+                parts += self._save(old_rows, state, without=replaced)[0]
+        return parts
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
 
     def _save(
-        self, rows: DataFrame, state: Commit, tracked: Column | None = None, at_most: int = 0
+        self,
+        rows: DataFrame,
+        state: Commit,
+        tracked: Column | None = None,
+        without: DataFrame | None = None,
     ) -> tuple[list[Part], int]:
         """Write a folder for the commit after ``state``. Return its parts and number of rows."""
         name, seen = f"{state.number + 1:08d}.{uuid.uuid4().hex[:8]}", Observation()
         rows, key, noted = self._conform(rows), self.key, F.max(F.lit(tracked))
         if key:
-            if not (at_most := at_most or rows.count()):
+            if not (n_rows := rows.count()):
                 return [], 0
             name, noted = f"{WRITE}={name}", F.collect_set(RANGE)
-            rows = key_ranges.in_ranges(rows, key, at_most)
+            rows = key_ranges.in_ranges(rows, key, n_rows, without)
         observed = rows.observe(seen, F.count(F.lit(1)).alias("n"), noted.alias("noted"))
         writer = observed.write.format(self._format).options(**self._options)
         writer.partitionBy([RANGE] if key else []).save(f"{self.folder}/{name}")

@@ -8,7 +8,6 @@ from threatlens.jobs.ingestion import quarantine
 from threatlens.operators.annotate import annotate
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.preprocess import preprocess
-from threatlens.operators.scaling import spread
 from threatlens.operators.validation import accepted_reports, rejected_deliveries, sound_deliveries
 from threatlens.schemas import ANNOTATIONS, DELIVERY, PREDICTION
 from threatlens.session import cached, concurrently
@@ -47,7 +46,7 @@ class UpsertReports(StreamJob):
 
     def merge(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            cleaned = preprocess(spread(accepted_reports(batch)))
+            cleaned = preprocess(accepted_reports(batch))
             concurrently(
                 self.spark,
                 lambda: self.store.upsert_accepted(cleaned, tag, only_newer=True),
