@@ -42,6 +42,16 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def no_batch_limit(spark) -> Iterator[str]:
+    """Leaves the size of Arrow batches to Spark, as in a session that the caller has built."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    limit = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield name
+    spark.conf.set(name, limit)
+
+
 def _tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of the test tables.")

@@ -1,6 +1,8 @@
+import inspect
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -206,3 +208,16 @@ def test_sums_are_the_same_through_a_tree_of_tasks(spark):
     scattered = frame(spark, BLOCK_SCHEMA, blocks).repartition(7)
     sums = sum_over_blocks(scattered, lambda _, features, __: features, [(2,), (2,)], fan_in=2)
     assert np.array_equal(sums, [[20, 20], [16, 16]])
+
+
+@pytest.mark.usefixtures("no_batch_limit")
+def test_a_pass_holds_only_a_few_blocks_in_a_session_without_a_batch_limit(spark):
+    block = pack(0, np.ones((256, 1_024)), np.ones((256, 1))).to_pylist()
+    blocks = spark.range(0, 60, 1, 1).crossJoin(F.broadcast(frame(spark, BLOCK_SCHEMA, block)))
+
+    def is_batch_small(*_):
+        held = inspect.currentframe().f_back.f_locals.values()
+        [batch] = [value for value in held if isinstance(value, pa.RecordBatch)]
+        return np.array([batch.nbytes < 16_000_000])
+
+    assert sum_over_blocks(blocks.drop("id"), is_batch_small, [(1,)]) == [60]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from threatlens.ml.sparse import SparseRows
+from threatlens.session import small_arrow_batches
 
 BLOCK_SCHEMA = (
     "set_no int, n_rows int, width int, "
@@ -79,7 +80,7 @@ def sum_over_blocks(
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ends[-1])
         for batch in batches:
-            for block in batch.to_pylist():
+            for block in _blocks_of(batch):
                 packed, targets = _unpack(block)
                 for set_no in wanted:
                     if (features := seen_by(set_no, block["set_no"], packed)) is not None:
@@ -95,10 +96,20 @@ def sum_over_blocks(
     while count > fan_in:
         count = math.ceil(count / fan_in)
         sums = sums.repartition(count).mapInArrow(add_sums, "total binary")
-    total = sum((np.frombuffer(row["total"]) for row in sums.collect()), np.zeros(ends[-1]))
+    with small_arrow_batches(blocks.sparkSession):
+        total = sum((np.frombuffer(row["total"]) for row in sums.collect()), np.zeros(ends[-1]))
     return [total[start:end].reshape(shape) for start, end, shape in zip(ends, ends[1:], shapes)]
 
 
+def _blocks_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch one by one, with their arrays left in place instead of copied."""
+    for row in batch.to_struct_array():
+        yield {
+            name: value.as_py() if pa.types.is_integer(value.type) else value.as_buffer()
+            for name, value in row.items()
+        }
+
+
 def _unpack(block: dict) -> tuple[Features, np.ndarray]:
     values = np.frombuffer(block["values"], np.float32).astype(np.float64)
     targets = np.frombuffer(block["targets"], np.bool_).reshape(block["n_rows"], -1)
