@@ -7,14 +7,17 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.builders import frame, text_frame
-from tests.support import micro_f1, rows
+from tests.support import micro_f1, rows, totals_of_cached_tasks
+from threatlens.ml import language_models as encoders
 from threatlens.ml.baselines import HashingEncoder, WordOverlapModel
 from threatlens.ml.language_models import EncoderClassifier, LinearHead, language_model_classifier
 from threatlens.ml.logits import competing_scores, decide_logits
 from threatlens.ml.model import NotTrainedError
 from threatlens.ml.onnx_models import OnnxEncoder, OnnxEntailmentModel
+from threatlens.operators import scaling
 from threatlens.plans import language_models
 
 DESCRIPTIONS = {"flood": "traffic flood", "lure": "password lure"}
@@ -195,3 +198,14 @@ def test_odd_logits_get_a_status_and_extreme_ones_a_finite_score(spark):
         (3, "a", 0.5, True),
         (3, "b", 0.5, True),
     }
+
+
+def test_embeddings_are_kept_in_tasks_of_bounded_size(spark, monkeypatch):
+    labelled = [(text, [label]) for label, text in DESCRIPTIONS.items()] * 60
+    notes = frame(spark, "text string, labels array<string>", labelled)
+    expected = encoders.train_encoder_head(notes, HashingEncoder, list(DESCRIPTIONS))
+    monkeypatch.setattr(scaling, "TASK_BYTES", 100_000)
+    held = totals_of_cached_tasks(monkeypatch, encoders, F.octet_length("values"))
+    head = encoders.train_encoder_head(notes, HashingEncoder, list(DESCRIPTIONS))
+    assert sum(held) == 120 * 768 * 4 and max(held) < 100_000
+    assert np.allclose(head.coefficients, expected.coefficients)

@@ -30,7 +30,7 @@ from threatlens.ml.blocks import BLOCK_SCHEMA, as_lists, as_matrix, pack
 from threatlens.ml.linear import Objective, fit_linear_models, logistic
 from threatlens.ml.logits import FINE_TUNED, THRESHOLDS, ZERO_SHOT, model_settings
 from threatlens.ml.model import NotTrainedError
-from threatlens.operators.scaling import spread
+from threatlens.operators.scaling import spread_by_size
 from threatlens.session import cached, checkpoint
 from threatlens.sources.tables import Table
 from threatlens.taxonomy import TRANSFORMER_CLASSIFIER
@@ -39,6 +39,8 @@ BATCH_SIZE = 16
 WINDOW_CHARACTERS = 1_024
 WINDOW_TOKENS = 512
 _TEXTS_PER_CALL = 1_024
+# Tasks are sized before any model is loaded, for embeddings of about 1,000 numbers.
+_EMBEDDING_BYTES = 4_096
 _WINDOW = re.compile(
     rf".{{1,{WINDOW_CHARACTERS}}}(?:(?<=\s)|(?!\S))|.{{{WINDOW_CHARACTERS}}}", re.DOTALL
 )
@@ -256,7 +258,8 @@ def train_encoder_head(
         F.coalesce(text, F.lit("")).alias("text"),
         binarize_labels(labels, categories).alias("targets"),
     )
-    with cached(checkpoint(spread(examples).mapInArrow(to_blocks, BLOCK_SCHEMA))) as blocks:
+    examples = spread_by_size(examples, F.octet_length("text").cast("long") + _EMBEDDING_BYTES)
+    with cached(checkpoint(examples.mapInArrow(to_blocks, BLOCK_SCHEMA))) as blocks:
         width = blocks.agg(F.max("width")).first()[0] or 0
         [coefficients] = fit_linear_models(blocks, [width], len(categories), objective)
     return LinearHead(categories, coefficients)
