@@ -7,11 +7,14 @@ from datetime import datetime
 import pytest
 
 from tests.builders import START, after, bundle, domain_indicator, frame, mention_frame, stix_object
-from tests.support import rows
+from tests.shuffles import shuffles_of
+from tests.support import AS_IF_LARGE, rows, settings
 from threatlens.jobs.reporting import export_stix_bundles
 from threatlens.operators import stix
 from threatlens.operators.attribution import indicator_attribution
 from threatlens.operators.indicators import indicator_sightings
+from threatlens.operators.stix_export import bundle_contents, report_bundles
+from threatlens.session import checkpoint
 from threatlens.sources.store import Store
 from threatlens.sources.threat_graph import ThreatGraph
 
@@ -99,6 +102,24 @@ def test_exported_bundles_are_sound_stix(spark, tmp_path):
     assert current(spark, (1, START, body)).where("modified IS NOT NULL").count() == 8
 
 
+def test_bundles_are_built_and_read_without_shuffling_their_objects(spark):
+    actors, families = [f"actor{n}" for n in range(17)], [f"family{n}" for n in range(16)]
+    nodes = [("threat-actor", name) for name in actors] + [("malware", name) for name in families]
+    mentions = [("a", kind.replace("-", "_"), name) for kind, name in nodes]
+    mentions = mention_frame(spark, [*mentions, ("b", "malware", "Alone")])
+    with settings(spark, AS_IF_LARGE):
+        bundles = report_bundles(mentions, frame(spark, "threat_reports", [("a",), ("b",)]), "Us")
+        contents = bundle_contents(checkpoint(bundles))
+        assert shuffles_of(bundles, "source_ref") == shuffles_of(contents, "report_id") == 0
+    assert rows(contents) == {
+        ("b", "malware", "alone", None, None, None),
+        *[("a", *node, None, None, None) for node in nodes],
+        *[("a", "threat-actor", by, "uses", "malware", used) for by in actors for used in families],
+    }
+    publishers = bundles.selectExpr("inline(objects)").where("type = 'identity'")
+    assert publishers.select("name", "identity_class").collect() == [("Us", "organization")] * 2
+
+
 def test_only_single_plain_comparisons_are_read(spark):
     patterns = {
         "[ipv4-addr:value = '10.0.0.1']": ("ipv4", "10.0.0.1", False),

@@ -5,12 +5,9 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.arrays import constant
+from threatlens.functions.arrays import constant, let, search_sorted
 from threatlens.functions.times import utc_now
-from threatlens.operators.history import with_report
-from threatlens.operators.scaling import join_many_to_many, join_skewed
 from threatlens.operators.stix import PATTERN_TYPES
-from threatlens.session import checkpoint
 from threatlens.taxonomy import ACTOR, IOC_PREFIX, MALWARE, TECHNIQUE
 
 _PATTERN_PATHS = {IOC_PREFIX + ioc_type: path for path, ioc_type in PATTERN_TYPES.items()}
@@ -20,8 +17,23 @@ _OBJECT_TYPES = {
     TECHNIQUE: "attack-pattern",
     **dict.fromkeys(_PATTERN_PATHS, "indicator"),
 }
-_LEADS_FROM = {"threat-actor": ["uses"], "indicator": ["indicates"]}
-_LEADS_TO = {"malware": ["uses", "indicates"], "attack-pattern": ["uses"]}
+_RELATIONSHIPS = {
+    "uses": (["threat-actor"], ["malware", "attack-pattern"]),
+    "indicates": (["indicator"], ["malware"]),
+}
+_PROPERTIES = {
+    "name": "string",
+    "is_family": "boolean",
+    "external_references": "array<struct<source_name string, external_id string>>",
+    "pattern": "string",
+    "pattern_type": "string",
+    "valid_from": "string",
+    "relationship_type": "string",
+    "source_ref": "string",
+    "target_ref": "string",
+    "created_by_ref": "string",
+    "identity_class": "string",
+}
 
 
 def report_bundles(mentions: DataFrame, reports: DataFrame, publisher: str) -> DataFrame:
@@ -29,50 +41,73 @@ def report_bundles(mentions: DataFrame, reports: DataFrame, publisher: str) -> D
 
     A report gives one object per actor, malware, technique, address, domain and SHA-256, ignoring
     case. Each actor uses each malware and technique, and each indicator indicates each malware.
+    Only labels are shuffled. The objects, which are far larger, are made in their bundle's row.
     """
-    nodes = checkpoint(_nodes(mentions, reports))
-    identity = _identifier(F.lit("identity"), F.lit(publisher), "report_id")
-    identities = nodes.select("report_id", "created").distinct().withColumns(
-        {
-            "type": F.lit("identity"),
-            "id": identity,
-            "name": F.lit(publisher),
-            "identity_class": F.lit("organization"),
-        }
-    )
-    objects = (
-        nodes.unionByName(_relationships(nodes), allowMissingColumns=True)
-        .withColumn("created_by_ref", identity)
-        .unionByName(identities, allowMissingColumns=True)
-        .withColumns({"spec_version": F.lit("2.1"), "modified": F.col("created")})
+    stored_at = F.coalesce(F.min("created_at"), utc_now())
+    created = F.date_format(stored_at, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("created")
+    identity = _object(
+        F.lit("identity"), F.col("identity"), name=publisher, identity_class="organization"
     )
-    listed = F.sort_array(F.collect_list(F.struct(*objects.drop("report_id").columns)))
-    return objects.groupBy("report_id").agg(listed.alias("objects")).select(
-        F.lit("bundle").alias("type"),
-        _identifier(F.lit("bundle"), "report_id").alias("id"),
-        F.col("report_id").alias("x_report_id"),
-        "objects",
+    relationships = [_relationships(F.col("nodes"), name) for name in _RELATIONSHIPS]
+    return (
+        _labels(mentions)
+        .join(reports.groupBy("report_id").agg(created), "report_id")
+        .withColumn("identity", _identifier(F.lit("identity"), F.lit(publisher), "report_id"))
+        .withColumn("nodes", F.transform("labels", _node))
+        .select(
+            F.lit("bundle").alias("type"),
+            _identifier(F.lit("bundle"), "report_id").alias("id"),
+            F.col("report_id").alias("x_report_id"),
+            F.sort_array(F.concat("nodes", *relationships, F.array(identity))).alias("objects"),
+        )
     )
 
 
 def bundle_contents(bundles: DataFrame) -> DataFrame:
-    """The objects and relationships in ``report_bundles``, by label instead of by id."""
-    objects = bundles.select(F.col("x_report_id").alias("report_id"), F.inline("objects"))
-    nodes = objects.where("type NOT IN ('identity', 'relationship')").selectExpr(
-        "report_id",
-        "id",
-        "type AS object_type",
-        "coalesce(pattern, get(external_references, 0).external_id, lower(name)) AS label",
+    """The objects and relationships in ``report_bundles``, by label instead of by id.
+
+    References stay within their bundle, so they are looked up in its row and nothing is shuffled.
+    """
+
+    def labelled(node: Column) -> Column:
+        technique = F.get(node["external_references"], 0)["external_id"]
+        label = F.coalesce(node["pattern"], technique, F.lower(node["name"]))
+        return F.struct(node["id"].alias("id"), node["type"].alias("type"), label.alias("label"))
+
+    def referred_to(reference: Column) -> Column:
+        nearest = F.get("nodes", search_sorted(F.col("nodes"), reference, lambda node: node["id"]))
+        return let(nearest, lambda node: F.when(node["id"] == reference, node))
+
+    def entry(source: Column, name: Column, target: Column) -> Column:
+        return F.struct(source.alias("source"), name.alias("name"), target.alias("target"))
+
+    def resolved(edge: Column) -> Column:
+        source, target = referred_to(edge["source_ref"]), referred_to(edge["target_ref"])
+        return entry(source, edge["relationship_type"], target)
+
+    nodes = F.filter("objects", lambda item: ~item["type"].isin("identity", "relationship"))
+    edges = F.transform(F.filter("objects", lambda item: item["source_ref"].isNotNull()), resolved)
+    entries = F.concat(
+        F.transform("nodes", lambda node: entry(node, F.lit(None), F.lit(None))),
+        F.filter(edges, lambda edge: edge["source"].isNotNull() & edge["target"].isNotNull()),
+    )
+    return (
+        bundles.withColumn("nodes", F.sort_array(F.transform(nodes, labelled)))
+        .select("x_report_id", F.inline(entries))
+        .selectExpr(
+            "x_report_id AS report_id",
+            "source.type AS object_type",
+            "source.label",
+            "name AS relationship_type",
+            "target.type AS target_type",
+            "target.label AS target_label",
+        )
     )
-    edges = objects.selectExpr("report_id", "source_ref AS id", "relationship_type", "target_ref")
-    targets = nodes.toDF("report_id", "target_ref", "target_type", "target_label")
-    sourced = join_skewed(edges, nodes, ["report_id", "id"])
-    linked = join_skewed(sourced, targets, ["report_id", "target_ref"])
-    return nodes.unionByName(linked, allowMissingColumns=True).drop("id", "target_ref")
 
 
-def _nodes(mentions: DataFrame, reports: DataFrame) -> DataFrame:
-    subtype, value, kind = F.col("entity_subtype"), F.col("entity_value"), F.col("type")
+def _labels(mentions: DataFrame) -> DataFrame:
+    """Per report, its distinct ``labels``, each with its type and one way it is ``written``."""
+    subtype, value = F.col("entity_subtype"), F.col("entity_value")
     path = F.try_element_at(constant(_PATTERN_PATHS, "map<string,string>"), subtype)
     label = (
         F.when(subtype == TECHNIQUE, F.substring_index(value, " ", 1))
@@ -80,41 +115,64 @@ def _nodes(mentions: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise(F.lower(value))
     )
     object_type = F.try_element_at(constant(_OBJECT_TYPES, "map<string,string>"), subtype)
-    distinct = (
+    return (
         mentions.where(subtype.isin(*_OBJECT_TYPES) & value.isNotNull())
         .groupBy("report_id", object_type.alias("type"), label.alias("label"))
         .agg(F.min(value).alias("written"))
+        .groupBy("report_id")
+        .agg(F.collect_list(F.struct("type", "label", "written")).alias("labels"))
     )
-    created = F.date_format(F.coalesce("created_at", utc_now()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    technique_name = F.regexp_replace("written", r"^\S+ \((.+)\)$", "$1")
-    source = F.expr("array(named_struct('source_name', 'mitre-attack', 'external_id', label))")
+
+
+def _node(found: Column) -> Column:
+    kind, label, written = found["type"], found["label"], found["written"]
+    technique_name = F.regexp_replace(written, r"^\S+ \((.+)\)$", "$1")
+    source = F.struct(F.lit("mitre-attack").alias("source_name"), label.alias("external_id"))
     is_technique, is_indicator = kind == "attack-pattern", kind == "indicator"
-    return with_report(distinct, reports, "created_at").select(
-        "report_id",
+    return _object(
         kind,
-        _identifier(kind, "report_id", "label").alias("id"),
-        created.alias("created"),
-        F.when(is_technique, technique_name).when(~is_indicator, F.col("written")).alias("name"),
-        F.when(kind == "malware", True).alias("is_family"),
-        F.when(is_technique, source).alias("external_references"),
-        F.when(is_indicator, F.col("label")).alias("pattern"),
-        F.when(is_indicator, "stix").alias("pattern_type"),
-        F.when(is_indicator, created).alias("valid_from"),
+        _identifier(kind, "report_id", label),
+        name=F.when(is_technique, technique_name).when(~is_indicator, written),
+        is_family=F.when(kind == "malware", True),
+        external_references=F.when(is_technique, F.array(source)),
+        pattern=F.when(is_indicator, label),
+        pattern_type=F.when(is_indicator, "stix"),
+        valid_from=F.when(is_indicator, F.col("created")),
+        created_by_ref=F.col("identity"),
     )
 
 
-def _relationships(nodes: DataFrame) -> DataFrame:
-    def ends(kinds: dict[str, list[str]], name: str) -> DataFrame:
-        listed = F.try_element_at(constant(kinds, "map<string,array<string>>"), F.col("type"))
-        return nodes.withColumn("relationship_type", F.explode(listed)).selectExpr(
-            "struct(report_id, created, relationship_type) AS link", f"id AS {name}"
+def _relationships(nodes: Column, name: str) -> Column:
+    def ids(types: list[str]) -> Column:
+        return F.filter(nodes, lambda node: node["type"].isin(types))["id"]
+
+    def link(source: Column, target: Column) -> Column:
+        return _object(
+            F.lit("relationship"),
+            _identifier(F.lit("relationship"), source, target),
+            relationship_type=name,
+            source_ref=source,
+            target_ref=target,
+            created_by_ref=F.col("identity"),
         )
 
-    sources, targets = ends(_LEADS_FROM, "source_ref"), ends(_LEADS_TO, "target_ref")
-    pairs = join_many_to_many(sources, targets, "link")
-    kind = F.lit("relationship")
-    identifier = _identifier(kind, "source_ref", "target_ref").alias("id")
-    return pairs.select("link.*", kind.alias("type"), identifier, "source_ref", "target_ref")
+    def links_to(ends: Column) -> Column:
+        return F.transform(sources, lambda source: F.transform(ends, lambda end: link(source, end)))
+
+    sources, targets = map(ids, _RELATIONSHIPS[name])
+    return F.flatten(let(targets, links_to))
+
+
+def _object(kind: Column, identifier: Column, **properties: Column | str) -> Column:
+    """An object of the bundle in this row. All kinds share one struct, so they fit in one array."""
+    return F.struct(
+        kind.alias("type"),
+        identifier.alias("id"),
+        F.col("created").alias("created"),
+        *[F.lit(properties.get(name)).cast(to).alias(name) for name, to in _PROPERTIES.items()],
+        F.lit("2.1").alias("spec_version"),
+        F.col("created").alias("modified"),
+    )
 
 
 def _identifier(kind: Column, *parts: Column | str) -> Column:
