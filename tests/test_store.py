@@ -3,12 +3,14 @@ import re
 
 import pytest
 
-from tests.builders import START, frame, mention_frame
-from tests.support import rows
+from tests.builders import START, delivery, frame, mention_frame
+from tests.shuffles import shuffles_per_write
+from tests.support import AS_IF_LARGE, rows, settings
 from threatlens.jobs import maintenance, reporting
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import latest_mentions
 from threatlens.operators.integrity import reconcile_runs
+from threatlens.operators.validation import accepted_reports
 from threatlens.schemas import PREDICTION, REPORT
 from threatlens.sources.store import Store, new_run_id
 from threatlens.sources.tables import read_table
@@ -140,3 +142,14 @@ def test_the_dashboard_replaces_its_earlier_tables(spark, store, folder):
         panels = reporting.write_dashboard(spark, store.location, f"{folder}/panels")
     assert rows(panels["severity"]) == {(None, 2)}
     assert rows(read_table(spark, f"{folder}/panels", "dashboard_timeline")) == {(None, None, 2)}
+
+
+def test_delivered_texts_are_shuffled_once_by_id_and_once_into_ranges(spark, store, monkeypatch):
+    store.upsert_reports(frame(spark, REPORT, [{"report_id": key, "text": "old"} for key in "ab"]))
+    sent = [delivery(number, key, text=f"version {number}") for number, key in enumerate("bcb")]
+    shuffles = shuffles_per_write(monkeypatch, "text")
+    with settings(spark, AS_IF_LARGE):
+        store.upsert_accepted(accepted_reports(frame(spark, "report_feed", sent)))
+    assert shuffles == {"threat_reports": [2, 1]}
+    stored = rows(store.reports(), "report_id", "text")
+    assert stored == {("a", "old"), ("b", "version 2"), ("c", "version 1")}

@@ -13,7 +13,7 @@ from threatlens.operators import runs
 from threatlens.operators.entities import mention_rows
 from threatlens.operators.preprocess import preprocess
 from threatlens.operators.summaries import row_counts, stack
-from threatlens.operators.validation import delivery_statuses
+from threatlens.operators.validation import accepted_reports, delivery_statuses
 from threatlens.plans.common import (
     accepted_batch,
     comma_joined,
@@ -84,7 +84,7 @@ def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     known = store.reports().selectExpr(
         "report_id", "delivery_id AS old_delivery_id", "true AS is_known"
     )
-    store.upsert_accepted(preprocess(accepted_batch(spark, data_dir)))
+    store.upsert_accepted(preprocess(accepted_reports(deliveries(spark, data_dir))))
     change = (
         F.when(F.isnull("is_known"), "inserted")
         .when(F.equal_null("delivery_id", "old_delivery_id"), "kept")
