@@ -5,10 +5,12 @@ import json
 import pytest
 
 from tests.builders import frame
-from tests.support import rows
+from tests.shuffles import shuffles_per_write
+from tests.support import AS_IF_LARGE, rows, settings
 from threatlens.cli import execute, parse_arguments
 from threatlens.jobs.repair import repair_findings, repair_store
 from threatlens.ml.model import TfidfModel
+from threatlens.operators import scaling
 from threatlens.operators.entities import EntityDictionary
 from threatlens.operators.integrity import reconcile_runs
 from threatlens.sources.store import Store
@@ -83,3 +85,20 @@ def test_a_repair_that_stops_is_finished_once_and_a_second_changes_nothing(
     execute(spark, parse_arguments(["repair", store.location, tiny_data_dir]))
     assert [table.current_paths() for table in tables] == before
     assert store.runs().where("status = 'completed'").count() == 2
+
+
+@pytest.mark.parametrize("many_faults", [False, True])
+def test_whole_mentions_are_shuffled_only_if_there_are_many_faults(
+    spark, store, tiny_data_dir, monkeypatch, many_faults
+):
+    tools = EntityDictionary.well_known(spark), TfidfModel.load(tiny_data_dir, spark)
+    if many_faults:
+        monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
+    shuffles = shuffles_per_write(monkeypatch, "extracted_at")
+    with settings(spark, AS_IF_LARGE):
+        repair_store(store, *tools, "repair")
+    assert any(shuffles["extracted_entities"]) == many_faults
+    assert any(shuffles["refused_extracted_entities"]) == many_faults
+    assert rows(store.mentions().where("run_id != 'repair'"), "id") == {(0,), (3,), (4,), (5,)}
+    removed = rows(store.quarantine("extracted_entities").read(), "id", "reason")
+    assert removed == {(1, "replaced_text"), (2, "replaced_text"), (6, "missing_report")}

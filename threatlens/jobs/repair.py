@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import with_report
-from threatlens.operators.integrity import orphan_rows, report_health
-from threatlens.operators.scaling import join_skewed, spread
-from threatlens.session import concurrently
+from threatlens.operators.integrity import missing_reports, report_health
+from threatlens.operators.scaling import broadcast_if_few, join_skewed, spread
+from threatlens.session import cached, concurrently
 from threatlens.sources.store import MISSING_REPORT, Store, new_run_id
 from threatlens.sources.tables import Table
 
@@ -38,23 +38,28 @@ def repair_store(
     reports, findings = store.reports(), repair_findings(store)
 
     def found(condition: str) -> DataFrame:
-        return findings.written_by(run_id).where(condition)
+        return broadcast_if_few(findings.written_by(run_id).where(condition).select("report_id"))
 
-    def orphans(children: DataFrame) -> DataFrame:
-        return orphan_rows(children, reports).withColumn("reason", F.lit(MISSING_REPORT))
+    def orphans(children: DataFrame, missing: DataFrame) -> DataFrame:
+        rows = with_report(children, broadcast_if_few(missing))
+        return rows.withColumn("reason", F.lit(MISSING_REPORT))
 
     def repair_mentions() -> tuple[int, int]:
         stored = store.mentions()
         stale = with_report(stored, found("mention_state = 'stale'"))
-        unwanted = orphans(stored).unionByName(stale.withColumn("reason", F.lit(REPLACED_TEXT)))
-        store.quarantine("extracted_entities").append(unwanted, f"{run_id}-removal")
+        stale = stale.withColumn("reason", F.lit(REPLACED_TEXT))
+        with cached(missing_reports(stored, reports)) as missing:
+            unwanted = orphans(stored, missing).unionByName(stale)
+            store.quarantine("extracted_entities").append(unwanted, f"{run_id}-removal")
         texts = spread(with_report(reports, found("mention_state != 'ok'")))
         redone = mention_rows(dictionary.with_mentions(texts), ["report_id"])
         return store.append_mentions(redone, run_id), _remove(store, "extracted_entities", run_id)
 
     def repair_predictions() -> tuple[int, int]:
-        unwanted = orphans(store.predictions())
-        store.quarantine("classifications").append(unwanted, f"{run_id}-removal")
+        stored = store.predictions()
+        with cached(missing_reports(stored, reports)) as missing:
+            unwanted = orphans(stored, missing)
+            store.quarantine("classifications").append(unwanted, f"{run_id}-removal")
         redone = model.transform(spread(with_report(reports, found("needs_prediction"))))
         n_added = store.append_predictions(redone, run_id, model.classifier_type)
         return n_added, _remove(store, "classifications", run_id)
@@ -82,6 +87,6 @@ def _remove(store: Store, name: str, run_id: str) -> int:
     if n_rows := quarantine.count_written_by(tag):
         table = Table(store.spark, store.location, name)
         batch = ["report_id", "run_id"]
-        unwanted = quarantine.written_by(tag).select(*batch).distinct()
+        unwanted = broadcast_if_few(quarantine.written_by(tag).select(*batch).distinct())
         table.replace(join_skewed(table.read(), unwanted, batch, "left_anti"), tag)
     return n_rows

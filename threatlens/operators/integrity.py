@@ -35,6 +35,12 @@ def orphan_rows(children: DataFrame, reports: DataFrame) -> DataFrame:
     return orphans.select(*children.columns)
 
 
+def missing_reports(children: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each ``report_id`` of the ``orphan_rows`` once. Nothing but distinct ids is shuffled."""
+    named = children.select("report_id").where("report_id IS NOT NULL").distinct()
+    return join_skewed(named, reports.select("report_id"), "report_id", "left_anti")
+
+
 def stale_mentions(mentions: DataFrame, reports: DataFrame) -> DataFrame:
     """The mentions at whose offsets the report's present text reads something else.
 

@@ -55,6 +55,14 @@ def collect_bounded(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored or cached ``keys``, and have them broadcast if there are few enough.
+
+    Adaptive execution finds out that they are few only while it shuffles the other side of a join.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def top_per_group(
     frame: DataFrame,
     keys: Sequence[str],
