@@ -74,3 +74,14 @@ def test_a_failed_run_resumes_from_its_own_batch_and_doubles_nothing(spark, fold
     assert rows(checked) == {("run-1", "completed", 1, 1, 2, 2, True)}
     recorded = json.loads(store.runs().first().metrics)["model"]
     assert (recorded["model_name"], recorded["mode"]) == ("WordOverlapModel", "zero-shot")
+
+
+def test_a_run_limits_its_batches_for_python_and_leaves_the_session_as_it_was(
+    spark, folder, no_batch_limit, monkeypatch
+):
+    limits = []
+    for step in ("_annotate", "_store_reports", "_store_mentions", "_train", "_store_predictions"):
+        monkeypatch.setattr(BatchRun, step, lambda _: limits.append(spark.conf.get(no_batch_limit)))
+    BatchRun(spark, folder, f"{folder}/store", f"{folder}/output").run(stop_after="predictions")
+    assert limits == ["8m"] * 5
+    assert spark.conf.get(no_batch_limit, None) is None

@@ -15,6 +15,7 @@ from threatlens.operators.entities import mention_rows
 from threatlens.operators.summaries import batch_totals
 from threatlens.operators.validation import accepted_reports, rejected_deliveries
 from threatlens.schemas import ACCEPTED_DELIVERY, ANNOTATIONS
+from threatlens.session import small_arrow_batches
 from threatlens.sources.lookups import read_categories, read_dictionary
 from threatlens.sources.store import Store, new_run_id
 from threatlens.sources.tables import Table, read_table
@@ -72,7 +73,8 @@ class BatchRun:
         self.store.start_run(self.run_id, self._classifier_type)
         try:
             for name, step in steps.items():
-                step()
+                with small_arrow_batches(self.spark):
+                    step()
                 if name == stop_after:
                     return
         except Exception as error:
