@@ -7,6 +7,7 @@ from tests.builders import START, delivery, frame, mention_frame
 from tests.shuffles import shuffles_per_write
 from tests.support import AS_IF_LARGE, rows, settings
 from threatlens.jobs import maintenance, reporting
+from threatlens.operators import scaling
 from threatlens.operators.entities import EntityDictionary, mention_rows
 from threatlens.operators.history import latest_mentions
 from threatlens.operators.integrity import reconcile_runs
@@ -153,3 +154,21 @@ def test_delivered_texts_are_shuffled_once_by_id_and_once_into_ranges(spark, sto
     assert shuffles == {"threat_reports": [2, 1]}
     stored = rows(store.reports(), "report_id", "text")
     assert stored == {("a", "old"), ("b", "version 2"), ("c", "version 1")}
+
+
+@pytest.mark.parametrize("many_orphans", [False, True])
+def test_a_migration_shuffles_whole_mentions_only_if_there_are_many_orphans(
+    spark, store, folder, monkeypatch, many_orphans
+):
+    store.upsert_reports(frame(spark, REPORT, [("a",)]))
+    found = [(key, "malware", "Sting") for key in ("a", "gone", None)]
+    store.append_mentions(mention_frame(spark, found), "run")
+    if many_orphans:
+        monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
+    shuffles = shuffles_per_write(monkeypatch, "entity_value")
+    with settings(spark, AS_IF_LARGE):
+        counts = maintenance.migrate_store(spark, store.location, f"{folder}/new")
+    assert counts["extracted_entities"] == (2, 1)
+    assert rows(Store(spark, f"{folder}/new").mentions(), "report_id") == {("a",), (None,)}
+    for name in ("extracted_entities", "refused_extracted_entities"):
+        assert shuffles[name] == [int(many_orphans)]

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.times import utc_now
 from threatlens.operators.history import with_report
-from threatlens.operators.integrity import duplicate_keys, orphan_rows
+from threatlens.operators.integrity import duplicate_keys, missing_reports
 from threatlens.operators.runs import COMPLETE_EVENT, FAIL_EVENT, START_EVENT, fold_runs
+from threatlens.operators.scaling import broadcast_if_few, join_skewed
 from threatlens.schemas import REPORT_FIELDS, TABLES
+from threatlens.session import cached
 from threatlens.sources.tables import Table
 
 MISSING_REPORT = "missing_report"
@@ -149,12 +151,15 @@ class Store:
         """Append whole rows to ``extracted_entities`` or ``classifications``."""
         if new_ids:
             rows = rows.withColumn("id", F.lit(None))
-        if self.refuse_orphans:
-            known = self.report_table.matching(rows)
-            refused = orphan_rows(rows, known).withColumn("reason", F.lit(MISSING_REPORT))
+        table, id_column = Table(self.spark, self.location, name), "id" if new_ids else None
+        if not self.refuse_orphans:
+            return table.append(rows, tag, id_column)
+        with cached(missing_reports(rows, self.report_table.matching(rows))) as ids:
+            missing = broadcast_if_few(ids)
+            refused = with_report(rows, missing).withColumn("reason", F.lit(MISSING_REPORT))
             self.quarantine(name).append(refused, tag)
-            rows = with_report(rows, known).unionByName(rows.where("report_id IS NULL"))
-        return Table(self.spark, self.location, name).append(rows, tag, "id" if new_ids else None)
+            accepted = join_skewed(rows, missing, "report_id", "left_anti")
+            return table.append(accepted, tag, id_column)
 
     def start_run(self, run_id: str, classifier_type: str) -> None:
         """Record a run as running. Starting it again changes nothing."""
