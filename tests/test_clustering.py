@@ -1,11 +1,14 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import text_frame
-from tests.support import rows
+from tests.support import rows, totals_of_cached_tasks
+from threatlens.ml import clustering
 from threatlens.ml.clustering import cluster_texts
 from threatlens.ml.features import Vocabulary
+from threatlens.operators import scaling
 from threatlens.plans import features
 
 WORDS = [f"word{i}" for i in range(12)]
@@ -48,3 +51,13 @@ def test_near_copies_that_seeding_overlooks_still_get_their_clusters(spark):
     texts = near_copies + ["word2", "word3"] * 300
     clustered = cluster_texts(text_frame(spark, texts), VOCABULARY)
     assert len(rows(clustered.select("cluster_id").distinct())) == 10
+
+
+@pytest.mark.parametrize("copies", [200, 400])
+def test_more_vectors_make_more_tasks_and_not_larger_ones(spark, monkeypatch, copies):
+    monkeypatch.setattr(scaling, "TASK_BYTES", 1_000)
+    held = totals_of_cached_tasks(monkeypatch, clustering, F.lit(1))
+    texts = spark.range(0, 2 * copies, 1, 1).selectExpr("id", "concat('word', id % 2) AS text")
+    clustered = cluster_texts(texts, VOCABULARY, k=2)
+    assert rows(clustered.groupBy("cluster_id").count()) == {(0, copies), (1, copies)}
+    assert sum(held) == 2 * copies and set(held) == {66, 67}

@@ -16,12 +16,15 @@ from threatlens.ml import ngrams
 from threatlens.ml.features import Vocabulary
 from threatlens.ml.sparse import SparseRows
 from threatlens.ml.split import DEFAULT_SEED
-from threatlens.operators.scaling import spread
+from threatlens.operators.scaling import spread_by_size
 from threatlens.session import cached, checkpoint
 
 _SURPLUS = 4
 _NO_ITERATION_LIMIT = 2**31 - 1
 _SAME_POINT = 1e-9
+# A vector takes about four times the size of its text. Counting less makes tasks larger than usual,
+# which pays because each task sends the sums of all centers in every iteration.
+_COUNTED_BYTES_PER_TEXT_BYTE = 3
 
 
 def cluster_texts(
@@ -117,7 +120,8 @@ def _as_vectors(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield replaced.filter(rows.sizes > 0)
 
     schema = StructType([*frame.drop("text").schema, StructField("features", VectorUDT())])
-    return spread(frame).mapInArrow(vectorize, schema)
+    counted_bytes = F.octet_length("text").cast("long") * _COUNTED_BYTES_PER_TEXT_BYTE
+    return spread_by_size(frame, counted_bytes).mapInArrow(vectorize, schema)
 
 
 def _nearest(centers: np.ndarray, anchors: np.ndarray) -> Column:
